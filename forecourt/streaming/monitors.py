@@ -1,0 +1,144 @@
+"""Live figures and alerts over the stream of raw listings."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from forecourt import rules
+from forecourt.functions.keys import brand_key
+from forecourt.functions.text import is_blank
+from forecourt.operators.duplicates import last_per_key
+from forecourt.operators.ordering import previous_value
+from forecourt.runtime import run_together, stage
+from forecourt.schemas import TABLES
+from forecourt.sources.tables import read_published
+from forecourt.sources.versions import Versions
+from forecourt.streaming.batches import BatchLog, start
+
+_PLAUSIBLE_PRICE = f"prix_eur BETWEEN {rules.MIN_PRICE} AND {rules.MAX_PREMIUM_PRICE}"
+_SCRAPE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_BRAND_SCHEMA = "brand_key STRING, n_ads BIGINT, n_priced BIGINT, avg_prix DOUBLE, min_prix DOUBLE, max_prix DOUBLE"
+_HOUR_SCHEMA = "hour_start TIMESTAMP_NTZ, n_records BIGINT, n_late BIGINT, n_no_brand BIGINT"
+_INTAKE_SCHEMA = "digest BINARY, snapshot_date DATE, hour_start TIMESTAMP_NTZ, no_brand BOOLEAN"
+_ALERT_SCHEMA = """
+    record_id BIGINT, url_annonce STRING, snapshot_date DATE, previous_prix DOUBLE, prix_eur DOUBLE,
+    drop_pct DOUBLE
+"""
+
+
+def brand_figures(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_published(spark, f"{output_dir}/brand_figures", _BRAND_SCHEMA)
+
+
+def stream_brand_figures(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Publish ``brand_figures``: ads and prices per brand, each ad counted as it was last recorded.
+
+    The state is one small row per ad. It is kept by an aggregate, so the sightings of a promoted ad
+    are reduced where they are read. Use the RocksDB state store for a market that outgrows the heap.
+    """
+    latest = F.expr(f"max_by(struct(marque, if({_PLAUSIBLE_PRICE}, prix_eur, NULL) AS price), record_id) AS ad")
+    ads = feed.where(~is_blank("url_annonce")).groupBy("url_annonce").agg(latest).select("ad.*")
+    figures = (
+        "count(*) AS n_ads",
+        "count(price) AS n_priced",
+        "avg(price) AS avg_prix",
+        "min(price) AS min_prix",
+        "max(price) AS max_prix",
+    )
+
+    def publish(current: DataFrame, batch_id: int) -> None:
+        brands = current.groupBy(brand_key("marque").alias("brand_key")).agg(*map(F.expr, figures))
+        Versions(current.sparkSession, f"{output_dir}/brand_figures").publish({"rows": brands}, batch_id)
+
+    return start(ads, publish, f"{output_dir}/checkpoints/brand_figures", interval, mode="complete")
+
+
+def hourly_intake(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_published(spark, f"{output_dir}/hourly_intake", _HOUR_SCHEMA)
+
+
+def untimed_listings(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/untimed_listings", TABLES["raw_listings"])
+
+
+def stream_hourly_intake(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Publish ``hourly_intake``: distinct records per hour of scraping, with the late and brandless ones.
+
+    A late record corrects its hour however old that is, so there is no watermark. Repeats are told by
+    a log of digests, of which a micro-batch reads only its own snapshot dates. Records without a
+    usable scrape time go to ``untimed_listings``.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = Versions(spark, f"{output_dir}/hourly_intake")
+        latest = versions.latest()
+        if latest and latest.batch_id == batch_id:
+            return
+        counted = BatchLog(spark, f"{output_dir}/counted_listings", _INTAKE_SCHEMA)
+        timed = _with_hour(batch)
+        fresh = _distinct_sightings(timed.where("hour_start IS NOT NULL"))
+        if latest:
+            first, last = batch.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
+            known = counted.read().where(F.col("snapshot_date").between(first, last) & (F.col("batch_id") < batch_id))
+            fresh = fresh.join(known, "digest", "left_anti")
+        run_together(
+            spark,
+            lambda: counted.append(fresh, batch_id),
+            lambda: untimed_listings(spark, output_dir).append(timed.where("hour_start IS NULL").drop("hour_start"), batch_id),
+        )
+
+        changes = counted.read().where(f"batch_id = {batch_id}").selectExpr(
+            "hour_start", "1L AS n_records", "bigint(date(hour_start) < snapshot_date) AS n_late", "bigint(no_brand) AS n_no_brand"
+        )
+        hours = (changes.unionByName(latest.read()) if latest else changes).groupBy("hour_start")
+        versions.publish({"rows": hours.agg(*(F.expr(f"sum({n}) AS {n}") for n in changes.columns[1:]))}, batch_id)
+
+    return start(feed, apply_batch, f"{output_dir}/checkpoints/hourly_intake", interval)
+
+
+def _with_hour(listings: DataFrame) -> DataFrame:
+    # Cutting the text avoids date_trunc, which would pass through the session's time zone.
+    is_time = F.col("scraped_at").rlike(_SCRAPE_TIME) & F.expr("try_cast(scraped_at AS TIMESTAMP_NTZ) IS NOT NULL")
+    hour = F.expr("try_cast(concat(left(scraped_at, 13), ':00:00') AS TIMESTAMP_NTZ)")
+    return listings.withColumn("hour_start", F.when(is_time, hour))
+
+
+def _distinct_sightings(timed: DataFrame) -> DataFrame:
+    content = (f"nanvl({c}, NULL) + 0 AS {c}" if kind == "double" else c for c, kind in timed.dtypes if c != "record_id")
+    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(content)})), 256)) AS digest")
+    return timed.select(digest, "snapshot_date", "hour_start", is_blank("marque").alias("no_brand")).distinct()
+
+
+def price_alerts(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/price_alerts", _ALERT_SCHEMA)
+
+
+def stream_price_drops(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Append to ``price_alerts`` whenever an ad is seen at least 5% cheaper than the time before.
+
+    Snapshots arrive whole and in date order. ``last_prices`` remembers each ad's latest sighting.
+    """
+    order = ["snapshot_date", "record_id"]
+    sightings = feed.where(_PLAUSIBLE_PRICE).where(~is_blank("url_annonce")).select("url_annonce", *order, "prix_eur")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = Versions(spark, f"{output_dir}/last_prices")
+        latest = versions.latest()
+        if latest and latest.batch_id == batch_id:
+            return
+        history = everything = stage(batch)
+        if latest:
+            # A remembered sighting is the first of its ad here, so it cannot alert again.
+            returning = latest.read().join(history.select("url_annonce").distinct(), "url_annonce", "left_semi")
+            history, everything = history.unionByName(stage(returning)), history.unionByName(latest.read())
+        alerts = (
+            previous_value(history, ["url_annonce"], order, "prix_eur", into="previous_prix")
+            .where("20 * prix_eur <= 19 * previous_prix")
+            .selectExpr("*", "(1 - prix_eur / previous_prix) * 100 AS drop_pct")
+        )
+        price_alerts(spark, output_dir).append(alerts, batch_id)
+        versions.publish({"rows": last_per_key(everything, ["url_annonce"], order)}, batch_id)
+
+    return start(sightings, apply_batch, f"{output_dir}/checkpoints/price_drops", interval)
