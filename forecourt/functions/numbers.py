@@ -12,11 +12,17 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 def finite(number: Column | str) -> Column:
     """``number`` with NaN and the infinities turned into null."""
     number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) < float("inf"), number)
+    # Zero times an infinity is NaN. Unlike a CASE, this lets Spark evaluate ``number`` only once.
+    return F.nanvl(number + number * 0, F.lit(None))
+
+
+def _first_match(text: Column | str, pattern: str, kind: str) -> Column:
+    # Only matches reach the cast. A failing try_cast costs an exception per row.
+    return F.regexp_substr(text, F.lit(pattern)).cast(kind)
 
 
 def _decimal(text: Column) -> Column:
-    return finite(F.regexp_extract(text, _DECIMAL, 0).try_cast("double"))
+    return finite(_first_match(text, _DECIMAL, "double"))
 
 
 def _replace(text: Column, old: str, new: str = "") -> Column:
@@ -50,15 +56,15 @@ def parse_mileage(text: Column | str) -> Column:
 
 def parse_year(text: Column | str) -> Column:
     """The first whole word that is a year from 1990 to 2029."""
-    return F.regexp_extract(text, whole_word("199[0-9]|20[0-2][0-9]"), 0).try_cast("int")
+    return _first_match(text, whole_word("199[0-9]|20[0-2][0-9]"), "int")
 
 
 def all_digits(text: Column | str) -> Column:
     """Every digit of ``text``, read as one number."""
-    return finite(F.regexp_replace(text, "[^0-9]+", "").try_cast("double"))
+    return _decimal(F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def first_year(text: Column | str, earliest: int = 1990, latest: int = 2026) -> Column:
     """The first whole word like 19xx or 20xx if it is within range; later ones are not tried."""
-    year = F.regexp_extract(text, whole_word("(?:19|20)[0-9]{2}"), 0).try_cast("int")
+    year = _first_match(text, whole_word("(?:19|20)[0-9]{2}"), "int")
     return F.when(year.between(earliest, latest), year)

@@ -27,18 +27,18 @@ def lookup(
     """
     table = measured(table)
     if is_small(table):
-        return _join(rows, F.broadcast(table), on, how, where, nulls_match)
+        return join_on(rows, F.broadcast(table), on, how, where, nulls_match)
 
     hot = F.broadcast(_hot_keys(rows, on))
     # The salt depends on the row alone, so a retried task sends every row where it went before.
     hashable = [column for column, kind in rows.dtypes if "map<" not in kind]
-    salted = _join(rows, hot, on, "left", nulls_match=True).withColumn(
+    salted = join_on(rows, hot, on, "left", nulls_match=True).withColumn(
         "_salt", F.expr(f"coalesce(pmod(xxhash64({names(hashable)}), _ways), 0)")
     )
-    copies = _join(table, hot, on, "left", nulls_match=True).withColumn(
+    copies = join_on(table, hot, on, "left", nulls_match=True).withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))")
     )
-    return _join(salted, copies, [*on, "_salt"], how, where, nulls_match).drop("_salt", "_ways")
+    return join_on(salted, copies, [*on, "_salt"], how, where, nulls_match).drop("_salt", "_ways")
 
 
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,14 +57,7 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> Da
     )
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys that fill more than one shuffle partition, so there are fewer of them than partitions."""
-    drawn = random_rows(rows.select(*on), DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    shares = drawn.groupBy(*on).agg(F.expr(f"ceil(count(*) / {DRAWS_PER_PARTITION}) AS _ways"))
-    return stage(shares.where("_ways > 1"))
-
-
-def _join(
+def join_on(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
@@ -72,9 +65,17 @@ def _join(
     where: str | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
+    """A plain join on equal columns that keeps one copy of them, in the place they have in ``rows``."""
     theirs = {column: f"_table_{column}" for column in on}
     equals = "<=>" if nulls_match else "="
     terms = [f"{name(ours)} {equals} {name(other)}" for ours, other in theirs.items()]
     if where:
         terms.append(f"({where})")
     return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how).drop(*theirs.values())
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keys that fill more than one shuffle partition, so there are fewer of them than partitions."""
+    drawn = random_rows(rows.select(*on), DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    shares = drawn.groupBy(*on).agg(F.expr(f"ceil(count(*) / {DRAWS_PER_PARTITION}) AS _ways"))
+    return stage(shares.where("_ways > 1"))

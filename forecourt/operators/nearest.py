@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.similarity import PACK_SEPARATOR, closest_in_pack
 from forecourt.functions.sql import name
 from forecourt.operators.lookup import lookup
+from forecourt.runtime import measured, source_bytes
 
 PACK_SIZE = 256
+# The names of a block are hashed into shards of at most about this size before they are packed.
+SHARD_BYTES = 4 << 20
 
 
 def nearest(
@@ -33,32 +36,24 @@ def nearest(
     a probe without candidates.
     """
     group = [c for c in candidates.columns if c not in ("name", "label")]
-    names = candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label"))
-    n_packs = F.expr(f"greatest(ceil(count(*) / {pack_size}), 1) AS _n_packs")
-    if block:
-        sized = lookup(names, names.groupBy(*group).agg(n_packs), group, nulls_match=True)
-        visits, on = probes, block
-    else:
-        count = names.agg(n_packs).scalar()
-        sized = names.withColumn("_n_packs", count)
-        visits = probes.withColumn("_last_pack", count - 1).selectExpr(
-            "*", "explode(sequence(0L, _last_pack)) AS _pack"
-        )
-        on = ["_pack"]
+    names = measured(candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label")))
+    n_shards = 1 + source_bytes(names) // SHARD_BYTES
+    starts = f"sequence(1, size(_members), {pack_size})"
     packs = (
-        sized.groupBy(*group, F.expr("pmod(xxhash64(name), _n_packs) AS _pack"))
+        names.groupBy(*group, F.expr(f"pmod(xxhash64(name), {n_shards}) AS _shard"))
         .agg(F.expr("sort_array(collect_list(struct(label, name))) AS _members"))
+        .withColumn("_members", F.expr(f"explode(transform({starts}, first -> slice(_members, first, {pack_size})))"))
         .selectExpr(
-            *map(name, group),
-            "_pack",
+            "* EXCEPT (_members)",
             "_members.label AS _labels",
             "_members.name AS _names",
             f"array_join(_members.name, '{PACK_SEPARATOR}') AS _joined",
         )
     )
+    visits = probes if block else probes.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
 
     probe = name(column)
-    visited = lookup(visits, packs, on, where=where).withColumn(
+    visited = lookup(visits, packs, block or ["_shard"], where=where).withColumn(
         "_verbatim", F.expr(f"if({probe} = '', -1, int(array_position(_names, {probe})) - 1)")
     )
     scored = visited.withColumn("_closest", closest_in_pack(column, F.expr("if(_verbatim < 0, _joined, NULL)")))

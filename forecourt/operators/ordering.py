@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.functions.sql import name, names
-from forecourt.runtime import random_rows, shuffle_partitions
+from forecourt.runtime import is_small, random_rows, shuffle_partitions, source_bytes
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
+# Spark would put the slices of a table this small back into one task.
+ONE_SLICE_BYTES = 1 << 20
 
 
 def running_sums(
@@ -28,6 +30,14 @@ def running_sums(
 
     ``order`` must be unique within a ``by`` group. ``<sum>_total`` holds the sum of the whole group.
     """
+    if source_bytes(df) <= ONE_SLICE_BYTES and is_small(df):
+        group, so_far = f"PARTITION BY {names(by)}", f"ORDER BY {names(order)} ROWS UNBOUNDED PRECEDING"
+        return df.selectExpr(
+            "*",
+            *(f"sum({value}) OVER ({group} {so_far}) AS {column}" for column, value in sums.items()),
+            *(f"sum({value}) OVER ({group}) AS {column}_total" for column, value in sums.items()),
+        )
+
     sliced = _sliced(df, [*by, *order]).withColumn("_group", F.struct(*by))
     totals = sliced.groupBy("_group", "_slice").agg(
         *(F.expr(f"sum({value}) AS {column}") for column, value in sums.items())

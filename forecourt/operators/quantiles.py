@@ -1,8 +1,8 @@
 """Exact quantiles, linearly interpolated at rank ``p * (n - 1)``, for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is used only
-on inputs measured to be small. Larger ones are reduced to value counts, ranked by a distributed
-running sum, and only the values at the wanted ranks are brought together.
+on inputs measured to be small. A larger input is reduced to value counts. If those are still too many,
+they are ranked by a distributed running sum and only the values at the wanted ranks are brought together.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import literal, name
-from forecourt.operators.lookup import attach
+from forecourt.operators.lookup import attach, join_on
 from forecourt.operators.ordering import running_sums
 from forecourt.runtime import is_small, stage
 
@@ -19,24 +19,21 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def quantiles(
-    df: DataFrame,
-    value: str,
-    points: Mapping[str, float],
-    by: Sequence[str] = (),
-    also: Sequence[str] = (),
+    df: DataFrame, value: str, points: Mapping[str, float], by: Sequence[str] = (), also: Sequence[str] = ()
 ) -> DataFrame:
     """One row per ``by`` group with any non-null ``value``: its count ``n`` and a column per point.
 
     ``also`` lists further SQL aggregates over the rows that have a value.
     """
     rows = df.where(f"{name(value)} IS NOT NULL")
-    if not is_small(rows):
-        found = _by_rank(rows.selectExpr(*map(name, by), f"double({name(value)}) AS _value"), points, by)
-        return attach(found, rows.groupBy(*by).agg(*map(F.expr, also)), by) if also else found
-
-    at = f"percentile(double({name(value)}), array({', '.join(map(str, points.values()))}))"
-    picked = [f"{at}[{index}] AS {name(point)}" for index, point in enumerate(points)]
-    return rows.groupBy(*by).agg(*map(F.expr, ["count(*) AS n", *picked, *also])).where("n > 0")
+    number = f"double({name(value)})"
+    if is_small(rows):
+        return _in_memory(rows, number, "1L", points, by, also)
+    found = _from_counts(rows.selectExpr(*map(name, by), f"{number} AS _value"), points, by)
+    if not also:
+        return found
+    others = rows.groupBy(*by).agg(*map(F.expr, also))
+    return join_on(found, others, by, "inner", nulls_match=True) if by else attach(found, others)
 
 
 def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefix: str = "") -> DataFrame:
@@ -44,18 +41,28 @@ def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefi
     if is_small(df):
         return df.groupBy(*by).agg(*(F.expr(f"median({name(c)}) AS {name(prefix + c)}") for c in columns))
     values = df.unpivot(list(by), list(columns), "_column", "_value").where("_value IS NOT NULL")
-    found = _by_rank(values, {"_median": 0.5}, [*by, "_column"])
+    found = _from_counts(values, {"_median": 0.5}, [*by, "_column"])
     return found.groupBy(*by).agg(
         *(F.expr(f"max(if(_column = {literal(c)}, _median, NULL)) AS {name(prefix + c)}") for c in columns)
     )
 
 
-def _by_rank(values: DataFrame, points: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def _from_counts(values: DataFrame, points: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    counts = stage(values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies")))
+    return _in_memory(counts, "_value", "_copies", points, by) if is_small(counts) else _by_rank(counts, points, by)
+
+
+def _in_memory(
+    rows: DataFrame, value: str, copies: str, points: Mapping[str, float], by: Sequence[str], also: Sequence[str] = ()
+) -> DataFrame:
+    at = f"percentile({value}, array({', '.join(map(str, points.values()))}), {copies})"
+    picked = (f"{at}[{index}] AS {name(point)}" for index, point in enumerate(points))
+    return rows.groupBy(*by).agg(*map(F.expr, [f"sum({copies}) AS n", *picked, *also])).where("n > 0")
+
+
+def _by_rank(counts: DataFrame, points: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     group = list(by) or ["_everything"]
-    if not by:
-        values = values.withColumn("_everything", F.lit(True))
-    counts = stage(values.groupBy(*group, "_value").agg(F.expr("count(*) AS _copies")))
-    ranked = running_sums(counts, group, ["_value"], {"_reached": "_copies"})
+    ranked = running_sums(counts.withColumn("_everything", F.lit(True)), group, ["_value"], {"_reached": "_copies"})
 
     # A value fills the zero-based ranks from _reached - _copies up to _reached - 1.
     holds, interpolated = [], []

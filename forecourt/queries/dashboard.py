@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import dashboard, emissions
+from forecourt.plans.listing_loading import publish_listings
 from forecourt.queries import RUN_TIME
 from forecourt.runtime import new_folder
+from forecourt.sources.database import Database
 from forecourt.sources.tables import read_table, read_warehouse
 
 # Mainstream petrol and diesel cars at everyday prices.
@@ -101,5 +103,17 @@ def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, sizes)
 
 
+def listing_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored listings to the database at ``spark.forecourt.jdbc.url`` and read them back.
+
+    Without that setting a new embedded database is used, which only a single-process session can reach.
+    """
+    output_dir = new_folder(spark, "publish")
+    url = spark.conf.get("spark.forecourt.jdbc.url", None)
+    database = Database(url) if url else Database.embedded(spark)
+    publish_listings(read_table(spark, data_dir, "stored_listings"), database, output_dir, table="listings")
+    return database.read(spark, "listings")
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_catalog", missing_ok=True)

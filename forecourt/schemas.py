@@ -5,6 +5,8 @@ from forecourt.rules import MEASURES, TEXT_FIGURES
 CATALOG_KEY = ("marque", "modele", "carburant")
 CATALOG_TEXT_WIDTH = 255
 MEASURE_TYPE = "DECIMAL(12,4)"
+# The least number that rounds to more digits than that type has.
+MEASURE_OVERFLOW = 99_999_999.99995
 
 LISTING_KEY = ("url_annonce",)
 LISTING_TEXT_WIDTHS = {

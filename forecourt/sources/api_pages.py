@@ -38,8 +38,7 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
     """Read each fetch from page 1 until a page is short, has no total, reaches the total or fails."""
     document = parse_object(quote_numbers("body"), "data ARRAY<MAP<STRING,STRING>>, meta STRUCT<total STRING>")
     parsed = stage(
-        spread(pages.where("page >= 1"), "fetch_id", "page")
-        .dropDuplicates(["fetch_id", "page"])
+        spread(pages.where("page >= 1").dropDuplicates(["fetch_id", "page"]))
         .withColumn("document", document)
         .selectExpr(
             "fetch_id",

@@ -34,14 +34,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each saved page once."""
-    return spread(pages, "page_id").dropDuplicates(["page_id"])
+    return pages.dropDuplicates(["page_id"])
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
     """One row per card of the distinct ``pages`` that were served: its page, ``card_no`` and ``CARD_TEXTS``."""
     served = pages.where("http_status = 200 AND html IS NOT NULL").select("page_id", "crawl_at", "fetched_at", "html")
     texts = ", ".join(f"{text} STRING" for text in CARD_TEXTS)
-    return served.mapInPandas(
+    return spread(served).mapInPandas(
         _parse_pages, f"page_id BIGINT, crawl_at TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, card_no INT, {texts}"
     )
 
