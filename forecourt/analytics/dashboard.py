@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics import emissions, market
 from forecourt.analytics.depreciation import with_loss
-from forecourt.functions.sql import literals
+from forecourt.functions.sql import literals, summary_rows
 from forecourt.operators.ordering import running_sums
 from forecourt.runtime import run_together, stage, staging_scope
 from forecourt.sources.csv_export import export_csv
@@ -86,10 +86,10 @@ def facet_values(listings: DataFrame, catalog: DataFrame) -> DataFrame:
 def facet_bounds(listings: DataFrame) -> DataFrame:
     """The whole-number ranges of price and year, where there is a range to choose from."""
     ranges = (
-        f"struct('{facet}' AS facet, bigint(min({facet})) AS min_value, bigint(max({facet})) AS max_value)"
+        f"'{facet}' AS facet, bigint(min({facet})) AS min_value, bigint(max({facet})) AS max_value"
         for facet in ("prix_eur", "annee")
     )
-    return listings.selectExpr(f"array({', '.join(ranges)}) AS ranges").selectExpr("inline(ranges)").where("min_value < max_value")
+    return summary_rows(listings, ranges).where("min_value < max_value")
 
 
 def facet_cube(listings: DataFrame, catalog: DataFrame) -> DataFrame:

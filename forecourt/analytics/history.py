@@ -66,14 +66,14 @@ def repost_clusters(sightings: DataFrame) -> DataFrame:
     """
     numbers = ["annee", "kilometrage_km", "prix_eur"]
     description = ["brand", "model", *numbers]
-    complete = sightings.where(~is_blank("url_annonce")).select(
-        "url_annonce", "marque", "modele", *(finite(number).alias(number) for number in numbers)
+    distinct = sightings.where(~is_blank("url_annonce")).select("url_annonce", "marque", "modele", *numbers).distinct()
+    described = distinct.select(
+        "url_annonce",
+        brand_key("marque").alias("brand"),
+        model_key("modele").alias("model"),
+        *(finite(number).alias(number) for number in numbers),
     )
-    seen = stage(
-        complete.dropna()
-        .distinct()
-        .select("url_annonce", brand_key("marque").alias("brand"), model_key("modele").alias("model"), *numbers)
-    ).where("brand != '' AND model != ''")
+    seen = stage(described).where("brand != '' AND model != ''").dropna()
     shared = seen.groupBy(*description).agg(F.expr("min(url_annonce) AS b"), F.expr("max(url_annonce) AS last")).where("b != last")
     edges = lookup(seen, shared.drop("last"), description, "inner").selectExpr("url_annonce AS a", "b")
 

@@ -1,4 +1,8 @@
-"""Numbers out of hand-typed text. What cannot be read gives null, never an error."""
+"""Numbers out of hand-typed text. What cannot be read gives null, never an error.
+
+Each parser is a straight chain that mentions its input once. Spark copies an expression into every
+branch and filter that uses it, so a parser built from CASE would run its patterns dozens of times a row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +16,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 def finite(number: Column | str) -> Column:
     """``number`` with NaN and the infinities turned into null."""
     number = F.col(number) if isinstance(number, str) else number
-    # Zero times an infinity is NaN. Unlike a CASE, this lets Spark evaluate ``number`` only once.
-    return F.nanvl(number + number * 0, F.lit(None))
+    # The remainder by infinity leaves a finite number as it is and makes an infinite one NaN.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def _first_match(text: Column | str, pattern: str, kind: str) -> Column:
@@ -29,6 +33,12 @@ def _replace(text: Column, old: str, new: str = "") -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _drop_dots(text: Column, if_it_has: str) -> Column:
+    """``text`` without any dot if the pattern ``if_it_has`` occurs in it, else unchanged."""
+    # The first match must start at the beginning and pass the test; each later one, where the last ended.
+    return F.regexp_replace(text, rf"(?:\A(?=.*{if_it_has})|\G(?!\A))([^.]*+)\.", "$1")
+
+
 def parse_measure(text: Column | str) -> Column:
     """A catalog figure with a decimal comma or point and no thousands separator."""
     return _decimal(_replace(strip(text), ",", "."))
@@ -37,21 +47,17 @@ def parse_measure(text: Column | str) -> Column:
 def parse_price(text: Column | str) -> Column:
     """A positive price such as ``25 000 €``, ``25.000,00`` or ``25,990``.
 
-    Beside a comma, dots separate thousands. So does a lone separator before exactly three characters.
+    A lone separator before exactly three characters separates thousands. So do dots beside a comma.
     """
     bare = F.regexp_replace(text, r"(?U)[€$£\s]+", "")
-    ungrouped = F.when(bare.contains(",") & bare.contains("."), _replace(bare, ".")).otherwise(
-        F.regexp_replace(bare, r"\A([^.,]*+)[.,]([^.,]{3})\z", "$1$2")
-    )
-    price = _decimal(_replace(ungrouped, ",", "."))
-    return F.when(price > 0, price)
+    ungrouped = _drop_dots(F.regexp_replace(bare, r"\A([^.,]*+)[.,]([^.,]{3})\z", "$1$2"), if_it_has=",")
+    return F.nullifzero(F.greatest(_decimal(_replace(ungrouped, ",", ".")), F.lit(0.0)))
 
 
 def parse_mileage(text: Column | str) -> Column:
     """A mileage such as ``85 000 km`` or ``85.000 km``. Signs and commas are ignored."""
     bare = F.regexp_replace(text, "[^0-9,.]+", "")
-    ungrouped = F.when(bare.rlike(r"\.[^.]{3}\z"), _replace(bare, ".")).otherwise(bare)
-    return _decimal(_replace(ungrouped, ","))
+    return _decimal(_replace(_drop_dots(bare, if_it_has=r"\.[^.]{3}\z"), ","))
 
 
 def parse_year(text: Column | str) -> Column:

@@ -1,8 +1,8 @@
-"""Quoting for expressions written as Spark SQL text."""
+"""Helpers for expressions written as Spark SQL text."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,8 @@ def names(columns: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    """A text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a string literal. Spark would take an unescaped ``${...}`` for a setting to fill in."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:
@@ -28,3 +28,9 @@ def translated(text: Column, dictionary: Mapping[str, str]) -> Column:
     """The entry of a fixed dictionary for ``text``, or null."""
     entries = literals(part for entry in dictionary.items() for part in entry)
     return F.try_element_at(F.expr(f"map({entries})"), text)
+
+
+def summary_rows(df: DataFrame, lines: Iterable[str]) -> DataFrame:
+    """One row per line, each a SQL select list of aggregates over all of ``df``, from a single pass."""
+    structs = ", ".join(f"struct({line})" for line in lines)
+    return df.selectExpr(f"array({structs}) AS lines").selectExpr("inline(lines)")

@@ -1,42 +1,35 @@
 """Facts read from the free text of an ad."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt import rules
-from forecourt.functions.sql import literal, name
+from forecourt.functions.sql import literals, translated
 
 
-def _first_contained(column: str, meanings: Mapping[str, str]) -> Column:
-    cases = (
-        f"WHEN contains({name(column)}, {literal(word)}) THEN {literal(meaning)}"
-        for word, meaning in meanings.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} ELSE '' END")
+def _first_contained(text: Column | str, words: Iterable[str]) -> Column:
+    return F.get(F.filter(F.expr(f"array({literals(words)})"), lambda word: F.contains(text, word)), 0)
 
 
-def title_brand(upper_title: str, brands: Sequence[str] = rules.TITLE_BRANDS) -> Column:
-    """The first of ``brands`` found anywhere in the named upper-case column, or ``''``."""
-    return _first_contained(upper_title, {brand: rules.BRAND_RESPELLINGS.get(brand, brand) for brand in brands})
+def title_brand(upper_title: Column | str, brands: Sequence[str] = rules.TITLE_BRANDS) -> Column:
+    """The first of ``brands`` found anywhere in a title that is in upper case, or ``''``."""
+    spellings = {brand: rules.BRAND_RESPELLINGS.get(brand, brand) for brand in brands}
+    return F.coalesce(translated(_first_contained(upper_title, brands), spellings), F.lit(""))
 
 
-def word_after_brand(title: str, brand: str, brands: Sequence[str] = rules.TITLE_BRANDS) -> Column:
-    """The word of column ``title`` that follows column ``brand`` (one of ``brands``), or ``''``."""
-    # One fixed pattern per brand, because Spark recompiles a pattern that changes from row to row.
-    patterns = {known: literal(rf"(?iU){re.escape(known)}\s*(\S*)") for known in brands}
-    cases = (
-        f"WHEN {literal(known)} THEN regexp_extract({name(title)}, {pattern}, 1)"
-        for known, pattern in patterns.items()
-    )
-    return F.expr(f"CASE {name(brand)} {' '.join(cases)} ELSE '' END")
+def word_after(title: Column | str, brand: Column | str) -> Column:
+    """The word that follows the first ``brand``, in any case, in ``title``; ``''`` if there is none."""
+    # The brand goes into the text, as its first line. In the pattern it would force a compile per row.
+    both = F.concat_ws("\n", brand, title)
+    return F.regexp_extract(both, r"(?isU)\A([^\n]++)\n.*?\1\s*(\S*)", 2)
 
 
-def fuel_keyword(lower_text: str, keywords: Mapping[str, Sequence[str]] = rules.FUEL_KEYWORDS) -> Column:
-    """The first fuel, by priority, that the named lower-case column mentions, or ``''``."""
-    return _first_contained(lower_text, {word: fuel for fuel, words in keywords.items() for word in words})
+def fuel_keyword(lower_text: Column | str, keywords: Mapping[str, Sequence[str]] = rules.FUEL_KEYWORDS) -> Column:
+    """The first fuel, by priority, that a text in lower case mentions, or ``''``."""
+    fuels = {word: fuel for fuel, words in keywords.items() for word in words}
+    return F.coalesce(translated(_first_contained(lower_text, fuels), fuels), F.lit(""))
 
 
 def absolute_url(href: Column | str, base_url: str) -> Column:

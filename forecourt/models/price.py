@@ -83,11 +83,12 @@ def fit_price_model(listings: DataFrame, catalog: DataFrame, output_dir: str) ->
 
         # Each listing is judged by the model effect that the others give, as an unseen one would be.
         left_out = f"(residual - brand_effect - model_effect) * (n + {PRIOR_LISTINGS}) / (n + {PRIOR_LISTINGS} - 1)"
-        parameters = lookup(residuals, models, MODEL).selectExpr(
+        errors = lookup(residuals, models, MODEL).selectExpr(f"{left_out} AS error")
+        parameters = quantiles(errors, "error", {"low": 0.1, "high": 0.9}).selectExpr(
             f"{line.intercept}D AS intercept",
             *(f"{weight}D AS weight_{feature}" for feature, weight in weights.items()),
-            f"exp(least(percentile_approx({left_out}, 0.1), 0)) AS low_factor",
-            f"exp(greatest(percentile_approx({left_out}, 0.9), 0)) AS high_factor",
+            "exp(least(low, 0)) AS low_factor",
+            "exp(greatest(high, 0)) AS high_factor",
         )
         tables = {"rows": parameters, "brands": brands, "models": models.select(*MODEL, "model_effect")}
         return PriceModel(Versions(listings.sparkSession, f"{output_dir}/price_model").publish(tables))

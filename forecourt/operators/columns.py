@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.headers import canonical_column_name, canonical_header, snake_case
-from forecourt.functions.sql import literal, literals, name
+from forecourt.functions.sql import literals, name
 from forecourt.operators.lookup import lookup
 from forecourt.rules import CATALOG_COLUMNS
 from forecourt.runtime import stage
@@ -30,12 +30,12 @@ def rename_columns(df: DataFrame) -> DataFrame:
 
 def unify_records(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Spread the map column ``record`` over the known catalog columns and a map of ``extras``."""
-    named = _with_names(records, _layouts(records))
-    unknown = f"array_sort(array_except(_names, array({literals(CATALOG_COLUMNS)})))"
-    return named.withColumn("_unknown", F.expr(unknown)).selectExpr(
+    known = f"array({literals(CATALOG_COLUMNS)})"
+    layouts = _layouts(records).selectExpr("*", f"array_sort(array_except(_names, {known})) AS _unknown")
+    return _with_cells(records, layouts, f"concat({known}, _unknown)").selectExpr(
         *keep,
-        *(f"{_value_of(literal(column))} AS {column}" for column in CATALOG_COLUMNS),
-        f"map_from_arrays(_unknown, transform(_unknown, extra -> {_value_of('extra')})) AS extras",
+        *(f"get(_cells, {index}) AS {column}" for index, column in enumerate(CATALOG_COLUMNS)),
+        f"map_from_arrays(_unknown, slice(_cells, {len(CATALOG_COLUMNS) + 1}, size(_unknown))) AS extras",
     )
 
 
@@ -46,8 +46,8 @@ def records_to_columns(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     layouts = _layouts(records)
     found = collect_column_names(layouts.select(F.explode("_names")))
-    columns = (f"{_value_of(literal(c))} AS {name(f'feed_{c}' if c in keep else c)}" for c in found)
-    return _with_names(records, layouts).selectExpr(*keep, *columns)
+    columns = (f"get(_cells, {index}) AS {name(f'feed_{c}' if c in keep else c)}" for index, c in enumerate(found))
+    return _with_cells(records, layouts, f"array({literals(found)})").selectExpr(*keep, *columns)
 
 
 def collect_column_names(candidates: DataFrame) -> list[str]:
@@ -65,14 +65,9 @@ def _layouts(records: DataFrame) -> DataFrame:
     return stage(headers.withColumn("_names", canonical))
 
 
-def _with_names(records: DataFrame, layouts: DataFrame) -> DataFrame:
+def _with_cells(records: DataFrame, layouts: DataFrame, wanted: str) -> DataFrame:
+    """Add ``_cells``, the record's value for each name in the SQL array ``wanted``."""
+    places = f"transform({wanted}, c -> filter(transform(_names, (n, i) -> if(n = c, i, -1)), i -> i >= 0))"
+    cells = "transform(_places, places -> aggregate(places, string(NULL), (cell, i) -> coalesce(cell, _values[i])))"
     rows = records.selectExpr("* EXCEPT (record)", "map_keys(record) AS _headers", "map_values(record) AS _values")
-    return (
-        lookup(rows, layouts, ["_headers"])
-        .withColumn("_filled", F.expr("filter(arrays_zip(_names, _values), f -> f._values IS NOT NULL)"))
-        .selectExpr("*", "_filled._names AS _filled_names", "_filled._values AS _filled_values")
-    )
-
-
-def _value_of(column: str) -> str:
-    return f"get(_filled_values, int(array_position(_filled_names, {column})) - 1)"
+    return lookup(rows, layouts.withColumn("_places", F.expr(places)), ["_headers"]).withColumn("_cells", F.expr(cells))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import name, names
 from forecourt.runtime import is_small, measured, random_rows, shuffle_partitions, stage
 
-# Random rows drawn per shuffle partition to find the keys that would overfill one.
+# Hot keys are found among this many random rows per shuffle partition. They get several salts for each
+# partition that they would fill, since salts are hashed to partitions and some collide.
 DRAWS_PER_PARTITION = 50
+DRAWS_PER_SALT = 5
 
 
 def lookup(
@@ -29,16 +31,17 @@ def lookup(
     if is_small(table):
         return join_on(rows, F.broadcast(table), on, how, where, nulls_match)
 
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = _hot_keys(rows, on)
+    if not hot:
+        return join_on(rows, table, on, how, where, nulls_match)
+
+    entries = ", ".join(f"{key_hash}L, {n_salts}" for key_hash, n_salts in hot)
+    n_salts = f"coalesce(try_element_at(map({entries}), {_key_hash(on)}), 1)"
     # The salt depends on the row alone, so a retried task sends every row where it went before.
     hashable = [column for column, kind in rows.dtypes if "map<" not in kind]
-    salted = join_on(rows, hot, on, "left", nulls_match=True).withColumn(
-        "_salt", F.expr(f"coalesce(pmod(xxhash64({names(hashable)}), _ways), 0)")
-    )
-    copies = join_on(table, hot, on, "left", nulls_match=True).withColumn(
-        "_salt", F.expr("explode(sequence(0L, coalesce(_ways, 1) - 1))")
-    )
-    return join_on(salted, copies, [*on, "_salt"], how, where, nulls_match).drop("_salt", "_ways")
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({names(hashable)}), {n_salts})"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {n_salts} - 1))"))
+    return join_on(salted, copies, [*on, "_salt"], how, where, nulls_match).drop("_salt")
 
 
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,8 +77,15 @@ def join_on(
     return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how).drop(*theirs.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys that fill more than one shuffle partition, so there are fewer of them than partitions."""
-    drawn = random_rows(rows.select(*on), DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    shares = drawn.groupBy(*on).agg(F.expr(f"ceil(count(*) / {DRAWS_PER_PARTITION}) AS _ways"))
-    return stage(shares.where("_ways > 1"))
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash and the number of salts of each key that fills over half a shuffle partition, hottest first."""
+    n_draws = DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    drawn = random_rows(rows.selectExpr(f"{_key_hash(on)} AS key_hash"), n_draws)
+    # There cannot be more than two such keys per partition.
+    hot = drawn.groupBy("key_hash").count().where(f"2 * count > {DRAWS_PER_PARTITION}").collect()
+    return [(key_hash, draws // DRAWS_PER_SALT) for key_hash, draws in sorted(hot, key=lambda key: -key["count"])]
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    # Hashed as text, so that an INT on one side and a BIGINT on the other agree.
+    return f"xxhash64({', '.join(f'string({name(column)})' for column in on)})"

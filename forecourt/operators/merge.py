@@ -1,6 +1,7 @@
 """Merging a batch into a table. Each merge is a pure function whose result is written elsewhere."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,30 +33,37 @@ def insert_ignore(table: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return table.unionByName(batch, allowMissingColumns=True)
 
 
-def upsert(table: DataFrame, batch: DataFrame, key: Sequence[str], order: str = "record_id") -> DataFrame:
-    """The table after applying every batch row in ``order``, so that the last row of a key wins.
+def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id") -> DataFrame:
+    """What is left of a batch once its rows are applied in ``order``: the last row of each key.
+
+    ``batch`` has the non-null ``key``, the unique ``order`` and each row's load time as ``updated_at``.
+    The result has the key's first load time as ``created_at`` and its first ``order`` as ``_arrival``.
+    """
+    first = [f"min({name(order)}) AS _arrival", f"min_by(updated_at, {name(order)}) AS created_at"]
+    return last_per_key(batch, key, [order], also=first).drop(order)
 
-    ``batch`` has the non-null ``key``, the unique ``order``, each row's load time as ``updated_at``,
-    and the columns of ``table`` that it overwrites, nulls included. Stored rows keep ``id``,
-    ``created_at`` and all other columns. New keys are numbered on from the greatest stored ``id`` by
-    their first arrival, so the result does not depend on how a feed is cut into batches.
+
+def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``table`` after ``changes``, a result of ``net_changes``, overwrite their columns, nulls included.
+
+    Stored rows keep ``id``, ``created_at`` and the columns that the changes lack. New keys are numbered
+    on from the greatest stored ``id`` by their first arrival, so the result does not depend on how a
+    feed is cut into batches.
 
     ``action`` tells what happened to each row: ``inserted``, ``updated`` or ``kept``. If ``table``
     has that column from earlier merges, it goes on describing the change since the first of them.
     """
-    first = [f"min({name(order)}) AS _arrival", f"min_by(updated_at, {name(order)}) AS created_at"]
+    values = [column for column in changes.columns if column not in (*key, "_arrival", "created_at")]
     stored_keys = table.select(*key).distinct().withColumn("_stored", F.lit(True))
-    latest = last_per_key(batch, key, [order], also=first).drop(order).join(stored_keys, list(key), "left")
     changes, last_id = run_together(
         table.sparkSession,
-        lambda: stage(latest),
+        partial(stage, changes.join(stored_keys, list(key), "left")),
         lambda: table.selectExpr("greatest(max(id), 0)").first()[0],
     )
 
     inserted = number_rows(changes.where("_stored IS NULL"), ["_arrival"], "id", after=last_id)
     inserted = inserted.selectExpr("* EXCEPT (_arrival, _stored)", "'inserted' AS action")
 
-    values = [column for column in batch.columns if column not in (*key, order)]
     updates = changes.where("_stored").selectExpr(*map(name, key), f"struct({names(values)}) AS _new")
     before = "action" if "action" in table.columns else "'kept'"
     stored = table.join(updates, list(key), "left").selectExpr(

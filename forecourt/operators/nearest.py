@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.similarity import PACK_SEPARATOR, closest_in_pack
 from forecourt.functions.sql import name
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import measured, source_bytes
+from forecourt.runtime import measured, source_bytes, spread
 
 PACK_SIZE = 256
 # The names of a block are hashed into shards of at most about this size before they are packed.
@@ -50,7 +50,9 @@ def nearest(
             f"array_join(_members.name, '{PACK_SEPARATOR}') AS _joined",
         )
     )
-    visits = probes if block else probes.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
+    visits = spread(probes)
+    if not block:
+        visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
 
     probe = name(column)
     visited = lookup(visits, packs, block or ["_shard"], where=where).withColumn(

@@ -30,7 +30,7 @@ def running_sums(
 
     ``order`` must be unique within a ``by`` group. ``<sum>_total`` holds the sum of the whole group.
     """
-    if source_bytes(df) <= ONE_SLICE_BYTES and is_small(df):
+    if _fits_one_slice(df):
         group, so_far = f"PARTITION BY {names(by)}", f"ORDER BY {names(order)} ROWS UNBOUNDED PRECEDING"
         return df.selectExpr(
             "*",
@@ -78,6 +78,9 @@ def previous_value(
 
 def number_rows(df: DataFrame, order: Sequence[str], into: str, after: int = 0) -> DataFrame:
     """Add column ``into``, counting all rows from ``after + 1`` in the unique ``order``."""
+    if _fits_one_slice(df):
+        return df.withColumn(into, F.expr(f"{after}L + row_number() OVER (ORDER BY {names(order)})"))
+
     sliced = _sliced(df, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after)
@@ -86,6 +89,10 @@ def number_rows(df: DataFrame, order: Sequence[str], into: str, after: int = 0)
     return sliced.withColumn(into, F.expr(number)).drop("_slice")
 
 
+def _fits_one_slice(df: DataFrame) -> bool:
+    return source_bytes(df) <= ONE_SLICE_BYTES and is_small(df)
+
+
 def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which never decreases along ``order``: a binary search among constant cuts."""
     n_cuts = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES) - 1
@@ -95,12 +102,8 @@ def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
     as_json = F.lit(f"[{','.join(row[0] for row in drawn)}]")
     cuts = F.sort_array(F.from_json(as_json, ArrayType(positions.schema[0].dataType)))
 
-    strides = ", ".join(str(2**bit) for bit in reversed(range(n_cuts.bit_length())))
-    cuts_passed = F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.try_element_at(cuts, passed + stride) <= position, passed + stride
-        ).otherwise(passed),
-    )
-    return df.withColumn("_slice", cuts_passed)
+    sliced = df.withColumns({"_position": position, "_slice": F.lit(0)})
+    for stride in (2**bit for bit in reversed(range(len(drawn).bit_length()))):
+        is_past = F.get(cuts, F.expr(f"_slice + {stride - 1}")) <= F.expr("_position")
+        sliced = sliced.withColumn("_slice", F.expr("_slice") + F.when(is_past, stride).otherwise(0))
+    return sliced.drop("_position")

@@ -1,12 +1,12 @@
 """Outliers by Tukey's fences, which lie 1.5 interquartile ranges beyond the quartiles."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal, name
+from forecourt.functions.sql import literal, name, names, summary_rows
 from forecourt.operators.lookup import attach, lookup
 from forecourt.operators.quantiles import QUARTILES, quantiles
 
@@ -42,63 +42,49 @@ def box_statistics(df: DataFrame, column: str, by: Sequence[str], also: Sequence
     return lookup(values, boxes, by, nulls_match=True).groupBy(*boxes.columns).agg(*map(F.expr, figures))
 
 
-@dataclass(frozen=True)
-class FenceStep:
-    """The quartiles and fences of one column, one row per batch that has values."""
+class SequentialFences:
+    """Fences for one column after another, each set on the rows that all earlier ones kept.
 
-    column: str
-    batch: str | None
-    fences: list[Row]
-
-    @property
-    def breached(self) -> str:
-        """SQL that is true for a row outside its fences and false for any other."""
-        outside = [
-            f"{name(self.column)} NOT BETWEEN {_double(fence.lower_fence - TOLERANCE)} "
-            f"AND {_double(fence.upper_fence + TOLERANCE)}"
-            + (f" AND {name(self.batch)} = {literal(str(fence[self.batch]))}" if self.batch else "")
-            for fence in self.fences
-        ]
-        return f"coalesce({' OR '.join(outside) or 'false'}, false)"
-
-
-def sequential_fences(df: DataFrame, columns: Sequence[str], batch: str | None = None) -> list[FenceStep]:
-    """Fence one column after another, each on the rows that all earlier ones kept.
-
-    That takes a pass per column, so ``df`` should be staged. The fences become constants, which keeps
+    Fitting takes a pass per column, so ``df`` should be staged. The fences become constants, which keeps
     every pass a plain filtered scan; ``batch`` is therefore a non-null column of few values, like a date.
     """
-    by = [batch] if batch else []
-    steps: list[FenceStep] = []
-    for column in columns:
-        kept = df.where(passes_all(steps))
-        steps.append(FenceStep(column, batch, quantiles(kept, column, QUARTILES, by).selectExpr("*", *FENCES).collect()))
-    return steps
-
-
-def passes_all(steps: Sequence[FenceStep]) -> Column:
-    """True for the rows that no step removes."""
-    return F.expr(" AND ".join(f"NOT {step.breached}" for step in steps) or "true")
-
-
-def fence_report(df: DataFrame, steps: Sequence[FenceStep]) -> DataFrame:
-    """One row per step of a single batch: its quartiles and fences, rows in and rows removed."""
-    numbered = list(enumerate(steps, start=1))
-    first_breach = " ".join(f"WHEN {step.breached} THEN {number}" for number, step in numbered)
-    lines = []
-    for number, step in numbered:
-        figures = (
-            f"{_double(step.fences[0][figure] if step.fences else None)} AS {figure}"
-            for figure in ("q1", "q3", "lower_fence", "upper_fence")
-        )
-        lines.append(
-            f"struct({number} AS step_no, {literal(step.column)} AS measure, "
-            f"count_if(reached >= {number}) AS n_in, {', '.join(figures)}, "
-            f"count_if(reached = {number}) AS n_removed)"
-        )
-    reached = df.selectExpr(f"CASE {first_breach} ELSE {len(steps) + 1} END AS reached")
-    return reached.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
-
-
-def _double(number: float | None) -> str:
-    return "double(NULL)" if number is None else f"double('{number!r}')"
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], batch: str | None = None):
+        self._batch = f"string({name(batch)})" if batch else "''"
+        self._steps: dict[str, dict[str, Row]] = {}
+        rows = df.selectExpr(f"{self._batch} AS _batch", *map(name, columns))
+        for column in columns:
+            found = quantiles(rows.where(f"{self.first_breach} = 0"), column, QUARTILES, ["_batch"] if batch else [])
+            fences = found.selectExpr("*", *FENCES).collect()
+            self._steps[column] = {fence._batch if batch else "": fence for fence in fences}
+
+    @property
+    def first_breach(self) -> str:
+        """SQL for the number, from 1, of the first step that removes a row; 0 if none does."""
+        batches = sorted({batch for fences in self._steps.values() for batch in fences})
+        if not batches:
+            return "0"
+        limits = {batch: [_limits(fences.get(batch)) for fences in self._steps.values()] for batch in batches}
+        return f"""coalesce(array_position(zip_with(
+            array({names(self._steps)}),
+            try_element_at(from_json({literal(json.dumps(limits))}, 'MAP<STRING,ARRAY<ARRAY<DOUBLE>>>'), {self._batch}),
+            (value, limits) -> value < limits[0] OR value > limits[1]), true), 0)"""
+
+    def report(self, df: DataFrame) -> DataFrame:
+        """For a single batch, one row per step: its quartiles and fences, rows in and rows removed."""
+        lines = []
+        for number, (column, fences) in enumerate(self._steps.items(), start=1):
+            figures = (
+                f"double({literal(repr(fences[''][figure])) if fences else 'NULL'}) AS {figure}"
+                for figure in ("q1", "q3", "lower_fence", "upper_fence")
+            )
+            lines.append(
+                f"{number} AS step_no, {literal(column)} AS measure, "
+                f"count_if(breach = 0 OR breach >= {number}) AS n_in, {', '.join(figures)}, "
+                f"count_if(breach = {number}) AS n_removed"
+            )
+        return summary_rows(df.selectExpr(f"{self.first_breach} AS breach"), lines)
+
+
+def _limits(fence: Row | None) -> list[float] | None:
+    return fence and [fence.lower_fence - TOLERANCE, fence.upper_fence + TOLERANCE]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal, literals, name
+from forecourt.functions.sql import literal, literals, name, summary_rows
 from forecourt.operators.outliers import box_statistics
 from forecourt.operators.quantiles import quantiles
 
@@ -95,11 +95,10 @@ def approximate_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
     # The sketch would skip empty texts, so it is fed hashes.
     estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {precision}))"
     lines = (
-        f"struct({literal(c)} AS column_name, count({name(c)}) AS n_values, "
-        f"{estimate.format(name(c))} AS approx_distinct)"
+        f"{literal(c)} AS column_name, count({name(c)}) AS n_values, {estimate.format(name(c))} AS approx_distinct"
         for c in text_columns(df)
     )
-    return df.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
+    return summary_rows(df, lines)
 
 
 def heavy_hitters(df: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions.keys import brand_key
 from forecourt.functions.text import is_blank
-from forecourt.functions.titles import title_brand, word_after_brand
+from forecourt.functions.titles import title_brand, word_after
 from forecourt.operators.lookup import lookup
 
 
@@ -17,7 +17,7 @@ def split_titles(df: DataFrame, title: str = "nom_complet", brands: Sequence[str
     return (
         df.withColumn("_upper", F.upper(title))
         .withColumn("marque", title_brand("_upper", brands))
-        .withColumn("modele", word_after_brand(title, "marque", brands))
+        .withColumn("modele", word_after(title, "marque"))
         .drop("_upper")
     )
 

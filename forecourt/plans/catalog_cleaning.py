@@ -16,7 +16,7 @@ from forecourt.functions.text import is_blank
 from forecourt.operators.duplicates import first_copies
 from forecourt.operators.encoding import find_flags, one_hot
 from forecourt.operators.impute import impute_medians
-from forecourt.operators.outliers import FenceStep, passes_all, sequential_fences
+from forecourt.operators.outliers import SequentialFences
 from forecourt.runtime import stage
 from forecourt.schemas import CATALOG_KEY
 
@@ -41,8 +41,15 @@ def screen_records(records: DataFrame) -> DataFrame:
     """The distinct records with their measures parsed, their ``_copies``, and the rule they fail as ``_blank``."""
     absent = (f"string(NULL) AS {column}" for column in CATALOG_KEY if column not in records.columns)
     blank = F.when(is_blank("marque"), "blank_marque").when(is_blank("modele"), "blank_modele")
-    parsed = {measure: parse_measure(measure) for measure in measures_in(records)}
-    return first_copies(records.selectExpr("*", *absent)).withColumns({**parsed, "_blank": blank})
+    measures = measures_in(records)
+    # One parser over an array: a copy per measure would generate a method too long for the JVM to compile.
+    numbers = F.transform(F.expr(f"CAST(array({', '.join(measures)}) AS ARRAY<STRING>)"), parse_measure)
+    return (
+        first_copies(records.selectExpr("*", *absent))
+        .withColumns({"_blank": blank, "_numbers": numbers})
+        .withColumns({measure: F.expr(f"get(_numbers, {index})") for index, measure in enumerate(measures)})
+        .drop("_numbers")
+    )
 
 
 def named_records(screened: DataFrame) -> DataFrame:
@@ -66,13 +73,14 @@ class CleanedCatalog:
 
     screened: DataFrame
     imputed: DataFrame
-    steps: list[FenceStep]
+    fences: SequentialFences
 
     @cached_property
     def judged(self) -> DataFrame:
         """The imputed records with the rule that removes them, if any, as ``_outlier``."""
-        too_dirty = F.expr(f"co2_g_km > {rules.MAX_CO2}" if "co2_g_km" in self.imputed.columns else "false")
-        return self.imputed.withColumn("_outlier", F.when(~passes_all(self.steps), "iqr").when(too_dirty, "co2_cap"))
+        too_dirty = f"co2_g_km > {rules.MAX_CO2}" if "co2_g_km" in self.imputed.columns else "false"
+        rule = f"CASE WHEN {self.fences.first_breach} > 0 THEN 'iqr' WHEN {too_dirty} THEN 'co2_cap' END"
+        return self.imputed.withColumn("_outlier", F.expr(rule))
 
     @cached_property
     def survivors(self) -> DataFrame:
@@ -103,4 +111,4 @@ def clean_catalog(records: DataFrame, batch: str | None = None) -> CleanedCatalo
     """Clean all records as one batch or, given a ``batch`` column, each of its values on its own."""
     screened = stage(screen_records(records))
     imputed = stage(fill_measures(named_records(screened), batch))
-    return CleanedCatalog(screened, imputed, sequential_fences(imputed, measures_in(records), batch))
+    return CleanedCatalog(screened, imputed, SequentialFences(imputed, measures_in(records), batch))

@@ -30,6 +30,7 @@ CLEAN_COLUMNS = (
     "source",
 )
 
+_VALID_YEAR = "if(annee BETWEEN 1990 AND 2029, annee, NULL)"
 # Nulls pass every rule: an ad without a price is incomplete, not wrong.
 _IMPLAUSIBLE = f"""
     CASE WHEN prix_eur NOT BETWEEN {rules.MIN_PRICE}
@@ -56,7 +57,7 @@ def parse_numbers(listings: DataFrame) -> DataFrame:
     numbers = {
         "prix_eur": number("prix_brut", "prix_eur", parse_price),
         "kilometrage_km": number("kilometrage", "kilometrage_km", parse_mileage),
-        "annee": parse_year(F.expr("string(annee)")),
+        "annee": F.expr(_VALID_YEAR) if kinds["annee"] == "int" else parse_year(F.expr("string(annee)")),
     }
     return listings.withColumns(numbers).drop("prix_brut", "kilometrage")
 

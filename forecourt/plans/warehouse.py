@@ -14,24 +14,14 @@ from forecourt.plans.catalog_cleaning import EmptyBatchError
 from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.harvest import harvest_listings
 from forecourt.plans.ingest import ingest_catalog
-from forecourt.plans.landed import catalog_batch, listing_batch
+from forecourt.plans.landed import catalog_batch, listing_batch, refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
 from forecourt.plans.run_log import Run, logged_run
 from forecourt.runtime import run_together, staging_scope
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_catalog, read_listings, read_table
 from forecourt.sources.versions import Version, Versions
 
 
-def stored_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog table with every column that it has gained; empty if there is none yet."""
-    return read_table(spark, folder, "stored_catalog", missing_ok=True, all_columns=True)
-
-
-def stored_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing table; empty if there is none yet."""
-    return read_table(spark, folder, "stored_listings", missing_ok=True)
-
-
 def refresh_warehouse(
     spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
 ) -> tuple[Version, Version]:
@@ -41,9 +31,9 @@ def refresh_warehouse(
     """
     stored_dir = stored_dir or input_dir
     records = rename_columns(read_table(spark, input_dir, "raw_catalog", all_columns=True))
-    catalog = refresh_catalog(records, stored_catalog(spark, stored_dir), output_dir, run_time)
+    catalog = refresh_catalog(records, read_catalog(spark, stored_dir, all_columns=True), output_dir, run_time)
     raw = read_table(spark, input_dir, "raw_listings", missing_ok=True)
-    return catalog, _refresh_any_listings(raw, catalog.read(), stored_listings(spark, stored_dir), output_dir, run_time)
+    return catalog, _refresh_any_listings(raw, catalog.read(), read_listings(spark, stored_dir), output_dir, run_time)
 
 
 def refresh_market(
@@ -52,8 +42,19 @@ def refresh_market(
     """Land the listings on the saved ``result_pages``, then link and merge them; the catalog stays as it is."""
     stored_dir = stored_dir or input_dir
     landed = harvest_listings(read_table(spark, input_dir, "result_pages"), output_dir)
-    catalog = read_table(spark, stored_dir, "stored_catalog", missing_ok=True)
-    return refresh_listings(listing_batch(landed), catalog, stored_listings(spark, stored_dir), output_dir, run_time)
+    catalog = read_catalog(spark, stored_dir)
+    return refresh_listings(listing_batch(landed), catalog, read_listings(spark, stored_dir), output_dir, run_time)
+
+
+def refresh_from_lake(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
+) -> tuple[Version, Version]:
+    """Refresh the catalog and then the listings from the newest files of each bucket in ``lake_objects``."""
+    stored_dir = stored_dir or input_dir
+    objects = read_table(spark, input_dir, "lake_objects")
+    vehicles, listings = read_catalog(spark, stored_dir, all_columns=True), read_listings(spark, stored_dir)
+    catalog = refresh_catalog_from_lake(objects, vehicles, output_dir, run_time)
+    return catalog, refresh_listings_from_lake(objects, catalog.read(), listings, output_dir, run_time)
 
 
 def refresh_everything(
@@ -72,12 +73,12 @@ def refresh_everything(
             spark, lambda: ingest_catalog(fetches, api_pages, output_dir), lambda: harvest_listings(pages, output_dir)
         )
         try:
-            catalog = refresh_catalog(catalog_batch(records), stored_catalog(spark, stored_dir), output_dir, run_time)
+            catalog = refresh_catalog(catalog_batch(records), read_catalog(spark, stored_dir, all_columns=True), output_dir, run_time)
         except EmptyBatchError as error:
             run.error, run.scraping_count = str(error), landed.count()
         else:
             run.count_catalog(catalog)
-            stored = stored_listings(spark, stored_dir)
+            stored = read_listings(spark, stored_dir)
             run.count_listings(_refresh_any_listings(listing_batch(landed), catalog.read(), stored, output_dir, run_time))
     return run
 

@@ -9,3 +9,4 @@ The ``*_sql`` modules state the same results in DuckDB SQL, as an independent ch
 from datetime import datetime
 
 RUN_TIME = datetime(2026, 7, 1)
+TOPICS = "landing catalog profiles listings links refresh monitors market dashboard estimates".split()

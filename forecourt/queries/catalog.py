@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics.market import as_doubles
-from forecourt.functions.sql import literal, name
+from forecourt.functions.sql import literal, name, summary_rows
 from forecourt.operators.columns import rename_columns
 from forecourt.operators.encoding import flag_columns, flag_name, one_hot
-from forecourt.operators.merge import insert_ignore
-from forecourt.operators.outliers import fence_report, passes_all
-from forecourt.plans.catalog_cleaning import clean_catalog, fill_measures, parse_records
-from forecourt.plans.catalog_loading import conform_catalog, quality_funnel, transform_catalog, widen_catalog
-from forecourt.plans.warehouse import stored_catalog
+from forecourt.operators.merge import insert_ignore, widen
+from forecourt.plans.catalog_cleaning import BOOKKEEPING, clean_catalog, fill_measures, parse_records
+from forecourt.plans.catalog_loading import in_table_form, quality_funnel, split_rejects, transform_catalog
 from forecourt.rules import CATEGORIES, MEASURES, TEXT_FIGURES
 from forecourt.runtime import new_folder, stage
 from forecourt.schemas import CATALOG_KEY
-from forecourt.sources.tables import empty_table, read_table, write_table
+from forecourt.sources.tables import empty_table, read_catalog, read_table, write_table
 
 _RECORD = ("record_id", "marque", "modele", "version", "carburant", "boite_vitesses", "carrosserie", *MEASURES, *TEXT_FIGURES)
 
@@ -33,9 +31,9 @@ def catalog_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's fences and the rows that they remove, in order; the rows that pass all are written."""
     cleaned = clean_catalog(_records(spark, data_dir))
-    passed = cleaned.imputed.where(passes_all(cleaned.steps)).drop("_group_filled", "_global_filled")
-    passed.write.parquet(new_folder(spark, "fenced_catalog"))
-    return fence_report(cleaned.imputed, cleaned.steps)
+    passed = cleaned.imputed.where(f"{cleaned.fences.first_breach} = 0").drop("_group_filled", "_global_filled")
+    write_table(passed, new_folder(spark, "fenced_catalog"))
+    return cleaned.fences.report(cleaned.imputed)
 
 
 def catalog_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,29 +59,29 @@ def catalog_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalog records that the table cannot take, with the reason."""
-    _, rejects = conform_catalog(clean_catalog(_records(spark, data_dir)).survivors)
+    _, rejects = split_rejects(clean_catalog(_records(spark, data_dir)).survivors)
     return rejects.select("record_id", *CATALOG_KEY, "version", "rejection_reason")
 
 
 def catalog_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored catalog widened by the batch's new columns, and describe each of its columns."""
-    stored = stored_catalog(spark, data_dir)
+    stored = read_catalog(spark, data_dir, all_columns=True)
     cleaned = clean_catalog(_records(spark, data_dir))
-    batch, _ = conform_catalog(cleaned.prepared)
-    widened = write_table(widen_catalog(stored, batch, cleaned), new_folder(spark, "widened_catalog"))
+    batch = in_table_form(cleaned.survivors.drop(*BOOKKEEPING), cleaned)
+    widened = write_table(widen(stored, batch, cleaned.flags), new_folder(spark, "widened_catalog"))
     old, new = set(stored.columns), set(batch.columns)
     lines = (
-        f"struct({literal(c)} AS column_name, '{kind}' AS data_type, {c not in old} AS added, "
-        f"{c in new} AS in_batch, count(*) - count({name(c)}) AS n_null)"
+        f"{literal(c)} AS column_name, '{kind}' AS data_type, {c not in old} AS added, "
+        f"{c in new} AS in_batch, count(*) - count({name(c)}) AS n_null"
         for c, kind in widened.dtypes
     )
-    return widened.selectExpr(f"array({', '.join(lines)}) AS lines").selectExpr("inline(lines)")
+    return summary_rows(widened, lines)
 
 
 def catalog_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored catalog plus the first parsed record of each unknown vehicle, and return it."""
     batch = parse_records(_records(spark, data_dir)).where("carburant IS NOT NULL").drop("snapshot_date")
-    merged = insert_ignore(as_doubles(stored_catalog(spark, data_dir)), batch, CATALOG_KEY)
+    merged = insert_ignore(as_doubles(read_catalog(spark, data_dir, all_columns=True)), batch, CATALOG_KEY)
     return write_table(merged, new_folder(spark, "extended_catalog")).select(
         *CATALOG_KEY, "record_id", "version", "boite_vitesses", "co2_g_km", "puissance_kw", "prix_neuf_eur"
     )

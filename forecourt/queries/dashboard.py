@@ -9,7 +9,7 @@ from forecourt.plans.listing_loading import publish_listings
 from forecourt.queries import RUN_TIME
 from forecourt.runtime import new_folder
 from forecourt.sources.database import Database
-from forecourt.sources.tables import read_table, read_warehouse
+from forecourt.sources.tables import read_catalog, read_listings, read_warehouse
 
 # Mainstream petrol and diesel cars at everyday prices.
 SELECTION = dashboard.Selection(
@@ -32,7 +32,7 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and year ranges to offer as filters."""
-    return dashboard.facet_bounds(read_table(spark, data_dir, "stored_listings", missing_ok=True))
+    return dashboard.facet_bounds(read_listings(spark, data_dir))
 
 
 def market_facet_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,37 +47,37 @@ def listing_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 500 vehicles by brand and model."""
-    return dashboard.catalog_preview(_catalog(spark, data_dir))
+    return dashboard.catalog_preview(read_catalog(spark, data_dir))
 
 
 def fuel_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles and mean CO2 by fuel and brand."""
-    return emissions.fuel_brand_mix(_catalog(spark, data_dir))
+    return emissions.fuel_brand_mix(read_catalog(spark, data_dir))
 
 
 def fuel_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fuel and brand hierarchy, with small brands folded together and subtotals per fuel."""
-    return emissions.fuel_brand_rollup(_catalog(spark, data_dir))
+    return emissions.fuel_brand_rollup(read_catalog(spark, data_dir))
 
 
 def co2_by_fuel_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median CO2 per class of engine."""
-    return emissions.co2_by_class(_catalog(spark, data_dir))
+    return emissions.co2_by_class(read_catalog(spark, data_dir))
 
 
 def co2_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of CO2 per combustion class."""
-    return emissions.co2_boxes(_catalog(spark, data_dir))
+    return emissions.co2_boxes(read_catalog(spark, data_dir))
 
 
 def new_price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of the list price per fuel."""
-    return emissions.list_price_boxes(_catalog(spark, data_dir))
+    return emissions.list_price_boxes(read_catalog(spark, data_dir))
 
 
 def top_brands_by_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen brands with the highest mean CO2."""
-    return emissions.dirtiest_brands(_catalog(spark, data_dir))
+    return emissions.dirtiest_brands(read_catalog(spark, data_dir))
 
 
 def listing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def listing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the vehicles of ``SELECTION`` as CSV and return them as read back."""
-    return dashboard.export_catalog(_catalog(spark, data_dir), SELECTION, new_folder(spark, "export"), RUN_TIME.date())
+    return dashboard.export_catalog(read_catalog(spark, data_dir), SELECTION, new_folder(spark, "export"), RUN_TIME.date())
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +110,6 @@ def listing_database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output_dir = new_folder(spark, "publish")
     url = spark.conf.get("spark.forecourt.jdbc.url", None)
-    database = Database(url) if url else Database.embedded(spark)
-    publish_listings(read_table(spark, data_dir, "stored_listings"), database, output_dir, table="listings")
+    database = Database(url) if url else Database.embedded(spark, f"{output_dir}/database")
+    publish_listings(read_listings(spark, data_dir), database, output_dir, table="listings")
     return database.read(spark, "listings")
-
-
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_catalog", missing_ok=True)

@@ -15,7 +15,7 @@ from forecourt.sources import lake
 from forecourt.sources.api_pages import read_api_pages
 from forecourt.sources.csv_files import read_csv_downloads
 from forecourt.sources.html_cards import distinct_pages, extract_cards
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, write_table
 
 
 def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every record of the API fetches that can be read to their end; the others are reported."""
     fetches = read_api_pages(read_table(spark, data_dir, "catalog_api_pages"))
-    fetches.outcomes.where("outcome != 'complete'").write.parquet(new_folder(spark, "failed_fetches"))
+    write_table(fetches.outcomes.where("outcome != 'complete'"), new_folder(spark, "failed_fetches"))
     fields = fetches.records.selectExpr("fetch_id", "page", "record_no", "posexplode(record) AS (field_no, field, value)")
     return fields.withColumn("field_no", F.expr("field_no + 1"))
 
@@ -83,7 +83,7 @@ def listing_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all listing files in the raw store as one typed table; unreadable files are reported."""
     files = lake.snapshot_files(read_table(spark, data_dir, "lake_objects"), lake.LISTING_PREFIX)
     envelopes = stage(lake.open_envelopes(files))
-    lake.unreadable_files(envelopes).write.parquet(new_folder(spark, "unreadable_files"))
+    write_table(lake.unreadable_files(envelopes), new_folder(spark, "unreadable_files"))
     return lake.listing_records(envelopes).select("object_id", "record_no", "snapshot_time", *LISTING_FIELDS)
 
 

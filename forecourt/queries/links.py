@@ -9,7 +9,7 @@ from forecourt.operators.linkage import SPELLING, link_listings, link_summary, m
 from forecourt.plans.listing_cleaning import clean_listings
 from forecourt.plans.listing_loading import relink_listings
 from forecourt.runtime import new_folder, stage
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_catalog, read_table, read_warehouse
 
 
 def model_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,11 @@ def approx_model_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_listing_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored listings with fresh links, and return how each link changed."""
-    stored, catalog = read_table(spark, data_dir, "stored_listings"), read_table(spark, data_dir, "stored_catalog")
-    return relink_listings(stored, catalog, new_folder(spark, "relink")).read("changes")
+    return relink_listings(*read_warehouse(spark, data_dir), new_folder(spark, "relink")).read("changes")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "stored_catalog")
+    return read_table(spark, data_dir, "raw_listings"), read_catalog(spark, data_dir)
 
 
 def _clean_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import depreciation, market
 from forecourt.queries.refresh import listing_refresh
-from forecourt.sources.tables import read_table, read_warehouse
+from forecourt.sources.tables import read_catalog, read_listings, read_warehouse
 
 
 def depreciation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much value used cars lose, by fuel, once the raw listings are cleaned, linked and merged."""
-    return depreciation.by_fuel(listing_refresh(spark, data_dir), read_table(spark, data_dir, "stored_catalog"))
+    return depreciation.by_fuel(listing_refresh(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def listing_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def depreciation_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_adjusted_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price curve by registration year, free of the changing mix of vehicles."""
-    return depreciation.mix_adjusted_curve(read_table(spark, data_dir, "stored_listings"))
+    return depreciation.mix_adjusted_curve(read_listings(spark, data_dir))
 
 
 def enriched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def price_vs_co2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_vs_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of used price against mileage."""
-    return market.price_vs_mileage(read_table(spark, data_dir, "stored_listings"))
+    return market.price_vs_mileage(read_listings(spark, data_dir))
 
 
 def price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched price quartiles per registration year and fuel."""
-    return market.price_bands(read_table(spark, data_dir, "stored_listings"))
+    return market.price_bands(read_listings(spark, data_dir))
 
 
 def price_trends_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def price_trends_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing is cheap or dear for its vehicle, year and mileage."""
-    return market.comparable_prices(read_table(spark, data_dir, "stored_listings"))
+    return market.comparable_prices(read_listings(spark, data_dir))
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_brands_by_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five brands with the most listings."""
-    return market.top_brands(read_table(spark, data_dir, "stored_listings"))
+    return market.top_brands(read_listings(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import new_folder
 from forecourt.sources.tables import stream_table
-from forecourt.streaming import monitors, pages
+from forecourt.streaming import intake, pages, prices
 
 
 def page_harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +17,19 @@ def page_harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ads and prices per brand, with every ad as it was last recorded."""
     output_dir = new_folder(spark, "monitor")
-    monitors.stream_brand_figures(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
-    return monitors.brand_figures(spark, output_dir)
+    prices.stream_brand_figures(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
+    return prices.brand_figures(spark, output_dir)
 
 
 def hourly_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct records scraped in each hour, with those that came late or without a brand."""
     output_dir = new_folder(spark, "monitor")
-    monitors.stream_hourly_intake(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
-    return monitors.hourly_intake(spark, output_dir)
+    intake.stream_hourly_intake(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
+    return intake.hourly_intake(spark, output_dir)
 
 
 def price_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each sighting that is at least 5% cheaper than the ad's previous one."""
     output_dir = new_folder(spark, "monitor")
-    monitors.stream_price_drops(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
-    return monitors.price_alerts(spark, output_dir).read().drop("batch_id")
+    prices.stream_price_drops(stream_table(spark, data_dir, "raw_listings"), output_dir).awaitTermination()
+    return prices.price_alerts(spark, output_dir)

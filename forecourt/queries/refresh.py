@@ -9,12 +9,12 @@ from forecourt.operators.merge import widen
 from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.landed import refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
-from forecourt.plans.warehouse import refresh_everything, refresh_market, refresh_warehouse, stored_catalog, stored_listings
+from forecourt.plans.warehouse import refresh_everything, refresh_market, refresh_warehouse
 from forecourt.queries import RUN_TIME
 from forecourt.rules import CATEGORIES, MEASURES, TEXT_FIGURES
 from forecourt.runtime import new_folder
 from forecourt.schemas import CATALOG_KEY
-from forecourt.sources.tables import empty_table, read_table, stream_table
+from forecourt.sources.tables import empty_table, read_catalog, read_listings, read_table, stream_table
 from forecourt.sources.versions import Versions
 from forecourt.streaming.refresh import stream_catalog, stream_listings, stream_warehouse
 
@@ -22,19 +22,19 @@ from forecourt.streaming.refresh import stream_catalog, stream_listings, stream_
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table after merging the cleaned raw catalog by brand, model and fuel."""
     records = rename_columns(read_table(spark, data_dir, "raw_catalog", all_columns=True))
-    version = refresh_catalog(records, stored_catalog(spark, data_dir), new_folder(spark, "warehouse"), RUN_TIME)
+    version = refresh_catalog(records, read_catalog(spark, data_dir, all_columns=True), new_folder(spark, "warehouse"), RUN_TIME)
     return _catalog_view(version.read())
 
 
 def lake_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table after merging the newest catalog file of each bucket."""
-    objects, stored = read_table(spark, data_dir, "lake_objects"), stored_catalog(spark, data_dir)
+    objects, stored = read_table(spark, data_dir, "lake_objects"), read_catalog(spark, data_dir, all_columns=True)
     return _catalog_view(refresh_catalog_from_lake(objects, stored, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 
 def catalog_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table after streaming in the raw catalog, each snapshot cleaned on its own."""
-    output_dir, initial = new_folder(spark, "warehouse"), stored_catalog(spark, data_dir)
+    output_dir, initial = new_folder(spark, "warehouse"), read_catalog(spark, data_dir, all_columns=True)
     stream_catalog(stream_table(spark, data_dir, "raw_catalog"), initial, output_dir).awaitTermination()
     return _catalog_view(_published(output_dir, "stored_catalog", initial))
 
@@ -51,7 +51,7 @@ def legacy_listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table after merging the newest listing file of each bucket."""
-    tables = (read_table(spark, data_dir, "lake_objects"), _catalog(spark, data_dir), stored_listings(spark, data_dir))
+    tables = (read_table(spark, data_dir, "lake_objects"), read_catalog(spark, data_dir), read_listings(spark, data_dir))
     return _listing_view(refresh_listings_from_lake(*tables, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 
@@ -62,9 +62,9 @@ def page_listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table after streaming in the raw listings, each snapshot cleaned on its own."""
-    output_dir, initial = new_folder(spark, "warehouse"), stored_listings(spark, data_dir)
+    output_dir, initial = new_folder(spark, "warehouse"), read_listings(spark, data_dir)
     feed = stream_table(spark, data_dir, "raw_listings")
-    stream_listings(feed, _catalog(spark, data_dir), initial, output_dir).awaitTermination()
+    stream_listings(feed, read_catalog(spark, data_dir), initial, output_dir).awaitTermination()
     return _listing_view(_published(output_dir, "stored_listings", initial))
 
 
@@ -78,7 +78,7 @@ def warehouse_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its vehicle, after streaming in both feeds and linking by the catalog of each day."""
     output_dir = new_folder(spark, "warehouse")
     feeds = (stream_table(spark, data_dir, "raw_catalog"), stream_table(spark, data_dir, "raw_listings"))
-    catalog, listings = stored_catalog(spark, data_dir), stored_listings(spark, data_dir)
+    catalog, listings = read_catalog(spark, data_dir, all_columns=True), read_listings(spark, data_dir)
     stream_warehouse(*feeds, catalog, listings, output_dir, interval=None).awaitTermination()
     return _linked_view(_published(output_dir, "stored_listings", listings), _published(output_dir, "stored_catalog", catalog))
 
@@ -89,9 +89,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = refresh_everything(spark, data_dir, output_dir, RUN_TIME)
     final_dir = output_dir if run.success else data_dir
     return (
-        stored_listings(spark, final_dir)
+        read_listings(spark, final_dir)
         .selectExpr("count(*) AS listing_rows", "count(catalog_id) AS linked_rows")
-        .withColumn("catalog_rows", _catalog(spark, final_dir).selectExpr("count(*)").scalar())
+        .withColumn("catalog_rows", read_catalog(spark, final_dir).selectExpr("count(*)").scalar())
         .selectExpr(
             f"{run.success} AS success",
             f"{run.catalog_count}L AS catalog_count",
@@ -104,12 +104,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stored_catalog", missing_ok=True)
-
-
 def _refresh_from(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    tables = (read_table(spark, data_dir, feed), _catalog(spark, data_dir), stored_listings(spark, data_dir))
+    tables = (read_table(spark, data_dir, feed), read_catalog(spark, data_dir), read_listings(spark, data_dir))
     return _listing_view(refresh_listings(*tables, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 

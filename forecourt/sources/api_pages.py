@@ -62,7 +62,7 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
     )
     pages_used = lookup(progress, outcomes.where("outcome = 'complete'"), ["fetch_id"], "inner", "page <= last_page")
     records = (
-        parsed.join(pages_used, ["fetch_id", "page"])
+        lookup(parsed, pages_used, ["fetch_id", "page"], "inner")
         .selectExpr("fetch_id", "page", "records_before", "posexplode(records) AS (index, record)")
         .withColumn("record", last_of_repeated_keys("record"))
         .selectExpr("fetch_id", "page", "records_before + index + 1 AS record_no", "record")

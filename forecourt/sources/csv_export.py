@@ -1,9 +1,12 @@
 """CSV exports that spreadsheets and other RFC 4180 readers take as they are."""
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 
+from forecourt.storage import Location
+
 # By default Spark trims the values it writes and escapes quotes with a backslash.
 _DIALECT = {
     "header": "true",
@@ -16,12 +19,14 @@ _DIALECT = {
 
 
 def export_csv(rows: DataFrame, folder: str, label: str, run_date: date) -> DataFrame:
-    """Write ``rows`` to ``<folder>/<label>_<YYYYMMDD>.csv`` and return them as read back.
+    """Write ``rows`` to ``<folder>/<label>_<YYYYMMDD>_<n>.csv`` and return them as read back.
 
-    The part files follow the order of ``rows``. Null and ``''`` both become an empty cell, which is
-    read as null. A rerun on the same day replaces the export.
+    ``n`` counts that day's exports, and the part files follow the order of ``rows``. Null and ``''``
+    both become an empty cell, which is read as null.
     """
-    path = f"{folder}/{label}_{run_date:%Y%m%d}.csv"
-    rows.write.options(emptyValue="", **_DIALECT).csv(path, mode="overwrite")
+    taken = set(Location(rows.sparkSession, folder).children())
+    names = (f"{label}_{run_date:%Y%m%d}_{number}.csv" for number in count(1))
+    path = f"{folder}/{next(name for name in names if name not in taken)}"
+    rows.write.options(emptyValue="", **_DIALECT).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(multiLine="true", mode="FAILFAST", **_DIALECT).csv(path)

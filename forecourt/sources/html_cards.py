@@ -6,9 +6,8 @@ runs in Python on each partition of pages. It only picks texts; reading them is
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import batched
+from html import unescape
+from itertools import batched, chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,18 +18,30 @@ from forecourt.runtime import spread
 CARDS_PER_BATCH = 2_000
 CARD_TEXTS = ("title", "price_text", "href", "mileage_text", "text", "markup")
 
-# Selectors are (tag, attribute, pattern of its value), tried in order until one finds something.
-CARD_SELECTORS = (("article", "data-testid", ""), ("div", "class", "ListItem"), ("article", None, None))
-TITLE_SELECTORS = (("h2", None, None), ("a", "class", "(?i)title"), ("span", "data-testid", "(?i)title"))
-PRICE_TAG = ("p", "data-testid", "(?i)price")
-PRICE_CLASS = ("span", "class", "(?i)price")
-LINK = ("a", "href", "")
+# A selector is a tag, and optionally an attribute that it must have and a pattern to find in its value.
+# Those of a list are tried in order until one finds something.
+CARD_SELECTORS = (("article", "data-testid"), ("div", "class", "ListItem"), ("article",))
+TITLE_SELECTORS = (("h2",), ("a", "class", "(?i)title"), ("span", "data-testid", "(?i)title"))
+PRICE_BY_ID = ("p", "data-testid", "(?i)price")
+PRICE_BY_CLASS = ("span", "class", "(?i)price")
 PRICE_TEXT = re.compile(rf"[\d{WHITE_SPACE}]€")
-MILEAGE_TEXT = re.compile(rf"[\d{WHITE_SPACE}]km", re.IGNORECASE)
+MILEAGE_TEXT = re.compile(rf"[\d{WHITE_SPACE}][kK][mM]")
 
 # The elements of HTML that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Something to skip or a tag, then the text after it. Either may be cut off by the end of the page.
+_TOKEN = re.compile(
+    r"""
+    (?: <!--.*?(?:-->|\Z) | <[!?][^>]*+>? | <(script|style)(?=[\s/>]) (?:[^>]*/>|.*?(?:</\1\s*>|\Z))
+      | <(/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+) (>?) )
+    ((?:[^<]++|<(?![a-z!?]|/[a-z]))*+)
+    """,
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each saved page once."""
@@ -46,92 +57,71 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class _Node:
-    """An element, or a text if it has no tag. Its descendants are the page's ``nodes[first:end]``."""
-
-    tag: str | None
-    attributes: dict[str, str | None]
-    text: str
-    parent: "_Node | None"
-    first: int
-    end: int | None = None
-
-
-class _Page(HTMLParser):
-    """The nodes of a page in document order. Elements left open run to the end of the page."""
+class _Page:
+    """A page as a list of tokens. An element is the range from its start tag to the token that closes it."""
 
     def __init__(self, html: str):
-        super().__init__()
-        self.nodes: list[_Node] = []
-        self._open: _Node | None = None
-        # The parser gives up on marked sections that it does not know; browsers treat them as comments.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
-
-    def handle_starttag(self, tag, attrs):
-        self.nodes.append(_Node(tag, dict(attrs), "", self._open, len(self.nodes) + 1))
-        if tag not in VOID_TAGS:
-            self._open = self.nodes[-1]
-
-    def handle_endtag(self, tag):
-        closed = self._open
-        while closed and closed.tag != tag:
-            closed = closed.parent
-        while closed and closed.end is None:
-            self._open.end = len(self.nodes)
-            self._open = self._open.parent
-
-    def handle_data(self, data):
-        if self._open and self._open.tag not in ("script", "style"):
-            self.nodes.append(_Node(None, {}, data, self._open, len(self.nodes) + 1))
-
-    def inside(self, element: _Node) -> list[_Node]:
-        return self.nodes[element.first : element.end]
-
-    def text_of(self, elements: list[_Node]) -> str | None:
+        tokens = _TOKEN.findall(html)
+        self.texts = [unescape(token[-1]) for token in tokens]
+        self.tags = [""] * len(tokens)
+        self.attributes = [token[3] for token in tokens]
+        self.ends = [len(tokens)] * len(tokens)
+        self.parents = []
+        open_tags, open_at = [], []
+        for at, (_, is_end, tag, attributes, is_whole, _) in enumerate(tokens):
+            tag = tag.lower()
+            if is_end and tag in open_tags:
+                while open_tags.pop() != tag:
+                    self.ends[open_at.pop()] = at
+                self.ends[open_at.pop()] = at
+            elif is_whole and not is_end:
+                self.tags[at] = tag
+                if tag in VOID_TAGS or (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
+                    self.ends[at] = at
+                else:
+                    open_tags.append(tag)
+                    open_at.append(at)
+            self.parents.append(open_at[-1] if open_at else None)
+
+    def attribute(self, at: int, name: str) -> str | None:
+        found = [values for key, *values in _ATTRIBUTE.findall(self.attributes[at]) if key.lower() == name]
+        return unescape("".join(found[-1])) if found else None
+
+    def select(self, among: range, tag: str, attribute: str | None = None, pattern: str = "") -> Iterator[int]:
+        for at in among:
+            if self.tags[at] == tag:
+                value = self.attribute(at, attribute) if attribute else ""
+                if value is not None and re.search(pattern, value):
+                    yield at
+
+    def text_of_first(self, elements: Iterator[int]) -> str | None:
         """The stripped texts inside the first of ``elements``, joined without separator."""
-        return "".join(node.text.strip(WHITE_SPACE) for node in self.inside(elements[0])) if elements else None
-
-
-def _select(nodes: list[_Node], *selectors: tuple) -> list[_Node]:
-    for tag, attribute, pattern in selectors:
-        found = [node for node in nodes if node.tag == tag]
-        if attribute:
-            found = [n for n in found if attribute in n.attributes and re.search(pattern, n.attributes[attribute] or "")]
-        if found:
-            return found
-    return []
-
-
-def _card_texts(page: _Page, card: _Node) -> tuple[str | None, ...]:
-    nodes = page.inside(card)
-    texts = [node for node in nodes if node.text]
-    links = _select(nodes, LINK)
-    prices = (
-        _select(nodes, PRICE_TAG)
-        or [node.parent for node in texts if PRICE_TEXT.search(node.text)]
-        or _select(nodes, PRICE_CLASS)
-    )
-    markup = []
-    for node in (card, *nodes):
-        markup.append(node.tag or node.text)
-        markup += (f"{attribute}={value or ''}" for attribute, value in node.attributes.items())
-    return (
-        page.text_of(_select(nodes, *TITLE_SELECTORS)),
-        page.text_of(prices),
-        links[0].attributes["href"] or "" if links else None,
-        next((node.text for node in texts if MILEAGE_TEXT.search(node.text)), None),
-        "".join(node.text for node in texts),
-        " ".join(markup),
-    )
+        at = next(elements, None)
+        return None if at is None else "".join(text.strip(WHITE_SPACE) for text in self.texts[at : self.ends[at]])
+
+    def cards(self) -> list[int]:
+        found = (list(self.select(range(len(self.tags)), *selector)) for selector in CARD_SELECTORS)
+        return next(filter(None, found), [])
+
+    def card_texts(self, card: int) -> tuple[str | None, ...]:
+        end = self.ends[card]
+        inside, texts = range(card + 1, end), self.texts[card:end]
+        in_euros = (self.parents[at] for at, text in enumerate(texts, card) if PRICE_TEXT.search(text))
+        return (
+            self.text_of_first(chain(*(self.select(inside, *selector) for selector in TITLE_SELECTORS))),
+            self.text_of_first(chain(self.select(inside, *PRICE_BY_ID), in_euros, self.select(inside, *PRICE_BY_CLASS))),
+            next((self.attribute(at, "href") for at in self.select(inside, "a", "href")), None),
+            next(filter(MILEAGE_TEXT.search, texts), None),
+            "".join(texts),
+            " ".join(chain(*zip(self.attributes[card:end], texts))),
+        )
 
 
 def _cards(pages: pd.DataFrame) -> Iterator[tuple]:
     for *origin, html in pages.itertuples(index=False):
         page = _Page(html)
-        for card_no, card in enumerate(_select(page.nodes, *CARD_SELECTORS), start=1):
-            yield *origin, card_no, *_card_texts(page, card)
+        for card_no, card in enumerate(page.cards(), start=1):
+            yield *origin, card_no, *page.card_texts(card)
 
 
 def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,7 @@
 A file is an envelope: a few facts about the delivery around a list of records.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,11 @@ _ENVELOPE = """
     source STRING, extracted_at STRING, scraped_date STRING, record_count VARIANT,
     total_annonces VARIANT, data ARRAY<STRING>, annonces ARRAY<STRING>
 """
+_LISTING_RECORD = """
+    source STRING, nom_complet STRING, marque STRING, modele STRING, version STRING, annee STRING,
+    carburant STRING, kilometrage_km VARIANT, kilometrage VARIANT, prix_eur VARIANT, prix_brut VARIANT,
+    url_annonce STRING, scraped_at STRING
+"""
 
 
 def list_objects(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
@@ -121,39 +126,37 @@ def listing_records(envelopes: DataFrame) -> DataFrame:
     A file has the older format if any of its records does. ``unparsed`` holds all of a record's
     fields as delivered, for telling duplicates.
     """
+    file = ("last_modified", "object_id", "snapshot_time")
     records = (
         envelopes.selectExpr(
-            "last_modified",
-            "object_id",
-            "snapshot_time",
-            "transform(records, json -> from_json(json, 'MAP<STRING,VARIANT>')) AS records",
-        )
-        .selectExpr(
-            "*",
-            "if(exists(records, r -> map_contains_key(r, 'prix_brut')), 'prix_brut', 'prix_eur') AS price_field",
-            "if(exists(records, r -> map_contains_key(r, 'kilometrage')), 'kilometrage', 'kilometrage_km') AS km_field",
+            *file,
+            "records",
+            f"{_any_record_has('prix_brut')} AS older_price",
+            f"{_any_record_has('kilometrage')} AS older_mileage",
         )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (index, record)")
-        .where("index IS NOT NULL")
+        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, json)")
+        .withColumn("record", F.from_json("json", _LISTING_RECORD, {"mode": "PERMISSIVE"}))
     )
-    fields = {field: F.expr(f"string(record['{field}'])") for field in LISTING_FIELDS}
+    fields = {field: F.expr(f"record.{field}") for field in LISTING_FIELDS}
     fields["annee"] = parse_year(fields["annee"])
-    fields["kilometrage_km"] = _number("record[km_field]", parse_mileage)
-    fields["prix_eur"] = _number("record[price_field]", parse_price)
-    delivered = "transform_values(map_filter(record, (k, v) -> NOT is_variant_null(v)), (k, v) -> to_json(v))"
+    fields["kilometrage_km"] = _number("if(older_mileage, record.kilometrage, record.kilometrage_km)", parse_mileage)
+    fields["prix_eur"] = _number("if(older_price, record.prix_brut, record.prix_eur)", parse_price)
+    delivered = "transform_values(from_json(json, 'MAP<STRING,VARIANT>'), (field, value) -> to_json(value))"
     return records.select(
-        "last_modified",
-        "object_id",
+        *file,
         F.expr("index + 1L AS record_no"),
-        "snapshot_time",
         *(value.alias(field) for field, value in fields.items()),
-        F.expr(f"to_json(sort_array(map_entries({delivered}))) AS unparsed"),
+        F.expr(f"to_json(sort_array(filter(map_entries({delivered}), entry -> entry.value != 'null'))) AS unparsed"),
     )
 
 
-def _number(variant: str, parse) -> Column:
+def _any_record_has(field: str) -> str:
+    return f"""exists(records, r -> contains(r, '"{field}"') AND array_contains(json_object_keys(r), '{field}'))"""
+
+
+def _number(variant: str, parse: Callable[[Column], Column]) -> Column:
     """A JSON number as it is, a JSON string through ``parse``, and null for anything else."""
-    kind = F.expr(f"schema_of_variant({variant})")
-    return F.when(kind == "STRING", parse(F.expr(f"string({variant})"))).when(
-        kind != "BOOLEAN", F.expr(f"try_cast({variant} AS DOUBLE)")
+    opening = F.expr(f"left(to_json({variant}), 1)")
+    return F.when(opening == '"', parse(F.expr(f"string({variant})"))).when(
+        opening.rlike("[0-9-]"), F.expr(f"double({variant})")
     )

@@ -4,13 +4,18 @@ A table is either ``<folder>/<name>.parquet`` or the newest version that a refre
 ``<folder>/<name>``, so the output folder of one job is a valid input folder for the next.
 """
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import TABLES
-from forecourt.sources.versions import MAIN_TABLE, Versions
+from forecourt.sources.versions import MAIN_TABLE, Version, Versions
 from forecourt.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 def read_table(
     spark: SparkSession, folder: str, table: str, missing_ok: bool = False, all_columns: bool = False
@@ -27,18 +32,32 @@ def read_table(
     return reader.parquet(path)
 
 
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's listing table; empty if there is none yet."""
+    return read_table(spark, folder, "stored_listings", missing_ok=True)
+
+
+def read_catalog(spark: SparkSession, folder: str, all_columns: bool = False) -> DataFrame:
+    """The warehouse's catalog table; empty if there is none yet. A merge needs ``all_columns``."""
+    return read_table(spark, folder, "stored_catalog", missing_ok=True, all_columns=all_columns)
+
+
 def read_warehouse(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The listing table and the catalog table; one that is missing counts as empty."""
-    return (
-        read_table(spark, folder, "stored_listings", missing_ok=True),
-        read_table(spark, folder, "stored_catalog", missing_ok=True),
-    )
+    """The listing table and the catalog table.
 
+    A refresh publishes the catalog first. Taken in the opposite order, every link finds its vehicle.
+    """
+    return read_listings(spark, folder), read_catalog(spark, folder)
+
+
+def read_latest(versions: Versions, schema: str) -> DataFrame:
+    """The rows of the newest version; none before the first."""
+    return _read_versions(versions.spark, filter(None, [versions.latest()]), MAIN_TABLE, schema)
 
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of the newest version in ``path``; none before the first."""
-    version = Versions(spark, path).latest()
-    return spark.read.schema(schema).parquet(f"{version.path}/{MAIN_TABLE}") if version else empty_table(spark, schema)
+
+def read_appended(versions: Versions, table: str, schema: str) -> DataFrame:
+    """A table to which every version adds its own rows."""
+    return _read_versions(versions.spark, versions.complete(), table, schema)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,9 +75,15 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read back."""
     rows.write.parquet(path)
+    log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+
+def _read_versions(spark: SparkSession, versions: Iterable[Version], table: str, schema: str) -> DataFrame:
+    paths = [f"{version.path}/{table}" for version in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)

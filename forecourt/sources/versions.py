@@ -1,13 +1,15 @@
 """All-or-nothing publishing of Parquet tables.
 
 Plain Parquet has no transactions. Each run therefore writes its tables into a new numbered folder and
-then marks that folder complete. Readers take the newest complete one, so they see all of a run or
-none of it, and a failed run leaves the previous state in place. Old versions are never removed here;
-expire them with the storage's own retention rules.
+then marks that folder complete. Readers take only complete ones, so they see all of a run or none of
+it, and a failed run leaves the previous state in place. Nothing is ever overwritten or removed here;
+expire superseded tables with the storage's own retention rules.
 """
 
+import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -17,29 +19,36 @@ from pyspark.sql.types import StructType
 from forecourt.runtime import run_together
 from forecourt.storage import Location
 
+log = logging.getLogger(__name__)
+
 MAIN_TABLE = "rows"
 _COMPLETE = "_SUCCESS"
-_FOLDER_NAME = re.compile(r"v(?P<number>\d{8})(-batch(?P<batch_id>\d+))?")
+_FOLDER_NAME = re.compile(r"v(?P<number>\d{8})(-(?P<tag>.+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """The tables of one complete run. A stream's versions know the micro-batch that made them."""
+    """The tables of one run. A stream tags its versions with the micro-batch that made them."""
 
     spark: SparkSession
     path: str
-    batch_id: int | None = None
-    schemas: Mapping[str, StructType] = field(default_factory=dict)
+    tag: str | None = None
+    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
     def tables(self) -> list[str]:
         return [child for child in Location(self.spark, self.path).children() if child != _COMPLETE]
 
     def read(self, table: str = MAIN_TABLE) -> DataFrame:
         reader = self.spark.read
-        if table in self.schemas:
-            reader = reader.schema(self.schemas[table])
+        if table in self._schemas:
+            reader = reader.schema(self._schemas[table])
         return reader.parquet(f"{self.path}/{table}")
 
+    def write(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add ``tables`` to a draft, side by side."""
+        run_together(self.spark, *(partial(df.write.parquet, f"{self.path}/{table}") for table, df in tables.items()))
+        self._schemas.update({table: df.schema for table, df in tables.items()})
+
 
 class Versions:
     """The versions kept in one folder. It takes one writer at a time."""
@@ -48,25 +57,30 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def latest(self) -> Version | None:
+    def complete(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
         for folder in reversed(self._folders()):
             path = f"{self.path}/{folder[0]}"
             if Location(self.spark, f"{path}/{_COMPLETE}").exists():
-                return Version(self.spark, path, int(folder["batch_id"]) if folder["batch_id"] else None)
-        return None
+                yield Version(self.spark, path, folder["tag"])
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream published this micro-batch already, before it was stopped and replayed it."""
-        latest = self.latest()
-        return latest is not None and latest.batch_id == batch_id
+    def latest(self) -> Version | None:
+        return next(self.complete(), None)
 
-    def publish(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> Version:
-        """Write ``tables`` side by side as the next version."""
+    @contextmanager
+    def draft(self, tag: str | None = None) -> Iterator[Version]:
+        """The next version, to write tables to. Readers see it once the block ends without an error."""
         number = 1 + max((int(folder["number"]) for folder in self._folders()), default=0)
-        path = f"{self.path}/v{number:08d}" + ("" if batch_id is None else f"-batch{batch_id}")
-        run_together(self.spark, *(partial(df.write.parquet, f"{path}/{table}") for table, df in tables.items()))
-        Location(self.spark, f"{path}/{_COMPLETE}").touch()
-        return Version(self.spark, path, batch_id, {table: df.schema for table, df in tables.items()})
+        version = Version(self.spark, f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else ""), tag)
+        yield version
+        Location(self.spark, f"{version.path}/{_COMPLETE}").touch()
+        log.info("published %s", version.path)
+
+    def publish(self, tables: Mapping[str, DataFrame], tag: str | None = None) -> Version:
+        """Write ``tables`` as the next version."""
+        with self.draft(tag) as version:
+            version.write(tables)
+        return version
 
     def _folders(self) -> list[re.Match]:
         return list(filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).children())))

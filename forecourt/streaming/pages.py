@@ -5,34 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.plans.harvest import LISTING_SCHEMA, Marketplace, read_cards
-from forecourt.runtime import run_together, stage
+from forecourt.runtime import stage
 from forecourt.sources.html_cards import distinct_pages, extract_cards
-from forecourt.streaming.batches import BatchLog, start
+from forecourt.sources.tables import read_appended
+from forecourt.sources.versions import Versions
+from forecourt.streaming.batches import publish_once, start
 
 _PAGE_SCHEMA = "page_id BIGINT, crawl_at TIMESTAMP_NTZ, served BOOLEAN, n_cards BIGINT, n_listings BIGINT"
 
 
-def harvested_listings(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/harvested_listings", LISTING_SCHEMA)
-
-
-def harvested_pages(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/harvested_pages", _PAGE_SCHEMA)
-
-
 def stream_pages(
     feed: DataFrame, output_dir: str, interval: str | None = None, site: Marketplace = Marketplace()
 ) -> StreamingQuery:
-    """Append the listings of each new page to ``harvested_listings`` and its yield to ``harvested_pages``.
+    """Append the ``listings`` of each new page, and its yield as one of the ``pages``, to ``page_harvest``.
 
-    A page may be delivered again after any delay, so no watermark could bound the memory of pages
-    seen. ``harvested_pages`` is that memory, on storage instead of in the executors.
+    A page may be delivered again after any delay, so no watermark could bound the memory of pages seen.
+    The ``pages`` table is that memory, on storage instead of in the executors.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = harvested_pages(spark, output_dir)
-        pages = distinct_pages(batch).join(ledger.read().where(f"batch_id < {batch_id}"), "page_id", "left_anti")
+    def harvest(batch: DataFrame) -> dict[str, DataFrame]:
+        seen = _harvested_pages(batch.sparkSession, output_dir)
+        pages = distinct_pages(batch).join(seen, "page_id", "left_anti")
         cards = stage(extract_cards(pages))
         listings = read_cards(cards, site)
         yields = (
@@ -41,13 +34,17 @@ def stream_pages(
             .join(listings.groupBy("page_id").agg(F.expr("count(*) AS n_listings")), "page_id", "left")
             .fillna(0, ["n_cards", "n_listings"])
         )
-        run_together(
-            spark,
-            lambda: harvested_listings(spark, output_dir).append(listings, batch_id),
-            lambda: ledger.append(yields, batch_id),
-        )
+        return {"listings": listings, "pages": yields}
+
+    def apply_batch(batch: DataFrame, tag: str) -> None:
+        publish_once(_versions(batch.sparkSession, output_dir), tag, lambda _: harvest(batch))
 
-    return start(feed, apply_batch, f"{output_dir}/checkpoints/pages", interval)
+    return start(feed, "pages", apply_batch, output_dir, interval)
+
+
+def harvested_listings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The raw listings of all pages so far."""
+    return read_appended(_versions(spark, output_dir), "listings", LISTING_SCHEMA)
 
 
 def crawl_yield(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -59,4 +56,12 @@ def crawl_yield(spark: SparkSession, output_dir: str) -> DataFrame:
         "sum(n_listings) AS n_listings",
         "count_if(served AND n_listings = 0) AS n_barren",
     )
-    return harvested_pages(spark, output_dir).read().groupBy("crawl_at").agg(*map(F.expr, figures))
+    return _harvested_pages(spark, output_dir).groupBy("crawl_at").agg(*map(F.expr, figures))
+
+
+def _harvested_pages(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_appended(_versions(spark, output_dir), "pages", _PAGE_SCHEMA)
+
+
+def _versions(spark: SparkSession, output_dir: str) -> Versions:
+    return Versions(spark, f"{output_dir}/page_harvest")

@@ -36,11 +36,10 @@ def spark(tmp_path_factory, pytestconfig):
 
 @pytest.fixture(params=["small", "large"])
 def any_size(request, spark):
-    """Runs a test twice: as it is, and with every table counting as too large to broadcast or hold."""
+    """Runs a test twice: with small tables counting as small, and as too large to broadcast or hold."""
     setting = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(setting)
-    if request.param == "large":
-        spark.conf.set(setting, "-1")
+    spark.conf.set(setting, "-1" if request.param == "large" else "10m")
     yield request.param
     spark.conf.set(setting, before)
 
