@@ -63,7 +63,8 @@ def headline_figures(listings: DataFrame, catalog: DataFrame) -> DataFrame:
         return f"double(bround(try_divide(sum({total}), count({count})), {places}))"
 
     vehicles = catalog.selectExpr(f"struct(count(*) AS n_catalog, {mean('co2_g_km', 'co2_g_km', 1)} AS avg_co2)")
-    ads = with_loss(listings.select("id", "catalog_id", "prix_eur", "match_score"), catalog.select("id", "prix_neuf_eur")).selectExpr(
+    rows = listings.select("id", "catalog_id", "prix_eur", "match_score")
+    ads = with_loss(rows, catalog.select("id", "prix_neuf_eur")).selectExpr(
         "count(*) AS n_listings",
         "count(catalog_id) AS n_matched",
         f"coalesce({mean('prix_eur', 'prix_eur', 0)}, 0) AS avg_prix",
@@ -133,8 +134,8 @@ def catalog_preview(catalog: DataFrame, size: int = 500) -> DataFrame:
 
 
 def _first_rows(df: DataFrame, order: list[Column], size: int) -> DataFrame:
-    numbers = {"position": F.row_number().over(Window.orderBy(*order)), "total_rows": df.selectExpr("count(*)").scalar()}
-    return df.orderBy(*order).limit(size).withColumns(numbers)
+    first = df.orderBy(*order).limit(size).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return first.withColumn("total_rows", df.selectExpr("count(*)").scalar())
 
 
 def export_listings(

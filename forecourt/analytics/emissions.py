@@ -41,7 +41,9 @@ def fuel_brand_rollup(catalog: DataFrame) -> DataFrame:
         .agg(F.expr("sum(n) AS n"), F.expr("avg(co2_moyen) AS co2_moyen"))
     )
     tree = leaves.groupingSets([["carburant", "marque"], ["carburant"]], "carburant", "marque").agg(
-        F.expr("grouping(marque) = 1 AS is_fuel"), F.expr("sum(n) AS n"), F.expr("sum(n * co2_moyen) / sum(n) AS co2_moyen")
+        F.expr("grouping(marque) = 1 AS is_fuel"),
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n * co2_moyen) / sum(n) AS co2_moyen"),
     )
     return tree.withColumn("n_all", catalog.selectExpr("count(co2_g_km)").scalar()).selectExpr(
         "CASE WHEN is_fuel THEN 'fuel' WHEN marque IS NULL THEN 'other' ELSE 'brand' END AS kind",

@@ -28,8 +28,14 @@ def price_history(raw: DataFrame) -> DataFrame:
         .selectExpr("*", f"prix_eur IS DISTINCT FROM lag(prix_eur) {by_day} AS changed")
         .selectExpr("*", f"int(count_if(changed) {by_day}) AS period_no")
         .groupBy("url_annonce", "period_no", "prix_eur")
-        .agg(*map(F.expr, ("min(snapshot_date) AS first_seen", "max(snapshot_date) AS last_seen", "int(count(*)) AS n_days")))
-        .selectExpr("*", f"lead(first_seen) {by_period} AS valid_to", f"prix_eur - lag(prix_eur) {by_period} AS price_change")
+        .agg(
+            F.expr("min(snapshot_date) AS first_seen"),
+            F.expr("max(snapshot_date) AS last_seen"),
+            F.expr("int(count(*)) AS n_days"),
+        )
+        .selectExpr(
+            "*", f"lead(first_seen) {by_period} AS valid_to", f"prix_eur - lag(prix_eur) {by_period} AS price_change"
+        )
     )
 
 
@@ -45,10 +51,14 @@ def turnover(raw: DataFrame) -> DataFrame:
         .agg(F.expr("count(url) AS n"))
     )
     snapshots = comebacks.groupBy("snapshot_date").agg(
-        F.expr("sum(n) AS n_ads"), F.expr("sum(if(last_seen IS NULL, n, 0)) AS n_new"), F.expr("max(struct(last_seen, n)) AS freshest")
+        F.expr("sum(n) AS n_ads"),
+        F.expr("sum(if(last_seen IS NULL, n, 0)) AS n_new"),
+        F.expr("max(struct(last_seen, n)) AS freshest"),
     )
+    # One row per day is left, so this window may span them all.
     calendar = "OVER (ORDER BY snapshot_date)"
-    return snapshots.selectExpr("*", f"if(freshest.last_seen = lag(snapshot_date) {calendar}, freshest.n, 0) AS n_continued").selectExpr(
+    continued = f"if(freshest.last_seen = lag(snapshot_date) {calendar}, freshest.n, 0) AS n_continued"
+    return snapshots.selectExpr("*", continued).selectExpr(
         "snapshot_date",
         "n_ads",
         "n_new",
@@ -74,8 +84,9 @@ def repost_clusters(sightings: DataFrame) -> DataFrame:
         *(finite(number).alias(number) for number in numbers),
     )
     seen = stage(described).where("brand != '' AND model != ''").dropna()
-    shared = seen.groupBy(*description).agg(F.expr("min(url_annonce) AS b"), F.expr("max(url_annonce) AS last")).where("b != last")
-    edges = lookup(seen, shared.drop("last"), description, "inner").selectExpr("url_annonce AS a", "b")
+    urls = seen.groupBy(*description).agg(F.expr("min(url_annonce) AS b"), F.expr("max(url_annonce) AS last"))
+    shared = urls.where("b != last").drop("last")
+    edges = lookup(seen, shared, description, "inner").selectExpr("url_annonce AS a", "b")
 
     members = connected_components(edges)
     vehicles = members.groupBy("component").agg(F.expr("min(node) AS vehicle_url"), F.expr("count(*) AS n_urls"))

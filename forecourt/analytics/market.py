@@ -64,10 +64,11 @@ def price_by_year(listings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def price_bands(listings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate price quartiles per year and fuel, each off by at most one rank in ``accuracy``."""
+    quartiles = f"percentile_approx(double(prix_eur), array(0.25, 0.5, 0.75), {accuracy}) AS at"
     return (
         listings.where(f"prix_eur IS NOT NULL AND {CURVE_YEARS}")
         .groupBy("annee", fuel_key("carburant").alias("fuel_key"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx(double(prix_eur), array(0.25, 0.5, 0.75), {accuracy}) AS at"))
+        .agg(F.expr("count(*) AS n"), F.expr(quartiles))
         .where(f"n >= {MIN_GROUP}")
         .selectExpr("annee", "fuel_key", "n", "at[0] AS q1", "at[1] AS median_value", "at[2] AS q3")
     )
@@ -75,9 +76,9 @@ def price_bands(listings: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 def price_trends(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per fuel, the least-squares line and the correlation of price on mileage and on official CO2."""
-    priced = listings.where("prix_eur IS NOT NULL").select("id", "carburant", "prix_eur", "kilometrage_km", "catalog_id")
+    priced = listings.where("prix_eur IS NOT NULL")
     points = (
-        enrich(priced, catalog)
+        enrich(priced.select("id", "carburant", "prix_eur", "kilometrage_km", "catalog_id"), catalog)
         .select(fuel_key("carburant").alias("fuel_key"), "prix_eur", "kilometrage_km", "co2_catalog")
         .unpivot(["fuel_key", "prix_eur"], ["kilometrage_km", "co2_catalog"], "driver", "x")
         .where("x IS NOT NULL")
@@ -109,9 +110,9 @@ def price_trends(listings: DataFrame, catalog: DataFrame) -> DataFrame:
 def comparable_prices(listings: DataFrame) -> DataFrame:
     """Each listing against the price quartiles of the same vehicle, year and mileage band."""
     group = ["catalog_id", "annee", "km_band"]
-    rows = listings.selectExpr(
-        "id", "catalog_id", "annee", f"floor(double(kilometrage_km) / {MILEAGE_BAND}) AS km_band", "double(prix_eur) AS prix_eur"
-    ).where(" AND ".join(f"{column} IS NOT NULL" for column in (*group, "prix_eur")))
+    band = f"floor(double(kilometrage_km) / {MILEAGE_BAND}) AS km_band"
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in (*group, "prix_eur"))
+    rows = listings.selectExpr("id", "catalog_id", "annee", band, "double(prix_eur) AS prix_eur").where(complete)
     points = {"price_low": 0.25, "price_mid": 0.5, "price_high": 0.75}
     verdict = f"""
         CASE WHEN n < {MIN_GROUP} THEN 'unknown'

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.keys import model_key
+from forecourt.functions.keys import brand_key, model_key
 from forecourt.functions.similarity import similarity
+from forecourt.functions.sql import summary_rows
 from forecourt.operators.components import connected_components
-from forecourt.operators.linkage import with_keys
 from forecourt.operators.lookup import lookup
 from forecourt.operators.similarity_join import similar_pairs
 from forecourt.runtime import spread, stage
@@ -23,8 +23,8 @@ def model_scores(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """The score table of each brand: its distinct listing models against its distinct catalog models."""
 
     def models(df: DataFrame, column: str) -> DataFrame:
-        keyed = with_keys(df.select("marque", "modele").distinct().withColumn("carburant", F.lit("")))
-        return keyed.selectExpr("brand_key", f"model_key AS {column}")
+        spellings = df.select("marque", "modele").distinct()
+        return spellings.select(brand_key("marque").alias("brand_key"), model_key("modele").alias(column))
 
     listed = spread(models(listings, "listing_model"), "brand_key", "listing_model").distinct()
     known = stage(models(catalog, "catalog_model").distinct().where("brand_key != ''"))
@@ -36,7 +36,8 @@ def suggest_models(listings: DataFrame, catalog: DataFrame, threshold: float = 0
     """The most similar catalog model of any brand for each listing model that has one at ``threshold``."""
 
     def models(df: DataFrame) -> DataFrame:
-        return stage(df.select("modele").distinct().select(model_key("modele").alias("name")).distinct()).where("name != ''")
+        keys = df.select("modele").distinct().select(model_key("modele").alias("name"))
+        return stage(keys.distinct()).where("name != ''")
 
     listed, known = models(listings), models(catalog)
     exact = listed.join(known, "name", "left_semi").selectExpr("name AS a", "name AS b", "1D AS score")
@@ -50,30 +51,22 @@ def suggest_models(listings: DataFrame, catalog: DataFrame, threshold: float = 0
 
 def threshold_sweep(spellings: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Per threshold, the listings and the vehicles that would still be linked."""
-    levels = f"CAST(array({', '.join(map(str, thresholds))}) AS ARRAY<DECIMAL(3,2)>)"
+    listings = spellings.selectExpr("nvl2(catalog_id, match_score, NULL) AS score", "n_listings", "0 AS vehicle")
     # A vehicle stays linked as long as its best link does, so it counts once, at that score.
     vehicles = spellings.where("catalog_id IS NOT NULL").groupBy("catalog_id").agg(F.expr("max(match_score) AS score"))
-    scores = spellings.selectExpr("nvl2(catalog_id, match_score, NULL) AS score", "n_listings", "0 AS n_vehicles").union(
-        vehicles.selectExpr("score", "0", "1")
-    )
 
-    def total(column: str, condition: str = "true") -> str:
+    def total(column: str, condition: str) -> str:
         return f"coalesce(sum(if({condition}, {column}, 0)), 0)"
 
     lines = (
-        f"""struct({levels}[{index}] AS threshold,
-                   {total("n_listings", f"score >= {level}")} AS n_linked,
-                   {total("n_listings", f"score >= {level} AND score < 1")} AS n_inexact,
-                   {total("n_vehicles", f"score >= {level}")} AS n_vehicles)"""
-        for index, level in enumerate(thresholds)
-    )
-    return (
-        scores.selectExpr(f"{total('n_listings')} AS n_total", f"array({', '.join(lines)}) AS lines")
-        .selectExpr("n_total", "inline(lines)")
-        .selectExpr(
-            "threshold", "n_linked", "coalesce(try_divide(100 * n_linked, n_total), 0D) AS linked_pct", "n_inexact", "n_vehicles"
-        )
+        f"""CAST({level} AS DECIMAL(3,2)) AS threshold,
+            {total("n_listings", f"score >= {level}")} AS n_linked,
+            coalesce(100 * {total("n_listings", f"score >= {level}")} / sum(n_listings), 0D) AS linked_pct,
+            {total("n_listings", f"score >= {level} AND score < 1")} AS n_inexact,
+            {total("vehicle", f"score >= {level}")} AS n_vehicles"""
+        for level in thresholds
     )
+    return summary_rows(listings.union(vehicles.selectExpr("score", "0", "1")), lines)
 
 
 def orphans(spellings: DataFrame) -> DataFrame:

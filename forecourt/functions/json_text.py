@@ -29,7 +29,8 @@ def quote_numbers(text: Column | str) -> Column:
 
 
 def last_of_repeated_keys(record: str) -> Column:
-    """The named map column with one entry per key. ``from_json`` keeps every repeat; the last counts."""
+    """The named map column with one entry per key, or empty if null. ``from_json`` keeps every repeat."""
     keys = f"array_distinct(map_keys({record}))"
     last = f"element_at(map_values({record}), -int(array_position(reverse(map_keys({record})), key)))"
-    return F.expr(f"if(size({keys}) < size({record}), map_from_arrays({keys}, transform({keys}, key -> {last})), {record})")
+    rebuilt = f"map_from_arrays({keys}, transform({keys}, key -> {last}))"
+    return F.expr(f"if(size({keys}) < size({record}), {rebuilt}, coalesce({record}, map()))")

@@ -35,7 +35,8 @@ def predict_fuel(training: DataFrame, ads: DataFrame) -> DataFrame:
 
     choices = f"array({literals(families)})"
     words = F.array_distinct(F.split(brand_key("nom_complet"), " "))
-    labelled = training.select(words.alias("words"), F.expr(f"double(array_position({choices}, stated_family) - 1) AS label"))
+    label = F.expr(f"double(array_position({choices}, stated_family) - 1) AS label")
+    labelled = training.select(words.alias("words"), label)
     stages = [HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 15), NaiveBayes(smoothing=0.1)]
     predicted = Pipeline(stages=stages).fit(labelled).transform(ads.withColumn("words", words))
     return predicted.selectExpr(*ads.columns, f"{choices}[int(prediction)] AS predicted_family")

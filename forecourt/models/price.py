@@ -76,10 +76,12 @@ def fit_price_model(listings: DataFrame, catalog: DataFrame, output_dir: str) ->
         weights = dict(zip(FEATURES, map(float, line.coefficients)))
 
         trend = " + ".join([f"{line.intercept}D", *(f"{weight}D * {feature}" for feature, weight in weights.items())])
-        residuals = rows.selectExpr("id", *MODEL, f"least(greatest(label - ({trend}), -{MAX_RESIDUAL}), {MAX_RESIDUAL}) AS residual")
+        residual = f"least(greatest(label - ({trend}), -{MAX_RESIDUAL}), {MAX_RESIDUAL}) AS residual"
+        residuals = rows.selectExpr("id", *MODEL, residual)
         sums = stage(residuals.groupBy(*MODEL).agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total")))
         brands = sums.groupBy(*BRAND).agg(F.expr(f"sum(total) / (sum(n) + {PRIOR_LISTINGS}) AS brand_effect"))
-        models = lookup(sums, brands, BRAND).selectExpr("*", f"(total - n * brand_effect) / (n + {PRIOR_LISTINGS}) AS model_effect")
+        model_effect = f"(total - n * brand_effect) / (n + {PRIOR_LISTINGS}) AS model_effect"
+        models = lookup(sums, brands, BRAND).selectExpr("*", model_effect)
 
         # Each listing is judged by the model effect that the others give, as an unseen one would be.
         left_out = f"(residual - brand_effect - model_effect) * (n + {PRIOR_LISTINGS}) / (n + {PRIOR_LISTINGS} - 1)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import name, names
-from forecourt.runtime import is_small, measured, random_rows, shuffle_partitions, stage
+from forecourt.runtime import can_broadcast, measured, random_rows, shuffle_partitions, stage
 
 # Hot keys are found among this many random rows per shuffle partition. They get several salts for each
 # partition that they would fill, since salts are hashed to partitions and some collide.
@@ -28,7 +28,7 @@ def lookup(
     salted over as many partitions as its share of ``rows`` calls for.
     """
     table = measured(table)
-    if is_small(table):
+    if can_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, where, nulls_match)
 
     hot = _hot_keys(rows, on)

@@ -109,10 +109,12 @@ def heavy_hitters(df: DataFrame, columns: Sequence[str], one_in: int = 100) -> D
     candidates = df.freqItems(list(columns), support=1 / (2 * one_in)).first()
     cells = (
         f"struct({literal(c)} AS column_name, {name(c)} IS NOT NULL AS present, "
-        f"if({name(c)} IN ({literals(v or '' for v in values or [''])}), {name(c)}, NULL) AS value)"
-        for c, values in zip(columns, candidates)
+        f"if({name(c)} IN ({literals(v or '' for v in suspects or [''])}), {name(c)}, NULL) AS value)"
+        for c, suspects in zip(columns, candidates)
     )
-    counts = df.selectExpr(f"inline(array({', '.join(cells)}))").where("present").groupBy("column_name", "value").count()
+    # All other values count together, as null, towards the column's total.
+    values = df.selectExpr(f"inline(array({', '.join(cells)}))").where("present")
+    counts = values.groupBy("column_name", "value").count()
     return counts.selectExpr(
         "column_name",
         "value",

@@ -23,38 +23,29 @@ def split_titles(df: DataFrame, title: str = "nom_complet", brands: Sequence[str
 
 
 def repair_brands(listings: DataFrame, catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill in ``marque`` and ``modele`` of distinct listings without a brand, and flag them ``repaired``.
+    """Fill in ``marque`` and ``modele`` of the listings without a brand, and flag them as ``repaired``.
 
     The brand is the longest catalog brand key that starts the title's key, or else its first word.
     The model is the word after that. Only catalog rows that agree on ``scope`` count.
     """
+    # A list holds the distinct brand names of one initial. It grows with the makers, not with the rows.
     brands = (
-        catalog.select(*scope, brand_key("marque").alias("_prefix"))
-        .distinct()
-        .selectExpr("*", "length(_prefix) AS _found")
+        catalog.select(*scope, brand_key("marque").alias("brand"))
+        .groupBy(*scope, F.expr("left(brand, 1) AS _initial"))
+        .agg(F.expr("collect_set(brand) AS _brands"))
     )
-    # Trying only the lengths that brands of the title's initial have makes this an equi-join.
-    lengths = brands.groupBy(*scope, F.expr("left(_prefix, 1) AS _initial")).agg(
-        F.expr("collect_set(_found) AS _lengths")
+    titled = (
+        listings.withColumn("repaired", is_blank("marque"))
+        .withColumn("_title", F.when(F.col("repaired"), brand_key("nom_complet")))
+        .withColumn("_initial", F.expr("left(_title, 1)"))
     )
-    blank = is_blank("marque")
-    nameless = listings.where(blank).withColumn("_title", brand_key("nom_complet"))
-    prefixes = (
-        lookup(nameless.selectExpr("*", "left(_title, 1) AS _initial"), lengths, [*scope, "_initial"])
-        .selectExpr("*", "explode_outer(_lengths) AS _length")
-        .selectExpr("*", "left(_title, _length) AS _prefix")
-    )
-    repaired = (
-        lookup(prefixes, brands, [*scope, "_prefix"])
-        .groupBy(*nameless.columns)
-        .agg(F.expr("coalesce(max(_found), length(substring_index(_title, ' ', 1))) AS _end"))
-        .withColumns(
-            {
-                "marque": F.expr("left(_title, _end)"),
-                "modele": F.expr("substring_index(ltrim(substr(_title, _end + 1)), ' ', 1)"),
-                "repaired": F.lit(True),
-            }
-        )
-        .drop("_title", "_end")
+    # Among prefixes of one text, the greatest is the longest.
+    known = "array_max(filter(_brands, brand -> startswith(_title, brand)))"
+    brand = f"coalesce({known}, substring_index(_title, ' ', 1))"
+    model = "substring_index(ltrim(substr(_title, length(marque) + 1)), ' ', 1)"
+    return (
+        lookup(titled, brands, [*scope, "_initial"])
+        .withColumn("marque", F.expr(f"if(repaired, {brand}, marque)"))
+        .withColumn("modele", F.expr(f"if(repaired, {model}, modele)"))
+        .drop("_title", "_initial", "_brands")
     )
-    return listings.where(~blank).withColumn("repaired", F.lit(False)).unionByName(repaired)

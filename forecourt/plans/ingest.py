@@ -40,7 +40,8 @@ def read_fetches(fetches: DataFrame, api_pages: DataFrame) -> tuple[DataFrame, D
         "fetch_id", "resource", "fetched_at AS extracted_at", "date(fetched_at) AS snapshot_date"
     )
     counts = records.groupBy("fetch_id").agg(F.expr("count(*) AS record_count"))
-    landed = last_per_key(attempts.join(counts, "fetch_id"), ["resource", "snapshot_date"], ["extracted_at", "fetch_id"])
+    fruitful = attempts.join(counts, "fetch_id")
+    landed = last_per_key(fruitful, ["resource", "snapshot_date"], ["extracted_at", "fetch_id"])
     problem = """
         CASE WHEN outcome IS NULL THEN 'missing page'
              WHEN outcome IN ('complete', 'not served') THEN 'no records'

@@ -84,7 +84,8 @@ def screen_listings(
 
 def survivors(screened: DataFrame) -> DataFrame:
     """The screened listings that fail no rule."""
-    return screened.where("rejected_by IS NULL").drop("rejected_by", "_copies", "repaired", "lower_fence", "upper_fence")
+    kept = screened.where("rejected_by IS NULL")
+    return kept.drop("rejected_by", "_copies", "repaired", "lower_fence", "upper_fence")
 
 
 def clean_listings(raw: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -72,14 +72,15 @@ def refresh_everything(
         records, landed = run_together(
             spark, lambda: ingest_catalog(fetches, api_pages, output_dir), lambda: harvest_listings(pages, output_dir)
         )
+        vehicles, stored = read_catalog(spark, stored_dir, all_columns=True), read_listings(spark, stored_dir)
         try:
-            catalog = refresh_catalog(catalog_batch(records), read_catalog(spark, stored_dir, all_columns=True), output_dir, run_time)
+            catalog = refresh_catalog(catalog_batch(records), vehicles, output_dir, run_time)
         except EmptyBatchError as error:
             run.error, run.scraping_count = str(error), landed.count()
         else:
             run.count_catalog(catalog)
-            stored = read_listings(spark, stored_dir)
-            run.count_listings(_refresh_any_listings(listing_batch(landed), catalog.read(), stored, output_dir, run_time))
+            listings = _refresh_any_listings(listing_batch(landed), catalog.read(), stored, output_dir, run_time)
+            run.count_listings(listings)
     return run
 
 

@@ -14,7 +14,8 @@ from forecourt.runtime import new_folder, stage
 from forecourt.schemas import CATALOG_KEY
 from forecourt.sources.tables import empty_table, read_catalog, read_table, write_table
 
-_RECORD = ("record_id", "marque", "modele", "version", "carburant", "boite_vitesses", "carrosserie", *MEASURES, *TEXT_FIGURES)
+_LABELS = ("marque", "modele", "version", "carburant", "boite_vitesses", "carrosserie")
+_RECORD = ("record_id", *_LABELS, *MEASURES, *TEXT_FIGURES)
 
 
 def catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def catalog_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed measures with gaps filled by the model's median, then the overall one, and how many were."""
-    filled = fill_measures(stage(parse_records(_records(spark, data_dir)).select("record_id", "marque", "modele", *MEASURES)))
+    parsed = parse_records(_records(spark, data_dir))
+    filled = fill_measures(stage(parsed.select("record_id", "marque", "modele", *MEASURES)))
     return filled.withColumnsRenamed({"_group_filled": "n_group_filled", "_global_filled": "n_global_filled"})
 
 

@@ -60,7 +60,9 @@ def model_key(text: str) -> str:
 
 
 def fuel_key(text: str) -> str:
-    cases = (f"WHEN lower({strip(text)}) IN ({quoted(words)}) THEN '{key}'" for key, words in rules.FUEL_SYNONYMS.items())
+    cases = (
+        f"WHEN lower({strip(text)}) IN ({quoted(words)}) THEN '{key}'" for key, words in rules.FUEL_SYNONYMS.items()
+    )
     return f"CASE {' '.join(cases)} ELSE coalesce({label(text)}, '') END"
 
 
@@ -172,7 +174,8 @@ def screened_listings(batch: str = "1") -> str:
         capped AS (
             SELECT * REPLACE (if(annee BETWEEN 1990 AND 2029, annee, NULL) AS annee), {batch} AS batch,
                    CASE WHEN prix_eur < 1000 OR prix_eur >
-                             if(lower({strip("marque")}) IN ({quoted(rules.PREMIUM_BRANDS)}), 300000, 80000) THEN 'price'
+                             if(lower({strip("marque")}) IN ({quoted(rules.PREMIUM_BRANDS)}), 300000, 80000)
+                        THEN 'price'
                         WHEN kilometrage_km > 500000 THEN 'cap'
                    END AS early_fate
             FROM repaired
@@ -215,7 +218,8 @@ _RAW_MEASURES = """
     masse_om_min masse_om_max essai_nox essai_particules prix_vhicule
 """.split()
 _PARSED_MEASURES = ", ".join(
-    decimal(f"replace({strip('r.' + raw)}, ',', '.')") + f" AS {measure}" for raw, measure in zip(_RAW_MEASURES, rules.MEASURES)
+    decimal(f"replace({strip('r.' + raw)}, ',', '.')") + f" AS {measure}"
+    for raw, measure in zip(_RAW_MEASURES, rules.MEASURES)
 )
 
 PARSED_CATALOG = f"""

@@ -88,7 +88,8 @@ def listing_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the vehicles of ``SELECTION`` as CSV and return them as read back."""
-    return dashboard.export_catalog(read_catalog(spark, data_dir), SELECTION, new_folder(spark, "export"), RUN_TIME.date())
+    catalog = read_catalog(spark, data_dir)
+    return dashboard.export_catalog(catalog, SELECTION, new_folder(spark, "export"), RUN_TIME.date())
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def catalog_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every record of the API fetches that can be read to their end; the others are reported."""
     fetches = read_api_pages(read_table(spark, data_dir, "catalog_api_pages"))
     write_table(fetches.outcomes.where("outcome != 'complete'"), new_folder(spark, "failed_fetches"))
-    fields = fetches.records.selectExpr("fetch_id", "page", "record_no", "posexplode(record) AS (field_no, field, value)")
+    fields = fetches.records.selectExpr("* EXCEPT (record)", "posexplode(record) AS (field_no, field, value)")
     return fields.withColumn("field_no", F.expr("field_no + 1"))
 
 

@@ -33,7 +33,8 @@ TITLE_SPLIT = f"""
     WITH found AS (
         SELECT record_id, nom_complet,
                list_filter([{sql.quoted(TITLE_BRANDS)}], lambda b: contains(upper(nom_complet), b))[1] AS brand,
-               coalesce(CASE brand WHEN 'CITROËN' THEN 'CITROEN' WHEN 'VW' THEN 'VOLKSWAGEN' ELSE brand END, '') AS name,
+               coalesce(CASE brand WHEN 'CITROËN' THEN 'CITROEN' WHEN 'VW' THEN 'VOLKSWAGEN' ELSE brand END, '')
+                   AS name,
                strpos(upper(nom_complet), name) AS start
         FROM legacy_listings
     )

@@ -33,7 +33,8 @@ def profile_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many CO2 and power values lie outside their fences before imputation."""
-    return profile.outlier_summary(stage(_parsed_catalog(spark, data_dir).select(*PROFILED_MEASURES)), PROFILED_MEASURES)
+    measures = stage(_parsed_catalog(spark, data_dir).select(*PROFILED_MEASURES))
+    return profile.outlier_summary(measures, PROFILED_MEASURES)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

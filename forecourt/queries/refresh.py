@@ -22,8 +22,8 @@ from forecourt.streaming.refresh import stream_catalog, stream_listings, stream_
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table after merging the cleaned raw catalog by brand, model and fuel."""
     records = rename_columns(read_table(spark, data_dir, "raw_catalog", all_columns=True))
-    version = refresh_catalog(records, read_catalog(spark, data_dir, all_columns=True), new_folder(spark, "warehouse"), RUN_TIME)
-    return _catalog_view(version.read())
+    stored = read_catalog(spark, data_dir, all_columns=True)
+    return _catalog_view(refresh_catalog(records, stored, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 
 def lake_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def legacy_listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table after merging the newest listing file of each bucket."""
-    tables = (read_table(spark, data_dir, "lake_objects"), read_catalog(spark, data_dir), read_listings(spark, data_dir))
+    tables = read_table(spark, data_dir, "lake_objects"), read_catalog(spark, data_dir), read_listings(spark, data_dir)
     return _listing_view(refresh_listings_from_lake(*tables, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 
@@ -80,7 +80,9 @@ def warehouse_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = (stream_table(spark, data_dir, "raw_catalog"), stream_table(spark, data_dir, "raw_listings"))
     catalog, listings = read_catalog(spark, data_dir, all_columns=True), read_listings(spark, data_dir)
     stream_warehouse(*feeds, catalog, listings, output_dir, interval=None).awaitTermination()
-    return _linked_view(_published(output_dir, "stored_listings", listings), _published(output_dir, "stored_catalog", catalog))
+    return _linked_view(
+        _published(output_dir, "stored_listings", listings), _published(output_dir, "stored_catalog", catalog)
+    )
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh_from(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    tables = (read_table(spark, data_dir, feed), read_catalog(spark, data_dir), read_listings(spark, data_dir))
+    tables = read_table(spark, data_dir, feed), read_catalog(spark, data_dir), read_listings(spark, data_dir)
     return _listing_view(refresh_listings(*tables, new_folder(spark, "warehouse"), RUN_TIME).read())
 
 
@@ -131,6 +133,16 @@ def _listing_view(listings: DataFrame) -> DataFrame:
 
 
 def _linked_view(listings: DataFrame, catalog: DataFrame) -> DataFrame:
-    own = ("url_annonce", "action", "marque", "modele", "annee", "prix_eur", "kilometrage_km", "match_score", "scraped_date")
+    own = (
+        "url_annonce",
+        "action",
+        "marque",
+        "modele",
+        "annee",
+        "prix_eur",
+        "kilometrage_km",
+        "match_score",
+        "scraped_date",
+    )
     vehicles = catalog.selectExpr("id AS catalog_id", *(f"{c} AS catalog_{c}" for c in CATALOG_KEY), "prix_neuf_eur")
     return lookup(listings.select(*own, "catalog_id"), vehicles, ["catalog_id"]).drop("catalog_id")

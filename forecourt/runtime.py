@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from forecourt.storage import OwnFolder
 
 MAX_CONCURRENT_JOBS = 8
+SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
+SMALL_TABLE_BYTES = 16 << 20
+# What Spark reports for a source whose size it does not know.
+UNKNOWN_BYTES = 2**63 - 1
 # Spark does not split files finer than this, however much work their bytes stand for.
 MIN_SPLIT_BYTES = 4 << 20
 # How much of a large table is kept for drawing the random rows that plan a shuffle.
@@ -77,23 +81,28 @@ def staging_scope() -> Iterator[None]:
 
 
 def source_bytes(df: DataFrame) -> int:
-    """The stored size of everything ``df`` reads, without running a job; huge if it is unknown."""
+    """The stored size of everything ``df`` reads, found without running a job."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads fits within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether one task may hold ``df``: all that it reads is within ``spark.forecourt.smallTableBytes``.
 
-    This bounds the size of ``df`` as long as its plan does not multiply rows.
+    Like ``can_broadcast``, this bounds the size of ``df`` as long as its plan does not multiply rows.
     """
+    return source_bytes(df) <= int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+
+
+def can_broadcast(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """``df`` in a form that ``is_small`` judges fairly: a summary of a large table is staged."""
+    """``df`` in a form whose ``source_bytes`` do it justice: a summary of a large table is staged."""
     is_table = df._jdf.queryExecution().analyzed().children().isEmpty()
-    return df if is_table or is_small(df) else stage(df)
+    return df if can_broadcast(df) or (is_table and source_bytes(df) < UNKNOWN_BYTES) else stage(df)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -108,9 +117,8 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
 
 def random_rows(df: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` random rows, to balance a shuffle. They never decide what a job returns."""
-    fraction = PROBE_BYTES / max(source_bytes(df), PROBE_BYTES)
-    # A source of unknown size reports the largest possible one, which would leave nothing to draw.
-    thinned = df.sample(fraction, seed=1) if 1e-9 < fraction < 1 else df
+    size = source_bytes(df)
+    thinned = df.sample(PROBE_BYTES / size, seed=1) if PROBE_BYTES < size < UNKNOWN_BYTES else df
     return thinned.withColumn("_draw", F.rand(2)).orderBy("_draw").limit(n).drop("_draw")
 
 

@@ -18,7 +18,7 @@ _ENDING = """
          WHEN NOT readable THEN 'unreadable page'
          WHEN n_records < page_size OR total IS NULL OR records_read >= total THEN 'complete'
          WHEN pages_read = pages_read_total THEN 'missing page'
-    END AS outcome
+    END AS ending
 """
 
 
@@ -51,18 +51,18 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
             "document.data AS records",
         )
     )
-    progress = stage(
-        running_sums(parsed.drop("records"), ["fetch_id"], ["page"], {"pages_read": "1", "records_read": "n_records"})
-        .selectExpr("fetch_id", "page", "records_read - n_records AS records_before", _ENDING)
-    )
+    sums = {"pages_read": "1", "records_read": "n_records"}
+    running = running_sums(parsed.drop("records"), ["fetch_id"], ["page"], sums)
+    progress = stage(running.selectExpr("fetch_id", "page", "records_read - n_records AS records_before", _ENDING))
     outcomes = (
-        progress.where("outcome IS NOT NULL")
+        progress.where("ending IS NOT NULL")
         .groupBy("fetch_id")
-        .agg(F.expr("min(page) AS last_page"), F.expr("min_by(outcome, page) AS outcome"))
+        .agg(F.expr("min(page) AS last_page"), F.expr("min_by(ending, page) AS outcome"))
     )
     pages_used = lookup(progress, outcomes.where("outcome = 'complete'"), ["fetch_id"], "inner", "page <= last_page")
+    offsets = pages_used.select("fetch_id", "page", "records_before")
     records = (
-        lookup(parsed, pages_used, ["fetch_id", "page"], "inner")
+        lookup(parsed.select("fetch_id", "page", "records"), offsets, ["fetch_id", "page"], "inner")
         .selectExpr("fetch_id", "page", "records_before", "posexplode(records) AS (index, record)")
         .withColumn("record", last_of_repeated_keys("record"))
         .selectExpr("fetch_id", "page", "records_before + index + 1 AS record_no", "record")

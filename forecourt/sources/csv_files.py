@@ -78,9 +78,8 @@ def _records(fetch_id: int, declared_encoding: str | None, csv_bytes: bytes) ->
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     texts = pa.list_(pa.string())
-    schema = pa.schema(
-        {"fetch_id": pa.int64(), "record_no": pa.int64(), "field_nos": pa.list_(pa.int32()), "fields": texts, "cells": texts}
-    )
+    numbers = {"fetch_id": pa.int64(), "record_no": pa.int64(), "field_nos": pa.list_(pa.int32())}
+    schema = pa.schema({**numbers, "fields": texts, "cells": texts})
     records = (record for batch in batches for file in batch.to_pylist() for record in _records(**file))
     for chunk in batched(records, RECORDS_PER_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)

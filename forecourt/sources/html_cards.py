@@ -107,9 +107,11 @@ class _Page:
         end = self.ends[card]
         inside, texts = range(card + 1, end), self.texts[card:end]
         in_euros = (self.parents[at] for at, text in enumerate(texts, card) if PRICE_TEXT.search(text))
+        titles = chain(*(self.select(inside, *selector) for selector in TITLE_SELECTORS))
+        prices = chain(self.select(inside, *PRICE_BY_ID), in_euros, self.select(inside, *PRICE_BY_CLASS))
         return (
-            self.text_of_first(chain(*(self.select(inside, *selector) for selector in TITLE_SELECTORS))),
-            self.text_of_first(chain(self.select(inside, *PRICE_BY_ID), in_euros, self.select(inside, *PRICE_BY_CLASS))),
+            self.text_of_first(titles),
+            self.text_of_first(prices),
             next((self.attribute(at, "href") for at in self.select(inside, "a", "href")), None),
             next(filter(MILEAGE_TEXT.search, texts), None),
             "".join(texts),

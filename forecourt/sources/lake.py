@@ -74,7 +74,7 @@ def open_envelopes(files: DataFrame) -> DataFrame:
 
     The records are JSON texts. A listing file keeps them in ``annonces`` when ``data`` has none.
     """
-    declared = "if(is_variant_null(envelope.record_count) OR envelope.record_count IS NULL, envelope.total_annonces, envelope.record_count)"
+    declared = "if(to_json(envelope.record_count) != 'null', envelope.record_count, envelope.total_annonces)"
     in_data = f"prefix = '{CATALOG_PREFIX}' OR array_size(envelope.data) > 0"
     return (
         spread(files)
@@ -115,8 +115,9 @@ def catalog_records(envelopes: DataFrame) -> DataFrame:
     """One row per record of opened catalog files, with its fields as the map ``record``."""
     return (
         envelopes.selectExpr("last_modified", "object_id", "posexplode(records) AS (index, json)")
-        .selectExpr("last_modified", "object_id", "index + 1L AS record_no", "from_json(json, 'MAP<STRING,STRING>') AS record")
+        .withColumn("record", F.from_json("json", "MAP<STRING,STRING>"))
         .withColumn("record", last_of_repeated_keys("record"))
+        .selectExpr("last_modified", "object_id", "index + 1L AS record_no", "record")
     )
 
 

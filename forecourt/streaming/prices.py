@@ -61,8 +61,9 @@ def stream_price_drops(feed: DataFrame, output_dir: str, interval: str | None =
         versions = Versions(batch.sparkSession, f"{output_dir}/price_drops")
         publish_once(versions, tag, lambda latest: _find_drops(batch, latest))
 
-    sightings = feed.where(_PLAUSIBLE_PRICE).where(~is_blank("url_annonce"))
-    return start(sightings.select("url_annonce", *_SIGHTING_ORDER, "prix_eur"), "drops", apply_batch, output_dir, interval)
+    usable = feed.where(_PLAUSIBLE_PRICE).where(~is_blank("url_annonce"))
+    sightings = usable.select("url_annonce", *_SIGHTING_ORDER, "prix_eur")
+    return start(sightings, "drops", apply_batch, output_dir, interval)
 
 
 def price_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

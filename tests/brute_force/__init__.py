@@ -15,7 +15,9 @@ def without_repeats(rows: Iterable[dict]) -> list[dict]:
     """The first of the rows that are equal in all but ``record_id``, in order of that id."""
     firsts = {}
     for row in sorted(rows, key=lambda row: row["record_id"]):
-        content = frozenset((field, value) for field, value in row.items() if field != "record_id" and value is not None)
+        content = frozenset(
+            (field, value) for field, value in row.items() if field != "record_id" and value is not None
+        )
         firsts.setdefault(content, dict(row))
     return list(firsts.values())
 

@@ -64,12 +64,16 @@ def fetch_results(tables: dict) -> list[dict]:
         if outcome == "not served":
             records = [{field: value for _, field, value in cells} for cells in csv_records(fetch)]
         via = "csv" if outcome == "not served" else "api"
-        results.append(fetch | dict(outcome=outcome, via=via, records=records, snapshot_date=fetch["fetched_at"].date()))
+        results.append(
+            fetch | dict(outcome=outcome, via=via, records=records, snapshot_date=fetch["fetched_at"].date())
+        )
     return results
 
 
 def landed_records(tables: dict) -> list[dict]:
-    fruitful = sorted((f for f in fetch_results(tables) if f["records"]), key=lambda f: (f["fetched_at"], f["fetch_id"]))
+    fruitful = sorted(
+        (f for f in fetch_results(tables) if f["records"]), key=lambda f: (f["fetched_at"], f["fetch_id"])
+    )
     latest = {(fetch["resource"], fetch["snapshot_date"]): fetch for fetch in fruitful}
     return [
         fetch | {"record_count": len(fetch["records"]), "record_no": number, "record": record}

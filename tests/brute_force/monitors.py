@@ -22,7 +22,9 @@ def brand_figures(raw: list[dict]) -> list[dict]:
     current = (sightings[-1] for sightings in by_ad(raw, "record_id"))
     for brand, ads in grouped(current, lambda ad: values.brand_key(ad["marque"])).items():
         prices = [ad["prix_eur"] for ad in ads if plausible(ad)]
-        spread = {f"{name}_prix": f(prices) if prices else None for name, f in dict(avg=fmean, min=min, max=max).items()}
+        spread = {
+            f"{name}_prix": f(prices) if prices else None for name, f in dict(avg=fmean, min=min, max=max).items()
+        }
         figures.append({"brand_key": brand, "n_ads": len(ads), "n_priced": len(prices), **spread})
     return figures
 

@@ -47,8 +47,10 @@ def cards(pages: list[dict]) -> list[dict]:
         root = parser.path[0]
         parents = {child: parent for parent in root.iter() for child in parent}
         blocks = [div for div in root.iter("div") if "ListItem" in div.get("class", "")]
-        for card_no, card in enumerate(root.findall(".//article[@data-testid]") or blocks or root.findall(".//article"), 1):
-            titles = card.findall(".//h2") + having(card, "a", "class", "title") + having(card, "span", "data-testid", "title")
+        elements = root.findall(".//article[@data-testid]") or blocks or root.findall(".//article")
+        for card_no, card in enumerate(elements, start=1):
+            labelled = having(card, "a", "class", "title") + having(card, "span", "data-testid", "title")
+            titles = card.findall(".//h2") + labelled
             in_euros = [parents[node] for node in card.iter(TEXT) if re.search(r"[\d\s]€", node.text)]
             prices = having(card, "p", "data-testid", "price") + in_euros + having(card, "span", "class", "price")
             href = next((link.get("href") for link in card.findall(".//a[@href]")), None)

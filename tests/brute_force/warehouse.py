@@ -86,13 +86,15 @@ class Warehouse:
         for row in without_repeats(raw):
             row["annee"] = values.year(row["annee"])
             if "prix_brut" in row:
-                row |= {"prix_eur": values.price(row["prix_brut"]), "kilometrage_km": values.mileage(row["kilometrage"])}
+                row["prix_eur"] = values.price(row["prix_brut"])
+                row["kilometrage_km"] = values.mileage(row["kilometrage"])
             if values.blank(row["marque"]):
                 title = values.brand_key(row["nom_complet"])
                 row["marque"] = max(filter(title.startswith, brands), default=title.split(" ")[0])
                 row["modele"] = title.removeprefix(row["marque"]).strip().split(" ")[0]
             ceiling = 300_000 if row["marque"].strip().lower() in rules.PREMIUM_BRANDS else 80_000
-            if (row["prix_eur"] is None or 1_000 <= row["prix_eur"] <= ceiling) and (row["kilometrage_km"] or 0) <= 500_000:
+            fair_price = row["prix_eur"] is None or 1_000 <= row["prix_eur"] <= ceiling
+            if fair_price and (row["kilometrage_km"] or 0) <= 500_000:
                 rows.append(row)
         if len(present(rows, "kilometrage_km")) < 10:
             return rows
@@ -111,7 +113,10 @@ class Warehouse:
         for row in rows:
             texts = {column: (row[column] or "")[:width] or None for column, width in LISTING_TEXT_WIDTHS.items()}
             texts["source"] = "" if row["source"] == "" else texts["source"]
-            numbers = {"prix_eur": stored_number(row["prix_eur"], 2), "kilometrage_km": stored_number(row["kilometrage_km"], 0)}
+            numbers = {
+                "prix_eur": stored_number(row["prix_eur"], 2),
+                "kilometrage_km": stored_number(row["kilometrage_km"], 0),
+            }
             self.listings.upsert(row | texts | numbers | {"scraped_date": now.date()}, now)
         return len(rows)
 

@@ -6,11 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.runtime import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING
 from forecourt.schemas import TABLES
 from forecourt.session import build_session
 from tests.odd_rows import ODD_ROWS
 from tests.support import write_rows
 
+SIZE_LIMITS = {
+    "small": {"spark.sql.autoBroadcastJoinThreshold": "10m", SMALL_TABLE_SETTING: str(SMALL_TABLE_BYTES)},
+    "large": {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_SETTING: "-1"},
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder below TEST_DATA_DIR that query tests read")
@@ -26,22 +32,22 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    if pytestconfig.getoption("--as-large"):
-        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
-    session = build_session("local[4]", settings)
+    limits = SIZE_LIMITS["large" if pytestconfig.getoption("--as-large") else "small"]
+    session = build_session("local[4]", settings | limits)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
-@pytest.fixture(params=["small", "large"])
+@pytest.fixture(params=SIZE_LIMITS)
 def any_size(request, spark):
     """Runs a test twice: with small tables counting as small, and as too large to broadcast or hold."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1" if request.param == "large" else "10m")
+    before = {setting: spark.conf.get(setting) for setting in SIZE_LIMITS["small"]}
+    for setting, value in SIZE_LIMITS[request.param].items():
+        spark.conf.set(setting, value)
     yield request.param
-    spark.conf.set(setting, before)
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
 
 
 @pytest.fixture(scope="session")

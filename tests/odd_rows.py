@@ -140,7 +140,9 @@ LAKE_OBJECTS = [
     {"body": "null"},
     {"body": json.dumps({"record_count": 1, "annonces": [TYPED_AD]}), "object_name": "raw/catalog/a.json"},
     {
-        "body": json.dumps({"data": [{"LIB_MOD": None, "Modèle": "LAKE", "marque": "ZORG", "Energie": "GPL", "X y": "1"}]}),
+        "body": json.dumps(
+            {"data": [{"LIB_MOD": None, "Modèle": "LAKE", "marque": "ZORG", "Energie": "GPL", "X y": "1"}]}
+        ),
         "object_name": "raw/catalog/sub/é.json",
     },
 ]
@@ -160,7 +162,13 @@ STORED_LISTINGS = [
     {"url_annonce": "https://odd.example/g ", "prix_eur": Decimal("999.99")},
     {"url_annonce": "https://odd.example/G", "prix_eur": Decimal(20_000), "version": ' #"x",\\\r\n\ry\n '},
     {"url_annonce": "🚗" * 500, "modele": "", "source": "\\N", "catalog_id": -1},
-    {"url_annonce": "s1", "version": "v" * 201, "prix_eur": Decimal("-5.5"), "kilometrage_km": Decimal(-1), "annee": 2020},
+    {
+        "url_annonce": "s1",
+        "version": "v" * 201,
+        "prix_eur": Decimal("-5.5"),
+        "kilometrage_km": Decimal(-1),
+        "annee": 2020,
+    },
 ]
 
 ODD_ROWS = {

@@ -26,7 +26,9 @@ def test_approx_column_cardinality(spark, data_dir, tables):
 
 
 def test_approx_frequent_values(spark, data_dir, tables):
-    counts = {c: Counter(present(tables["raw_listings"], c)) for c in ("url_annonce", "nom_complet", "marque", "modele")}
+    counts = {
+        c: Counter(present(tables["raw_listings"], c)) for c in ("url_annonce", "nom_complet", "marque", "modele")
+    }
     expected = [
         {"column_name": column, "value": value, "approx_count": n, "n_values": counter.total()}
         for column, counter in counts.items()
@@ -46,7 +48,8 @@ def test_approx_mileage_fences(spark, data_dir, tables):
         assert_near_quantile(row["q1"], mileages, 0.25)
         assert_near_quantile(row["q3"], mileages, 0.75)
         reach = 1.5 * (row["q3"] - row["q1"])
-        assert (row["n"], row["lower_fence"], row["upper_fence"]) == (len(mileages), row["q1"] - reach, row["q3"] + reach)
+        assert row["n"] == len(mileages)
+        assert (row["lower_fence"], row["upper_fence"]) == (row["q1"] - reach, row["q3"] + reach)
         assert row["n_outliers"] == sum(not row["lower_fence"] <= km <= row["upper_fence"] for km in mileages)
 
 

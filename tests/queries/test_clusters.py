@@ -30,7 +30,9 @@ def test_orphan_spelling_clusters(spark, data_dir, tables):
     warehouse = Warehouse(tables)
     orphans = [row for row in warehouse.link(warehouse.clean(tables["raw_listings"])) if row["catalog_id"] is None]
     weights = Counter(filter(all, ((values.brand_key(r["marque"]), values.model_key(r["modele"])) for r in orphans)))
-    edges = [(a, b) for a, b in combinations(sorted(weights), 2) if a[0] == b[0] and values.similarity(a[1], b[1]) >= 0.85]
+    edges = [
+        (a, b) for a, b in combinations(sorted(weights), 2) if a[0] == b[0] and values.similarity(a[1], b[1]) >= 0.85
+    ]
     expected = [
         {
             "brand_key": spelling[0],

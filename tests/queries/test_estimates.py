@@ -58,7 +58,10 @@ def test_co2_estimate(spark, enough_data):
 
 
 def test_fuel_from_title(spark, enough_data):
-    ads = [sightings[-1] for sightings in by_ad(pq.read_table(enough_data / "raw_listings.parquet").to_pylist(), "record_id")]
+    ads = [
+        sightings[-1]
+        for sightings in by_ad(pq.read_table(enough_data / "raw_listings.parquet").to_pylist(), "record_id")
+    ]
     for ad in ads:
         family = values.fuel_family(ad["carburant"])
         ad["stated_family"] = family if family in ("ESSENCE", "GAZOLE", "ELECTRIQUE", "HYBRIDE", "GPL", "GNV") else None

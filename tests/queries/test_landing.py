@@ -24,7 +24,13 @@ def test_catalog_csv_scan(spark, data_dir, tables):
 def test_catalog_header_mapping(spark, data_dir, tables):
     files = Counter(field for _, field in {(cell["fetch_id"], cell["field"]) for cell in csv_cells(tables)})
     expected = [
-        dict(field=f, snake=values.snake(f), canonical=values.canonical(f), known=values.canonical(f) in CATALOG_COLUMNS, n_files=n)
+        dict(
+            field=f,
+            snake=values.snake(f),
+            canonical=values.canonical(f),
+            known=values.canonical(f) in CATALOG_COLUMNS,
+            n_files=n,
+        )
         for f, n in files.items()
     ]
     assert_same_rows(landing.catalog_header_mapping(spark, data_dir), expected)
@@ -40,7 +46,7 @@ def test_catalog_api_scan(spark, data_dir, tables):
     assert_same_rows(landing.catalog_api_scan(spark, data_dir), expected)
 
 
-def test_catalog_ingest(spark, data_dir, tables):
+def test_catalog_ingest(spark, any_size, data_dir, tables):
     landed = deliveries.landed_records(tables)
     expected = [row | {"field": field, "value": value} for row in landed for field, value in row["record"].items()]
     assert_same_rows(landing.catalog_ingest(spark, data_dir), expected)
@@ -52,7 +58,9 @@ def test_failed_catalog_fetches(spark, data_dir, tables):
         for fetch in deliveries.fetch_results(tables)
         if not fetch["records"]
     ]
-    assert_same_rows(landing.failed_catalog_fetches(spark, data_dir).select("fetch_id", "resource", "problem"), expected)
+    assert_same_rows(
+        landing.failed_catalog_fetches(spark, data_dir).select("fetch_id", "resource", "problem"), expected
+    )
 
 
 def test_catalog_files_unified(spark, data_dir, tables):

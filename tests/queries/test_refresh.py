@@ -58,15 +58,20 @@ def test_catalog_schema_evolution(spark, data_dir, tables, raw_vehicles):
     assert_same_rows(result.drop("data_type"), expected)
     types = dict(result.select("column_name", "data_type").collect())
     assert {types[flag] for flag in flags} == {"smallint"}
-    assert (types["carrosserie"], types["co2_g_km"], types["created_at"]) == ("string", "decimal(12,4)", "timestamp_ntz")
+    assert types["carrosserie"] == "string"
+    assert (types["co2_g_km"], types["created_at"]) == ("decimal(12,4)", "timestamp_ntz")
 
 
 def test_lake_catalog_refresh(spark, data_dir, tables, warehouse):
-    warehouse.load_catalog(in_order(r for file in newest_files(tables, "raw/catalog/") for r in file["records"]), RUN_TIME)
+    warehouse.load_catalog(
+        in_order(r for file in newest_files(tables, "raw/catalog/") for r in file["records"]), RUN_TIME
+    )
     assert_same_rows(refresh.lake_catalog_refresh(spark, data_dir), warehouse.catalog_rows())
 
 
-@pytest.mark.parametrize("query, feed", [(refresh.listing_refresh, "raw_listings"), (refresh.legacy_listing_refresh, "legacy_listings")])
+@pytest.mark.parametrize(
+    "query, feed", [(refresh.listing_refresh, "raw_listings"), (refresh.legacy_listing_refresh, "legacy_listings")]
+)
 def test_listing_refresh(spark, data_dir, tables, warehouse, query, feed):
     warehouse.load_listings(tables[feed], RUN_TIME)
     assert_same_rows(query(spark, data_dir), warehouse.listing_rows())
@@ -75,7 +80,9 @@ def test_listing_refresh(spark, data_dir, tables, warehouse, query, feed):
 def test_lake_listing_refresh(spark, data_dir, tables, warehouse):
     clean = []
     for file in newest_files(tables, "raw/scraping/"):
-        clean += warehouse.clean([r | {"record_id": r["record_no"], "record_no": 0} for r in deliveries.typed_listings(file)])
+        clean += warehouse.clean(
+            [r | {"record_id": r["record_no"], "record_no": 0} for r in deliveries.typed_listings(file)]
+        )
     warehouse.load_clean_listings(clean, RUN_TIME)
     assert_same_rows(refresh.lake_listing_refresh(spark, data_dir), warehouse.listing_rows())
 

@@ -23,7 +23,14 @@ def evaluate(spark, function, texts):
 
 
 EXAMPLES = {
-    numbers.parse_measure: {"150,86": 150.86, " -1e2 ": -100, "1 200,5": None, "1.200,5": None, "12d": None, "NaN": None},
+    numbers.parse_measure: {
+        "150,86": 150.86,
+        " -1e2 ": -100,
+        "1 200,5": None,
+        "1.200,5": None,
+        "12d": None,
+        "NaN": None,
+    },
     numbers.parse_price: {
         f"25{NNBSP}000{NBSP}€": 25_000,
         "25.000": 25_000,
@@ -36,7 +43,14 @@ EXAMPLES = {
         "-5": None,
         None: None,
     },
-    numbers.parse_mileage: {"85.000 km": 85_000, "1.234.567": 1_234_567, "85.5": 85.5, "12,5": 125, "-0": 0, "...": None},
+    numbers.parse_mileage: {
+        "85.000 km": 85_000,
+        "1.234.567": 1_234_567,
+        "85.5": 85.5,
+        "12,5": 125,
+        "-0": 0,
+        "...": None,
+    },
     numbers.parse_year: {"03/2019": 2019, "2019.0": 2019, "1985 ou 2001": 2001, "2030": None, "é2019": None},
     numbers.all_digits: {"12 990 €": 12_990, "12 990,50 €": 1_299_050, "prix": None},
     numbers.first_year: {"Peugeot 2008 03/2021": 2008, "1985 2019": None, "2027": None},
@@ -49,10 +63,20 @@ EXAMPLES = {
         "19": "",
     },
     keys.fuel_key: {" Diesel": "GAZOLE", "ESS+ELEC HR": "HYBRIDE RECHARGEABLE", "hydrogène": "HYDROGÈNE", None: ""},
-    keys.fuel_class: {"ELECTRIC": "ELECTRIQUE", "gazole ": "DIESEL", "GAZ+ELEC HNR": "HYBRIDE DIESEL", "ELEC+ESS": "ELEC+ESS"},
+    keys.fuel_class: {
+        "ELECTRIC": "ELECTRIQUE",
+        "gazole ": "DIESEL",
+        "GAZ+ELEC HNR": "HYBRIDE DIESEL",
+        "ELEC+ESS": "ELEC+ESS",
+    },
     headers.snake_case: {"Libellé modèle": "libell_modle", "Essai HC+NOx": "essai_hcnox", "%": "col_unknown"},
     text.is_blank: {None: True, f"\t{NBSP}{NNBSP}": True, " x": False},
-    titles.fuel_keyword: {"électrique/essence": "ESSENCE", "hybride diesel": "DIESEL", "électrique": "ELECTRIQUE", "x": ""},
+    titles.fuel_keyword: {
+        "électrique/essence": "ESSENCE",
+        "hybride diesel": "DIESEL",
+        "électrique": "ELECTRIQUE",
+        "x": "",
+    },
 }
 
 
@@ -62,7 +86,7 @@ def test_examples(spark, function):
 
 
 NUMBER_PARTS = ["1", "0", "25", "000", "2019", ".", ",", ".", " ", NBSP, "€", "-", "e", "km", "_"]
-WORD_PARTS = ["sport", "II", "e-tech", "1", "5", ".", "90", "ch", " ", " ", "-", "_", "É", "ø", "İ", "ế", ACUTE, "²", "%", "("]
+WORD_PARTS = ["sport", "II", "e-tech", "90", "ch", ACUTE, *"15.  -_Éøİế²%("]
 
 
 @pytest.mark.parametrize(

@@ -22,7 +22,12 @@ STORED_AD = {"id": 4, "url_annonce": "u", "catalog_id": 7, "created_at": NOW, "u
 
 
 def test_a_catalog_is_created_rejects_are_kept_and_a_replay_changes_nothing(spark, tmp_path):
-    rows = [(1, "A", "x", "GPL", "1", "own"), (2, "A", "y", None, "1"), (3, "A", "z" * 256, "GPL", "1"), (4, "A", "x", "GPL")]
+    rows = [
+        (1, "A", "x", "GPL", "1", "own"),
+        (2, "A", "y", None, "1"),
+        (3, "A", "z" * 256, "GPL", "1"),
+        (4, "A", "x", "GPL"),
+    ]
     records, folder = frame(spark, rows, RECORDS), str(tmp_path)
     first = refresh_catalog(records, read_catalog(spark, folder, all_columns=True), folder, NOW)
     assert tuples_of(first.read(), "id", "modele", "co2_g_km", "carburant_gpl", "feed_id") == [(1, "x", 1, 1, None)]
@@ -85,10 +90,14 @@ def test_the_lake_refresh_reports_unreadable_files_and_needs_a_snapshot(spark, t
         refresh_listings_from_lake(frame(spark, objects[:1], "lake_objects"), catalog, stored, f"{tmp_path}/out", NOW)
 
 
-@pytest.mark.parametrize("csv, html, expected", [
-    (b"marque;lib_mod;energie\nKIA;RIO;GPL", "<p>refused", (True, 1, 0, 0)),
-    (b"marque;lib_mod\n;RIO", "<article><h2>Kia Rio</h2>9000 €", (False, 0, 1, 0)),
-])
+@pytest.mark.parametrize(
+    "csv, html, expected",
+    [
+        (b"marque;lib_mod;energie\nKIA;RIO;GPL", "<p>refused", (True, 1, 0, 0)),
+        (b"marque;lib_mod\n;RIO", "<article><h2>Kia Rio</h2>9000 €", (False, 0, 1, 0)),
+    ],
+    ids=["no listings", "no catalog"],
+)
 def test_a_full_run_without_listings_or_without_a_catalog(spark, tmp_path, csv, html, expected):
     write_rows(tmp_path / "catalog_fetches.parquet", [(1, "cars", NOW, None, csv)], "catalog_fetches")
     write_rows(tmp_path / "catalog_api_pages.parquet", [(1, 1, 10, 404, None)], "catalog_api_pages")
@@ -122,7 +131,8 @@ def test_the_command_line_chains_jobs_through_their_output_folder(spark, tmp_pat
     ad = {"record_id": 1, "snapshot_date": DAY, "url_annonce": "u", "marque": "Kia", "modele": "Rio"}
     write_rows(tmp_path / "raw_listings.parquet", [ad], "raw_listings")
     out = f"{tmp_path}/out"
-    assert cli.main(["refresh", "warehouse", "--input", str(tmp_path), "--output", out, "--run-time", "2026-07-01"]) == 0
+    folders = ["--input", str(tmp_path), "--output", out]
+    assert cli.main(["refresh", "warehouse", *folders, "--run-time", "2026-07-01"]) == 0
     assert tuples_of(read_listings(spark, out), "catalog_id", "updated_at") == [(1, NOW)]
 
     assert cli.main(["query", "dashboard_kpis", "--input", out]) == cli.main(["list"]) == 0

@@ -54,7 +54,11 @@ def test_link_rule(spark, any_size, listings):
 def test_a_stricter_rule_keeps_the_scores(spark, listings):
     rule = LinkRule(threshold=0.9, link_on_brand_only=False)
     linked = link_listings(listings.where("id IN (1, 5, 6)"), frame(spark, VEHICLES, VEHICLE_SCHEMA), rule)
-    assert tuples_of(linked, "catalog_id", "match_score") == [(None, 0.5), (None, Decimal("0.8")), (1, Decimal("0.9692"))]
+    assert tuples_of(linked, "catalog_id", "match_score") == [
+        (None, 0.5),
+        (None, Decimal("0.8")),
+        (1, Decimal("0.9692")),
+    ]
 
 
 def test_an_empty_catalog_links_nothing(spark, listings):
@@ -109,6 +113,9 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
     chance = random.Random(8)
     edges = [*pairwise(range(500)), *((1_000, leaf) for leaf in range(1_001, 1_300)), (5, 4), (9_999, 9_999)]
     edges += [tuple(chance.sample(range(2_000, 2_400), 2)) for _ in range(150)]
-    expected = {frozenset(group) for group in clusters({n for edge in edges for n in edge}, edges).values() if len(group) > 1}
+    expected = {
+        frozenset(group) for group in clusters({n for edge in edges for n in edge}, edges).values() if len(group) > 1
+    }
     labels = connected_components(frame(spark, edges, "a BIGINT, b BIGINT"), edges_per_task).collect()
-    assert {frozenset(row.node for row in rows) for rows in grouped(labels, lambda row: row.component).values()} == expected
+    components = grouped(labels, lambda row: row.component).values()
+    assert {frozenset(row.node for row in rows) for rows in components} == expected

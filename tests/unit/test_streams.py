@@ -87,13 +87,21 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
         return dict(record_id=record_id, snapshot_date=date(2026, 6, day), url_annonce=url, nom_complet=f"Kia{model}")
 
     def start():
-        feeds = spark.readStream.schema(schema).parquet(f"{tmp_path}/catalog"), stream_table(spark, str(tmp_path), "raw_listings")
-        return refresh.stream_warehouse(*feeds, read_catalog(spark, str(tmp_path)), read_listings(spark, str(tmp_path)), out, None)
+        catalog_feed = spark.readStream.schema(schema).parquet(f"{tmp_path}/catalog")
+        listing_feed = stream_table(spark, str(tmp_path), "raw_listings")
+        initial = read_catalog(spark, str(tmp_path)), read_listings(spark, str(tmp_path))
+        return refresh.stream_warehouse(catalog_feed, listing_feed, *initial, out, interval=None)
 
     out = f"{tmp_path}/out"
     deliveries = [
-        ([vehicle(9, 2, "RIO", "GPL"), vehicle(1, 5, "CEED", "GPL")], [ad(9, 1, "early", "Rio"), ad(8, 2, "again", "Rio")]),
-        ([vehicle(2, 6, "NIRO", "GNV")], [ad(3, 4, "late", "Ceed"), ad(2, 5, "again", "Rio"), ad(1, 6, "again", "Niro")]),
+        (
+            [vehicle(9, 2, "RIO", "GPL"), vehicle(1, 5, "CEED", "GPL")],
+            [ad(9, 1, "early", "Rio"), ad(8, 2, "again", "Rio")],
+        ),
+        (
+            [vehicle(2, 6, "NIRO", "GNV")],
+            [ad(3, 4, "late", "Ceed"), ad(2, 5, "again", "Rio"), ad(1, 6, "again", "Niro")],
+        ),
     ]
     for number, (vehicles, ads) in enumerate(deliveries):
         write_rows(tmp_path / "catalog" / f"{number}.parquet", vehicles, schema)
@@ -103,8 +111,11 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
         start().awaitTermination()
 
     all_ads = rows_of(frame(spark, deliveries[0][1] + deliveries[1][1], "raw_listings"))
-    expected = Warehouse({"stored_catalog": [], "stored_listings": []}).load_by_day(deliveries[0][0] + deliveries[1][0], all_ads)
-    assert {row["url_annonce"]: row["catalog_id"] for row in expected.listing_rows()} == {"early": None, "again": 3, "late": None}
+    expected = Warehouse({"stored_catalog": [], "stored_listings": []}).load_by_day(
+        deliveries[0][0] + deliveries[1][0], all_ads
+    )
+    links = {row["url_annonce"]: row["catalog_id"] for row in expected.listing_rows()}
+    assert links == {"early": None, "again": 3, "late": None}
     assert_same_rows(Versions(spark, f"{out}/stored_listings").latest().read(), expected.listing_rows())
     assert_same_rows(read_catalog(spark, out), expected.catalog_rows())
     assert "carburant_gnv" in read_catalog(spark, out, all_columns=True).columns
@@ -114,10 +125,14 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
 def test_a_stream_on_an_interval_stops_on_request(spark, tmp_path):
     moment = datetime(2026, 6, 1)
     for page_id in (1, 2):
-        write_rows(tmp_path / "result_pages.parquet" / f"{page_id}.parquet", [(page_id, moment, moment)], "result_pages")
+        write_rows(
+            tmp_path / "result_pages.parquet" / f"{page_id}.parquet", [(page_id, moment, moment)], "result_pages"
+        )
     feed = stream_table(spark, str(tmp_path), "result_pages", files_per_batch=1)
     seen = []
-    query = batches.start(feed, "test", lambda batch, tag: seen.append((tag, batch.count())), f"{tmp_path}/out", "1 second")
+    query = batches.start(
+        feed, "test", lambda batch, tag: seen.append((tag, batch.count())), f"{tmp_path}/out", "1 second"
+    )
     query.processAllAvailable()
     batches.stop_when_idle(query)
     assert (query.isActive, query.exception(), seen) == (False, None, [("test-0", 1), ("test-1", 1)])

@@ -45,7 +45,9 @@ def largest_task_share(df):
 
 def test_lookup_spreads_a_hot_key(spark, any_size, skewed, fixed_partitions):
     table = [("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("unused", 5)]
-    joined = lookup(frame(spark, skewed, SKEWED_SCHEMA), frame(spark, table, "key STRING, n INT"), ["key"], nulls_match=True)
+    joined = lookup(
+        frame(spark, skewed, SKEWED_SCHEMA), frame(spark, table, "key STRING, n INT"), ["key"], nulls_match=True
+    )
     expected = [(id_, n) for id_, key, _ in skewed for n in [n for k, n in table if k == key] or [None]]
     assert tuples_of(joined, "id", "n") == expected
     assert largest_task_share(joined) < 0.6
@@ -80,7 +82,8 @@ def test_previous_value_splits_a_hot_group(spark, skewed, fixed_partitions):
 def test_number_rows(spark, any_size, skewed):
     rows = frame(spark, skewed, SKEWED_SCHEMA).withColumn("arrival", F.struct("value", "id"))
     in_order = [row[0] for row in sorted(skewed, key=lambda row: (row[2], row[0]))]
-    assert tuples_of(number_rows(rows, ["arrival"], "number", after=10), "number", "id") == list(enumerate(in_order, 11))
+    numbered = number_rows(rows, ["arrival"], "number", after=10)
+    assert tuples_of(numbered, "number", "id") == list(enumerate(in_order, 11))
     assert number_rows(rows.limit(0), ["id"], "number").isEmpty()
 
 
@@ -108,7 +111,9 @@ def test_the_overall_median_is_taken_after_the_group_fill(spark, any_size):
 
 
 def test_each_fence_is_set_on_what_the_earlier_ones_kept(spark, any_size):
-    rows = frame(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 10.0), (100.0, 11.0), ()], "x DOUBLE, y DOUBLE, z DOUBLE")
+    rows = frame(
+        spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (4.0, 10.0), (100.0, 11.0), ()], "x DOUBLE, y DOUBLE, z DOUBLE"
+    )
     fences = SequentialFences(rows, ["x", "z", "y"])
     assert tuples_of(rows.where(f"{fences.first_breach} = 0"), "x") == [(None,), (1,), (2,), (3,)]
     assert tuples_of(fences.report(rows)) == [
@@ -138,7 +143,9 @@ def test_upsert(spark, any_size):
         "id BIGINT, key STRING, value INT, note STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ",
     )
     batch = [(1, "z", 5, first), (2, "a", 6, first), (3, "c", 7, second), (4, "z", 8, second), (5, "a", None, second)]
-    changes = net_changes(frame(spark, batch, "record_id INT, key STRING, value INT, updated_at TIMESTAMP_NTZ"), ["key"])
+    changes = net_changes(
+        frame(spark, batch, "record_id INT, key STRING, value INT, updated_at TIMESTAMP_NTZ"), ["key"]
+    )
     merged = upsert(table, changes, ["key"])
     assert tuples_of(merged) == [
         (3, "b", 2, "own", old, old, "kept"),
