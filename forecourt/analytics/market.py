@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.keys import fuel_key
+from forecourt.functions.sql import name
 from forecourt.operators.lookup import attach, lookup
 from forecourt.operators.quantiles import quantiles
 
@@ -15,7 +16,8 @@ MILEAGE_BAND = 20_000
 
 def as_doubles(df: DataFrame) -> DataFrame:
     """``df`` with its stored decimals as doubles, for analysis."""
-    return df.selectExpr(*(f"double({c}) AS {c}" if kind.startswith("decimal") else c for c, kind in df.dtypes))
+    columns = ((name(column), kind.startswith("decimal")) for column, kind in df.dtypes)
+    return df.selectExpr(*(f"double({column}) AS {column}" if is_decimal else column for column, is_decimal in columns))
 
 
 def enrich(listings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -14,12 +14,8 @@ def first_copies(df: DataFrame, order: str = "record_id") -> DataFrame:
     return df.groupBy(*content).agg(F.min(order).alias(order), F.expr("count(*) AS _copies"))
 
 
-def last_per_key(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], also: Sequence[str] = ()
-) -> DataFrame:
+def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """The whole last row of each key, nulls included, with the SQL aggregates ``also`` of its group."""
     rest = [column for column in df.columns if column not in key]
     last = f"max_by(struct({names(rest)}), struct({names(order)})) AS _last"
-    # Spark sorts to aggregate whole rows. A leading hash spares it comparing long, similar keys.
-    groups = df.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*map(F.expr, [last, *also]))
-    return groups.select("*", "_last.*").drop("_hash", "_last")
+    return df.groupBy(*key).agg(*map(F.expr, [last, *also])).select("*", "_last.*").drop("_last")

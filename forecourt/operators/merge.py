@@ -40,7 +40,7 @@ def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id")
     The result has the key's first load time as ``created_at`` and its first ``order`` as ``_arrival``.
     """
     first = [f"min({name(order)}) AS _arrival", f"min_by(updated_at, {name(order)}) AS created_at"]
-    return last_per_key(batch, key, [order], also=first).drop(order)
+    return last_per_key(_hashed(batch, key), ["_hash", *key], [order], also=first).drop(order)
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,25 +53,30 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     ``action`` tells what happened to each row: ``inserted``, ``updated`` or ``kept``. If ``table``
     has that column from earlier merges, it goes on describing the change since the first of them.
     """
-    values = [column for column in changes.columns if column not in (*key, "_arrival", "created_at")]
-    stored_keys = table.select(*key).distinct().withColumn("_stored", F.lit(True))
+    on = ["_hash", *key]
+    values = [column for column in changes.columns if column not in (*on, "_arrival", "created_at")]
+    stored_keys = _hashed(table, key).select(*on).distinct().withColumn("_stored", F.lit(True))
     changes, last_id = run_together(
         table.sparkSession,
-        partial(stage, changes.join(stored_keys, list(key), "left")),
+        partial(stage, changes.join(stored_keys, on, "left")),
         lambda: table.selectExpr("greatest(max(id), 0)").first()[0],
     )
 
     inserted = number_rows(changes.where("_stored IS NULL"), ["_arrival"], "id", after=last_id)
-    inserted = inserted.selectExpr("* EXCEPT (_arrival, _stored)", "'inserted' AS action")
+    inserted = inserted.selectExpr("* EXCEPT (_hash, _arrival, _stored)", "'inserted' AS action")
 
-    updates = changes.where("_stored").selectExpr(*map(name, key), f"struct({names(values)}) AS _new")
+    updates = changes.where("_stored").selectExpr(*map(name, on), f"struct({names(values)}) AS _new")
     before = "action" if "action" in table.columns else "'kept'"
-    stored = table.join(updates, list(key), "left").selectExpr(
-        *(
-            f"if(_new IS NULL, {name(c)}, _new.{name(c)}) AS {name(c)}" if c in values else name(c)
-            for c in table.columns
-            if c != "action"
-        ),
-        f"if(_new IS NULL OR {before} = 'inserted', {before}, 'updated') AS action",
+    merged_columns = (
+        f"if(_new IS NULL, {name(c)}, _new.{name(c)}) AS {name(c)}" if c in values else name(c)
+        for c in table.columns
+        if c != "action"
     )
+    action = f"if(_new IS NULL OR {before} = 'inserted', {before}, 'updated') AS action"
+    stored = _hashed(table, key).join(updates, on, "left").selectExpr(*merged_columns, action)
     return stored.unionByName(inserted, allowMissingColumns=True)
+
+
+def _hashed(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Spark sorts by the first eight bytes of a key, which all URLs share. A leading hash tells them apart.
+    return df.withColumn("_hash", F.xxhash64(*key))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.similarity import similarity
 from forecourt.functions.sql import names
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import stage
+from forecourt.runtime import spread, stage
 
 
 def similar_pairs(
@@ -32,14 +32,20 @@ def similar_pairs(
     index = stage(_rarest_pairs(indexed, frequencies, threshold, block))
     probes = index if right is None else _rarest_pairs(left, frequencies, threshold, block)
 
-    slack = f"int({1 - threshold}D * (length(a) + length(b)) + 1e-9)"
-    plausible = f"abs(length(a) - length(b)) <= {slack} AND levenshtein(a, b) <= {slack}"
+    # With both lengths known, more pairs must be shared than the shortest partner would need.
+    matched = f"ceil({threshold / 2}D * (length_a + length_b) - 1e-9)"
+    shared = f"(3 * {matched} + 1 - length_a - length_b)"
+    plausible = f"""
+        {"a < b AND" if right is None else ""} {matched} <= least(length_a, length_b)
+        AND rank_a <= length_a + 2 - {shared} AND rank_b <= length_b + 2 - {shared}
+        AND levenshtein(a, b) <= length_a + length_b - 2 * {matched}
+    """
     candidates = lookup(
-        probes.withColumnRenamed("name", "a"),
-        index.withColumnRenamed("name", "b"),
+        spread(probes).toDF(*block, "_pair", "a", "length_a", "rank_a"),
+        index.toDF(*block, "_pair", "b", "length_b", "rank_b"),
         [*block, "_pair"],
         how="inner",
-        where=f"a < b AND {plausible}" if right is None else plausible,
+        where=plausible,
     )
     scored = candidates.select(*block, "a", "b").distinct().withColumn("score", similarity("a", "b"))
     return scored.where(F.col("score") >= threshold)
@@ -51,9 +57,11 @@ def _letter_pairs(df: DataFrame) -> DataFrame:
 
 
 def _rarest_pairs(df: DataFrame, frequencies: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+    """The pairs at the front of each name's list: ``block``, the pair, the name, its length and the pair's rank."""
     # The fewest pairs that a name shares with its shortest possible partner, less one.
     shared = f"ceil({(3 * threshold - 2) / (2 - threshold)}D * length(name) - 1e-9)"
     rank = f"row_number() OVER (PARTITION BY {names([*block, 'name'])} ORDER BY _frequency, _pair)"
     ranked = lookup(_letter_pairs(df), frequencies, ["_pair"]).withColumn("_rank", F.expr(rank))
     in_front = ranked.where(f"_frequency IS NOT NULL AND _rank <= length(name) + 1 - {shared}")
-    return in_front.select(*block, "name", "_pair").distinct()
+    occurrences = in_front.groupBy(*block, "_pair", "name")
+    return occurrences.agg(F.expr("length(name) AS _length"), F.expr("min(_rank) AS _rank"))

@@ -26,7 +26,7 @@ def stream_brand_figures(feed: DataFrame, output_dir: str, interval: str | None
     """Keep ``brand_figures`` current as ads are seen again with new values.
 
     The state is one small row per ad. It is kept by an aggregate, so the sightings of a promoted ad
-    are reduced where they are read. Use the RocksDB state store for a market that outgrows the heap.
+    are reduced where they are read. ``build_session`` keeps that state in RocksDB, off the heap.
     """
     latest = F.expr(f"max_by(struct(marque, if({_PLAUSIBLE_PRICE}, prix_eur, NULL) AS price), record_id) AS ad")
     ads = feed.where(~is_blank("url_annonce")).groupBy("url_annonce").agg(latest).select("ad.*")
