@@ -12,6 +12,7 @@ from forecourt.functions.keys import brand_key, model_key
 from forecourt.functions.numbers import finite
 from forecourt.functions.text import is_blank
 from forecourt.operators.components import connected_components
+from forecourt.operators.duplicates import with_key_hash
 from forecourt.operators.lookup import lookup
 from forecourt.operators.outliers import FENCES
 from forecourt.runtime import stage
@@ -19,32 +20,43 @@ from forecourt.runtime import stage
 
 def price_history(raw: DataFrame) -> DataFrame:
     """One row per ad and period with one price. An ad's price on a day is the last one recorded."""
-    ad = "OVER (PARTITION BY url_annonce ORDER BY {})"
-    by_day, by_period = ad.format("snapshot_date"), ad.format("period_no")
-    return (
+    days = (
         raw.where((finite("prix_eur") > 0) & ~is_blank("url_annonce"))
         .groupBy("url_annonce", "snapshot_date")
         .agg(F.expr("max_by(prix_eur, record_id) AS prix_eur"))
-        .selectExpr("*", f"prix_eur IS DISTINCT FROM lag(prix_eur) {by_day} AS changed")
-        .selectExpr("*", f"int(count_if(changed) {by_day}) AS period_no")
-        .groupBy("url_annonce", "period_no", "prix_eur")
-        .agg(
-            F.expr("min(snapshot_date) AS first_seen"),
-            F.expr("max(snapshot_date) AS last_seen"),
-            F.expr("int(count(*)) AS n_days"),
-        )
+    )
+    by_day = "PARTITION BY _hash, url_annonce ORDER BY snapshot_date"
+    all_days = f"{by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    period_starts = (
+        with_key_hash(days, ["url_annonce"])
         .selectExpr(
-            "*", f"lead(first_seen) {by_period} AS valid_to", f"prix_eur - lag(prix_eur) {by_period} AS price_change"
+            "*",
+            f"row_number() OVER ({by_day}) AS day_no",
+            f"lag(snapshot_date) OVER ({by_day}) AS day_before",
+            f"lag(prix_eur) OVER ({by_day}) AS price_before",
+            f"count(*) OVER ({all_days}) AS days_seen",
+            f"max(snapshot_date) OVER ({all_days}) AS last_day",
         )
+        .where("prix_eur IS DISTINCT FROM price_before")
+    )
+    return period_starts.selectExpr(
+        "url_annonce",
+        f"row_number() OVER ({by_day}) AS period_no",
+        "prix_eur",
+        "snapshot_date AS first_seen",
+        f"coalesce(lead(day_before) OVER ({by_day}), last_day) AS last_seen",
+        f"int(coalesce(lead(day_no) OVER ({by_day}), days_seen + 1) - day_no) AS n_days",
+        f"lead(snapshot_date) OVER ({by_day}) AS valid_to",
+        "prix_eur - price_before AS price_change",
     )
 
 
 def turnover(raw: DataFrame) -> DataFrame:
     """Per snapshot: its ads, and how many are new, continued from the previous one, returned, and gone."""
     # Records without a URL form one more group, which counts for nothing but keeps their days.
-    days_seen = raw.groupBy(F.when(~is_blank("url_annonce"), F.col("url_annonce")).alias("url")).agg(
-        F.expr("sort_array(collect_set(snapshot_date)) AS days")
-    )
+    sightings = raw.select(F.when(~is_blank("url_annonce"), F.col("url_annonce")).alias("url"), "snapshot_date")
+    ads = with_key_hash(sightings, ["url"]).groupBy("_hash", "url")
+    days_seen = ads.agg(F.expr("sort_array(collect_set(snapshot_date)) AS days"))
     comebacks = (
         days_seen.selectExpr("url", "days", "posexplode(days) AS (index, snapshot_date)")
         .groupBy("snapshot_date", F.expr("get(days, index - 1) AS last_seen"))

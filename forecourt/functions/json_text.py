@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # From the end of the previous match: all up to the next number outside a string, then that number.
@@ -20,7 +22,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
     parsed = F.from_json(wrapped, f"document STRUCT<{fields}>, whole BOOLEAN", _STRICT)
-    return F.transform(F.array(parsed), lambda outer: F.when(outer["whole"], outer["document"]))[0]
+    return once(parsed, lambda outer: F.when(outer["whole"], outer["document"]))
 
 
 def quote_numbers(text: Column | str) -> Column:

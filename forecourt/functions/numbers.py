@@ -1,7 +1,7 @@
 """Numbers out of hand-typed text. What cannot be read gives null, never an error.
 
-Each parser is a straight chain that mentions its input once. Spark copies an expression into every
-branch and filter that uses it, so a parser built from CASE would run its patterns dozens of times a row.
+The parsers are straight chains that use each intermediate text once. Spark copies an expression into
+every branch and filter that mentions it, so nested CASEs would run their patterns dozens of times a row.
 """
 
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import strip, whole_word
 
 # Spark's cast alone would also accept "12d", "NaN" and hexadecimal numbers.
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = "[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def finite(number: Column | str) -> Column:
@@ -26,7 +26,8 @@ def _first_match(text: Column | str, pattern: str, kind: str) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    return finite(_first_match(text, _DECIMAL, "double"))
+    """The number that a text without commas spells."""
+    return finite(_first_match(text, rf"\A{_NUMBER}\z", "double"))
 
 
 def _replace(text: Column, old: str, new: str = "") -> Column:
@@ -41,7 +42,8 @@ def _drop_dots(text: Column, if_it_has: str) -> Column:
 
 def parse_measure(text: Column | str) -> Column:
     """A catalog figure with a decimal comma or point and no thousands separator."""
-    return _decimal(_replace(strip(text), ",", "."))
+    is_number = F.rlike(text, F.lit(rf"(?U)\A\s*+{_NUMBER}\s*+\z"))
+    return finite(F.when(is_number, _replace(strip(text), ",", ".").cast("double")))
 
 
 def parse_price(text: Column | str) -> Column:

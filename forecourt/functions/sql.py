@@ -1,6 +1,6 @@
-"""Helpers for expressions written as Spark SQL text."""
+"""Helpers for building Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def translated(text: Column, dictionary: Mapping[str, str]) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), text)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time. Spark would redo it for every mention in a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def summary_rows(df: DataFrame, lines: Iterable[str]) -> DataFrame:
     """One row per line, each a SQL select list of aggregates over all of ``df``, from a single pass."""
     structs = ", ".join(f"struct({line})" for line in lines)

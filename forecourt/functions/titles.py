@@ -1,22 +1,24 @@
 """Facts read from the free text of an ad."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt import rules
-from forecourt.functions.sql import literals, translated
+from forecourt.functions.sql import literals, once, translated
 
 
-def _first_contained(text: Column | str, words: Iterable[str]) -> Column:
-    return F.get(F.filter(F.expr(f"array({literals(words)})"), lambda word: F.contains(text, word)), 0)
+def _first_mention(text: Column, meanings: Mapping[str, str]) -> Column:
+    """The meaning of the first of the words that occurs anywhere in ``text``, or ``''``."""
+    words = F.expr(f"array({literals(meanings)})")
+    mentioned = once(text, lambda whole: F.filter(words, lambda word: whole.contains(word)))
+    return F.coalesce(translated(F.get(mentioned, 0), meanings), F.lit(""))
 
 
-def title_brand(upper_title: Column | str, brands: Sequence[str] = rules.TITLE_BRANDS) -> Column:
-    """The first of ``brands`` found anywhere in a title that is in upper case, or ``''``."""
-    spellings = {brand: rules.BRAND_RESPELLINGS.get(brand, brand) for brand in brands}
-    return F.coalesce(translated(_first_contained(upper_title, brands), spellings), F.lit(""))
+def title_brand(title: Column | str, brands: Sequence[str] = rules.TITLE_BRANDS) -> Column:
+    """The first of ``brands`` found anywhere in ``title``, in any case, or ``''``."""
+    return _first_mention(F.upper(title), {brand: rules.BRAND_RESPELLINGS.get(brand, brand) for brand in brands})
 
 
 def word_after(title: Column | str, brand: Column | str) -> Column:
@@ -26,10 +28,9 @@ def word_after(title: Column | str, brand: Column | str) -> Column:
     return F.regexp_extract(both, r"(?isU)\A([^\n]++)\n.*?\1\s*(\S*)", 2)
 
 
-def fuel_keyword(lower_text: Column | str, keywords: Mapping[str, Sequence[str]] = rules.FUEL_KEYWORDS) -> Column:
-    """The first fuel, by priority, that a text in lower case mentions, or ``''``."""
-    fuels = {word: fuel for fuel, words in keywords.items() for word in words}
-    return F.coalesce(translated(_first_contained(lower_text, fuels), fuels), F.lit(""))
+def fuel_keyword(text: Column | str, keywords: Mapping[str, Sequence[str]] = rules.FUEL_KEYWORDS) -> Column:
+    """The first fuel, by priority, that ``text`` mentions in any case, or ``''``."""
+    return _first_mention(F.lower(text), {word: fuel for fuel, words in keywords.items() for word in words})
 
 
 def absolute_url(href: Column | str, base_url: str) -> Column:

@@ -14,8 +14,23 @@ def first_copies(df: DataFrame, order: str = "record_id") -> DataFrame:
     return df.groupBy(*content).agg(F.min(order).alias(order), F.expr("count(*) AS _copies"))
 
 
-def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """The whole last row of each key, nulls included, with the SQL aggregates ``also`` of its group."""
+def last_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], also: Sequence[str] = (), keep_hash: bool = False
+) -> DataFrame:
+    """The whole last row of each key, nulls included, with the SQL aggregates ``also`` of its group.
+
+    With ``keep_hash``, a following join on ``_hash`` and the key needs no new shuffle of the result.
+    """
     rest = [column for column in df.columns if column not in key]
     last = f"max_by(struct({names(rest)}), struct({names(order)})) AS _last"
-    return df.groupBy(*key).agg(*map(F.expr, [last, *also])).select("*", "_last.*").drop("_last")
+    groups = with_key_hash(df, key).groupBy("_hash", *key).agg(*map(F.expr, [last, *also]))
+    rows = groups.select("*", "_last.*").drop("_last")
+    return rows if keep_hash else rows.drop("_hash")
+
+
+def with_key_hash(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_hash``, to put before ``key`` where Spark sorts by it.
+
+    A sort is fast when the first eight bytes decide, and all URLs share theirs.
+    """
+    return df.withColumn("_hash", F.xxhash64(*key))

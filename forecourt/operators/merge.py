@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import name, names
-from forecourt.operators.duplicates import last_per_key
+from forecourt.operators.duplicates import last_per_key, with_key_hash
 from forecourt.operators.ordering import number_rows
 from forecourt.runtime import run_together, stage
 
@@ -40,7 +40,7 @@ def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id")
     The result has the key's first load time as ``created_at`` and its first ``order`` as ``_arrival``.
     """
     first = [f"min({name(order)}) AS _arrival", f"min_by(updated_at, {name(order)}) AS created_at"]
-    return last_per_key(_hashed(batch, key), ["_hash", *key], [order], also=first).drop(order)
+    return last_per_key(batch, key, [order], also=first, keep_hash=True).drop(order)
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     """
     on = ["_hash", *key]
     values = [column for column in changes.columns if column not in (*on, "_arrival", "created_at")]
-    stored_keys = _hashed(table, key).select(*on).distinct().withColumn("_stored", F.lit(True))
+    stored_keys = with_key_hash(table, key).select(*on).distinct().withColumn("_stored", F.lit(True))
     changes, last_id = run_together(
         table.sparkSession,
         partial(stage, changes.join(stored_keys, on, "left")),
@@ -73,10 +73,5 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
         if c != "action"
     )
     action = f"if(_new IS NULL OR {before} = 'inserted', {before}, 'updated') AS action"
-    stored = _hashed(table, key).join(updates, on, "left").selectExpr(*merged_columns, action)
+    stored = with_key_hash(table, key).join(updates, on, "left").selectExpr(*merged_columns, action)
     return stored.unionByName(inserted, allowMissingColumns=True)
-
-
-def _hashed(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    # Spark sorts by the first eight bytes of a key, which all URLs share. A leading hash tells them apart.
-    return df.withColumn("_hash", F.xxhash64(*key))

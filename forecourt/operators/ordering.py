@@ -61,16 +61,18 @@ def previous_value(
 ) -> DataFrame:
     """Add column ``into``: the non-null ``value`` of the group's preceding row, null for its first."""
     sliced = _sliced(df, [*by, *order]).withColumn("_group", F.struct(*by))
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .selectExpr("_group", "_slice", "lag(_last) OVER (PARTITION BY _group ORDER BY _slice) AS _carried")
+    # Only the group that straddles a cut carries a value over it: it ends one slice and starts the next.
+    ends = sliced.groupBy("_slice").agg(
+        F.expr("min(_group) AS head"), F.expr(f"max(struct(_group, {names(order)}, {name(value)} AS _value)) AS tail")
+    )
+    one_per_slice = (
+        ends.selectExpr("_slice", "tail._value", "explode(array_distinct(array(head, tail._group))) AS _group")
+        .selectExpr("_group", "_slice", "lag(_value) OVER (PARTITION BY _group ORDER BY _slice) AS _carried")
         .where("_carried IS NOT NULL")
     )
     inside = f"lag({name(value)}) OVER (PARTITION BY _group, _slice ORDER BY {names(order)})"
-    # Only the group that straddles a cut carries a value over it: one row per slice at most.
     return (
-        sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
+        sliced.join(F.broadcast(one_per_slice), ["_group", "_slice"], "left")
         .withColumn(into, F.expr(f"coalesce({inside}, _carried)"))
         .drop("_group", "_slice", "_carried")
     )

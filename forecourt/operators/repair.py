@@ -14,12 +14,7 @@ from forecourt.operators.lookup import lookup
 
 def split_titles(df: DataFrame, title: str = "nom_complet", brands: Sequence[str] = rules.TITLE_BRANDS) -> DataFrame:
     """Set ``marque`` to the first of ``brands`` in the title and ``modele`` to the word after it."""
-    return (
-        df.withColumn("_upper", F.upper(title))
-        .withColumn("marque", title_brand("_upper", brands))
-        .withColumn("modele", word_after(title, "marque"))
-        .drop("_upper")
-    )
+    return df.withColumn("marque", title_brand(title, brands)).withColumn("modele", word_after(title, "marque"))
 
 
 def repair_brands(listings: DataFrame, catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -50,7 +50,7 @@ def read_cards(cards: DataFrame, site: Marketplace = Marketplace()) -> DataFrame
         "url_annonce": absolute_url("href", site.base_url),
         "scraped_at": F.col("fetched_at"),
     }
-    listings = split_titles(offers, "title").withColumn("text", F.lower("text")).withColumns(fields)
+    listings = split_titles(offers, "title").withColumns(fields)
     return listings.select("crawl_at", "page_id", "card_no", *LISTING_FIELDS)
 
 

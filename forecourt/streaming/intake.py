@@ -45,16 +45,25 @@ def untimed_listings(spark: SparkSession, output_dir: str) -> DataFrame:
 def _next_tables(batch: DataFrame, versions: Versions, latest: Version | None) -> dict[str, DataFrame]:
     # Cutting the text avoids date_trunc, which would pass through the session's time zone.
     hour = F.concat(F.regexp_substr("scraped_at", F.lit(_SCRAPE_HOUR)), F.lit(":00:00")).try_cast("timestamp_ntz")
-    fresh = batch.select(
-        *_digest(batch), "snapshot_date", hour.alias("hour_start"), is_blank("marque").alias("no_brand")
-    ).distinct()
+    fresh = (
+        batch.withColumn("hour_start", hour)
+        .select(
+            *_digest(batch),
+            "snapshot_date",
+            "hour_start",
+            is_blank("marque").alias("no_brand"),
+            F.when(F.isnull("hour_start"), F.struct(*batch.columns)).alias("untimed"),
+        )
+        .distinct()
+    )
     if latest:
         first, last = batch.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
         counted = read_appended(versions, "counted", _COUNTED_SCHEMA).where(F.col("snapshot_date").between(first, last))
         fresh = fresh.join(counted, _DIGEST, "left_anti")
-    fresh = stage(fresh).where("hour_start IS NOT NULL")
+    fresh = stage(fresh)
 
-    changes = fresh.selectExpr(
+    timed = fresh.where("hour_start IS NOT NULL")
+    changes = timed.selectExpr(
         "hour_start",
         "1L AS n_records",
         "bigint(date(hour_start) < snapshot_date) AS n_late",
@@ -63,8 +72,8 @@ def _next_tables(batch: DataFrame, versions: Versions, latest: Version | None) -
     hours = changes.unionByName(read_latest(versions, _HOUR_SCHEMA)).groupBy("hour_start")
     return {
         "rows": hours.agg(*(F.expr(f"sum({figure}) AS {figure}") for figure in changes.columns[1:])),
-        "counted": fresh.select(*_DIGEST, "snapshot_date"),
-        "untimed": batch.where(hour.isNull()),
+        "counted": timed.select(*_DIGEST, "snapshot_date"),
+        "untimed": fresh.where("hour_start IS NULL").select("untimed.*"),
     }
 
 
