@@ -88,11 +88,13 @@ def resolve_spellings(
     )
 
 
-def apply_links(listings: DataFrame, spellings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def apply_links(
+    listings: DataFrame, spellings: DataFrame, scope: Sequence[str] = (), keys_like: DataFrame | None = None
+) -> DataFrame:
     """Set each listing's ``catalog_id`` and ``match_score`` from the result of ``resolve_spellings``."""
     on = [*scope, *SPELLING]
     links = spellings.select(*on, "catalog_id", "match_score")
-    return lookup(listings.drop("catalog_id", "match_score"), links, on, nulls_match=True)
+    return lookup(listings.drop("catalog_id", "match_score"), links, on, nulls_match=True, keys_like=keys_like)
 
 
 def link_listings(listings: DataFrame, catalog: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:

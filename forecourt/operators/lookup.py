@@ -21,17 +21,19 @@ def lookup(
     how: str = "left",
     where: str | None = None,
     nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join of ``rows`` to ``table`` on equal columns, and on the SQL condition ``where``.
 
     A table measured to be small is broadcast. Any other is joined by shuffle, with each hot key
-    salted over as many partitions as its share of ``rows`` calls for.
+    salted over as many partitions as its share of ``rows`` calls for. Finding those keys takes one more
+    pass, over ``rows`` or, if they are costly to compute, over a table with ``keys_like`` theirs.
     """
     table = measured(table)
     if can_broadcast(table):
         return join_on(rows, F.broadcast(table), on, how, where, nulls_match)
 
-    hot = _hot_keys(rows, on)
+    hot = _hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return join_on(rows, table, on, how, where, nulls_match)
 

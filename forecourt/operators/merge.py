@@ -33,6 +33,11 @@ def insert_ignore(table: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return table.unionByName(batch, allowMissingColumns=True)
 
 
+def unchanged(table: DataFrame) -> DataFrame:
+    """What ``upsert`` returns when there are no changes."""
+    return table if "action" in table.columns else table.selectExpr("*", "'kept' AS action")
+
+
 def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id") -> DataFrame:
     """What is left of a batch once its rows are applied in ``order``: the last row of each key.
 

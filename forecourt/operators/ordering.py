@@ -20,17 +20,15 @@ from forecourt.runtime import is_small, random_rows, shuffle_partitions, source_
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 # Spark would put the slices of a table this small back into one task.
-ONE_SLICE_BYTES = 1 << 20
+ONE_TASK_BYTES = 1 << 20
 
 
-def running_sums(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
-) -> DataFrame:
+def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Add, for each entry of ``sums``, the sum of its SQL expression up to and including the row.
 
     ``order`` must be unique within a ``by`` group. ``<sum>_total`` holds the sum of the whole group.
     """
-    if _fits_one_slice(df):
+    if source_bytes(df) <= ONE_TASK_BYTES and is_small(df):
         group, so_far = f"PARTITION BY {names(by)}", f"ORDER BY {names(order)} ROWS UNBOUNDED PRECEDING"
         return df.selectExpr(
             "*",
@@ -56,9 +54,7 @@ def running_sums(
     )
 
 
-def previous_value(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, into: str
-) -> DataFrame:
+def previous_value(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, into: str) -> DataFrame:
     """Add column ``into``: the non-null ``value`` of the group's preceding row, null for its first."""
     sliced = _sliced(df, [*by, *order]).withColumn("_group", F.struct(*by))
     # Only the group that straddles a cut carries a value over it: it ends one slice and starts the next.
@@ -80,9 +76,6 @@ def previous_value(
 
 def number_rows(df: DataFrame, order: Sequence[str], into: str, after: int = 0) -> DataFrame:
     """Add column ``into``, counting all rows from ``after + 1`` in the unique ``order``."""
-    if _fits_one_slice(df):
-        return df.withColumn(into, F.expr(f"{after}L + row_number() OVER (ORDER BY {names(order)})"))
-
     sliced = _sliced(df, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after)
@@ -91,21 +84,17 @@ def number_rows(df: DataFrame, order: Sequence[str], into: str, after: int = 0)
     return sliced.withColumn(into, F.expr(number)).drop("_slice")
 
 
-def _fits_one_slice(df: DataFrame) -> bool:
-    return source_bytes(df) <= ONE_SLICE_BYTES and is_small(df)
-
-
 def _sliced(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which never decreases along ``order``: a binary search among constant cuts."""
     n_cuts = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES) - 1
-    position = F.struct(*order)
-    positions = df.select(position.alias("position"))
-    drawn = random_rows(positions, n_cuts).select(F.to_json("position")).collect()
-    as_json = F.lit(f"[{','.join(row[0] for row in drawn)}]")
-    cuts = F.sort_array(F.from_json(as_json, ArrayType(positions.schema[0].dataType)))
-
-    sliced = df.withColumns({"_position": position, "_slice": F.lit(0)})
-    for stride in (2**bit for bit in reversed(range(len(drawn).bit_length()))):
-        is_past = F.get(cuts, F.expr(f"_slice + {stride - 1}")) <= F.expr("_position")
-        sliced = sliced.withColumn("_slice", F.expr("_slice") + F.when(is_past, stride).otherwise(0))
+    sliced = df.withColumns({"_position": F.struct(*order), "_slice": F.lit(0)})
+    drawn = random_rows(sliced.select("_position"), n_cuts).orderBy("_position")
+    cuts = [row[0] for row in drawn.select(F.to_json("_position")).collect()]
+    cuts_type = ArrayType(sliced.schema["_position"].dataType)
+
+    # Each step halves every slice so far, and carries only the cuts that do that.
+    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cuts_type)
+        in_upper_half = F.get(middles, "_slice") <= F.expr("_position")
+        sliced = sliced.withColumn("_slice", F.expr("2 * _slice") + F.when(in_upper_half, 1).otherwise(0))
     return sliced.drop("_position")

@@ -100,9 +100,13 @@ class CleanedCatalog:
         """The survivors with one 0/1 column per fuel and gearbox among them."""
         return one_hot(self.survivors, self.categories, self.flags)
 
-    def require_survivors(self) -> "CleanedCatalog":
+    @property
+    def is_empty(self) -> bool:
         # Every survivor sets a fuel flag, even one without a fuel.
-        if not self.flags:
+        return not self.flags
+
+    def require_survivors(self) -> "CleanedCatalog":
+        if self.is_empty:
             raise EmptyBatchError("no catalog record survives cleaning")
         return self
 

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.columns import rename_columns
+from forecourt.operators.merge import unchanged
 from forecourt.plans.catalog_cleaning import EmptyBatchError
 from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.harvest import harvest_listings
@@ -89,6 +90,5 @@ def _refresh_any_listings(
 ) -> Version:
     """Without a raw listing, skip cleaning and linking and only carry the stored table over."""
     if raw.isEmpty():
-        unchanged = {"rows": stored.selectExpr("*", "'kept' AS action")}
-        return Versions(raw.sparkSession, f"{output_dir}/stored_listings").publish(unchanged)
+        return Versions(raw.sparkSession, f"{output_dir}/stored_listings").publish({"rows": unchanged(stored)})
     return refresh_listings(raw, catalog, stored, output_dir, run_time)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import dashboard, emissions
-from forecourt.plans.listing_loading import publish_listings
+from forecourt.plans.publish import publish_listings
 from forecourt.queries import RUN_TIME
 from forecourt.runtime import new_folder
 from forecourt.sources.database import Database

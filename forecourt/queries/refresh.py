@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.columns import rename_columns
 from forecourt.operators.encoding import flags_set
 from forecourt.operators.lookup import lookup
-from forecourt.operators.merge import widen
+from forecourt.operators.merge import unchanged, widen
 from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.landed import refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
@@ -64,7 +64,7 @@ def listing_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing table after streaming in the raw listings, each snapshot cleaned on its own."""
     output_dir, initial = new_folder(spark, "warehouse"), read_listings(spark, data_dir)
     feed = stream_table(spark, data_dir, "raw_listings")
-    stream_listings(feed, read_catalog(spark, data_dir), initial, output_dir).awaitTermination()
+    stream_listings(feed, data_dir, initial, output_dir).awaitTermination()
     return _listing_view(_published(output_dir, "stored_listings", initial))
 
 
@@ -114,7 +114,7 @@ def _refresh_from(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def _published(output_dir: str, table: str, initial: DataFrame) -> DataFrame:
     """What a stream made of a table; still the initial one if its feed had no file."""
     version = Versions(initial.sparkSession, f"{output_dir}/{table}").latest()
-    return version.read() if version else initial.drop("action").selectExpr("*", "'kept' AS action")
+    return version.read() if version else unchanged(initial.drop("action"))
 
 
 def _catalog_view(catalog: DataFrame) -> DataFrame:

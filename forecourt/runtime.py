@@ -20,8 +20,9 @@ SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
 SMALL_TABLE_BYTES = 16 << 20
 # What Spark reports for a source whose size it does not know.
 UNKNOWN_BYTES = 2**63 - 1
-# Spark does not split files finer than this, however much work their bytes stand for.
+# Spark does not split files finer than the first size. For compressed pages the second is worth a task.
 MIN_SPLIT_BYTES = 4 << 20
+MIN_SHARE_BYTES = 64 << 10
 # How much of a large table is kept for drawing the random rows that plan a shuffle.
 PROBE_BYTES = 256 << 20
 
@@ -110,9 +111,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of an input that is costly to parse but too small to be split."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *key) if source_bytes(df) < cores * MIN_SPLIT_BYTES else df
+    """Share out among the cores an input that is costly to process but too small for Spark to split."""
+    size, cores = source_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    if not 2 * MIN_SHARE_BYTES <= size < cores * MIN_SPLIT_BYTES:
+        return df
+    return df.repartition(min(cores, size // MIN_SHARE_BYTES), *key)
 
 
 def random_rows(df: DataFrame, n: int) -> DataFrame:

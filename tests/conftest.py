@@ -28,6 +28,7 @@ def spark(tmp_path_factory, pytestconfig):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from large memory pages.
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
