@@ -57,7 +57,8 @@ def price_vs_mileage(listings: DataFrame) -> DataFrame:
 def price_by_year(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mean and median price per registration year, beside the mean list price of the same listings."""
     priced = listings.where(f"prix_eur IS NOT NULL AND {CURVE_YEARS}")
-    baseline = enrich(priced.select("catalog_id"), catalog).selectExpr("nullif(greatest(avg(prix_neuf_catalog), 0), 0)")
+    list_prices = enrich(priced.select("id", "catalog_id"), catalog)
+    baseline = list_prices.selectExpr("nullif(greatest(avg(prix_neuf_catalog), 0), 0)")
     years = quantiles(priced, "prix_eur", {"prix_median": 0.5}, ["annee"], ["avg(double(prix_eur)) AS prix_moyen"])
     return years.where(f"n >= {MIN_GROUP}").select(
         "annee", "n", "prix_moyen", "prix_median", baseline.scalar().alias("prix_neuf_moyen")

@@ -39,7 +39,8 @@ def lookup(
 
     entries = ", ".join(f"{key_hash}L, {n_salts}" for key_hash, n_salts in hot)
     n_salts = f"coalesce(try_element_at(map({entries}), {_key_hash(on)}), 1)"
-    # The salt depends on the row alone, so a retried task sends every row where it went before.
+    # The salt depends on the row alone, so a retried task sends every row where it went before. Equal
+    # rows get equal salts, which is why callers keep an id among the columns.
     hashable = [column for column, kind in rows.dtypes if "map<" not in kind]
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({names(hashable)}), {n_salts})"))
     copies = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {n_salts} - 1))"))

@@ -63,18 +63,24 @@ def parse_numbers(listings: DataFrame) -> DataFrame:
 
 
 def screen_listings(
-    raw: DataFrame, catalog: DataFrame, batch: Sequence[str] = (), scope: Sequence[str] = ()
+    raw: DataFrame,
+    catalog: DataFrame,
+    batch: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    columns: Sequence[str] = CLEAN_COLUMNS,
 ) -> DataFrame:
     """Every distinct listing, parsed and repaired, with the first rule that it fails as ``rejected_by``.
 
     Mileage fences are set per ``batch``, or once for all. Brands are repaired from the catalog rows
-    that agree on ``scope``. The result is read from a staged table and is cheap to use many times.
+    that agree on ``scope``. The result is read from a staged table and is cheap to use many times; that
+    table holds only ``columns`` and the mileage.
     """
     numbers = {column: finite(column) for column, kind in raw.dtypes if kind == "double"}
     repaired = parse_numbers(repair_brands(first_copies(raw.withColumns(numbers)), catalog, scope))
+    kept = dict.fromkeys([*columns, "kilometrage_km", *batch, *scope])
     screened = stage(
         repaired.withColumn("_brand", F.lower(strip("marque"))).selectExpr(
-            *CLEAN_COLUMNS, *batch, *scope, "_copies", "repaired", f"{_IMPLAUSIBLE} AS rejected_by"
+            *kept, "_copies", "repaired", f"{_IMPLAUSIBLE} AS rejected_by"
         )
     )
     fenced = with_fences(screened, "kilometrage_km", batch, "rejected_by IS NULL", rules.MIN_VALUES_FOR_FENCES)
@@ -88,9 +94,9 @@ def survivors(screened: DataFrame) -> DataFrame:
     return kept.drop("rejected_by", "_copies", "repaired", "lower_fence", "upper_fence")
 
 
-def clean_listings(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The ``CLEAN_COLUMNS`` of the listings that survive cleaning as one batch."""
-    return survivors(screen_listings(raw, catalog))
+def clean_listings(raw: DataFrame, catalog: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """The ``columns`` of the listings that survive cleaning as one batch."""
+    return survivors(screen_listings(raw, catalog, columns=columns)).select(*columns)
 
 
 def quality_funnel(screened: DataFrame, batch: Sequence[str] = ()) -> DataFrame:

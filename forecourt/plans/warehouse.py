@@ -1,8 +1,8 @@
 """The entry points that refresh the warehouse from a folder of inputs.
 
-Each reads the tables to update from ``stored_dir``, by default the input folder, and publishes new
-versions in ``output_dir``. Inputs are never changed, so a run that stopped at any point is simply run
-again. Pass the output folder as ``stored_dir`` to build on the previous run.
+Each starts from the stored tables in ``input_dir`` and publishes new versions in ``output_dir``. Inputs
+are never changed, so a run that stopped at any point is simply run again. With ``resume``, a run builds
+on the tables already published in ``output_dir``, where there are any.
 """
 
 from datetime import datetime
@@ -24,48 +24,45 @@ from forecourt.sources.versions import Version, Versions
 
 
 def refresh_warehouse(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> tuple[Version, Version]:
     """Refresh the catalog from ``raw_catalog`` and then the listings from ``raw_listings``.
 
     The catalog goes first so that listings can link to the models that it gains.
     """
-    stored_dir = stored_dir or input_dir
+    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
     records = rename_columns(read_table(spark, input_dir, "raw_catalog", all_columns=True))
-    catalog = refresh_catalog(records, read_catalog(spark, stored_dir, all_columns=True), output_dir, run_time)
+    catalog = refresh_catalog(records, vehicles, output_dir, run_time)
     raw = read_table(spark, input_dir, "raw_listings", missing_ok=True)
-    return catalog, _refresh_any_listings(raw, catalog.read(), read_listings(spark, stored_dir), output_dir, run_time)
+    return catalog, _refresh_any_listings(raw, catalog.read(), stored, output_dir, run_time)
 
 
 def refresh_market(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> Version:
     """Land the listings on the saved ``result_pages``, then link and merge them; the catalog stays as it is."""
-    stored_dir = stored_dir or input_dir
+    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
     landed = harvest_listings(read_table(spark, input_dir, "result_pages"), output_dir)
-    catalog = read_catalog(spark, stored_dir)
-    return refresh_listings(listing_batch(landed), catalog, read_listings(spark, stored_dir), output_dir, run_time)
+    return refresh_listings(listing_batch(landed), vehicles, stored, output_dir, run_time)
 
 
 def refresh_from_lake(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> tuple[Version, Version]:
     """Refresh the catalog and then the listings from the newest files of each bucket in ``lake_objects``."""
-    stored_dir = stored_dir or input_dir
+    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
     objects = read_table(spark, input_dir, "lake_objects")
-    vehicles, listings = read_catalog(spark, stored_dir, all_columns=True), read_listings(spark, stored_dir)
     catalog = refresh_catalog_from_lake(objects, vehicles, output_dir, run_time)
-    return catalog, refresh_listings_from_lake(objects, catalog.read(), listings, output_dir, run_time)
+    return catalog, refresh_listings_from_lake(objects, catalog.read(), stored, output_dir, run_time)
 
 
 def refresh_everything(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, stored_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> Run:
     """From saved catalog responses and result pages to raw snapshots, both tables and a run log entry.
 
     If no catalog record survives cleaning, neither table is published and the run is not a success.
     """
-    stored_dir = stored_dir or input_dir
     with logged_run(spark, output_dir) as run, staging_scope():
         fetches, api_pages, pages = (
             read_table(spark, input_dir, table) for table in ("catalog_fetches", "catalog_api_pages", "result_pages")
@@ -73,7 +70,7 @@ def refresh_everything(
         records, landed = run_together(
             spark, lambda: ingest_catalog(fetches, api_pages, output_dir), lambda: harvest_listings(pages, output_dir)
         )
-        vehicles, stored = read_catalog(spark, stored_dir, all_columns=True), read_listings(spark, stored_dir)
+        vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
         try:
             catalog = refresh_catalog(catalog_batch(records), vehicles, output_dir, run_time)
         except EmptyBatchError as error:
@@ -85,6 +82,14 @@ def refresh_everything(
     return run
 
 
+def _stored_tables(spark: SparkSession, input_dir: str, output_dir: str, resume: bool) -> tuple[DataFrame, DataFrame]:
+    def folder_of(table: str) -> str:
+        return output_dir if resume and Versions(spark, f"{output_dir}/{table}").latest() else input_dir
+
+    catalog = read_catalog(spark, folder_of("stored_catalog"), all_columns=True)
+    return catalog, read_listings(spark, folder_of("stored_listings"))
+
+
 def _refresh_any_listings(
     raw: DataFrame, catalog: DataFrame, stored: DataFrame, output_dir: str, run_time: datetime
 ) -> Version:

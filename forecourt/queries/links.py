@@ -67,4 +67,4 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _clean_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, catalog = _inputs(spark, data_dir)
-    return resolve_spellings(clean_listings(raw, catalog), catalog)
+    return resolve_spellings(clean_listings(raw, catalog, SPELLING), catalog)

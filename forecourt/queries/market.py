@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import depreciation, market
-from forecourt.queries.refresh import listing_refresh
-from forecourt.sources.tables import read_catalog, read_listings, read_warehouse
+from forecourt.plans.listing_loading import current_prices
+from forecourt.sources.tables import read_listings, read_table, read_warehouse
 
 
 def depreciation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much value used cars lose, by fuel, once the raw listings are cleaned, linked and merged."""
-    return depreciation.by_fuel(listing_refresh(spark, data_dir), read_catalog(spark, data_dir))
+    stored, catalog = read_warehouse(spark, data_dir)
+    return depreciation.by_fuel(current_prices(read_table(spark, data_dir, "raw_listings"), catalog, stored), catalog)
 
 
 def listing_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked listing's loss of value against the list price, where that is plausible."""
     listings, catalog = read_warehouse(spark, data_dir)
-    return depreciation.losses(listings, catalog.select("id", "prix_neuf_eur")).drop("annee")
+    return depreciation.losses(listings.select("id", "catalog_id", "prix_eur"), catalog.select("id", "prix_neuf_eur"))
 
 
 def depreciation_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:

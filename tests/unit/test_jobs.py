@@ -135,6 +135,12 @@ def test_the_command_line_chains_jobs_through_their_output_folder(spark, tmp_pat
     assert cli.main(["refresh", "warehouse", *folders, "--run-time", "2026-07-01"]) == 0
     assert tuples_of(read_listings(spark, out), "catalog_id", "updated_at") == [(1, NOW)]
 
+    # A made-up page, harvested on top of the first run.
+    page = '<article><a href="/v"><h2>Kia Rio</h2></a><p>9000 €'
+    write_rows(tmp_path / "result_pages.parquet", [(1, NOW, NOW, "page", 200, page)], "result_pages")
+    assert cli.main(["refresh", "market", *folders]) == 0
+    assert tuples_of(read_listings(spark, out), "id", "catalog_id") == [(1, 1), (2, 1)]
+
     assert cli.main(["query", "dashboard_kpis", "--input", out]) == cli.main(["list"]) == 0
     printed = capsys.readouterr().out
     assert "120.0" in printed and "depreciation_by_fuel" in printed
