@@ -21,8 +21,12 @@ def parse_object(text: Column | str, fields: str) -> Column:
     one as for an empty one. Wrapped in an outer object, it must be read to its end to reach the marker.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"document STRUCT<{fields}>, whole BOOLEAN", _STRICT)
-    return once(parsed, lambda outer: F.when(outer["whole"], outer["document"]))
+    schema = f"document STRUCT<{fields}>, whole BOOLEAN, trouble STRING"
+    parsed = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "trouble"})
+    # Spark reads on after an error inside a field, be it an unexpected type or broken syntax. A pass that
+    # asks for none of the fields fails only on the latter.
+    well_formed = F.from_json(wrapped, "whole BOOLEAN", _STRICT)["whole"]
+    return once(parsed, lambda outer: F.when(F.nvl2(outer.trouble, well_formed, outer.whole), outer.document))
 
 
 def quote_numbers(text: Column | str) -> Column:

@@ -45,7 +45,7 @@ def refresh_listings_from_lake(
             "unhex(sha2(unparsed, 256)) AS unparsed",
         )
         reports = {"unreadable_files": lake.unreadable_files(envelopes)}
-        return refresh_listings(stage(raw), catalog, stored, output_dir, run_time, ["object_id"], reports=reports)
+        return refresh_listings(raw, catalog, stored, output_dir, run_time, ["object_id"], reports=reports)
 
 
 def _open_latest(objects: DataFrame, prefix: str) -> DataFrame:

@@ -136,7 +136,7 @@ def listing_records(envelopes: DataFrame) -> DataFrame:
             f"{_any_record_has('kilometrage')} AS older_mileage",
         )
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, json)")
-        .withColumn("record", F.from_json("json", _LISTING_RECORD, {"mode": "PERMISSIVE"}))
+        .withColumn("record", F.from_json("json", _LISTING_RECORD))
     )
     fields = {field: F.expr(f"record.{field}") for field in LISTING_FIELDS}
     fields["annee"] = parse_year(fields["annee"])

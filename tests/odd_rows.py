@@ -136,6 +136,7 @@ LAKE_OBJECTS = [
     {"body": '{"total_annonces": 0}'},
     {"body": '{"total_annonces": 0} {}'},
     {"body": "{'total_annonces': 0}"},
+    {"body": '{"annonces": [{"version": nu'},
     {"body": "[]"},
     {"body": "null"},
     {"body": json.dumps({"record_count": 1, "annonces": [TYPED_AD]}), "object_name": "raw/catalog/a.json"},

@@ -13,6 +13,7 @@ from forecourt.functions.similarity import ratio
 from forecourt.functions.sql import literal
 from forecourt.operators.repair import split_titles
 from tests.brute_force import values
+from tests.brute_force.deliveries import json_object
 from tests.odd_rows import ACUTE, NBSP, NNBSP
 from tests.support import frame, tuples_of
 
@@ -140,6 +141,23 @@ def test_only_a_whole_json_object_parses(spark):
     assert parsed == [("1",), (None,), *[None] * 7]
 
 
+@pytest.mark.parametrize("prepare", [F.col, quote_numbers])
+def test_damaged_json_parses_exactly_when_it_is_still_valid(spark, prepare):
+    # A made-up envelope, cut short or damaged on purpose at every place.
+    whole = '{"a": "x\\"", "n": -1.5, "data": [{"k": 1, "l": null}, {}], "meta": {"total": 2}, "z": [true]}'
+    documents = [whole[:end] for end in range(len(whole) + 1)]
+    documents += [whole[:at] + junk + whole[at + 1 :] for at in range(len(whole)) for junk in ["", *'x0,:"[]{}\t']]
+    fields = "a STRING, n VARIANT, data ARRAY<STRING>, meta STRUCT<total STRING>"
+    readable = evaluate(spark, lambda body: parse_object(prepare(body), fields).isNotNull(), documents)
+    assert [text for text, parsed in zip(documents, readable) if parsed != (json_object(text) is not None)] == []
+
+
+def test_a_field_of_another_type_does_not_make_json_invalid(spark):
+    documents = [f'{{"data": {value}, "a": "1"}}' for value in ('"x"', '""', "3", '{"k": [1]}')]
+    parsed = evaluate(spark, lambda body: parse_object(body, "data ARRAY<STRING>, a STRING"), documents)
+    assert parsed == [(None, "1")] * 4
+
+
 def test_numbers_keep_their_spelling_and_bad_ones_stay_bad(spark):
     documents = ['{"a": 0.00010}', '{"x": "\\" 1", "a": -1E3}', '{"a": 01}', "{1: 2}", '{"a": 1.}']
     parsed = evaluate(spark, lambda body: parse_object(quote_numbers(body), "a STRING"), documents)
