@@ -1,6 +1,9 @@
 """Ratcliff/Obershelp similarity of names. Spark has no such built-in, so it runs in Arrow batches."""
 
+from bisect import bisect
+from collections import defaultdict
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -8,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PACK_SEPARATOR = "|"
+_NOTHING = (0, 0.0)
 
 
 def ratio(a: str, b: str) -> float:
@@ -55,32 +59,45 @@ class _Pack:
         self.letters = np.stack([_letter_counts(name) for name in self.names])
         self.lengths = self.letters.sum(axis=1)
 
-    def closest(self, probe: str) -> tuple[int, float]:
-        shared = np.minimum(self.letters, _letter_counts(probe)).sum(axis=1)
-        bounds = 2 * shared / (self.lengths + len(probe))
-        winner, best = 0, 0.0
-        for index in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[index] < best or bounds[index] == 0:
-                break
-            score = ratio(probe, self.names[index])
-            if score > best or (score == best and index < winner):
-                winner, best = index, score
-        return winner, best
+    def bounds(self, letters: np.ndarray, length: int) -> np.ndarray:
+        return 2 * np.minimum(self.letters, letters).sum(axis=1) / (self.lengths + length)
 
 
-def closest_in_pack(probe: Column | str, pack: Column | str) -> Column:
+def _search(probe: str, packs: list[_Pack], floor: float) -> list[tuple[int, float]]:
+    """Score names from the highest bound down, until no bound reaches the best score or ``floor``."""
+    letters = _letter_counts(probe)
+    bounds = np.concatenate([pack.bounds(letters, len(probe)) for pack in packs])
+    starts = list(accumulate((len(pack.names) for pack in packs), initial=0))
+    found = [_NOTHING] * len(packs)
+    for place in np.argsort(-bounds).tolist():
+        if bounds[place] < floor or bounds[place] == 0:
+            break
+        which = bisect(starts, place) - 1
+        index = place - starts[which]
+        score = ratio(probe, packs[which].names[index])
+        found[which] = min(found[which], (index, score), key=lambda match: (-match[1], match[0]))
+        floor = max(floor, score)
+    return found
+
+
+def closest_in_pack(probe_id: Column, probe: Column | str, pack: Column, floor: float = 0.0) -> Column:
     """Struct of the ``index`` and ``score`` of the first name in ``pack`` with the highest ``ratio``.
 
-    ``pack`` joins its names with ``PACK_SEPARATOR``. A null pack or an empty probe gives (0, 0).
+    ``pack`` joins its names with ``PACK_SEPARATOR``. The packs of one ``probe_id`` are searched together,
+    so only their overall winner is exact, and only if it reaches ``floor``. Other packs may report less
+    than their best, down to (0, 0). So do all of them if one is null, which marks a probe as settled.
     """
 
-    def closest(probes: pd.Series, packs: pd.Series) -> pd.DataFrame:
+    def closest(ids: pd.Series, probes: pd.Series, packs: pd.Series) -> pd.DataFrame:
         unpack = cache(_Pack)
-
-        @cache
-        def search(name: str, joined: str | None) -> tuple[int, float]:
-            return unpack(joined).closest(name) if name and joined else (0, 0.0)
-
-        return pd.DataFrame(map(search, probes, packs), columns=["index", "score"])
-
-    return F.pandas_udf(closest, "index INT, score DOUBLE")(probe, pack)
+        search = cache(lambda name, joined: _search(name, list(map(unpack, joined)), floor))
+        visits = defaultdict(dict)
+        for row, (key, name, joined) in enumerate(zip(ids, probes, packs)):
+            visits[key, name][row] = joined
+        results = dict.fromkeys(range(len(probes)), _NOTHING)
+        for (_, name), visited in visits.items():
+            if name and None not in visited.values():
+                results.update(zip(visited, search(name, tuple(visited.values()))))
+        return pd.DataFrame(results.values(), columns=["index", "score"])
+
+    return F.pandas_udf(closest, "index INT, score DOUBLE")(probe_id, probe, pack)

@@ -30,6 +30,11 @@ def translated(text: Column, dictionary: Mapping[str, str]) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), text)
 
 
+def row_hash(values: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of SQL expressions. Spark's hash skips nulls, so their places are hashed too."""
+    return F.expr(f"xxhash64({seed}, {', '.join(f'{value} IS NULL, {value}' for value in values)})")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time. Spark would redo it for every mention in a lambda."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.keys import brand_key, fuel_family, fuel_key, model_key
 from forecourt.operators.lookup import lookup
 from forecourt.operators.nearest import nearest
-from forecourt.runtime import stage
+from forecourt.runtime import spread, stage
 
 SPELLING = ("marque", "modele", "carburant")
 
@@ -38,11 +38,14 @@ def with_keys(df: DataFrame) -> DataFrame:
 
 
 def match_brands(
-    probes: DataFrame, catalog: DataFrame, scope: Sequence[str] = (), rule: LinkRule = LinkRule()
+    probes: DataFrame, catalog: DataFrame, scope: Sequence[str] = (), rule: LinkRule = LinkRule(), floor: float = 0.0
 ) -> DataFrame:
-    """Give distinct rows the best ``brand_score`` of their ``brand_key`` and, if high enough, ``catalog_brand``."""
+    """Give distinct rows the best ``brand_score`` of their ``brand_key`` and, if high enough, ``catalog_brand``.
+
+    Scores below ``floor`` are not worked out and may be too low.
+    """
     brands = catalog.select(*scope, brand_key("marque").alias("name")).selectExpr("*", "name AS label")
-    return nearest(probes, "brand_key", brands, scope).selectExpr(
+    return nearest(probes, "brand_key", brands, scope, floor=floor).selectExpr(
         "* EXCEPT (nearest, similarity)",
         f"if(similarity >= {rule.brand_threshold}D, nearest, NULL) AS catalog_brand",
         "coalesce(similarity, 0D) AS brand_score",
@@ -63,8 +66,10 @@ def resolve_spellings(
     vehicles = with_keys(catalog).selectExpr(
         *scope, "brand_key AS catalog_brand", "fuel_family AS catalog_family", "model_key AS name", "id AS label"
     )
+    written = listings.select(*scope, "marque").distinct().withColumn("brand_key", brand_key("marque"))
+    brands = match_brands(written, catalog, scope, rule, floor=rule.brand_threshold).drop("brand_key")
     best = nearest(
-        match_brands(spellings, catalog, scope, rule),
+        lookup(spread(spellings), brands, [*scope, "marque"], nulls_match=True, keys_like=listings),
         "model_key",
         vehicles,
         block=[*scope, "catalog_brand"],
@@ -78,7 +83,7 @@ def resolve_spellings(
     """
     accepted = f"if(model_key = '', {rule.link_on_brand_only}, {score} >= {rule.threshold}D)"
     return best.selectExpr(
-        "* EXCEPT (nearest, similarity)",
+        "* EXCEPT (brand_score, nearest, similarity)",
         f"if({accepted}, nearest, NULL) AS catalog_id",
         f"CAST({score} AS DECIMAL(5,4)) AS match_score",
         f"""CASE WHEN catalog_brand IS NULL THEN 'brand'

@@ -1,8 +1,8 @@
 """Exact top-1 similarity join.
 
 Pairs of names never become rows. The candidates of a block are cut into packs of bounded size; a
-probe is joined to the packs of its block, finds the best name of each by bounds, and an aggregate
-keeps the overall winner. A probe that a pack holds verbatim is settled without scoring.
+probe is joined to the packs of its block, scores only the names whose bound could win, and an
+aggregate keeps the winner. A probe that a pack holds verbatim is settled without scoring.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.similarity import PACK_SEPARATOR, closest_in_pack
-from forecourt.functions.sql import name
+from forecourt.functions.sql import name, row_hash
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import measured, source_bytes, spread
+from forecourt.runtime import can_broadcast, measured, source_bytes, spread, stage
 
 PACK_SIZE = 256
 # The names of a block are hashed into shards of at most about this size before they are packed.
@@ -26,6 +26,7 @@ def nearest(
     candidates: DataFrame,
     block: Sequence[str] = (),
     where: str | None = None,
+    floor: float = 0.0,
     pack_size: int = PACK_SIZE,
 ) -> DataFrame:
     """Give each of the distinct ``probes`` the candidate whose ``name`` is most like its ``column``.
@@ -33,7 +34,7 @@ def nearest(
     Names are keys as made by ``functions.keys``. Candidates must agree with the probe on ``block`` and
     satisfy ``where``, a SQL condition that may use any of their other columns. The result has
     ``nearest``, the least ``label`` among the best candidates, and ``similarity``; both are null for
-    a probe without candidates.
+    a probe without candidates. With a ``floor``, they are exact only where the similarity reaches it.
     """
     group = [c for c in candidates.columns if c not in ("name", "label")]
     names = measured(candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label")))
@@ -50,7 +51,8 @@ def nearest(
             f"array_join(_members.name, '{PACK_SEPARATOR}') AS _joined",
         )
     )
-    visits = spread(probes)
+    # A join by shuffle reads the probes twice, the first time to find the hot blocks.
+    visits = probes if can_broadcast(names) else spread(stage(probes))
     if not block:
         visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
 
@@ -58,7 +60,9 @@ def nearest(
     visited = lookup(visits, packs, block or ["_shard"], where=where).withColumn(
         "_verbatim", F.expr(f"if({probe} = '', -1, int(array_position(_names, {probe})) - 1)")
     )
-    scored = visited.withColumn("_closest", closest_in_pack(column, F.expr("if(_verbatim < 0, _joined, NULL)")))
+    unsettled = F.expr("if(_verbatim < 0, _joined, NULL)")
+    probe_id = row_hash(map(name, probes.columns))
+    scored = visited.withColumn("_closest", closest_in_pack(probe_id, column, unsettled, floor))
     best = """
         min(CASE WHEN _verbatim >= 0 THEN struct(-1D AS loss, _labels[_verbatim] AS label)
                  WHEN _verbatim < 0 THEN struct(-_closest.score AS loss, _labels[_closest.index] AS label)

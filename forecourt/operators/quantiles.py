@@ -1,8 +1,8 @@
 """Exact quantiles, linearly interpolated at rank ``p * (n - 1)``, for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory, so it is used only
-on inputs measured to be small. A larger input is reduced to value counts. If those are still too many,
-they are ranked by a distributed running sum and only the values at the wanted ranks are brought together.
+on inputs measured to be small. A larger input is reduced to value counts. If a group still has too
+many, they are ranked by a distributed running sum and only those at the wanted ranks are brought together.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import literal, name
 from forecourt.operators.lookup import attach, join_on
 from forecourt.operators.ordering import running_sums
-from forecourt.runtime import is_small, stage
+from forecourt.runtime import is_small, small_table_bytes, stage
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
+# The memory to allow for each distinct value of the largest group, given that a task holds many groups.
+BYTES_PER_VALUE = 512
 
 
 def quantiles(
@@ -49,7 +51,13 @@ def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefi
 
 def _from_counts(values: DataFrame, points: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     counts = stage(values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies")))
-    return _in_memory(counts, "_value", "_copies", points, by) if is_small(counts) else _by_rank(counts, points, by)
+    if is_small(counts) or _largest_group(counts, by) * BYTES_PER_VALUE <= small_table_bytes(counts.sparkSession):
+        return _in_memory(counts, "_value", "_copies", points, by)
+    return _by_rank(counts, points, by)
+
+
+def _largest_group(counts: DataFrame, by: Sequence[str]) -> int:
+    return counts.groupBy(*by).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
 
 def _in_memory(

@@ -87,12 +87,16 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether one task may hold ``df``: all that it reads is within ``spark.forecourt.smallTableBytes``.
 
     Like ``can_broadcast``, this bounds the size of ``df`` as long as its plan does not multiply rows.
     """
-    return source_bytes(df) <= int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    return source_bytes(df) <= small_table_bytes(df.sparkSession)
 
 
 def can_broadcast(df: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.functions.sql import row_hash
 from forecourt.functions.text import is_blank
 from forecourt.runtime import stage
 from forecourt.schemas import LISTING_FIELDS, TABLES
@@ -81,9 +82,7 @@ def _digest(listings: DataFrame) -> list[Column]:
     """128 bits of hash over all that a record holds but its id."""
     kinds = dict(listings.dtypes)
     values = [f"nanvl({field}, NULL)" if kinds[field] == "double" else field for field in LISTING_FIELDS]
-    # The hash skips nulls, so their places are hashed too.
-    content = ", ".join(["snapshot_date", *(f"{value} IS NULL, {value}" for value in values)])
-    return [F.expr(f"xxhash64({seed}, {content}) AS {half}") for seed, half in enumerate(_DIGEST)]
+    return [row_hash(["snapshot_date", *values], seed).alias(half) for seed, half in enumerate(_DIGEST)]
 
 
 def _versions(spark: SparkSession, output_dir: str) -> Versions:

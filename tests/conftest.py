@@ -10,7 +10,7 @@ from forecourt.runtime import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING
 from forecourt.schemas import TABLES
 from forecourt.session import build_session
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_rows
+from tests.support import settings, write_rows
 
 SIZE_LIMITS = {
     "small": {"spark.sql.autoBroadcastJoinThreshold": "10m", SMALL_TABLE_SETTING: str(SMALL_TABLE_BYTES)},
@@ -25,7 +25,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):
-    settings = {
+    local = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs gain nothing from large memory pages.
@@ -34,7 +34,7 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     limits = SIZE_LIMITS["large" if pytestconfig.getoption("--as-large") else "small"]
-    session = build_session("local[4]", settings | limits)
+    session = build_session("local[4]", local | limits)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -43,12 +43,8 @@ def spark(tmp_path_factory, pytestconfig):
 @pytest.fixture(params=SIZE_LIMITS)
 def any_size(request, spark):
     """Runs a test twice: with small tables counting as small, and as too large to broadcast or hold."""
-    before = {setting: spark.conf.get(setting) for setting in SIZE_LIMITS["small"]}
-    for setting, value in SIZE_LIMITS[request.param].items():
-        spark.conf.set(setting, value)
-    yield request.param
-    for setting, value in before.items():
-        spark.conf.set(setting, value)
+    with settings(spark, SIZE_LIMITS[request.param]):
+        yield request.param
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +15,19 @@ from pyspark.sql.types import StructType
 from forecourt.schemas import TABLES
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {setting: spark.conf.get(setting) for setting in values}
+    for setting, value in values.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
+
+
 def arrow_table(rows: Iterable[dict | tuple], schema: pa.Schema | str) -> pa.Table:
     """Rows as dicts or tuples under a schema or a table name. A flag left out is 0, anything else null."""
     if isinstance(schema, str):

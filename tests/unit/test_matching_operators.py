@@ -13,7 +13,7 @@ from forecourt.operators.nearest import nearest
 from forecourt.operators.repair import repair_brands
 from forecourt.operators.similarity_join import similar_pairs
 from tests.brute_force import clusters, grouped, values
-from tests.support import frame, tuples_of
+from tests.support import frame, settings, tuples_of
 
 VEHICLES = [
     (1, "RENAULT", "CLIO", "ESSENCE"),
@@ -90,7 +90,10 @@ def test_nearest_across_many_packs_and_shards(spark, any_size, monkeypatch):
         loss, label = min((-values.similarity(probe, name), label) for name, label in zip(names, labels))
         expected.append((probe, label, -loss))
     candidates = frame(spark, zip(names, labels), "name STRING, label INT")
-    assert tuples_of(nearest(frame(spark, zip(probes), "text STRING"), "text", candidates, pack_size=7)) == expected
+    # Batches this small also part the packs of one probe.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = nearest(frame(spark, zip(probes), "text STRING"), "text", candidates, pack_size=7)
+        assert tuples_of(found) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.7, 0.8])

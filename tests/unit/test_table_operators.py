@@ -17,8 +17,9 @@ from forecourt.operators.merge import insert_ignore, net_changes, upsert, widen
 from forecourt.operators.ordering import number_rows, previous_value, running_sums
 from forecourt.operators.outliers import SequentialFences, with_fences
 from forecourt.operators.quantiles import quantiles
+from forecourt.runtime import SMALL_TABLE_SETTING
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, settings, tuples_of
 
 SKEWED_SCHEMA = "id BIGINT, key STRING, value DOUBLE"
 
@@ -33,9 +34,8 @@ def skewed():
 
 @pytest.fixture
 def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def largest_task_share(df):
@@ -100,6 +100,17 @@ def test_quantiles_are_exact(spark, any_size, skewed, by):
     assert_same_rows(quantiles(df, "value", points, by, ["avg(value) AS mean"]), expected)
 
 
+@pytest.mark.parametrize("n_groups, n_values", [(2, 5), (3_000, 9_001)], ids=["few values", "small groups"])
+def test_quantiles_of_a_large_table_from_its_value_counts(spark, n_groups, n_values):
+    rows = [(0, str(index % n_groups), float(index % n_values)) for index in range(9_000)]
+    expected = [
+        {"key": key, "n": len(members), "q1": np.quantile([row[2] for row in members], 0.25)}
+        for key, members in grouped(rows, lambda row: row[1]).items()
+    ]
+    with settings(spark, {SMALL_TABLE_SETTING: "10000"}):
+        assert_same_rows(quantiles(frame(spark, rows, SKEWED_SCHEMA), "value", {"q1": 0.25}, ["key"]), expected)
+
+
 def test_the_overall_median_is_taken_after_the_group_fill(spark, any_size):
     rows = [(1, "a", 10.0), (2, "a", None), (3, "a", None), (4, "b", 20.0), (5, "b", 30.0), (6, "c", None)]
     filled = impute_medians(frame(spark, rows, f"{SKEWED_SCHEMA}, blank DOUBLE"), ["value", "blank"], ["key"])
