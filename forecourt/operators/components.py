@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         n_tasks = max(math.ceil(edges.count() / edges_per_task), 1)
         ranks = [f"xxhash64({end}, {len(moves)}) AS rank_{end}" for end in "ab"]
-        reached = (
-            edges.repartition(n_tasks, "a", "b")
-            .selectExpr("a", "b", *ranks)
-            .mapInPandas(_merge_share, f"node {node_type}, component {node_type}, rank BIGINT")
+        # The last pass is right only if one task sees all the edges that are left.
+        shares = edges.repartition(n_tasks, "a", "b") if n_tasks > 1 else edges.coalesce(1)
+        reached = shares.selectExpr("a", "b", *ranks).mapInPandas(
+            _merge_share, f"node {node_type}, component {node_type}, rank BIGINT"
         )
         move = stage(reached.groupBy("node").agg(F.expr("min_by(component, rank) AS component")))
         moves.append(move)
