@@ -18,15 +18,22 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """A struct of ``fields``, or null unless the whole text is one valid JSON object.
 
     ``from_json`` alone accepts a document with trailing rubbish and gives the same nulls for a broken
-    one as for an empty one. Wrapped in an outer object, it must be read to its end to reach the marker.
+    one as for an empty one. So the text is wrapped in an outer object, which must have just its own two
+    keys and end with the hash of the text. The text can neither add to that object nor close it early.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
-    schema = f"document STRUCT<{fields}>, whole BOOLEAN, trouble STRING"
-    parsed = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "trouble"})
-    # Spark reads on after an error inside a field, be it an unexpected type or broken syntax. A pass that
-    # asks for none of the fields fails only on the latter.
-    well_formed = F.from_json(wrapped, "whole BOOLEAN", _STRICT)["whole"]
-    return once(parsed, lambda outer: F.when(F.nvl2(outer.trouble, well_formed, outer.whole), outer.document))
+    schema = f"document STRUCT<{fields}>, seal BIGINT, trouble STRING"
+
+    def parse(body: Column) -> Column:
+        seal = F.xxhash64(body)
+        wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+        parsed = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "trouble"})
+        # Spark reads on after an error inside a field, be it an unexpected type or broken syntax. A pass
+        # that asks for none of the fields fails only on the latter.
+        well_formed = F.from_json(wrapped, "seal BIGINT", _STRICT).seal
+        alone = F.json_object_keys(wrapped) == F.lit(["document", "seal"])
+        return once(parsed, lambda p: F.when((F.nvl2(p.trouble, well_formed, p.seal) == seal) & alone, p.document))
+
+    return once(F.col(text) if isinstance(text, str) else text, parse)
 
 
 def quote_numbers(text: Column | str) -> Column:
