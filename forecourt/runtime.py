@@ -1,7 +1,6 @@
 """Where jobs keep intermediate tables, and how they tell small inputs from large ones."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -32,7 +31,7 @@ _scope: ContextVar[list[OwnFolder] | None] = ContextVar("staging_scope", default
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a folder in its SQL warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -40,8 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shared"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -49,7 +47,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/forecourt/{label}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return that table.
 
     Unlike a cache it outlives lost executors, cuts the lineage, lets later passes read only their
@@ -64,7 +62,7 @@ def stage(df: DataFrame) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    df.write.parquet(path, mode="append")
+    df.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
