@@ -121,7 +121,7 @@ def approximate_mileage_fences(raw: DataFrame, accuracy: int = 1_000) -> DataFra
         .selectExpr("snapshot_date", "n", "at[0] AS q1", "at[1] AS q3", *FENCES)
     )
     return (
-        mileages.join(F.broadcast(one_per_day), "snapshot_date")
+        lookup(mileages, one_per_day, ["snapshot_date"], "inner")
         .groupBy(*one_per_day.columns)
         .agg(F.expr("count_if(kilometrage_km NOT BETWEEN lower_fence AND upper_fence) AS n_outliers"))
     )

@@ -30,6 +30,13 @@ def translated(text: Column, dictionary: Mapping[str, str]) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), text)
 
 
+def per_group(group: str, numbers: Mapping[str, float], otherwise: float) -> str:
+    """SQL for the constant that belongs to the value of the text expression ``group``."""
+    entries = ", ".join(f"{literal(key)}, double('{number!r}')" for key, number in numbers.items())
+    fallback = f"double('{otherwise!r}')"
+    return f"coalesce(try_element_at(map({entries}), {group}), {fallback})" if numbers else fallback
+
+
 def row_hash(values: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of SQL expressions. Spark's hash skips nulls, so their places are hashed too."""
     return F.expr(f"xxhash64({seed}, {', '.join(f'{value} IS NULL, {value}' for value in values)})")

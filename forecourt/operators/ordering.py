@@ -68,7 +68,7 @@ def previous_value(df: DataFrame, by: Sequence[str], order: Sequence[str], value
     )
     inside = f"lag({name(value)}) OVER (PARTITION BY _group, _slice ORDER BY {names(order)})"
     return (
-        sliced.join(F.broadcast(one_per_slice), ["_group", "_slice"], "left")
+        sliced.join(one_per_slice, ["_group", "_slice"], "left")
         .withColumn(into, F.expr(f"coalesce({inside}, _carried)"))
         .drop("_group", "_slice", "_carried")
     )

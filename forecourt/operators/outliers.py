@@ -1,14 +1,16 @@
 """Outliers by Tukey's fences, which lie 1.5 interquartile ranges beyond the quartiles."""
 
-import json
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal, name, names, summary_rows
+from forecourt.functions.sql import literal, name, per_group, summary_rows
 from forecourt.operators.lookup import attach, lookup
-from forecourt.operators.quantiles import QUARTILES, quantiles
+from forecourt.operators.quantiles import QUARTILES, collect_quantiles, quantiles
+from forecourt.runtime import is_small
 
 FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
 # A value this close to a fence is on it, whatever rounding did to the fence.
@@ -42,6 +44,17 @@ def box_statistics(df: DataFrame, column: str, by: Sequence[str], also: Sequence
     return lookup(values, boxes, by, nulls_match=True).groupBy(*boxes.columns).agg(*map(F.expr, figures))
 
 
+class Fence(NamedTuple):
+    q1: float
+    q3: float
+    lower_fence: float
+    upper_fence: float
+
+    @classmethod
+    def around(cls, q1: float, q3: float) -> "Fence":
+        return cls(q1, q3, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+
+
 class SequentialFences:
     """Fences for one column after another, each set on the rows that all earlier ones kept.
 
@@ -51,33 +64,31 @@ class SequentialFences:
 
     def __init__(self, df: DataFrame, columns: Sequence[str], batch: str | None = None):
         self._batch = f"string({name(batch)})" if batch else "''"
-        self._steps: dict[str, dict[str, Row]] = {}
+        self._steps: dict[str, dict[str, Fence]] = {}
         rows = df.selectExpr(f"{self._batch} AS _batch", *map(name, columns))
+        # A small table goes through each pass in one task, which saves a shuffle each time.
+        rows, n_rows = (rows.coalesce(1), 0) if is_small(df) else (rows, df.count())
         for column in columns:
-            found = quantiles(rows.where(f"{self.first_breach} = 0"), column, QUARTILES, ["_batch"] if batch else [])
-            fences = found.selectExpr("*", *FENCES).collect()
-            self._steps[column] = {fence._batch if batch else "": fence for fence in fences}
+            found = collect_quantiles(rows.where(self.passes), column, QUARTILES, "_batch", n_rows)
+            self._steps[column] = {row._batch: Fence.around(row.q1, row.q3) for row in found}
+
+    @property
+    def passes(self) -> str:
+        """SQL for whether a row is inside all fences. For a single batch, a scan can apply it."""
+        return " AND ".join(f"({name(c)} IS NULL OR {self._inside(c)})" for c in self._steps) or "true"
 
     @property
     def first_breach(self) -> str:
         """SQL for the number, from 1, of the first step that removes a row; 0 if none does."""
-        batches = sorted({batch for fences in self._steps.values() for batch in fences})
-        if not batches:
-            return "0"
-        limits = {batch: [_limits(fences.get(batch)) for fences in self._steps.values()] for batch in batches}
-        return f"""coalesce(array_position(zip_with(
-            array({names(self._steps)}),
-            try_element_at(from_json({literal(json.dumps(limits))}, 'MAP<STRING,ARRAY<ARRAY<DOUBLE>>>'), {self._batch}),
-            (value, limits) -> value < limits[0] OR value > limits[1]), true), 0)"""
+        cases = " ".join(f"WHEN NOT ({self._inside(c)}) THEN {number}" for number, c in enumerate(self._steps, start=1))
+        return f"CASE {cases} ELSE 0 END" if cases else "0"
 
     def report(self, df: DataFrame) -> DataFrame:
         """For a single batch, one row per step: its quartiles and fences, rows in and rows removed."""
         lines = []
         for number, (column, fences) in enumerate(self._steps.items(), start=1):
-            figures = (
-                f"double({literal(repr(fences[''][figure])) if fences else 'NULL'}) AS {figure}"
-                for figure in ("q1", "q3", "lower_fence", "upper_fence")
-            )
+            values = [literal(repr(value)) for value in fences[""]] if fences else ["NULL"] * len(Fence._fields)
+            figures = (f"double({value}) AS {figure}" for figure, value in zip(Fence._fields, values))
             lines.append(
                 f"{number} AS step_no, {literal(column)} AS measure, "
                 f"count_if(breach = 0 OR breach >= {number}) AS n_in, {', '.join(figures)}, "
@@ -85,6 +96,8 @@ class SequentialFences:
             )
         return summary_rows(df.selectExpr(f"{self.first_breach} AS breach"), lines)
 
-
-def _limits(fence: Row | None) -> list[float] | None:
-    return fence and [fence.lower_fence - TOLERANCE, fence.upper_fence + TOLERANCE]
+    def _inside(self, column: str) -> str:
+        fences = self._steps[column].items()
+        low = per_group(self._batch, {batch: fence.lower_fence - TOLERANCE for batch, fence in fences}, -math.inf)
+        high = per_group(self._batch, {batch: fence.upper_fence + TOLERANCE for batch, fence in fences}, math.inf)
+        return f"{name(column)} >= {low} AND {name(column)} <= {high}"

@@ -5,12 +5,13 @@ on inputs measured to be small. A larger input is reduced to value counts. If a
 many, they are ranked by a distributed running sum and only those at the wanted ranks are brought together.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal, name
+from forecourt.functions.sql import literal, name, per_group
 from forecourt.operators.lookup import attach, join_on
 from forecourt.operators.ordering import running_sums
 from forecourt.runtime import is_small, small_table_bytes, stage
@@ -18,6 +19,8 @@ from forecourt.runtime import is_small, small_table_bytes, stage
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 # The memory to allow for each distinct value of the largest group, given that a task holds many groups.
 BYTES_PER_VALUE = 512
+# A sketch cuts a bracket into this many cells, with ranks that are right to a tenth of a cell.
+SKETCH_CELLS = 1_000
 
 
 def quantiles(
@@ -49,6 +52,59 @@ def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefi
     )
 
 
+def collect_quantiles(df: DataFrame, value: str, points: Mapping[str, float], group: str, n_rows: int) -> list[Row]:
+    """``quantiles`` for the few values of the text column ``group``, by plain scans of at most ``n_rows`` rows.
+
+    Sketches narrow a bracket around each wanted rank, some 250 times a pass, until one task may hold the
+    values inside. Moving every other value onto the edge of a bracket changes no rank that matters, so
+    an exact percentile of what remains is the answer.
+    """
+    values = df.where(f"{name(value)} IS NOT NULL").selectExpr(group, f"double({name(value)}) AS _value")
+    brackets = {point: {} for point in points}
+    n_inside = 0 if is_small(values) else n_rows
+    while n_inside > max(small_table_bytes(df.sparkSession) // BYTES_PER_VALUE, SKETCH_CELLS):
+        brackets = _narrowed(values, points, group, brackets)
+        n_inside = 4 * n_inside // SKETCH_CELLS
+    # A value goes down to the nearest place in a bracket, or up to the first if it is below them all.
+    places = (f"greatest({low}, least(_value, {high}))" for low, high in (_edges(b, group) for b in brackets.values()))
+    below = ", ".join(f"if(_value >= {place}, {place}, NULL)" for place in places)
+    lowest = ", ".join(_edges(bracket, group)[0] for bracket in brackets.values())
+    moved = f"coalesce(greatest({below}, NULL), least({lowest}, NULL))" if any(brackets.values()) else "_value"
+    return _in_memory(values, moved, "1L", points, [group]).collect()
+
+
+def _edges(bracket: Mapping[str, tuple[float, float]], group: str) -> tuple[str, str]:
+    """SQL for the ends of a bracket, which is given by group and is open where it is not given."""
+    lows, highs = ({key: ends[side] for key, ends in bracket.items()} for side in (0, 1))
+    return per_group(group, lows, -math.inf), per_group(group, highs, math.inf)
+
+
+def _narrowed(values: DataFrame, points: Mapping[str, float], group: str, brackets: Mapping[str, dict]) -> dict:
+    shares = ",".join(str(cut / SKETCH_CELLS) for cut in range(SKETCH_CELLS + 1))
+    grid = f"CAST(split('{shares}', ',') AS ARRAY<DOUBLE>)"
+    sketches = []
+    for point, bracket in brackets.items():
+        low, high = _edges(bracket, group)
+        inside = f"if(_value > {low} AND _value < {high}, _value, NULL)"
+        sketch = f"percentile_approx({inside}, {grid}, {10 * SKETCH_CELLS})"
+        sketches.append(F.expr(f"struct(count_if(_value <= {low}), count({inside}), {sketch}) AS {name(point)}"))
+
+    narrowed = {point: {} for point in points}
+    for row in values.groupBy(group).agg(F.count("*").alias("n"), *sketches).collect():
+        for point, p in points.items():
+            n_below, n_inside, cuts = row[point]
+            low, high = brackets[point].get(row[group], (-math.inf, math.inf))
+            if n_inside:
+                # A rank and a fifth of a cell to spare on each side cover the error of the sketch.
+                rank = p * (row.n - 1) - n_below
+                first = math.floor((math.floor(rank) - 1) / n_inside * SKETCH_CELLS - 0.2)
+                last = math.ceil((math.ceil(rank) + 2) / n_inside * SKETCH_CELLS + 0.2)
+                low = cuts[min(first, SKETCH_CELLS)] if first >= 0 else low
+                high = cuts[max(last, 0)] if last <= SKETCH_CELLS else high
+            narrowed[point][row[group]] = low, high
+    return narrowed
+
+
 def _from_counts(values: DataFrame, points: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     counts = stage(values.groupBy(*by, "_value").agg(F.expr("count(*) AS _copies")))
     if is_small(counts) or _largest_group(counts, by) * BYTES_PER_VALUE <= small_table_bytes(counts.sparkSession):
