@@ -63,8 +63,9 @@ class _Pack:
         return 2 * np.minimum(self.letters, letters).sum(axis=1) / (self.lengths + length)
 
 
-def _search(probe: str, packs: list[_Pack], floor: float) -> list[tuple[int, float]]:
-    """Score names from the highest bound down, until no bound reaches the best score or ``floor``."""
+def _search(probe: str, packs: list[_Pack]) -> list[tuple[int, float]]:
+    """Score names from the highest bound down, until no bound reaches the best score."""
+    floor = 0.0
     letters = _letter_counts(probe)
     bounds = np.concatenate([pack.bounds(letters, len(probe)) for pack in packs])
     starts = list(accumulate((len(pack.names) for pack in packs), initial=0))
@@ -80,23 +81,22 @@ def _search(probe: str, packs: list[_Pack], floor: float) -> list[tuple[int, flo
     return found
 
 
-def closest_in_pack(probe_id: Column, probe: Column | str, pack: Column, floor: float = 0.0) -> Column:
+def closest_in_pack(probe_id: Column, probe: Column | str, pack: Column) -> Column:
     """Struct of the ``index`` and ``score`` of the first name in ``pack`` with the highest ``ratio``.
 
     ``pack`` joins its names with ``PACK_SEPARATOR``. The packs of one ``probe_id`` are searched together,
-    so only their overall winner is exact, and only if it reaches ``floor``. Other packs may report less
-    than their best, down to (0, 0). So do all of them if one is null, which marks a probe as settled.
+    so only their overall winner is exact. Other packs may report less than their best, down to (0, 0).
     """
 
     def closest(ids: pd.Series, probes: pd.Series, packs: pd.Series) -> pd.DataFrame:
         unpack = cache(_Pack)
-        search = cache(lambda name, joined: _search(name, list(map(unpack, joined)), floor))
+        search = cache(lambda name, joined: _search(name, list(map(unpack, joined))))
         visits = defaultdict(dict)
         for row, (key, name, joined) in enumerate(zip(ids, probes, packs)):
             visits[key, name][row] = joined
         results = dict.fromkeys(range(len(probes)), _NOTHING)
         for (_, name), visited in visits.items():
-            if name and None not in visited.values():
+            if name:
                 results.update(zip(visited, search(name, tuple(visited.values()))))
         return pd.DataFrame(results.values(), columns=["index", "score"])
 

@@ -5,17 +5,18 @@ a value, so it hides the fields after it.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.headers import canonical_column_name, canonical_header, snake_case
-from forecourt.functions.sql import literals, name
+from forecourt.functions.sql import literal, literals, name
 from forecourt.operators.lookup import lookup
 from forecourt.rules import CATALOG_COLUMNS
 from forecourt.runtime import stage
-from forecourt.schemas import MAX_COLUMNS
+
+EXTRAS = "_extras"
 
 
 def rename_columns(df: DataFrame) -> DataFrame:
@@ -30,32 +31,56 @@ def rename_columns(df: DataFrame) -> DataFrame:
 
 def unify_records(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Spread the map column ``record`` over the known catalog columns and a map of ``extras``."""
-    known = f"array({literals(CATALOG_COLUMNS)})"
-    layouts = _layouts(records).selectExpr("*", f"array_sort(array_except(_names, {known})) AS _unknown")
-    return _with_cells(records, layouts, f"concat({known}, _unknown)").selectExpr(
-        *keep,
-        *(f"get(_cells, {index}) AS {column}" for index, column in enumerate(CATALOG_COLUMNS)),
-        f"map_from_arrays(_unknown, slice(_cells, {len(CATALOG_COLUMNS) + 1}, size(_unknown))) AS extras",
-    )
+    return _unified(records, _layouts(records), keep, CATALOG_COLUMNS)
 
 
 def records_to_columns(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Spread the map column ``record`` over one column for each name, known or not, that occurs.
+    """Spread the map column ``record`` over the known columns that occur, and keep the rest narrow.
 
-    A field named like one of the columns to ``keep`` gets the prefix ``feed_``.
+    However many unknown fields there are, they travel in the one column ``EXTRAS``, a sorted array of the
+    entries that have a value. Its metadata names them all, for ``spread_extras``.
     """
     layouts = _layouts(records)
     found = collect_column_names(layouts.select(F.explode("_names")))
-    columns = (f"get(_cells, {index}) AS {name(f'feed_{c}' if c in keep else c)}" for index, c in enumerate(found))
-    return _with_cells(records, layouts, f"array({literals(found)})").selectExpr(*keep, *columns)
+    unified = _unified(records, layouts, keep, [column for column in found if column in CATALOG_COLUMNS])
+    filled = F.expr("filter(map_entries(extras), entry -> entry.value IS NOT NULL)")
+    unknown = {"fields": [column for column in found if column not in CATALOG_COLUMNS]}
+    return unified.select("*", filled.alias(EXTRAS, metadata=unknown)).drop("extras")
+
+
+def extra_fields(records: DataFrame) -> list[str]:
+    """The unknown fields of a result of ``records_to_columns``; none for any other table."""
+    return records.schema[EXTRAS].metadata["fields"] if EXTRAS in records.columns else []
+
+
+def spread_extras(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``EXTRAS``, if it is there, by ``columns``, which maps each new column to its field."""
+    if EXTRAS not in rows.columns:
+        return rows
+    cells = (f"try_element_at({EXTRAS}, {literal(field)}) AS {name(column)}" for column, field in columns.items())
+    return rows.withColumn(EXTRAS, F.map_from_entries(EXTRAS)).selectExpr(f"* EXCEPT ({EXTRAS})", *cells)
+
+
+def canonical_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record and canonical ``column_name``: its merged ``value`` and the ``headers`` that gave it."""
+    sources = "transform(_places, places -> transform(places, i -> _headers[i]))"
+    cells = f"inline(arrays_zip(array_distinct(_names), _cells, {sources})) AS (column_name, value, headers)"
+    return _with_cells(records, _layouts(records), "array_distinct(_names)").selectExpr(*keep, cells)
 
 
 def collect_column_names(candidates: DataFrame) -> list[str]:
     """The sorted distinct values of a one-column table that are to become columns themselves."""
-    found = sorted(row[0] for row in candidates.distinct().take(MAX_COLUMNS + 1))
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the data asks for more than {MAX_COLUMNS} columns, such as {found[:5]}")
-    return found
+    return sorted(row[0] for row in candidates.distinct().collect())
+
+
+def _unified(records: DataFrame, layouts: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    known = f"CAST(array({literals(columns)}) AS ARRAY<STRING>)"
+    layouts = layouts.selectExpr("*", f"array_sort(array_except(_names, {known})) AS _unknown")
+    return _with_cells(records, layouts, f"concat({known}, _unknown)").selectExpr(
+        *keep,
+        *(f"get(_cells, {index}) AS {column}" for index, column in enumerate(columns)),
+        f"map_from_arrays(_unknown, slice(_cells, {len(columns) + 1}, size(_unknown))) AS extras",
+    )
 
 
 def _layouts(records: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Linking listings to catalog vehicles by fuzzy brand, compatible fuel and fuzzy model.
 
-A link depends only on how a listing spells its brand, model and fuel. Listings are therefore reduced
-to their distinct spellings, each spelling is resolved once, and the answers are joined back.
+A link depends only on the keys of a listing's brand, model and fuel. Listings are therefore reduced to
+their distinct spellings and those to their distinct keys, which are resolved once each. Brands meet in a
+threshold join, and a model is compared only with those of its brand.
 """
 
 from collections.abc import Sequence
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from forecourt.functions.keys import brand_key, fuel_family, fuel_key, model_key
 from forecourt.operators.lookup import lookup
 from forecourt.operators.nearest import nearest
-from forecourt.runtime import spread, stage
+from forecourt.operators.similarity_join import similar_pairs
+from forecourt.runtime import run_together, spread, stage
+from forecourt.schemas import KNOWN_UP_TO
 
 SPELLING = ("marque", "modele", "carburant")
+FUELS_AGREE = "fuel_family = '' OR catalog_family IN ('', fuel_family)"
 
 
 @dataclass(frozen=True)
 class LinkRule:
-    """How the similarities of brand and model decide a link."""
+    """How the similarities of brand and model decide a link. The brand threshold must be above 2/3."""
 
     brand_threshold: float = 0.80
     brand_weight: float = 0.4
@@ -37,67 +41,43 @@ def with_keys(df: DataFrame) -> DataFrame:
     return df.withColumns(keys).withColumn("fuel_family", fuel_family(F.col("fuel_key")))
 
 
-def match_brands(
-    probes: DataFrame, catalog: DataFrame, scope: Sequence[str] = (), rule: LinkRule = LinkRule(), floor: float = 0.0
-) -> DataFrame:
+def match_brands(probes: DataFrame, catalog: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """Give distinct rows the best ``brand_score`` of their ``brand_key`` and, if high enough, ``catalog_brand``.
 
-    Scores below ``floor`` are not worked out and may be too low.
+    The score is exact however low, so a key that is no catalog brand is weighed against them all. Linking
+    needs no score below the threshold and does not pay for this.
     """
-    brands = catalog.select(*scope, brand_key("marque").alias("name")).selectExpr("*", "name AS label")
-    return nearest(probes, "brand_key", brands, scope, floor=floor).selectExpr(
+    brands = catalog.select(brand_key("marque").alias("name")).selectExpr("*", "name AS label")
+    return nearest(probes, "brand_key", brands).selectExpr(
         "* EXCEPT (nearest, similarity)",
         f"if(similarity >= {rule.brand_threshold}D, nearest, NULL) AS catalog_brand",
         "coalesce(similarity, 0D) AS brand_score",
     )
 
 
-def resolve_spellings(
-    listings: DataFrame, catalog: DataFrame, scope: Sequence[str] = (), rule: LinkRule = LinkRule()
-) -> DataFrame:
+def resolve_spellings(listings: DataFrame, catalog: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """One row per spelling in ``listings``: ``n_listings``, its keys, ``catalog_id`` and ``match_score``.
 
     A spelling without a link has the ``reason``: no ``brand`` is close enough, the brand has no
-    vehicle of that ``fuel``, or no ``model`` is close enough. Ties go to the lowest catalog id. Only
-    catalog rows that agree with the listing on ``scope`` are considered.
+    vehicle of that ``fuel``, or no ``model`` is close enough. Ties go to the lowest catalog id.
     """
-    catalog = catalog.where("marque IS NOT NULL AND modele IS NOT NULL")
-    spellings = with_keys(listings.groupBy(*scope, *SPELLING).agg(F.expr("count(*) AS n_listings")))
-    vehicles = with_keys(catalog).selectExpr(
-        *scope, "brand_key AS catalog_brand", "fuel_family AS catalog_family", "model_key AS name", "id AS label"
+    counted = listings.groupBy(*_horizon(listings), *SPELLING).agg(F.expr("count(*) AS n_listings"))
+    named = with_keys(catalog.where("marque IS NOT NULL AND modele IS NOT NULL")).selectExpr(
+        "brand_key AS catalog_brand", "fuel_family AS catalog_family", "model_key AS name", "id AS label"
     )
-    written = listings.select(*scope, "marque").distinct().withColumn("brand_key", brand_key("marque"))
-    brands = match_brands(written, catalog, scope, rule, floor=rule.brand_threshold).drop("brand_key")
-    best = nearest(
-        lookup(spread(spellings), brands, [*scope, "marque"], nulls_match=True, keys_like=listings),
-        "model_key",
-        vehicles,
-        block=[*scope, "catalog_brand"],
-        where="fuel_family = '' OR catalog_family IN ('', fuel_family)",
-    )
-    score = f"""
-        CASE WHEN nearest IS NULL THEN 0D
-             WHEN model_key = '' THEN {rule.brand_only_weight}D * brand_score
-             ELSE {rule.brand_weight}D * brand_score + {rule.model_weight}D * similarity
-        END
-    """
-    accepted = f"if(model_key = '', {rule.link_on_brand_only}, {score} >= {rule.threshold}D)"
-    return best.selectExpr(
-        "* EXCEPT (brand_score, nearest, similarity)",
-        f"if({accepted}, nearest, NULL) AS catalog_id",
-        f"CAST({score} AS DECIMAL(5,4)) AS match_score",
-        f"""CASE WHEN catalog_brand IS NULL THEN 'brand'
-                 WHEN nearest IS NULL THEN 'fuel'
-                 WHEN NOT {accepted} THEN 'model'
-            END AS reason""",
+    spellings, vehicles, brand_pairs = run_together(
+        listings.sparkSession,
+        lambda: stage(with_keys(spread(counted))),
+        lambda: stage(named),
+        lambda: stage(similar_pairs(_brand_names(listings), _brand_names(catalog), rule.brand_threshold)),
     )
+    key = [*_horizon(listings), "brand_key", "model_key", "fuel_family"]
+    return lookup(spellings, _resolve_keys(spellings.select(key), vehicles, brand_pairs, rule), key)
 
 
-def apply_links(
-    listings: DataFrame, spellings: DataFrame, scope: Sequence[str] = (), keys_like: DataFrame | None = None
-) -> DataFrame:
+def apply_links(listings: DataFrame, spellings: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Set each listing's ``catalog_id`` and ``match_score`` from the result of ``resolve_spellings``."""
-    on = [*scope, *SPELLING]
+    on = [*_horizon(listings), *SPELLING]
     links = spellings.select(*on, "catalog_id", "match_score")
     return lookup(listings.drop("catalog_id", "match_score"), links, on, nulls_match=True, keys_like=keys_like)
 
@@ -124,3 +104,42 @@ def link_summary(spellings: DataFrame) -> DataFrame:
         "coalesce(try_divide(100 * n_orphan, n_total), 0D) AS orphan_pct",
         "try_divide(score_sum, n_matched) AS avg_match_score",
     )
+
+
+def _horizon(df: DataFrame) -> list[str]:
+    return [KNOWN_UP_TO] if KNOWN_UP_TO in df.columns else []
+
+
+def _brand_names(df: DataFrame) -> DataFrame:
+    return stage(df.select("marque").distinct().select(brand_key("marque").alias("name")).distinct()).where("name != ''")
+
+
+def _resolve_keys(keys: DataFrame, vehicles: DataFrame, brand_pairs: DataFrame, rule: LinkRule) -> DataFrame:
+    """The link of each distinct row of ``keys``, given all pairs of brand keys that are close enough."""
+    horizon = _horizon(keys)
+    since = vehicles.groupBy("catalog_brand").agg(F.min("label").alias("since"))
+    close = lookup(brand_pairs.toDF("brand_key", "catalog_brand", "score"), since, ["catalog_brand"], "inner")
+    if horizon:
+        written = keys.select(KNOWN_UP_TO, "brand_key").distinct()
+        close = lookup(written, close, ["brand_key"], "inner", f"since <= {KNOWN_UP_TO}")
+    brands = close.groupBy(*horizon, "brand_key").agg(
+        F.expr("min_by(catalog_brand, struct(-score, catalog_brand)) AS catalog_brand"), F.max("score").alias("brand_score")
+    )
+    branded = lookup(keys, brands, [*horizon, "brand_key"])
+    best = nearest(branded, "model_key", vehicles, ["catalog_brand"], FUELS_AGREE, *horizon)
+    score = f"""
+        CASE WHEN nearest IS NULL THEN 0D
+             WHEN model_key = '' THEN {rule.brand_only_weight}D * brand_score
+             ELSE {rule.brand_weight}D * brand_score + {rule.model_weight}D * similarity
+        END
+    """
+    accepted = f"if(model_key = '', {rule.link_on_brand_only}, {score} >= {rule.threshold}D)"
+    return best.selectExpr(
+        "* EXCEPT (brand_score, nearest, similarity)",
+        f"if({accepted}, nearest, NULL) AS catalog_id",
+        f"CAST({score} AS DECIMAL(5,4)) AS match_score",
+        f"""CASE WHEN catalog_brand IS NULL THEN 'brand'
+                 WHEN nearest IS NULL THEN 'fuel'
+                 WHEN NOT {accepted} THEN 'model'
+            END AS reason""",
+    )

@@ -1,7 +1,6 @@
 """Merging a batch into a table. Each merge is a pure function whose result is written elsewhere."""
 
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import name, names
 from forecourt.operators.duplicates import last_per_key, with_key_hash
 from forecourt.operators.ordering import number_rows
-from forecourt.runtime import run_together, stage
+from forecourt.runtime import can_broadcast, measured, stage
 
 
 def widen(table: DataFrame, other: DataFrame, flags: Collection[str] = ()) -> DataFrame:
@@ -33,11 +32,6 @@ def insert_ignore(table: DataFrame, batch: DataFrame, key: Sequence[str], order:
     return table.unionByName(batch, allowMissingColumns=True)
 
 
-def unchanged(table: DataFrame) -> DataFrame:
-    """What ``upsert`` returns when there are no changes."""
-    return table if "action" in table.columns else table.selectExpr("*", "'kept' AS action")
-
-
 def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id") -> DataFrame:
     """What is left of a batch once its rows are applied in ``order``: the last row of each key.
 
@@ -48,35 +42,31 @@ def net_changes(batch: DataFrame, key: Sequence[str], order: str = "record_id")
     return last_per_key(batch, key, [order], also=first, keep_hash=True).drop(order)
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``table`` after ``changes``, a result of ``net_changes``, overwrite their columns, nulls included.
+def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
+    """The rows of ``table`` that ``changes``, a result of ``net_changes``, overwrite or add, as they are afterwards.
 
-    Stored rows keep ``id``, ``created_at`` and the columns that the changes lack. New keys are numbered
-    on from the greatest stored ``id`` by their first arrival, so the result does not depend on how a
-    feed is cut into batches.
-
-    ``action`` tells what happened to each row: ``inserted``, ``updated`` or ``kept``. If ``table``
-    has that column from earlier merges, it goes on describing the change since the first of them.
+    Changes overwrite their columns, nulls included. Stored rows keep ``id``, ``created_at`` and the columns
+    that the changes lack, which are all that is read of the table. New keys are numbered on from
+    ``last_id`` by their first arrival, so the result does not depend on how a feed is cut into batches.
     """
-    on = ["_hash", *key]
-    values = [column for column in changes.columns if column not in (*on, "_arrival", "created_at")]
-    stored_keys = with_key_hash(table, key).select(*on).distinct().withColumn("_stored", F.lit(True))
-    changes, last_id = run_together(
-        table.sparkSession,
-        partial(stage, changes.join(stored_keys, on, "left")),
-        lambda: table.selectExpr("greatest(max(id), 0)").first()[0],
-    )
+    if not can_broadcast(table):
+        changes = measured(changes)
+    given = set(changes.columns) - {"created_at"}
+    own = [column for column in table.columns if column not in given]
+    stored = with_key_hash(rows_for(table, changes, key), key).select("_hash", *key, F.expr(f"struct({names(own)}) AS _old"))
+    matched = stage(changes.join(stored, ["_hash", *key], "left"))
 
-    inserted = number_rows(changes.where("_stored IS NULL"), ["_arrival"], "id", after=last_id)
-    inserted = inserted.selectExpr("* EXCEPT (_hash, _arrival, _stored)", "'inserted' AS action")
+    updated = matched.where("_old IS NOT NULL").selectExpr("* EXCEPT (_old, created_at)", "_old.*")
+    inserted = number_rows(matched.where("_old IS NULL").drop("_old"), ["_arrival"], "id", after=last_id)
+    typed = (f"try_cast({name(column)} AS {kind}) AS {name(column)}" for column, kind in table.dtypes)
+    return updated.unionByName(inserted, allowMissingColumns=True).selectExpr(*typed)
 
-    updates = changes.where("_stored").selectExpr(*map(name, on), f"struct({names(values)}) AS _new")
-    before = "action" if "action" in table.columns else "'kept'"
-    merged_columns = (
-        f"if(_new IS NULL, {name(c)}, _new.{name(c)}) AS {name(c)}" if c in values else name(c)
-        for c in table.columns
-        if c != "action"
-    )
-    action = f"if(_new IS NULL OR {before} = 'inserted', {before}, 'updated') AS action"
-    stored = with_key_hash(table, key).join(updates, on, "left").selectExpr(*merged_columns, action)
-    return stored.unionByName(inserted, allowMissingColumns=True)
+
+def rows_for(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As little of ``table`` as a join with ``batch`` on ``key`` is cheaply known to need.
+
+    A batch measured to be small filters a large table where it is read, so that the table is not shuffled.
+    """
+    if can_broadcast(table) or not can_broadcast(batch):
+        return table
+    return table.join(F.broadcast(batch.select(*key)), list(key), "left_semi")

@@ -1,8 +1,9 @@
 """Exact top-1 similarity join.
 
-Pairs of names never become rows. The candidates of a block are cut into packs of bounded size; a
-probe is joined to the packs of its block, scores only the names whose bound could win, and an
-aggregate keeps the winner. A probe that a pack holds verbatim is settled without scoring.
+A probe that is among its candidates verbatim is settled by an equi-join and never reaches Python. For
+the others, pairs of names do not become rows: the candidates of a block are cut into packs of bounded
+size, a probe scores only the names of its block's packs whose bound could win, and an aggregate keeps
+the winner.
 """
 
 from collections.abc import Sequence
@@ -25,48 +26,57 @@ def nearest(
     column: str,
     candidates: DataFrame,
     block: Sequence[str] = (),
-    where: str | None = None,
-    floor: float = 0.0,
+    where: str = "true",
+    up_to: str | None = None,
     pack_size: int = PACK_SIZE,
 ) -> DataFrame:
-    """Give each of the distinct ``probes`` the candidate whose ``name`` is most like its ``column``.
+    """Give each distinct row of ``probes`` the candidate whose ``name`` is most like its ``column``.
 
-    Names are keys as made by ``functions.keys``. Candidates must agree with the probe on ``block`` and
-    satisfy ``where``, a SQL condition that may use any of their other columns. The result has
-    ``nearest``, the least ``label`` among the best candidates, and ``similarity``; both are null for
-    a probe without candidates. With a ``floor``, they are exact only where the similarity reaches it.
+    Names are keys as made by ``functions.keys``. Candidates must agree with the probe on ``block``, satisfy
+    ``where``, a SQL condition that may use any of their other columns, and have a ``label`` of at most the
+    probe's column ``up_to``. The result has ``nearest``, the least label among the best candidates, and
+    ``similarity``; both are null for a probe without candidates.
+
+    Without a ``block``, every probe that is not settled visits all packs. Where a threshold is known,
+    ``similarity_join`` avoids that.
     """
     group = [c for c in candidates.columns if c not in ("name", "label")]
     names = measured(candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label")))
+    allowed = f"({where}) AND label <= {name(up_to)}" if up_to else where
+    verbatim = names.where("name != ''").withColumnRenamed("name", column)
+    tried = lookup(probes, verbatim, [*block, column], where=allowed).groupBy(*probes.columns).agg(F.min("label").alias("_same"))
+    if not can_broadcast(names):
+        # A join by shuffle reads the probes once more, to find the hot blocks.
+        tried = spread(stage(tried))
+
     n_shards = 1 + source_bytes(names) // SHARD_BYTES
+    visits = tried.where("_same IS NULL")
+    if not block:
+        visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
+    visited = lookup(visits, _packs(names, group, n_shards, pack_size), block or ["_shard"], "inner", allowed)
+    # A pack is sorted by label, so the candidates up to a label are its first ones.
+    n_allowed = f"size(filter(_labels, label -> label <= {name(up_to)}))" if up_to else "size(_labels)"
+    pack = F.expr(f"substring_index(_joined, '{PACK_SEPARATOR}', {n_allowed})")
+    own = list(map(name, probes.columns))
+    scored = visited.withColumn("_closest", closest_in_pack(row_hash(own), column, pack)).selectExpr(
+        *own, "struct(-_closest.score AS loss, _labels[_closest.index] AS label) AS _match"
+    )
+    settled = tried.selectExpr(*own, "nvl2(_same, struct(-1D AS loss, _same AS label), NULL) AS _match")
+    winners = scored.union(settled).groupBy(*probes.columns).agg(F.min("_match").alias("_best"))
+    return winners.selectExpr(*own, "_best.label AS nearest", "abs(_best.loss) AS similarity")
+
+
+def _packs(names: DataFrame, group: Sequence[str], n_shards: int, pack_size: int) -> DataFrame:
+    """Rows of ``group``, ``_shard``, the least ``label``, all ``_labels`` and the ``_joined`` names of a pack."""
     starts = f"sequence(1, size(_members), {pack_size})"
-    packs = (
+    return (
         names.groupBy(*group, F.expr(f"pmod(xxhash64(name), {n_shards}) AS _shard"))
         .agg(F.expr("sort_array(collect_list(struct(label, name))) AS _members"))
         .withColumn("_members", F.expr(f"explode(transform({starts}, first -> slice(_members, first, {pack_size})))"))
         .selectExpr(
             "* EXCEPT (_members)",
+            "_members[0].label AS label",
             "_members.label AS _labels",
-            "_members.name AS _names",
             f"array_join(_members.name, '{PACK_SEPARATOR}') AS _joined",
         )
     )
-    # A join by shuffle reads the probes twice, the first time to find the hot blocks.
-    visits = probes if can_broadcast(names) else spread(stage(probes))
-    if not block:
-        visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
-
-    probe = name(column)
-    visited = lookup(visits, packs, block or ["_shard"], where=where).withColumn(
-        "_verbatim", F.expr(f"if({probe} = '', -1, int(array_position(_names, {probe})) - 1)")
-    )
-    unsettled = F.expr("if(_verbatim < 0, _joined, NULL)")
-    probe_id = row_hash(map(name, probes.columns))
-    scored = visited.withColumn("_closest", closest_in_pack(probe_id, column, unsettled, floor))
-    best = """
-        min(CASE WHEN _verbatim >= 0 THEN struct(-1D AS loss, _labels[_verbatim] AS label)
-                 WHEN _verbatim < 0 THEN struct(-_closest.score AS loss, _labels[_closest.index] AS label)
-            END) AS _best
-    """
-    winners = scored.groupBy(*probes.columns).agg(F.expr(best))
-    return winners.selectExpr("* EXCEPT (_best)", "_best.label AS nearest", "abs(_best.loss) AS similarity")

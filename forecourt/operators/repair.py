@@ -10,6 +10,8 @@ from forecourt.functions.keys import brand_key
 from forecourt.functions.text import is_blank
 from forecourt.functions.titles import title_brand, word_after
 from forecourt.operators.lookup import lookup
+from forecourt.runtime import can_broadcast, measured, stage
+from forecourt.schemas import KNOWN_UP_TO
 
 
 def split_titles(df: DataFrame, title: str = "nom_complet", brands: Sequence[str] = rules.TITLE_BRANDS) -> DataFrame:
@@ -17,30 +19,44 @@ def split_titles(df: DataFrame, title: str = "nom_complet", brands: Sequence[str
     return df.withColumn("marque", title_brand(title, brands)).withColumn("modele", word_after(title, "marque"))
 
 
-def repair_brands(listings: DataFrame, catalog: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def repair_brands(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill in ``marque`` and ``modele`` of the listings without a brand, and flag them as ``repaired``.
 
     The brand is the longest catalog brand key that starts the title's key, or else its first word.
-    The model is the word after that. Only catalog rows that agree on ``scope`` count.
+    The model is the word after that.
     """
-    # A list holds the distinct brand names of one initial. It grows with the makers, not with the rows.
-    brands = (
-        catalog.select(*scope, brand_key("marque").alias("brand"))
-        .groupBy(*scope, F.expr("left(brand, 1) AS _initial"))
-        .agg(F.expr("collect_set(brand) AS _brands"))
-    )
+    since, horizon = ("id", KNOWN_UP_TO) if KNOWN_UP_TO in listings.columns else ("0", "0")
+    brands = measured(catalog.groupBy(brand_key("marque").alias("brand")).agg(F.expr(f"min({since}) AS since")))
     titled = (
         listings.withColumn("repaired", is_blank("marque"))
         .withColumn("_title", F.when(F.col("repaired"), brand_key("nom_complet")))
-        .withColumn("_initial", F.expr("left(_title, 1)"))
+        .withColumn("_horizon", F.expr(horizon))
     )
-    # Among prefixes of one text, the greatest is the longest.
-    known = "array_max(filter(_brands, brand -> startswith(_title, brand)))"
-    brand = f"coalesce({known}, substring_index(_title, ' ', 1))"
     model = "substring_index(ltrim(substr(_title, length(marque) + 1)), ' ', 1)"
     return (
-        lookup(titled, brands, [*scope, "_initial"])
-        .withColumn("marque", F.expr(f"if(repaired, {brand}, marque)"))
+        (_search_lists if can_broadcast(brands) else _join_prefixes)(titled, brands)
+        .withColumn("marque", F.expr("if(repaired, coalesce(_brand, substring_index(_title, ' ', 1)), marque)"))
         .withColumn("modele", F.expr(f"if(repaired, {model}, modele)"))
-        .drop("_title", "_initial", "_brands")
+        .drop("_title", "_horizon", "_brand")
+    )
+
+
+def _search_lists(titled: DataFrame, brands: DataFrame) -> DataFrame:
+    """For brands measured to be few: a list per initial. Among prefixes of one text, the greatest is the longest."""
+    lists = brands.groupBy(F.expr("left(brand, 1) AS _initial")).agg(F.expr("collect_list(struct(brand, since)) AS _list"))
+    longest = "array_max(filter(_list, b -> startswith(_title, b.brand) AND b.since <= _horizon).brand) AS _brand"
+    listed = lookup(titled.withColumn("_initial", F.expr("left(_title, 1)")), lists, ["_initial"])
+    return listed.selectExpr("* EXCEPT (_initial, _list)", longest)
+
+
+def _join_prefixes(titled: DataFrame, brands: DataFrame) -> DataFrame:
+    """For any number of brands: an equi-join with each distinct title's prefixes, up to the longest brand."""
+    longest = brands.selectExpr("greatest(max(length(brand)), 1)").first()[0]
+    prefixes = (
+        stage(titled.where("repaired").select("_title", "_horizon").distinct())
+        .selectExpr("*", f"explode(sequence(0, least(length(_title), {longest}))) AS n")
+        .withColumn("brand", F.expr("left(_title, n)"))
+        .where("n > 0")
     )
+    found = lookup(prefixes, brands, ["brand"], "inner", "since <= _horizon")
+    return lookup(titled, found.groupBy("_title", "_horizon").agg(F.max("brand").alias("_brand")), ["_title", "_horizon"])

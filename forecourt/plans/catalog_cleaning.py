@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt import rules
 from forecourt.functions.numbers import parse_measure
 from forecourt.functions.text import is_blank
+from forecourt.operators.columns import extra_fields
 from forecourt.operators.duplicates import first_copies
 from forecourt.operators.encoding import find_flags, one_hot
 from forecourt.operators.impute import impute_medians
@@ -74,17 +75,17 @@ class CleanedCatalog:
     screened: DataFrame
     imputed: DataFrame
     fences: SequentialFences
+    extra_fields: list[str]
 
     @cached_property
     def judged(self) -> DataFrame:
         """The imputed records with the rule that removes them, if any, as ``_outlier``."""
-        too_dirty = f"co2_g_km > {rules.MAX_CO2}" if "co2_g_km" in self.imputed.columns else "false"
-        rule = f"CASE WHEN {self.fences.first_breach} > 0 THEN 'iqr' WHEN {too_dirty} THEN 'co2_cap' END"
+        rule = f"CASE WHEN NOT ({self.fences.passes}) THEN 'iqr' WHEN NOT ({self._under_co2_cap}) THEN 'co2_cap' END"
         return self.imputed.withColumn("_outlier", F.expr(rule))
 
     @cached_property
     def survivors(self) -> DataFrame:
-        kept = self.judged.where("_outlier IS NULL").drop("_outlier", "_group_filled", "_global_filled")
+        kept = self.imputed.where(self.fences.passes).where(self._under_co2_cap).drop("_group_filled", "_global_filled")
         return kept.withColumn("source", F.lit(SOURCE_TAG))
 
     @property
@@ -110,9 +111,14 @@ class CleanedCatalog:
             raise EmptyBatchError("no catalog record survives cleaning")
         return self
 
+    @property
+    def _under_co2_cap(self) -> str:
+        return f"co2_g_km IS NULL OR co2_g_km <= {rules.MAX_CO2}" if "co2_g_km" in self.imputed.columns else "true"
+
 
 def clean_catalog(records: DataFrame, batch: str | None = None) -> CleanedCatalog:
     """Clean all records as one batch or, given a ``batch`` column, each of its values on its own."""
     screened = stage(screen_records(records))
     imputed = stage(fill_measures(named_records(screened), batch))
-    return CleanedCatalog(screened, imputed, SequentialFences(imputed, measures_in(records), batch))
+    fences = SequentialFences(imputed, measures_in(records), batch)
+    return CleanedCatalog(screened, imputed, fences, extra_fields(records))

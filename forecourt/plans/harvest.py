@@ -9,10 +9,11 @@ from forecourt import rules
 from forecourt.functions.numbers import all_digits, first_year
 from forecourt.functions.titles import absolute_url, fuel_keyword
 from forecourt.operators.duplicates import last_per_key
+from forecourt.operators.lookup import lookup
 from forecourt.operators.repair import split_titles
 from forecourt.runtime import stage, staging_scope
 from forecourt.schemas import LISTING_FIELDS
-from forecourt.sources.html_cards import distinct_pages, extract_cards
+from forecourt.sources.html_cards import distinct_cards, extract_cards
 from forecourt.sources.snapshots import SnapshotFolder
 
 LISTING_SCHEMA = """
@@ -36,7 +37,7 @@ def listing_snapshots(spark: SparkSession, output_dir: str) -> SnapshotFolder:
 
 
 def read_cards(cards: DataFrame, site: Marketplace = Marketplace()) -> DataFrame:
-    """The raw listing on each card. Cards without a title or a plausible price are not ads for a car."""
+    """The raw listing on each distinct card. Cards without a title or a plausible price are not ads for a car."""
     offers = cards.withColumn("prix_eur", all_digits("price_text")).where(
         f"title != '' AND prix_eur >= {rules.MIN_CARD_PRICE}"
     )
@@ -51,20 +52,19 @@ def read_cards(cards: DataFrame, site: Marketplace = Marketplace()) -> DataFrame
         "scraped_at": F.col("fetched_at"),
     }
     listings = split_titles(offers, "title").withColumns(fields)
-    return listings.select("crawl_at", "page_id", "card_no", *LISTING_FIELDS)
+    return distinct_cards(listings.select("crawl_at", "page_id", "card_no", *LISTING_FIELDS))
 
 
 def harvest_listings(pages: DataFrame, output_dir: str, site: Marketplace = Marketplace()) -> DataFrame:
-    """Land the pages' listings under ``raw/listings`` and return all snapshots there as read back.
+    """Land the pages' listings under ``raw/listings`` and return their snapshots as read back.
 
     A day's snapshot is its latest crawl that found any listing, so a refused crawl erases nothing.
     """
     snapshots = listing_snapshots(pages.sparkSession, output_dir)
     with staging_scope():
-        listings = stage(read_cards(extract_cards(distinct_pages(pages)), site))
+        listings = stage(read_cards(extract_cards(pages), site))
         crawls = listings.groupBy(F.expr("date(crawl_at) AS snapshot_date"), "crawl_at").agg(
             F.expr("count(*) AS total_annonces")
         )
         one_per_day = last_per_key(crawls, ["snapshot_date"], ["crawl_at"])
-        snapshots.write(listings.join(F.broadcast(one_per_day), "crawl_at"))
-    return snapshots.read()
+        return snapshots.write(lookup(listings, one_per_day, ["crawl_at"], "inner"))

@@ -57,18 +57,21 @@ def read_fetches(fetches: DataFrame, api_pages: DataFrame) -> tuple[DataFrame, D
 
 
 def ingest_catalog(fetches: DataFrame, api_pages: DataFrame, output_dir: str, source: str = "catalog") -> DataFrame:
-    """Land the fetches untouched under ``raw/catalog`` and return all snapshots there as read back.
+    """Land the fetches untouched under ``raw/catalog`` and return their snapshots as read back.
 
     A rerun replaces only the snapshots that it has records for. Fetches that gave nothing are
     published under ``failed_fetches``.
     """
     spark = fetches.sparkSession
     snapshots = catalog_snapshots(spark, output_dir)
+    shares_days = snapshots.has_snapshots()
     with staging_scope():
         records, failures = read_fetches(fetches, api_pages)
-        run_together(
+        landed, _ = run_together(
             spark,
             lambda: snapshots.write(records.withColumn("source", F.lit(source))),
             lambda: Versions(spark, f"{output_dir}/failed_fetches").publish({"rows": failures}),
         )
-    return snapshots.read()
+    # The folder of a day may also hold what earlier runs landed for other resources.
+    own = fetches.selectExpr("fetch_id", "resource", "fetched_at AS extracted_at")
+    return lookup(landed, own, own.columns, "inner") if shares_days else landed

@@ -23,17 +23,19 @@ def listing_batch(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("struct(page_id, card_no) AS record_id", *LISTING_FIELDS)
 
 
-def refresh_catalog_from_lake(objects: DataFrame, stored: DataFrame, output_dir: str, run_time: datetime) -> Version:
+def refresh_catalog_from_lake(
+    objects: DataFrame, initial: DataFrame, output_dir: str, run_time: datetime, afresh: bool = False
+) -> Version:
     """Merge the newest catalog file of every bucket, as one batch; ``unreadable_files`` lists those skipped."""
     with staging_scope():
         envelopes = _open_latest(objects, lake.CATALOG_PREFIX)
         records = catalog_batch(lake.catalog_records(envelopes), "last_modified, object_id, record_no")
         reports = {"unreadable_files": lake.unreadable_files(envelopes)}
-        return refresh_catalog(records, stored, output_dir, run_time, reports)
+        return refresh_catalog(records, initial, output_dir, run_time, reports, afresh)
 
 
 def refresh_listings_from_lake(
-    objects: DataFrame, catalog: DataFrame, stored: DataFrame, output_dir: str, run_time: datetime
+    objects: DataFrame, catalog: DataFrame, initial: DataFrame, output_dir: str, run_time: datetime, afresh: bool = False
 ) -> Version:
     """Merge the newest listing file of every bucket, each cleaned on its own; the later file wins a URL."""
     with staging_scope():
@@ -45,7 +47,9 @@ def refresh_listings_from_lake(
             "unhex(sha2(unparsed, 256)) AS unparsed",
         )
         reports = {"unreadable_files": lake.unreadable_files(envelopes)}
-        return refresh_listings(raw, catalog, stored, output_dir, run_time, ["object_id"], reports=reports)
+        return refresh_listings(
+            raw, catalog, initial, output_dir, run_time, ["object_id"], reports=reports, afresh=afresh
+        )
 
 
 def _open_latest(objects: DataFrame, prefix: str) -> DataFrame:

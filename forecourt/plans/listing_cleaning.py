@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from forecourt import rules
 from forecourt.functions.numbers import finite, parse_mileage, parse_price, parse_year
-from forecourt.functions.sql import literals
 from forecourt.functions.text import is_blank, strip
 from forecourt.operators.duplicates import first_copies
 from forecourt.operators.outliers import with_fences
 from forecourt.operators.repair import repair_brands
 from forecourt.runtime import stage
+from forecourt.schemas import KNOWN_UP_TO
 
 CLEAN_COLUMNS = (
     "record_id",
@@ -30,15 +30,14 @@ CLEAN_COLUMNS = (
     "source",
 )
 
-_VALID_YEAR = "if(annee BETWEEN 1990 AND 2029, annee, NULL)"
-# Nulls pass every rule: an ad without a price is incomplete, not wrong.
-_IMPLAUSIBLE = f"""
-    CASE WHEN prix_eur NOT BETWEEN {rules.MIN_PRICE}
-              AND if(_brand IN ({literals(rules.PREMIUM_BRANDS)}), {rules.MAX_PREMIUM_PRICE}, {rules.MAX_PRICE})
-         THEN 'price'
-         WHEN kilometrage_km > {rules.MAX_MILEAGE} THEN 'mileage_cap'
-    END
-"""
+_VALID_YEAR = f"if(annee BETWEEN {rules.MIN_YEAR} AND {rules.MAX_YEAR}, annee, NULL)"
+
+
+def implausible_price() -> Column:
+    """Whether a price is outside the limits for its brand. An ad without one is incomplete, not wrong."""
+    is_premium = F.lower(strip("marque")).isin(*rules.PREMIUM_BRANDS)
+    ceiling = F.when(is_premium, rules.MAX_PREMIUM_PRICE).otherwise(rules.MAX_PRICE)
+    return ~F.col("prix_eur").between(rules.MIN_PRICE, ceiling)
 
 
 def parse_numbers(listings: DataFrame) -> DataFrame:
@@ -63,26 +62,18 @@ def parse_numbers(listings: DataFrame) -> DataFrame:
 
 
 def screen_listings(
-    raw: DataFrame,
-    catalog: DataFrame,
-    batch: Sequence[str] = (),
-    scope: Sequence[str] = (),
-    columns: Sequence[str] = CLEAN_COLUMNS,
+    raw: DataFrame, catalog: DataFrame, batch: Sequence[str] = (), columns: Sequence[str] = CLEAN_COLUMNS
 ) -> DataFrame:
     """Every distinct listing, parsed and repaired, with the first rule that it fails as ``rejected_by``.
 
-    Mileage fences are set per ``batch``, or once for all. Brands are repaired from the catalog rows
-    that agree on ``scope``. The result is read from a staged table and is cheap to use many times; that
-    table holds only ``columns`` and the mileage.
+    Nulls pass every rule. Mileage fences are set per ``batch``, or once for all. The result is read from
+    a staged table and is cheap to use many times; that table holds only ``columns`` and the mileage.
     """
     numbers = {column: finite(column) for column, kind in raw.dtypes if kind == "double"}
-    repaired = parse_numbers(repair_brands(first_copies(raw.withColumns(numbers)), catalog, scope))
-    kept = dict.fromkeys([*columns, "kilometrage_km", *batch, *scope])
-    screened = stage(
-        repaired.withColumn("_brand", F.lower(strip("marque"))).selectExpr(
-            *kept, "_copies", "repaired", f"{_IMPLAUSIBLE} AS rejected_by"
-        )
-    )
+    repaired = parse_numbers(repair_brands(first_copies(raw.withColumns(numbers)), catalog))
+    kept = dict.fromkeys([*columns, "kilometrage_km", *batch, *({KNOWN_UP_TO} & set(raw.columns))])
+    rule = F.when(implausible_price(), "price").when(F.col("kilometrage_km") > rules.MAX_MILEAGE, "mileage_cap")
+    screened = stage(repaired.select(*kept, "_copies", "repaired", rule.alias("rejected_by")))
     fenced = with_fences(screened, "kilometrage_km", batch, "rejected_by IS NULL", rules.MIN_VALUES_FOR_FENCES)
     outlier = "if(kilometrage_km NOT BETWEEN lower_fence AND upper_fence, 'mileage_iqr', NULL)"
     return fenced.withColumn("rejected_by", F.expr(f"coalesce(rejected_by, {outlier})"))

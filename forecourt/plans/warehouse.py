@@ -5,12 +5,13 @@ are never changed, so a run that stopped at any point is simply run again. With
 on the tables already published in ``output_dir``, where there are any.
 """
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.columns import rename_columns
-from forecourt.operators.merge import unchanged
+from forecourt.operators.lookup import lookup
 from forecourt.plans.catalog_cleaning import EmptyBatchError
 from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.harvest import harvest_listings
@@ -18,9 +19,23 @@ from forecourt.plans.ingest import ingest_catalog
 from forecourt.plans.landed import catalog_batch, listing_batch, refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
 from forecourt.plans.run_log import Run, logged_run
+from forecourt.plans.stored import CATALOG, LISTINGS, StoredTable
 from forecourt.runtime import run_together, staging_scope
 from forecourt.sources.tables import read_catalog, read_listings, read_table
-from forecourt.sources.versions import Version, Versions
+from forecourt.sources.versions import Version
+
+
+@dataclass(frozen=True)
+class Period:
+    """The days from ``since`` on and ``before`` another; either end may be open."""
+
+    since: date | None = None
+    before: date | None = None
+
+    def rows(self, df: DataFrame, column: str) -> DataFrame:
+        """The rows whose date or time in ``column`` falls on one of those days."""
+        ends = ((">=", self.since), ("<", self.before))
+        return df.where(" AND ".join(f"{column} {test} DATE '{day}'" for test, day in ends if day) or "true")
 
 
 def refresh_warehouse(
@@ -30,70 +45,72 @@ def refresh_warehouse(
 
     The catalog goes first so that listings can link to the models that it gains.
     """
-    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
     records = rename_columns(read_table(spark, input_dir, "raw_catalog", all_columns=True))
-    catalog = refresh_catalog(records, vehicles, output_dir, run_time)
+    initial = read_catalog(spark, input_dir, all_columns=True)
+    catalog = refresh_catalog(records, initial, output_dir, run_time, afresh=not resume)
     raw = read_table(spark, input_dir, "raw_listings", missing_ok=True)
-    return catalog, _refresh_any_listings(raw, catalog.read(), stored, output_dir, run_time)
+    return catalog, _load_listings(raw, catalog.read(), input_dir, output_dir, run_time, resume)
 
 
 def refresh_market(
     spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> Version:
     """Land the listings on the saved ``result_pages``, then link and merge them; the catalog stays as it is."""
-    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
+    vehicles = StoredTable(output_dir, CATALOG, read_catalog(spark, input_dir), afresh=not resume).rows
     landed = harvest_listings(read_table(spark, input_dir, "result_pages"), output_dir)
-    return refresh_listings(listing_batch(landed), vehicles, stored, output_dir, run_time)
+    initial = read_listings(spark, input_dir)
+    return refresh_listings(listing_batch(landed), vehicles, initial, output_dir, run_time, afresh=not resume)
 
 
 def refresh_from_lake(
     spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
 ) -> tuple[Version, Version]:
     """Refresh the catalog and then the listings from the newest files of each bucket in ``lake_objects``."""
-    vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
-    objects = read_table(spark, input_dir, "lake_objects")
-    catalog = refresh_catalog_from_lake(objects, vehicles, output_dir, run_time)
-    return catalog, refresh_listings_from_lake(objects, catalog.read(), stored, output_dir, run_time)
+    objects, target = read_table(spark, input_dir, "lake_objects"), (output_dir, run_time, not resume)
+    catalog = refresh_catalog_from_lake(objects, read_catalog(spark, input_dir, all_columns=True), *target)
+    return catalog, refresh_listings_from_lake(objects, catalog.read(), read_listings(spark, input_dir), *target)
 
 
 def refresh_everything(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, resume: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_time: datetime,
+    resume: bool = False,
+    period: Period = Period(),
 ) -> Run:
     """From saved catalog responses and result pages to raw snapshots, both tables and a run log entry.
 
-    If no catalog record survives cleaning, neither table is published and the run is not a success.
+    It lands the fetches and crawls of ``period``, and loads only what it has landed itself. If no catalog
+    record survives cleaning, neither table is published and the run is not a success.
     """
     with logged_run(spark, output_dir) as run, staging_scope():
-        fetches, api_pages, pages = (
-            read_table(spark, input_dir, table) for table in ("catalog_fetches", "catalog_api_pages", "result_pages")
-        )
+        fetches = period.rows(read_table(spark, input_dir, "catalog_fetches"), "fetched_at")
+        api_pages = read_table(spark, input_dir, "catalog_api_pages")
+        pages = period.rows(read_table(spark, input_dir, "result_pages"), "crawl_at")
+        if period != Period():
+            api_pages = lookup(api_pages, fetches.select("fetch_id"), ["fetch_id"], "inner")
         records, landed = run_together(
             spark, lambda: ingest_catalog(fetches, api_pages, output_dir), lambda: harvest_listings(pages, output_dir)
         )
-        vehicles, stored = _stored_tables(spark, input_dir, output_dir, resume)
+        initial = read_catalog(spark, input_dir, all_columns=True)
         try:
-            catalog = refresh_catalog(catalog_batch(records), vehicles, output_dir, run_time)
+            catalog = refresh_catalog(catalog_batch(records), initial, output_dir, run_time, afresh=not resume)
         except EmptyBatchError as error:
             run.error, run.scraping_count = str(error), landed.count()
         else:
             run.count_catalog(catalog)
-            listings = _refresh_any_listings(listing_batch(landed), catalog.read(), stored, output_dir, run_time)
+            listings = _load_listings(listing_batch(landed), catalog.read(), input_dir, output_dir, run_time, resume)
             run.count_listings(listings)
     return run
 
 
-def _stored_tables(spark: SparkSession, input_dir: str, output_dir: str, resume: bool) -> tuple[DataFrame, DataFrame]:
-    def folder_of(table: str) -> str:
-        return output_dir if resume and Versions(spark, f"{output_dir}/{table}").latest() else input_dir
-
-    catalog = read_catalog(spark, folder_of("stored_catalog"), all_columns=True)
-    return catalog, read_listings(spark, folder_of("stored_listings"))
-
-
-def _refresh_any_listings(
-    raw: DataFrame, catalog: DataFrame, stored: DataFrame, output_dir: str, run_time: datetime
+def _load_listings(
+    raw: DataFrame, catalog: DataFrame, input_dir: str, output_dir: str, run_time: datetime, resume: bool
 ) -> Version:
     """Without a raw listing, skip cleaning and linking and only carry the stored table over."""
+    initial = read_listings(raw.sparkSession, input_dir)
     if raw.isEmpty():
-        return Versions(raw.sparkSession, f"{output_dir}/stored_listings").publish({"rows": unchanged(stored)})
-    return refresh_listings(raw, catalog, stored, output_dir, run_time)
+        table = StoredTable(output_dir, LISTINGS, initial, afresh=not resume)
+        return table.publish(table.rows.limit(0), reports={})
+    return refresh_listings(raw, catalog, initial, output_dir, run_time, afresh=not resume)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics.market import as_doubles
-from forecourt.functions.sql import literal, name, summary_rows
+from forecourt.functions.sql import literal, literals, name, names, summary_rows
 from forecourt.operators.columns import rename_columns
 from forecourt.operators.encoding import flag_columns, flag_name, one_hot
 from forecourt.operators.merge import insert_ignore, widen
@@ -33,7 +33,7 @@ def catalog_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's fences and the rows that they remove, in order; the rows that pass all are written."""
     cleaned = clean_catalog(_records(spark, data_dir))
-    passed = cleaned.imputed.where(f"{cleaned.fences.first_breach} = 0").drop("_group_filled", "_global_filled")
+    passed = cleaned.imputed.where(cleaned.fences.passes).drop("_group_filled", "_global_filled")
     write_table(passed, new_folder(spark, "fenced_catalog"))
     return cleaned.fences.report(cleaned.imputed)
 
@@ -43,7 +43,8 @@ def catalog_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = stage(parse_records(_records(spark, data_dir)))
     wide = write_table(one_hot(parsed, CATEGORIES), new_folder(spark, "encoded_catalog"))
     if flags := flag_columns(wide, CATEGORIES):
-        return wide.unpivot("record_id", flags, "flag_name", "flag_value")
+        cells = f"inline(arrays_zip(array({literals(flags)}), array({names(flags)}))) AS (flag_name, flag_value)"
+        return wide.selectExpr("record_id", cells)
     return empty_table(spark, "record_id BIGINT, flag_name STRING, flag_value SMALLINT")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.analytics.audit import schema_drift
 from forecourt.functions.headers import canonical_header, snake_case
 from forecourt.functions.sql import literals
 from forecourt.operators.columns import unify_records
@@ -14,7 +15,7 @@ from forecourt.schemas import LISTING_FIELDS
 from forecourt.sources import lake
 from forecourt.sources.api_pages import read_api_pages
 from forecourt.sources.csv_files import read_csv_downloads
-from forecourt.sources.html_cards import distinct_pages, extract_cards
+from forecourt.sources.html_cards import distinct_cards, extract_cards
 from forecourt.sources.tables import read_table, write_table
 
 
@@ -35,7 +36,7 @@ def catalog_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each header in the catalog CSV files with its snake form, its canonical name and its number of files."""
-    first_records = read_csv_downloads(read_table(spark, data_dir, "catalog_fetches")).where("record_no = 1")
+    first_records = read_csv_downloads(read_table(spark, data_dir, "catalog_fetches"), first_only=True)
     return (
         first_records.selectExpr("explode(map_keys(record)) AS field")
         .groupBy("field")
@@ -55,12 +56,18 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_files_unified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed catalog records of all layouts under the canonical columns, naming their other fields."""
+    """Write the landed records of all layouts under the canonical columns, with their other fields as ``extras``."""
     records, _ = read_fetches(*_fetches(spark, data_dir))
-    unified = unify_records(records, keep=["fetch_id", "record_no"])
+    unified = write_table(unify_records(records, keep=["fetch_id", "record_no"]), new_folder(spark, "unified_catalog"))
     return unified.selectExpr("* EXCEPT (extras)", "array_join(map_keys(extras), ',') AS unknown_fields")
 
 
+def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that appear, vanish or change their header from one snapshot of a resource to the next."""
+    records, _ = read_fetches(*_fetches(spark, data_dir))
+    return schema_drift(stage(records))
+
+
 def failed_catalog_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that gave no record, with the page at which reading ended and the problem."""
     _, failures = read_fetches(*_fetches(spark, data_dir))
@@ -89,12 +96,13 @@ def listing_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of all result pages with their title, price text and link."""
-    return _cards(spark, data_dir).select("page_id", "card_no", "title", "price_text", "href")
+    cards = extract_cards(read_table(spark, data_dir, "result_pages"), ["title", "price_text", "href"])
+    return distinct_cards(cards.drop("crawl_at", "fetched_at"))
 
 
 def page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings on all result pages."""
-    return read_cards(_cards(spark, data_dir)).drop("crawl_at")
+    return read_cards(extract_cards(read_table(spark, data_dir, "result_pages"))).drop("crawl_at")
 
 
 def listing_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +113,3 @@ def listing_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "catalog_fetches"), read_table(spark, data_dir, "catalog_api_pages")
-
-
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_cards(distinct_pages(read_table(spark, data_dir, "result_pages")))

@@ -1,23 +1,32 @@
 """Queries that refresh the warehouse, in batch or as a stream run until caught up, and return the result."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.analytics.audit import broken_rules
 from forecourt.operators.columns import rename_columns
 from forecourt.operators.encoding import flags_set
 from forecourt.operators.lookup import lookup
-from forecourt.operators.merge import unchanged, widen
+from forecourt.operators.merge import widen
 from forecourt.plans.catalog_loading import refresh_catalog
+from forecourt.plans.change_feed import load_snapshots, read_feed
 from forecourt.plans.landed import refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
-from forecourt.plans.warehouse import refresh_everything, refresh_market, refresh_warehouse
+from forecourt.plans.stored import LISTINGS
+from forecourt.plans.warehouse import Period, refresh_everything, refresh_market, refresh_warehouse
 from forecourt.queries import RUN_TIME
 from forecourt.rules import CATEGORIES, MEASURES, TEXT_FIGURES
 from forecourt.runtime import new_folder
 from forecourt.schemas import CATALOG_KEY
-from forecourt.sources.tables import empty_table, read_catalog, read_listings, read_table, stream_table
+from forecourt.sources.loads import LOADED_IN, Load
+from forecourt.sources.tables import empty_table, read_catalog, read_listings, read_table, read_warehouse, stream_table
 from forecourt.sources.versions import Versions
 from forecourt.streaming.refresh import stream_catalog, stream_listings, stream_warehouse
 
+# When the first delivery of ``refresh_handover`` ends.
+HANDOVER = datetime(2026, 6, 16)
+
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table after merging the cleaned raw catalog by brand, model and fuel."""
@@ -106,6 +115,45 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with the run that last loaded it, after manual and scheduled refreshes took turns.
+
+    The inputs arrive in two deliveries. On each, a manual refresh loads the saved responses and pages, and
+    then the stream catches up with the raw snapshots. All four runs share one warehouse and landing zone.
+    """
+    output_dir, feed_dir = new_folder(spark, "warehouse"), new_folder(spark, "feeds")
+    catalog, listings = read_catalog(spark, data_dir, all_columns=True), read_listings(spark, data_dir)
+    versions, first_versions = Versions(spark, f"{output_dir}/{LISTINGS}", Load), []
+    for period, run_time in ((Period(before=HANDOVER.date()), HANDOVER), (Period(since=HANDOVER.date()), RUN_TIME)):
+        first_versions.append(versions.next_number())
+        refresh_everything(spark, data_dir, output_dir, run_time, resume=True, period=period)
+
+        first_versions.append(versions.next_number())
+        feeds = []
+        for table in ("raw_catalog", "raw_listings"):
+            arrived = period.rows(read_table(spark, data_dir, table), "snapshot_date")
+            arrived.write.parquet(f"{feed_dir}/{table}.parquet", mode="append")
+            feeds.append(stream_table(spark, feed_dir, table))
+        stream_warehouse(*feeds, catalog, listings, output_dir, interval=None).awaitTermination()
+
+    last_run = " + ".join(f"int({LOADED_IN} >= {first})" for first in first_versions)
+    loaded = versions.latest().resolved().selectExpr("*", f"{last_run} AS last_run")
+    return _linked_view(loaded, read_catalog(spark, output_dir), "last_run", "created_at", "updated_at")
+
+
+def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listing snapshot inserted or changed, after loading them one by one in date order."""
+    output_dir = new_folder(spark, "warehouse")
+    listings, catalog = read_warehouse(spark, data_dir)
+    load_snapshots(read_table(spark, data_dir, "raw_listings"), catalog, listings, output_dir)
+    return read_feed(spark, output_dir)
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row that breaks a rule on names, emissions, prices, mileages, years or links."""
+    return broken_rules(*read_warehouse(spark, data_dir))
+
+
 def _refresh_from(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     tables = read_table(spark, data_dir, feed), read_catalog(spark, data_dir), read_listings(spark, data_dir)
     return _listing_view(refresh_listings(*tables, new_folder(spark, "warehouse"), RUN_TIME).read())
@@ -113,8 +161,8 @@ def _refresh_from(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def _published(output_dir: str, table: str, initial: DataFrame) -> DataFrame:
     """What a stream made of a table; still the initial one if its feed had no file."""
-    version = Versions(initial.sparkSession, f"{output_dir}/{table}").latest()
-    return version.read() if version else unchanged(initial.drop("action"))
+    version = Versions(initial.sparkSession, f"{output_dir}/{table}", Load).latest()
+    return version.read() if version else initial.drop("action").selectExpr("*", "'kept' AS action")
 
 
 def _catalog_view(catalog: DataFrame) -> DataFrame:
@@ -132,17 +180,8 @@ def _listing_view(listings: DataFrame) -> DataFrame:
     return listings.selectExpr("url_annonce", "id", "action", "* EXCEPT (url_annonce, id, action)")
 
 
-def _linked_view(listings: DataFrame, catalog: DataFrame) -> DataFrame:
-    own = (
-        "url_annonce",
-        "action",
-        "marque",
-        "modele",
-        "annee",
-        "prix_eur",
-        "kilometrage_km",
-        "match_score",
-        "scraped_date",
-    )
+def _linked_view(listings: DataFrame, catalog: DataFrame, outcome: str = "action", *times: str) -> DataFrame:
+    values = ("marque", "modele", "annee", "prix_eur", "kilometrage_km", "match_score", "scraped_date")
+    own = ("url_annonce", outcome, *values, *times)
     vehicles = catalog.selectExpr("id AS catalog_id", *(f"{c} AS catalog_{c}" for c in CATALOG_KEY), "prix_neuf_eur")
     return lookup(listings.select(*own, "catalog_id"), vehicles, ["catalog_id"]).drop("catalog_id")

@@ -56,6 +56,8 @@ CATEGORIES = ("carburant", "boite_vitesses")
 # Limits of plausible values.
 MAX_CO2 = 500
 MAX_MILEAGE = 500_000
+MIN_YEAR = 1990
+MAX_YEAR = 2029
 MIN_PRICE = 1_000
 MAX_PRICE = 80_000
 MAX_PREMIUM_PRICE = 300_000

@@ -33,8 +33,9 @@ LISTING_FIELDS = (
     "scraped_at",
 )
 
-# Tables whose columns come from the data (flags, unknown headers) may not grow wider than this.
-MAX_COLUMNS = 2_000
+# Listings may have this column, the greatest catalog id that existed for them. Brand repair and linking
+# then pass over later vehicles.
+KNOWN_UP_TO = "known_up_to"
 
 TABLES = {
     "raw_listings": """

@@ -10,10 +10,6 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds; a stream would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streaming state grows with the number of ads, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

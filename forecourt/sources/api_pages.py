@@ -38,9 +38,10 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
     """Read each fetch from page 1 until a page is short, has no total, reaches the total or fails."""
     document = parse_object(quote_numbers("body"), "data ARRAY<MAP<STRING,STRING>>, meta STRUCT<total STRING>")
     parsed = stage(
-        spread(pages.where("page >= 1").dropDuplicates(["fetch_id", "page"]))
+        spread(pages.where("page >= 1"))
         .withColumn("document", document)
         .selectExpr(
+            "monotonically_increasing_id() AS saved_no",
             "fetch_id",
             "page",
             "page_size",
@@ -52,17 +53,19 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
         )
     )
     sums = {"pages_read": "1", "records_read": "n_records"}
-    running = running_sums(parsed.drop("records"), ["fetch_id"], ["page"], sums)
-    progress = stage(running.selectExpr("fetch_id", "page", "records_read - n_records AS records_before", _ENDING))
+    # Of a page that was saved twice, one copy is chosen without shuffling its records.
+    distinct = parsed.drop("records").dropDuplicates(["fetch_id", "page"])
+    running = running_sums(distinct, ["fetch_id"], ["page"], sums).selectExpr("*", "records_read - n_records AS records_before")
+    progress = stage(running.selectExpr("saved_no", "fetch_id", "page", "records_before", _ENDING))
     outcomes = (
         progress.where("ending IS NOT NULL")
         .groupBy("fetch_id")
         .agg(F.expr("min(page) AS last_page"), F.expr("min_by(ending, page) AS outcome"))
     )
     pages_used = lookup(progress, outcomes.where("outcome = 'complete'"), ["fetch_id"], "inner", "page <= last_page")
-    offsets = pages_used.select("fetch_id", "page", "records_before")
+    offsets = pages_used.select("saved_no", "records_before")
     records = (
-        lookup(parsed.select("fetch_id", "page", "records"), offsets, ["fetch_id", "page"], "inner")
+        lookup(parsed.select("saved_no", "fetch_id", "page", "records"), offsets, ["saved_no"], "inner")
         .selectExpr("fetch_id", "page", "records_before", "posexplode(records) AS (index, record)")
         .withColumn("record", last_of_repeated_keys("record"))
         .selectExpr("fetch_id", "page", "records_before + index + 1 AS record_no", "record")

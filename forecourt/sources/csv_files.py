@@ -9,7 +9,8 @@ import io
 import re
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from functools import partial
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,15 @@ def read_csv_files(spark: SparkSession, path: str, encoding: str | None = None)
     )
 
 
-def read_csv_downloads(fetches: DataFrame) -> DataFrame:
+def read_csv_downloads(fetches: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per record of each ``csv_bytes``: fetch_id, record_no and the map ``record``.
 
     An empty cell is ``''``, a cell missing from a short record is null and surplus cells are dropped.
     Of equal headers the last counts; ``field_nos`` gives the place of each field in the header line.
+    With ``first_only``, reading a file stops at its first record, which has all its headers.
     """
     files = spread(fetches.where("csv_bytes IS NOT NULL").select("fetch_id", "declared_encoding", "csv_bytes"))
-    return files.mapInArrow(_parse_files, _RECORD).selectExpr(
+    return files.mapInArrow(partial(_parse_files, limit=1 if first_only else None), _RECORD).selectExpr(
         "fetch_id", "record_no", "field_nos", "map_from_arrays(fields, cells) AS record"
     )
 
@@ -75,11 +77,12 @@ def _records(fetch_id: int, declared_encoding: str | None, csv_bytes: bytes) ->
         yield fetch_id, record_no, field_nos, fields, [row[place] for place in places]
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_files(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     texts = pa.list_(pa.string())
     numbers = {"fetch_id": pa.int64(), "record_no": pa.int64(), "field_nos": pa.list_(pa.int32())}
     schema = pa.schema({**numbers, "fields": texts, "cells": texts})
-    records = (record for batch in batches for file in batch.to_pylist() for record in _records(**file))
+    files = (file for batch in batches for file in batch.to_pylist())
+    records = (record for file in files for record in islice(_records(**file), limit))
     for chunk in batched(records, RECORDS_PER_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)

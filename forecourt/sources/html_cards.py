@@ -5,7 +5,8 @@ runs in Python on each partition of pages. It only picks texts; reading them is
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from html import unescape
 from itertools import batched, chain
 
@@ -43,18 +44,17 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each saved page once."""
-    return pages.dropDuplicates(["page_id"])
+def extract_cards(pages: DataFrame, texts: Sequence[str] = CARD_TEXTS) -> DataFrame:
+    """One row per card of the ``pages`` that were served: its page, ``card_no`` and the wanted ``texts``."""
+    served = pages.where("http_status = 200 AND html IS NOT NULL").select("page_id", "crawl_at", "fetched_at", "html")
+    origin = "page_id BIGINT, crawl_at TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, card_no INT"
+    schema = ", ".join([origin, *(f"{text} STRING" for text in texts)])
+    return spread(served).mapInPandas(partial(_parse_pages, texts=texts), schema)
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of the distinct ``pages`` that were served: its page, ``card_no`` and ``CARD_TEXTS``."""
-    served = pages.where("http_status = 200 AND html IS NOT NULL").select("page_id", "crawl_at", "fetched_at", "html")
-    texts = ", ".join(f"{text} STRING" for text in CARD_TEXTS)
-    return spread(served).mapInPandas(
-        _parse_pages, f"page_id BIGINT, crawl_at TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, card_no INT, {texts}"
-    )
+def distinct_cards(cards: DataFrame) -> DataFrame:
+    """Each card once, though its page was saved again. This comes last, so that no markup is ever shuffled."""
+    return cards.dropDuplicates(["page_id", "card_no"])
 
 
 class _Page:
@@ -126,7 +126,8 @@ def _cards(pages: pd.DataFrame) -> Iterator[tuple]:
             yield *origin, card_no, *page.card_texts(card)
 
 
-def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_pages(batches: Iterator[pd.DataFrame], texts: Sequence[str]) -> Iterator[pd.DataFrame]:
     for pages in batches:
+        origin = [*pages.columns[:-1], "card_no"]
         for cards in batched(_cards(pages), CARDS_PER_BATCH):
-            yield pd.DataFrame(cards, columns=[*pages.columns[:-1], "card_no", *CARD_TEXTS])
+            yield pd.DataFrame(cards, columns=[*origin, *CARD_TEXTS])[[*origin, *texts]]

@@ -7,6 +7,7 @@ over many tasks. One JSON document per snapshot could be neither written nor rea
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import lookup
 from forecourt.runtime import stage
@@ -29,17 +30,19 @@ class SnapshotFolder:
         self.per = list(per)
 
     def read(self) -> DataFrame:
-        if not self._has_snapshots():
+        if not self.has_snapshots():
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(self.path)
 
-    def write(self, records: DataFrame) -> None:
-        """Replace the snapshots that ``records`` has rows for, and no others."""
+    def write(self, records: DataFrame) -> DataFrame:
+        """Replace the snapshots that ``records`` has rows for, and no others. Returns their days as read back."""
         existing = self.read()
-        records = records.select(*existing.columns)
-        if self.per and self._has_snapshots():
+        records, days = records.select(*existing.columns), F.lit(True)
+        if self.has_snapshots():
             records = stage(records)
-            records = records.unionByName(stage(self._neighbours(existing, records)))
+            days = F.col("snapshot_date").isin([day for (day,) in records.select("snapshot_date").distinct().collect()])
+            if self.per:
+                records = records.unionByName(stage(self._neighbours(existing.where(days), records)))
         (
             records.hint("rebalance", "snapshot_date")
             .sortWithinPartitions("snapshot_date", *self.per)
@@ -47,13 +50,13 @@ class SnapshotFolder:
             .partitionBy("snapshot_date")
             .json(self.path, mode="overwrite")
         )
+        return self.read().where(days)
+
+    def has_snapshots(self) -> bool:
+        return any(child.startswith("snapshot_date=") for child in Location(self.spark, self.path).children())
 
     def _neighbours(self, existing: DataFrame, records: DataFrame) -> DataFrame:
-        """The existing rows that share a day with ``records`` but belong to another snapshot."""
+        """The existing rows of other snapshots than those of ``records``."""
         key = ["snapshot_date", *self.per]
         replaced = records.select(*key).distinct().selectExpr("*", "true AS _replaced")
-        same_days = lookup(existing, replaced.select("snapshot_date").distinct(), ["snapshot_date"], "inner")
-        return lookup(same_days, replaced, key).where("_replaced IS NULL").drop("_replaced")
-
-    def _has_snapshots(self) -> bool:
-        return any(child.startswith("snapshot_date=") for child in Location(self.spark, self.path).children())
+        return lookup(existing, replaced, key).where("_replaced IS NULL").drop("_replaced")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import TABLES
-from forecourt.sources.versions import MAIN_TABLE, Version, Versions
+from forecourt.sources.loads import Load
+from forecourt.sources.versions import Version, Versions
 from forecourt.storage import Location
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,9 @@ def read_table(
 
     With ``missing_ok``, a table that does not exist counts as empty.
     """
-    version = Versions(spark, f"{folder}/{table}").latest()
-    path = f"{version.path}/{MAIN_TABLE}" if version else f"{folder}/{table}.parquet"
+    if version := Versions(spark, f"{folder}/{table}", Load).latest():
+        return version.read(schema=None if all_columns else TABLES[table])
+    path = f"{folder}/{table}.parquet"
     if missing_ok and not Location(spark, path).exists():
         return empty_table(spark, TABLES[table])
     reader = spark.read if all_columns else spark.read.schema(TABLES[table])
@@ -50,26 +52,26 @@ def read_warehouse(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return read_listings(spark, folder), read_catalog(spark, folder)
 
 
-def read_latest(versions: Versions, schema: str) -> DataFrame:
-    """The rows of the newest version; none before the first."""
-    return _read_versions(versions.spark, filter(None, [versions.latest()]), MAIN_TABLE, schema)
+def read_latest(versions: Versions, table: str, schema: str) -> DataFrame:
+    """A table of the newest version; empty before the first."""
+    return _read_versions(versions.spark, filter(None, [versions.latest()]), table, schema)
+
 
+def read_appended(versions: Versions, table: str, schema: str, tag: str = ".*") -> DataFrame:
+    """A table to which every version whose ``tag`` matches adds its own rows."""
+    return _read_versions(versions.spark, versions.complete(tag), table, schema)
 
-def read_appended(versions: Versions, table: str, schema: str) -> DataFrame:
-    """A table to which every version adds its own rows."""
-    return _read_versions(versions.spark, versions.complete(), table, schema)
 
+def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A feed as a file stream under its declared schema. New files need new names.
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a file stream under its declared schema. New files need new names."""
+    A micro-batch takes all files that have arrived, so a snapshot that is delivered whole stays whole.
+    """
     path = f"{folder}/{table}.parquet"
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{folder}/{{{table}.parquet}}"
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(TABLES[table]).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

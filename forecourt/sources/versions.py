@@ -6,12 +6,13 @@ it, and a failed run leaves the previous state in place. Nothing is ever overwri
 expire superseded tables with the storage's own retention rules.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 MAIN_TABLE = "rows"
 _COMPLETE = "_SUCCESS"
+_FACTS = "_facts.json"
 _FOLDER_NAME = re.compile(r"v(?P<number>\d{8})(-(?P<tag>.+))?")
 
 
@@ -32,17 +34,22 @@ class Version:
 
     spark: SparkSession
     path: str
+    number: int
     tag: str | None = None
     _schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
+    @cached_property
+    def facts(self) -> dict:
+        """The few values that the run noted for its readers and for the next run."""
+        file = Location(self.spark, f"{self.path}/{_FACTS}")
+        return json.loads(file.read_text()) if file.exists() else {}
+
     def tables(self) -> list[str]:
-        return [child for child in Location(self.spark, self.path).children() if child != _COMPLETE]
+        return [child for child in Location(self.spark, self.path).children() if not child.startswith("_")]
 
-    def read(self, table: str = MAIN_TABLE) -> DataFrame:
-        reader = self.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(f"{self.path}/{table}")
+    def read(self, table: str = MAIN_TABLE, schema: str | None = None) -> DataFrame:
+        known = schema or self._schemas.get(table)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(f"{self.path}/{table}")
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Add ``tables`` to a draft, side by side."""
@@ -51,35 +58,44 @@ class Version:
 
 
 class Versions:
-    """The versions kept in one folder. It takes one writer at a time."""
+    """The versions kept in one folder, as instances of ``kind``. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, kind: type[Version] = Version):
         self.spark = spark
         self.path = path
+        self.kind = kind
 
-    def complete(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
+    def complete(self, tag: str = ".*") -> Iterator[Version]:
+        """The complete versions whose tag matches a pattern, newest first."""
         for folder in reversed(self._folders()):
             path = f"{self.path}/{folder[0]}"
-            if Location(self.spark, f"{path}/{_COMPLETE}").exists():
-                yield Version(self.spark, path, folder["tag"])
+            if re.fullmatch(tag, folder["tag"] or "") and Location(self.spark, f"{path}/{_COMPLETE}").exists():
+                yield self.kind(self.spark, path, int(folder["number"]), folder["tag"])
 
     def latest(self) -> Version | None:
         return next(self.complete(), None)
 
+    def tagged(self, tag: str) -> Version | None:
+        return next(self.complete(re.escape(tag)), None)
+
+    def next_number(self) -> int:
+        return 1 + max((int(folder["number"]) for folder in self._folders()), default=0)
+
     @contextmanager
     def draft(self, tag: str | None = None) -> Iterator[Version]:
         """The next version, to write tables to. Readers see it once the block ends without an error."""
-        number = 1 + max((int(folder["number"]) for folder in self._folders()), default=0)
-        version = Version(self.spark, f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else ""), tag)
+        number = self.next_number()
+        version = self.kind(self.spark, f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else ""), number, tag)
         yield version
-        Location(self.spark, f"{version.path}/{_COMPLETE}").touch()
+        Location(self.spark, f"{version.path}/{_COMPLETE}").create()
         log.info("published %s", version.path)
 
-    def publish(self, tables: Mapping[str, DataFrame], tag: str | None = None) -> Version:
+    def publish(self, tables: Mapping[str, DataFrame], tag: str | None = None, facts: Mapping | None = None) -> Version:
         """Write ``tables`` as the next version."""
         with self.draft(tag) as version:
             version.write(tables)
+            if facts:
+                Location(self.spark, f"{version.path}/{_FACTS}").create(json.dumps(facts))
         return version
 
     def _folders(self) -> list[re.Match]:

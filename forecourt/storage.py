@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +28,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def touch(self) -> None:
-        """Create an empty file, failing if there is one already."""
-        self._files.create(self._path, False).close()
+    def create(self, text: str = "") -> None:
+        """Write a small file, failing if there is one already."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
 
 
 class OwnFolder(Location):

@@ -12,9 +12,10 @@ from forecourt.functions.sql import row_hash
 from forecourt.functions.text import is_blank
 from forecourt.runtime import stage
 from forecourt.schemas import LISTING_FIELDS, TABLES
+from forecourt.sources.loads import NextLoad
 from forecourt.sources.tables import read_appended, read_latest
-from forecourt.sources.versions import Version, Versions
-from forecourt.streaming.batches import publish_once, start
+from forecourt.sources.versions import Versions
+from forecourt.streaming.batches import start_loading
 
 # The date and hour at the start of a zone-less time with at most six digits of fraction.
 _SCRAPE_HOUR = r"\A\d{4}-\d\d-\d\dT\d\d(?=:[0-5]\d:[0-5]\d(\.\d{1,6})?\z)"
@@ -25,17 +26,12 @@ _HOUR_SCHEMA = "hour_start TIMESTAMP_NTZ, n_records BIGINT, n_late BIGINT, n_no_
 
 def stream_hourly_intake(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``hourly_intake`` current, and set aside the records that have no usable scrape time."""
-
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        versions = _versions(batch.sparkSession, output_dir)
-        publish_once(versions, tag, lambda latest: _next_tables(batch, versions, latest))
-
-    return start(feed, "intake", apply_batch, output_dir, interval)
+    return start_loading(feed, "intake", _count, output_dir, "hourly_intake", _COUNTED_SCHEMA, interval=interval)
 
 
 def hourly_intake(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per hour: the distinct records scraped in it, those landed on a later day, and those without a brand."""
-    return read_latest(_versions(spark, output_dir), _HOUR_SCHEMA)
+    return read_latest(_versions(spark, output_dir), "hours", _HOUR_SCHEMA)
 
 
 def untimed_listings(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def untimed_listings(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_appended(_versions(spark, output_dir), "untimed", TABLES["raw_listings"])
 
 
-def _next_tables(batch: DataFrame, versions: Versions, latest: Version | None) -> dict[str, DataFrame]:
+def _count(batch: DataFrame, counted: NextLoad) -> tuple[DataFrame, dict[str, DataFrame]]:
     # Cutting the text avoids date_trunc, which would pass through the session's time zone.
     hour = F.concat(F.regexp_substr("scraped_at", F.lit(_SCRAPE_HOUR)), F.lit(":00:00")).try_cast("timestamp_ntz")
     fresh = (
@@ -57,10 +53,9 @@ def _next_tables(batch: DataFrame, versions: Versions, latest: Version | None) -
         )
         .distinct()
     )
-    if latest:
+    if counted.latest:
         first, last = batch.selectExpr("min(snapshot_date)", "max(snapshot_date)").first()
-        counted = read_appended(versions, "counted", _COUNTED_SCHEMA).where(F.col("snapshot_date").between(first, last))
-        fresh = fresh.join(counted, _DIGEST, "left_anti")
+        fresh = fresh.join(counted.rows.where(F.col("snapshot_date").between(first, last)), _DIGEST, "left_anti")
     fresh = stage(fresh)
 
     timed = fresh.where("hour_start IS NOT NULL")
@@ -70,10 +65,9 @@ def _next_tables(batch: DataFrame, versions: Versions, latest: Version | None) -
         "bigint(date(hour_start) < snapshot_date) AS n_late",
         "bigint(no_brand) AS n_no_brand",
     )
-    hours = changes.unionByName(read_latest(versions, _HOUR_SCHEMA)).groupBy("hour_start")
-    return {
-        "rows": hours.agg(*(F.expr(f"sum({figure}) AS {figure}") for figure in changes.columns[1:])),
-        "counted": timed.select(*_DIGEST, "snapshot_date"),
+    hours = changes.unionByName(read_latest(counted.versions, "hours", _HOUR_SCHEMA)).groupBy("hour_start")
+    return timed.select(*_DIGEST, "snapshot_date"), {
+        "hours": hours.agg(*(F.expr(f"sum({figure}) AS {figure}") for figure in changes.columns[1:])),
         "untimed": fresh.where("hour_start IS NULL").select("untimed.*"),
     }
 

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.plans.harvest import LISTING_SCHEMA, Marketplace, read_cards
 from forecourt.runtime import stage
-from forecourt.sources.html_cards import distinct_pages, extract_cards
-from forecourt.sources.tables import read_appended
+from forecourt.sources.html_cards import extract_cards
+from forecourt.sources.loads import Load, NextLoad
+from forecourt.sources.tables import empty_table, read_appended
 from forecourt.sources.versions import Versions
-from forecourt.streaming.batches import publish_once, start
+from forecourt.streaming.batches import start_loading
 
 _PAGE_SCHEMA = "page_id BIGINT, crawl_at TIMESTAMP_NTZ, served BOOLEAN, n_cards BIGINT, n_listings BIGINT"
 
@@ -17,29 +18,27 @@ _PAGE_SCHEMA = "page_id BIGINT, crawl_at TIMESTAMP_NTZ, served BOOLEAN, n_cards
 def stream_pages(
     feed: DataFrame, output_dir: str, interval: str | None = None, site: Marketplace = Marketplace()
 ) -> StreamingQuery:
-    """Append the ``listings`` of each new page, and its yield as one of the ``pages``, to ``page_harvest``.
+    """Append the ``listings`` of each new page, and a row with its yield, to ``page_harvest``.
 
     A page may be delivered again after any delay, so no watermark could bound the memory of pages seen.
-    The ``pages`` table is that memory, on storage instead of in the executors.
+    The yields are that memory, on storage; a micro-batch looks only at those of its own crawls.
     """
 
-    def harvest(batch: DataFrame) -> dict[str, DataFrame]:
-        seen = _harvested_pages(batch.sparkSession, output_dir)
-        pages = distinct_pages(batch).join(seen, "page_id", "left_anti")
-        cards = stage(extract_cards(pages))
-        listings = read_cards(cards, site)
+    def harvest(batch: DataFrame, harvested: NextLoad) -> tuple[DataFrame, dict[str, DataFrame]]:
+        fresh = batch.selectExpr("page_id", "crawl_at", "http_status <=> 200 AS served").distinct()
+        if harvested.latest:
+            first, last = batch.selectExpr("string(min(crawl_at))", "string(max(crawl_at))").first()
+            fresh = fresh.join(harvested.rows.where(F.col("crawl_at").between(first, last)), "page_id", "left_anti")
+        cards = stage(extract_cards(batch))
+        listings = stage(read_cards(cards, site).join(fresh, "page_id", "left_semi"))
         yields = (
-            pages.selectExpr("page_id", "crawl_at", "http_status <=> 200 AS served")
-            .join(cards.groupBy("page_id").agg(F.expr("count(*) AS n_cards")), "page_id", "left")
+            fresh.join(cards.groupBy("page_id").agg(F.expr("bigint(max(card_no)) AS n_cards")), "page_id", "left")
             .join(listings.groupBy("page_id").agg(F.expr("count(*) AS n_listings")), "page_id", "left")
             .fillna(0, ["n_cards", "n_listings"])
         )
-        return {"listings": listings, "pages": yields}
+        return yields, {"listings": listings}
 
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        publish_once(_versions(batch.sparkSession, output_dir), tag, lambda _: harvest(batch))
-
-    return start(feed, "pages", apply_batch, output_dir, interval)
+    return start_loading(feed, "pages", harvest, output_dir, "page_harvest", _PAGE_SCHEMA, interval=interval)
 
 
 def harvested_listings(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -56,12 +55,10 @@ def crawl_yield(spark: SparkSession, output_dir: str) -> DataFrame:
         "sum(n_listings) AS n_listings",
         "count_if(served AND n_listings = 0) AS n_barren",
     )
-    return _harvested_pages(spark, output_dir).groupBy("crawl_at").agg(*map(F.expr, figures))
-
-
-def _harvested_pages(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_appended(_versions(spark, output_dir), "pages", _PAGE_SCHEMA)
+    yields = _versions(spark, output_dir).latest()
+    pages = yields.read() if yields else empty_table(spark, _PAGE_SCHEMA)
+    return pages.groupBy("crawl_at").agg(*map(F.expr, figures))
 
 
 def _versions(spark: SparkSession, output_dir: str) -> Versions:
-    return Versions(spark, f"{output_dir}/page_harvest")
+    return Versions(spark, f"{output_dir}/page_harvest", Load)

@@ -1,4 +1,8 @@
-"""Live price figures and price-drop alerts over the stream of raw listings."""
+"""Live price figures and price-drop alerts over the stream of raw listings.
+
+Both streams remember one small row per ad in a table on storage. A micro-batch fetches and writes only
+the rows of its own ads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +12,21 @@ from forecourt import rules
 from forecourt.functions.keys import brand_key
 from forecourt.functions.text import is_blank
 from forecourt.operators.duplicates import last_per_key
+from forecourt.operators.merge import rows_for
 from forecourt.operators.ordering import previous_value
 from forecourt.runtime import spread, stage
+from forecourt.sources.loads import NextLoad
 from forecourt.sources.tables import read_appended, read_latest
-from forecourt.sources.versions import Version, Versions
-from forecourt.streaming.batches import publish_once, start
+from forecourt.sources.versions import Versions
+from forecourt.streaming.batches import start_loading
 
 _PLAUSIBLE_PRICE = f"prix_eur BETWEEN {rules.MIN_PRICE} AND {rules.MAX_PREMIUM_PRICE}"
+_AD = ["url_annonce"]
 _SIGHTING_ORDER = ["snapshot_date", "record_id"]
+_AD_SCHEMA = "url_annonce STRING, record_id BIGINT, marque STRING, price DOUBLE"
+_COUNT_SCHEMA = "brand_key STRING, price DOUBLE, n BIGINT"
 _BRAND_SCHEMA = "brand_key STRING, n_ads BIGINT, n_priced BIGINT, avg_prix DOUBLE, min_prix DOUBLE, max_prix DOUBLE"
+_SIGHTING_SCHEMA = "record_id BIGINT, url_annonce STRING, snapshot_date DATE, prix_eur DOUBLE"
 _ALERT_SCHEMA = """
     record_id BIGINT, url_annonce STRING, snapshot_date DATE, previous_prix DOUBLE, prix_eur DOUBLE, drop_pct DOUBLE
 """
@@ -25,45 +35,26 @@ _ALERT_SCHEMA = """
 def stream_brand_figures(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``brand_figures`` current as ads are seen again with new values.
 
-    The state is one small row per ad. It is kept by an aggregate, so the sightings of a promoted ad
-    are reduced where they are read. ``build_session`` keeps that state in RocksDB, off the heap.
+    An ad that changes moves from one count of ads per brand and price to another. The figures come from
+    those counts, so that a minimum or maximum is right again when its ad leaves.
     """
-    latest = F.expr(f"max_by(struct(marque, if({_PLAUSIBLE_PRICE}, prix_eur, NULL) AS price), record_id) AS ad")
-    ads = feed.where(~is_blank("url_annonce")).groupBy("url_annonce").agg(latest).select("ad.*")
-    figures = (
-        "count(*) AS n_ads",
-        "count(price) AS n_priced",
-        "avg(price) AS avg_prix",
-        "min(price) AS min_prix",
-        "max(price) AS max_prix",
-    )
-
-    def publish(current: DataFrame, tag: str) -> None:
-        # A replay is not skipped: only reading the batch commits its state, and the figures are the same.
-        brands = current.groupBy(brand_key("marque").alias("brand_key")).agg(*map(F.expr, figures))
-        Versions(current.sparkSession, f"{output_dir}/brand_figures").publish({"rows": brands}, tag)
-
-    return start(ads, "brands", publish, output_dir, interval, mode="complete")
+    price = f"if({_PLAUSIBLE_PRICE}, prix_eur, NULL) AS price"
+    records = feed.where(~is_blank("url_annonce")).selectExpr(*_AD, "record_id", "marque", price)
+    return start_loading(records, "brands", _recount, output_dir, "brand_figures", _AD_SCHEMA, _AD, interval)
 
 
 def brand_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     """Ads and their plausible prices per brand, each ad counted as it was last recorded."""
-    return read_latest(Versions(spark, f"{output_dir}/brand_figures"), _BRAND_SCHEMA)
+    return read_latest(Versions(spark, f"{output_dir}/brand_figures"), "figures", _BRAND_SCHEMA)
 
 
 def stream_price_drops(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert to ``price_drops`` whenever an ad is seen at least 5% cheaper than the time before.
 
-    Snapshots arrive whole and in date order. The ``rows`` of each version remember every ad's last sighting.
+    Snapshots arrive whole and in date order.
     """
-
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        versions = Versions(batch.sparkSession, f"{output_dir}/price_drops")
-        publish_once(versions, tag, lambda latest: _find_drops(batch, latest))
-
-    usable = feed.where(_PLAUSIBLE_PRICE).where(~is_blank("url_annonce"))
-    sightings = usable.select("url_annonce", *_SIGHTING_ORDER, "prix_eur")
-    return start(sightings, "drops", apply_batch, output_dir, interval)
+    sightings = feed.where(_PLAUSIBLE_PRICE).where(~is_blank("url_annonce")).select(*_AD, *_SIGHTING_ORDER, "prix_eur")
+    return start_loading(sightings, "drops", _find_drops, output_dir, "price_drops", _SIGHTING_SCHEMA, _AD, interval)
 
 
 def price_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,15 +62,40 @@ def price_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_appended(Versions(spark, f"{output_dir}/price_drops"), "alerts", _ALERT_SCHEMA)
 
 
-def _find_drops(batch: DataFrame, latest: Version | None) -> dict[str, DataFrame]:
-    compared = everything = stage(spread(batch))
-    if latest:
+def _recount(batch: DataFrame, ads: NextLoad) -> tuple[DataFrame, dict[str, DataFrame]]:
+    latest = stage(last_per_key(batch, _AD, ["record_id"]))
+    known = rows_for(ads.rows, latest, _AD).selectExpr(*_AD, "struct(record_id, marque, price) AS old")
+    changed = latest.join(known, _AD, "left").where("old IS NULL OR old.record_id < record_id")
+    changed = stage(changed) if ads.latest else changed
+    moves = changed.selectExpr("marque", "price", "1L AS n").union(
+        changed.where("old IS NOT NULL").selectExpr("old.marque", "old.price", "-1L")
+    )
+    counts = (
+        moves.select(brand_key("marque").alias("brand_key"), "price", "n")
+        .union(read_latest(ads.versions, "counts", _COUNT_SCHEMA))
+        .groupBy("brand_key", "price")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 0")
+    )
+    figures = (
+        "sum(n) AS n_ads",
+        "sum(nvl2(price, n, 0)) AS n_priced",
+        "try_divide(sum(price * n), sum(nvl2(price, n, 0))) AS avg_prix",
+        "min(price) AS min_prix",
+        "max(price) AS max_prix",
+    )
+    return changed.drop("old"), {"counts": counts, "figures": counts.groupBy("brand_key").agg(*map(F.expr, figures))}
+
+
+def _find_drops(batch: DataFrame, last_seen: NextLoad) -> tuple[DataFrame, dict[str, DataFrame]]:
+    compared = stage(spread(batch))
+    if last_seen.latest:
         # A remembered sighting comes first among those of its ad, so it cannot alert again.
-        returning = latest.read().join(compared.select("url_annonce").distinct(), "url_annonce", "left_semi")
-        compared, everything = compared.unionByName(stage(returning)), everything.unionByName(latest.read())
+        returning = rows_for(last_seen.rows, compared, _AD).join(compared.select(_AD).distinct(), _AD, "left_semi")
+        compared = compared.unionByName(stage(returning))
     alerts = (
-        previous_value(compared, ["url_annonce"], _SIGHTING_ORDER, "prix_eur", into="previous_prix")
+        previous_value(compared, _AD, _SIGHTING_ORDER, "prix_eur", into="previous_prix")
         .where("20 * prix_eur <= 19 * previous_prix")
         .selectExpr("*", "(1 - prix_eur / previous_prix) * 100 AS drop_pct")
     )
-    return {"rows": last_per_key(everything, ["url_annonce"], _SIGHTING_ORDER), "alerts": alerts}
+    return last_per_key(compared, _AD, _SIGHTING_ORDER), {"alerts": alerts}

@@ -1,12 +1,15 @@
 """The refresh queries give the tables that applying every row in turn would give."""
 
+from datetime import datetime, time
+
 import pytest
 
+from forecourt.plans.change_feed import WATCHED
 from forecourt.queries import RUN_TIME, catalog, refresh
 from forecourt.rules import CATALOG_COLUMNS
 from forecourt.schemas import LISTING_FIELDS
-from tests.brute_force import deliveries, pages
-from tests.brute_force.warehouse import Warehouse, clean_catalog, flags_of
+from tests.brute_force import deliveries, grouped, pages
+from tests.brute_force.warehouse import Warehouse, clean_catalog, flags_of, stored_number
 from tests.support import assert_same_rows
 
 
@@ -126,3 +129,39 @@ def test_listing_refresh_stream(spark, data_dir, tables, warehouse):
 def test_warehouse_refresh_stream(spark, data_dir, tables, warehouse):
     expected = warehouse.load_by_day(tables["raw_catalog"], tables["raw_listings"]).listing_rows()
     assert_same_rows(refresh.warehouse_refresh_stream(spark, data_dir), expected)
+
+
+def test_refresh_handover(spark, data_dir, tables, warehouse):
+    def delivery(table, column, late):
+        return [row for row in tables[table] if (str(row[column]) >= "2026-06-16") == late]
+
+    for late, run_time in ((False, datetime(2026, 6, 16)), (True, RUN_TIME)):
+        saved = tables | {
+            "catalog_fetches": delivery("catalog_fetches", "fetched_at", late),
+            "result_pages": delivery("result_pages", "crawl_at", late),
+        }
+        landed = sorted(deliveries.landed_records(saved), key=lambda row: (row["fetch_id"], row["record_no"]))
+        if warehouse.load_catalog(in_order(row["record"] for row in landed), run_time):
+            warehouse.load_listings([row | {"last_run": 1 + 2 * late} for row in harvested_batch(saved)], run_time)
+        streamed = [row | {"last_run": 2 + 2 * late} for row in delivery("raw_listings", "snapshot_date", late)]
+        warehouse.load_by_day(delivery("raw_catalog", "snapshot_date", late), streamed)
+    expected = [{"last_run": 0} | row for row in warehouse.listing_rows()]
+    assert {row["last_run"] for row in expected} == {0, 1, 2, 3, 4}
+    assert_same_rows(refresh.refresh_handover(spark, data_dir), expected)
+
+
+def test_listing_change_feed(spark, data_dir, tables, warehouse):
+    expected, stored = [], warehouse.listings.rows
+    for day, raw in sorted(grouped(tables["raw_listings"], lambda row: row["snapshot_date"]).items()):
+        before = {url: dict(row) for url, row in stored.items()}
+        warehouse.load_listings(raw, datetime.combine(day, time()))
+        for url, row in stored.items():
+            if row.get("snapshot_date") == day:
+                row["match_score"], old = stored_number(row["match_score"], 4), before.get(url)
+                change = {
+                    "action": "updated" if old else "inserted",
+                    "changed_columns": old and ",".join(column for column in WATCHED if row[column] != old[column]),
+                    "previous_updated_at": old and old["updated_at"],
+                }
+                expected.append(row | change)
+    assert_same_rows(refresh.listing_change_feed(spark, data_dir), expected)

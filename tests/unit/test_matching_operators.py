@@ -4,7 +4,9 @@ import random
 from decimal import Decimal
 from itertools import combinations, pairwise, product
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.operators import nearest as nearest_module
 from forecourt.operators.components import connected_components
@@ -12,6 +14,7 @@ from forecourt.operators.linkage import LinkRule, link_listings
 from forecourt.operators.nearest import nearest
 from forecourt.operators.repair import repair_brands
 from forecourt.operators.similarity_join import similar_pairs
+from forecourt.schemas import KNOWN_UP_TO
 from tests.brute_force import clusters, grouped, values
 from tests.support import frame, settings, tuples_of
 
@@ -61,6 +64,33 @@ def test_a_stricter_rule_keeps_the_scores(spark, listings):
     ]
 
 
+def test_only_distinct_keys_without_an_exact_match_reach_python(spark, monkeypatch):
+    sent, search = spark.sparkContext.accumulator(0), nearest_module.closest_in_pack
+
+    def count(probes: pd.Series) -> pd.Series:
+        sent.add(len(probes))
+        return probes
+
+    counted = F.pandas_udf(count, "string")
+    monkeypatch.setattr(nearest_module, "closest_in_pack", lambda key, probe, pack: search(key, counted(probe), pack))
+    models = ["Clio", "CLIO IV", "clio 1.5 dCi", "Cliio", "CLIIO sport", " cliio"]
+    rows = [(0, brand, model, "Essence") for brand in ("Renault", "RENAULT ", "Unknown") for model in models] * 20
+    linked = link_listings(frame(spark, rows, VEHICLE_SCHEMA), frame(spark, VEHICLES, VEHICLE_SCHEMA))
+    assert tuples_of(linked.groupBy("catalog_id").count()) == [(None, 120), (1, 240)]
+    assert sent.value == 1
+
+
+def test_a_listing_sees_no_vehicle_beyond_its_horizon(spark, any_size):
+    vehicles = [(1, "Renaut", "Clo", ""), (2, "Renault", "Cleo", ""), (3, "Renault", "Clios", ""), (4, "Renault", "Clio", "")]
+    catalog = frame(spark, vehicles, VEHICLE_SCHEMA)
+    ads = spark.range(5).selectExpr(
+        f"id AS {KNOWN_UP_TO}", "'Renault' AS marque", "'Clio' AS modele", "'' AS carburant", "'renaultclio' AS nom_complet"
+    )
+    assert tuples_of(link_listings(ads, catalog), KNOWN_UP_TO, "catalog_id") == [(n, n or None) for n in range(5)]
+    repaired = repair_brands(ads.withColumn("marque", F.lit("")), catalog)
+    assert [brand for _, brand in tuples_of(repaired, KNOWN_UP_TO, "marque")] == ["renaultclio"] * 2 + ["renault"] * 3
+
+
 def test_an_empty_catalog_links_nothing(spark, listings):
     linked = link_listings(listings, frame(spark, [], VEHICLE_SCHEMA))
     assert tuples_of(linked, "catalog_id", "match_score") == [(None, 0)] * len(LINKS)

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from forecourt.operators.columns import rename_columns
+from forecourt.plans.catalog_cleaning import clean_catalog
 from forecourt.queries import dashboard, links, listings, market, profiles
+from forecourt.rules import MEASURES
+from forecourt.sources.tables import read_table
 
 
 @pytest.fixture
@@ -40,3 +44,9 @@ def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of(market.approx_price_quartiles)
     assert "GreaterThanOrEqual(annee,2005)" in plan
     assert "ReadSchema: struct<annee:int,prix_eur:decimal(10,2),carburant:string>" in plan
+
+
+def test_the_catalog_fences_reach_the_scan(plan_of):
+    plan = plan_of(lambda *source: clean_catalog(rename_columns(read_table(*source, "raw_catalog"))).survivors)
+    pushed = re.search("PushedFilters: .*", plan)[0]
+    assert all(f"GreaterThanOrEqual({measure}," in pushed for measure in MEASURES)

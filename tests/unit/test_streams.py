@@ -4,13 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
+from forecourt.sources.loads import Load
 from forecourt.sources.tables import read_catalog, read_listings, stream_table
 from forecourt.sources.versions import Versions
 from forecourt.streaming import batches, intake, pages, prices, refresh
 from tests.brute_force import monitors
 from tests.brute_force import pages as expected_pages
 from tests.brute_force.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, rows_of, write_rows
+from tests.support import assert_same_rows, frame, rows_of, tuples_of, write_rows
 
 
 @pytest.fixture
@@ -77,6 +78,63 @@ def test_last_prices_are_remembered_across_a_restart(spark, tables, deliver_in_t
     assert_same_rows(prices.price_alerts(spark, out), monitors.price_drops(raw))
 
 
+def test_a_late_batch_writes_only_its_ads_and_can_lower_a_maximum(spark, deliver_in_two):
+    def ad(record_id, url, brand, price):
+        return {"record_id": record_id, "url_annonce": url, "marque": brand, "prix_eur": price}
+
+    first = [ad(1, "a", "Kia", 5_000.0), ad(2, "b", "Kia", 9_000.0), ad(4, "c", "Seat", 7_000.0)]
+    second = [ad(5, "b", "Opel", None), ad(3, "c", "Seat", 1_000.0)]
+    out = deliver_in_two(prices.stream_brand_figures, "raw_listings", first, second)
+    assert tuples_of(Versions(spark, f"{out}/brand_figures").latest().read("loaded"), "url_annonce") == [("b",)]
+    assert tuples_of(prices.brand_figures(spark, out)) == [
+        ("kia", 1, 1, 5_000, 5_000, 5_000),
+        ("opel", 1, 0, None, None, None),
+        ("seat", 1, 1, 7_000, 7_000, 7_000),
+    ]
+
+
+def halves(rows):
+    cut = date(2026, 6, 15)
+    return [row for row in rows if row["snapshot_date"] < cut], [row for row in rows if row["snapshot_date"] >= cut]
+
+
+def test_the_catalog_stream_resumes_after_a_crash(spark, data_dir, tables, deliver_in_two):
+    def stream(feed, out):
+        return refresh.stream_catalog(feed, read_catalog(spark, data_dir, all_columns=True), out)
+
+    out = deliver_in_two(stream, "raw_catalog", *halves(tables["raw_catalog"]))
+    expected = Warehouse(tables).load_by_day(tables["raw_catalog"], []).catalog_rows()
+    latest = Versions(spark, f"{out}/stored_catalog", Load).latest()
+    assert_same_rows(latest.read().select("action", *read_catalog(spark, out).columns), expected)
+    assert latest.number == 2
+
+
+def test_the_listing_stream_resumes_after_a_crash(spark, data_dir, tables, deliver_in_two):
+    def stream(feed, out):
+        return refresh.stream_listings(feed, data_dir, read_listings(spark, data_dir), out)
+
+    out = deliver_in_two(stream, "raw_listings", *halves(tables["raw_listings"]))
+    latest = Versions(spark, f"{out}/stored_listings", Load).latest()
+    assert_same_rows(latest.read(), Warehouse(tables).load_by_day([], tables["raw_listings"]).listing_rows())
+    assert latest.number == 2
+
+
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_a_snapshot_in_two_files_is_cleaned_as_one(spark, tmp_path, interval):
+    ads = [
+        {"record_id": n, "snapshot_date": date(2026, 6, 1), "url_annonce": f"u{n}", "kilometrage_km": km}
+        for n, km in enumerate([*range(11), 400_000])
+    ]
+    for part in (0, 1):
+        write_rows(tmp_path / "raw_listings.parquet" / f"{part}.parquet", ads[part::2], "raw_listings")
+    folder, out = str(tmp_path), f"{tmp_path}/out"
+    feed = stream_table(spark, folder, "raw_listings")
+    query = refresh.stream_listings(feed, folder, read_listings(spark, folder), out, interval)
+    query.processAllAvailable()
+    batches.stop_when_idle(query)
+    assert tuples_of(read_listings(spark, out), "kilometrage_km") == [(km,) for km in range(11)]
+
+
 def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_publishing):
     schema = "record_id BIGINT, snapshot_date DATE, marque STRING, modele STRING, energie STRING"
 
@@ -116,23 +174,22 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
     )
     links = {row["url_annonce"]: row["catalog_id"] for row in expected.listing_rows()}
     assert links == {"early": None, "again": 3, "late": None}
-    assert_same_rows(Versions(spark, f"{out}/stored_listings").latest().read(), expected.listing_rows())
+    assert_same_rows(Versions(spark, f"{out}/stored_listings", Load).latest().read(), expected.listing_rows())
     assert_same_rows(read_catalog(spark, out), expected.catalog_rows())
     assert "carburant_gnv" in read_catalog(spark, out, all_columns=True).columns
     assert len(list(Versions(spark, f"{out}/stored_catalog").complete())) == 2
 
 
 def test_a_stream_on_an_interval_stops_on_request(spark, tmp_path):
-    moment = datetime(2026, 6, 1)
-    for page_id in (1, 2):
-        write_rows(
-            tmp_path / "result_pages.parquet" / f"{page_id}.parquet", [(page_id, moment, moment)], "result_pages"
-        )
-    feed = stream_table(spark, str(tmp_path), "result_pages", files_per_batch=1)
-    seen = []
+    moment, seen = datetime(2026, 6, 1), []
+    (tmp_path / "result_pages.parquet").mkdir()
+    feed = stream_table(spark, str(tmp_path), "result_pages")
     query = batches.start(
         feed, "test", lambda batch, tag: seen.append((tag, batch.count())), f"{tmp_path}/out", "1 second"
     )
-    query.processAllAvailable()
+    for page_id in (1, 2):
+        arrival = frame(spark, [(page_id, moment, moment)], "result_pages").coalesce(1)
+        arrival.write.parquet(f"{tmp_path}/result_pages.parquet", mode="append")
+        query.processAllAvailable()
     batches.stop_when_idle(query)
     assert (query.isActive, query.exception(), seen) == (False, None, [("test-0", 1), ("test-1", 1)])

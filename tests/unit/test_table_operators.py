@@ -16,8 +16,9 @@ from forecourt.operators.lookup import lookup
 from forecourt.operators.merge import insert_ignore, net_changes, upsert, widen
 from forecourt.operators.ordering import number_rows, previous_value, running_sums
 from forecourt.operators.outliers import SequentialFences, with_fences
-from forecourt.operators.quantiles import quantiles
-from forecourt.runtime import SMALL_TABLE_SETTING
+from forecourt.operators.quantiles import collect_quantiles, quantiles
+from forecourt.plans.stored import StoredTable
+from forecourt.runtime import SMALL_TABLE_SETTING, stage
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, frame, settings, tuples_of
 
@@ -111,6 +112,23 @@ def test_quantiles_of_a_large_table_from_its_value_counts(spark, n_groups, n_val
         assert_same_rows(quantiles(frame(spark, rows, SKEWED_SCHEMA), "value", {"q1": 0.25}, ["key"]), expected)
 
 
+def test_bracketed_quantiles_are_exact_after_several_passes(spark):
+    draw, points = np.random.default_rng(1), {"least": 0, "q1": 0.25, "near_q1": 0.2501, "q3": 0.75, "greatest": 1}
+    groups = {
+        "distinct": draw.lognormal(0, 3, 300_002),
+        "ties": draw.integers(-2, 3, 5_000),
+        "half ties": np.append(draw.normal(0, 1, 3_000), np.full(3_000, -0.2)),
+        "a gap at the rank": np.repeat([1, 9], [2_500, 7_500]),
+        "two": np.array([3, 4]),
+        "one": np.array([5]),
+    }
+    rows = frame(spark, [(0, key, float(v)) for key, values in groups.items() for v in values], SKEWED_SCHEMA)
+    with settings(spark, {SMALL_TABLE_SETTING: "-1"}):
+        found = collect_quantiles(stage(rows), "value", points, "key", 330_000)
+    expected = [dict(zip(points, np.quantile(v, list(points.values()))), key=k, n=len(v)) for k, v in groups.items()]
+    assert_same_rows([row.asDict() for row in found], expected)
+
+
 def test_the_overall_median_is_taken_after_the_group_fill(spark, any_size):
     rows = [(1, "a", 10.0), (2, "a", None), (3, "a", None), (4, "b", 20.0), (5, "b", 30.0), (6, "c", None)]
     filled = impute_medians(frame(spark, rows, f"{SKEWED_SCHEMA}, blank DOUBLE"), ["value", "blank"], ["key"])
@@ -146,7 +164,7 @@ def test_choosing_rows(spark):
     assert tuples_of(last_per_key(rows, ["key"], ["id"]), "id", "value") == [(3, None)]
 
 
-def test_upsert(spark, any_size):
+def test_upsert(spark, any_size, tmp_path):
     old, first, second = (datetime(2026, 1, day) for day in (1, 2, 3))
     table = frame(
         spark,
@@ -157,14 +175,19 @@ def test_upsert(spark, any_size):
     changes = net_changes(
         frame(spark, batch, "record_id INT, key STRING, value INT, updated_at TIMESTAMP_NTZ"), ["key"]
     )
-    merged = upsert(table, changes, ["key"])
+
+    def merge(tag):
+        stored = StoredTable(str(tmp_path), "table", table)
+        return stored.publish(upsert(stored.rows, changes, ["key"], stored.last_id), {}, tag).read()
+
+    merged = merge("stream-0")
     assert tuples_of(merged) == [
         (3, "b", 2, "own", old, old, "kept"),
         (7, "a", None, "own", old, second, "updated"),
         (8, "z", 8, None, first, second, "inserted"),
         (9, "c", 7, None, second, second, "inserted"),
     ]
-    assert tuples_of(upsert(merged, changes, ["key"])) == tuples_of(merged)
+    assert tuples_of(merge("stream-1")) == tuples_of(merged)
 
 
 def test_insert_ignore(spark):
@@ -186,11 +209,6 @@ def test_values_with_one_snake_form_share_a_flag(spark):
     assert tuples_of(encoded) == [(None, 0, 1, 0), ("", 1, 0, 0), ("M 6", 0, 0, 1), ("m-6", 0, 0, 1)]
 
 
-def test_too_many_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        one_hot(spark.range(5_000).selectExpr("string(id) AS gear"), ["gear"])
-
-
 def test_columns_of_one_name_merge_from_the_left(spark):
     rows = frame(spark, [(None, "b", "x"), ("", "b", "y")], "a STRING, b STRING, c STRING")
     renamed = columns.rename_columns(rows.toDF("Modèle", "LIB_MOD", "N°. 1"))
