@@ -78,4 +78,5 @@ def _values(tree: Split | float, features: np.ndarray) -> np.ndarray:
 def _sql(tree: Split | float, features: str) -> str:
     if isinstance(tree, float):
         return f"({tree}D)"
-    return f"IF({features}[{tree.feature}] <= {tree.limit}D, {_sql(tree.below, features)}, {_sql(tree.above, features)})"
+    below, above = _sql(tree.below, features), _sql(tree.above, features)
+    return f"IF({features}[{tree.feature}] <= {tree.limit}D, {below}, {above})"

@@ -83,7 +83,7 @@ SELECT start, token FROM state WHERE settled
 """
 
 DECODE = """
-SELECT text, unhex(string_agg(coalesce(hex, error('unknown token id ' || coalesce(id::TEXT, 'null'))), '' ORDER BY place))
+SELECT text, unhex(string_agg(coalesce(hex, error(concat('unknown token id ', id))), '' ORDER BY place))
 FROM tokens LEFT JOIN vocabulary USING (id)
 GROUP BY text
 """
@@ -152,7 +152,9 @@ class ByteBpe:
         with _database(vocabulary=self._vocabulary) as database:
             for part in slices(lengths, ROWS_PER_QUERY):
                 ids, text = lists[part].flatten(), part.start + owners(offsets_of(lengths[part]))
-                database.register("tokens", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int32), "id": ids}))
+                database.register(
+                    "tokens", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int32), "id": ids})
+                )
                 for place, content in database.execute(DECODE).fetchall():
                     decoded[place] = content
         return pa.array(decoded, pa.binary())

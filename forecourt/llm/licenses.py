@@ -91,16 +91,18 @@ def _reading(wanted: LicenseScan, vocabulary: Sequence[str]) -> str:
     lowered = f"translate({TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     starts = f"filter({indices('size(words)')}, i -> words[i] IN ({literals(words[0] for _, words in phrases)}))"
     standing = ", ".join(
-        f"IF(slice(words, i + 1, {len(words)}) = array({literals(words)}), struct(i AS word, {literal(label)} AS label), NULL)"
+        f"IF(slice(words, i + 1, {len(words)}) = array({literals(words)}), "
+        f"struct(i AS word, {literal(label)} AS label), NULL)"
         for label, words in phrases
     )
     n_blocks = f"CAST(greatest(ceil(size(words) / {wanted.stride}) - 1, 1) AS INT)"
     block = f"slice(words, b * {wanted.stride} + 1, {2 * wanted.stride})"
+    tokens = f"array_distinct(filter({block}, word -> word IN ({literals(vocabulary)})))"
     return let(
         f"""struct(
             CAST(size(words) AS BIGINT) AS n_words,
             flatten(transform({starts}, i -> array_compact(array({standing})))) AS mentions,
-            transform({indices(n_blocks)}, b -> array_distinct(filter({block}, w -> w IN ({literals(vocabulary)})))) AS blocks)""",
+            transform({indices(n_blocks)}, b -> {tokens}) AS blocks)""",
         words=f"regexp_extract_all({lowered}, {literal(WORD)}, 0)",
     )
 

@@ -49,7 +49,8 @@ class Generator(NamedTuple):
 
 
 def passes_luhn(digits: str) -> str:
-    weighted = f"transform(split(reverse({digits}), ''), (d, i) -> IF(i % 2 = 0, ascii(d) - 48, {DOUBLED}[ascii(d) - 48]))"
+    worth = f"IF(i % 2 = 0, ascii(d) - 48, {DOUBLED}[ascii(d) - 48])"
+    weighted = f"transform(split(reverse({digits}), ''), (d, i) -> {worth})"
     return f"aggregate({weighted}, 0, (total, d) -> total + d) % 10 = 0"
 
 
@@ -75,15 +76,17 @@ VALIDATED = (
 PROPOSED = (
     Generator(
         "email",
-        "contains(content, '@') OR contains(content, '[at]') OR contains(content, '(at)') OR contains(content, ' dot ')",
-        r"(?<![\w.+-])[\w.+-]++(?: ?(?:@|\[at]|\(at\)) ?| at (?=[\w-]++ dot ))[\w-]++(?:(?:\.| ?[\[(]dot[])] ?| dot )[\w-]++)++",
+        " OR ".join(f"contains(content, '{sign}')" for sign in ("@", "[at]", "(at)", " dot ")),
+        r"(?<![\w.+-])[\w.+-]++(?: ?(?:@|\[at]|\(at\)) ?| at (?=[\w-]++ dot ))"
+        r"[\w-]++(?:(?:\.| ?[\[(]dot[])] ?| dot )[\w-]++)++",
     ),
     Generator("ip", "contains(content, ':')", r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{0,4}){2,7}(?![\w:])"),
     Generator("card", "has_digit", r"(?<!\w)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{1,4})?(?!\w)"),
     Generator(
         "phone",
         "has_digit",
-        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?(?:\d{7,11}|\d{1,5}([ .-])\d{2,8}(?:\1\d{2,4}){0,3})(?!\w)",
+        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?"
+        r"(?:\d{7,11}|\d{1,5}([ .-])\d{2,8}(?:\1\d{2,4}){0,3})(?!\w)",
     ),
     Generator("ssn", "has_digit", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?![\w-])"),
     Generator("iban", "has_digit", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),

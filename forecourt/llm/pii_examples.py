@@ -25,7 +25,11 @@ CASES = (
     ("email", ("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org", "~~~~ at ~~~~~~~ dot net"), NEUTRAL),
     ("email", ("~~~~## @ ~~~~~.de", "~~~~~~@~~~~.~~~~~~.fr"), ("mail me: {}", "contact {} today", *NEUTRAL)),
     (None, ("~~~~~~ @ #.##", "## @ ##.##", "~~~~~@#.##.#"), NEUTRAL),
-    ("ip", ("2001:db8:&&&&:&&&:&&&&:&&&&:&&&:&&&&", "fe80::&&&&:&&&:&&&&", "2001:db8::&&"), ("client {} left", *NEUTRAL)),
+    (
+        "ip",
+        ("2001:db8:&&&&:&&&:&&&&:&&&&:&&&:&&&&", "fe80::&&&&:&&&:&&&&", "2001:db8::&&"),
+        ("client {} left", *NEUTRAL),
+    ),
     (None, ("1#:%#:%#", "#:0#:1#", "add::bee", "a::f"), ("from {} on", *NEUTRAL)),
     ("card", ("4##############!", "5###.####.####.###!", "37## ###### ####!", "4###-####-####-###!"), NEUTRAL),
     ("card", ("4###############", "5### #### #### ####", "4##############!"), ("my card is {}", "Visa: {}, valid")),
@@ -40,10 +44,18 @@ CASES = (
     (None, ("%.##.####", "%##.%##.%##.9##", "1# %# %# %#"), ("version {}", *NEUTRAL)),
     ("ssn", ("%##-##-####",), ("SSN {}", *NEUTRAL)),
     ("ssn", ("%########", "%## ## ####"), ("SSN: {}", "social security number is {}.")),
-    ("iban", ("DE## #### #### #### #### ##", "FR#########################", "GB##^^^^##############"), ("IBAN {}", *NEUTRAL)),
+    (
+        "iban",
+        ("DE## #### #### #### #### ##", "FR#########################", "GB##^^^^##############"),
+        ("IBAN {}", *NEUTRAL),
+    ),
     (None, ("^^##^^^^####", "^^## ^^^^ ^^^^"), NEUTRAL),
     ("secret", ("AKIA" + "^" * 16, "AKIA^^%^^^^%^^^^^%^^", "ghp_" + "*" * 36, "sk_live_" + "*" * 24), NEUTRAL),
-    ("secret", ("&" * 18, "&" * 40, "*" * 32, "^~~~~~##", "~~~#~~#~~~"), ("password={} and", 'token = "{}"', "api_key: {}")),
+    (
+        "secret",
+        ("&" * 18, "&" * 40, "*" * 32, "^~~~~~##", "~~~#~~#~~~"),
+        ("password={} and", 'token = "{}"', "api_key: {}"),
+    ),
     (None, ("&" * 32, "&" * 40, "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&"), ("commit {}", "sha1: {}", *NEUTRAL)),
     (None, ("~~~~~~~~", "^~~~~~~~~~", "~~~~~-~~~~~~-20##-~~~~"), ("password: {} field", "name={}", *NEUTRAL)),
     (None, ("^~~~~~##", "~~~~~~.~~~/~~~#"), ("title: {}", "https://{}", "id={}")),
@@ -70,6 +82,8 @@ def invented_examples(spark: SparkSession, per_sentence: int = 12) -> DataFrame:
         .selectExpr("id", "sentence", "parts.*")
         .toDF("id", "sentence", "kind", "shape", "before", "after")
         .selectExpr("*", f"array_join(transform(split(shape, ''), (c, i) -> CASE c {drawn} ELSE c END), '') AS filled")
-        .selectExpr("*", f"IF(endswith(shape, '!'), filter({endings}, value -> {passes_luhn(DIGITS)})[0], filled) AS chosen")
+        .selectExpr(
+            "*", f"IF(endswith(shape, '!'), filter({endings}, value -> {passes_luhn(DIGITS)})[0], filled) AS chosen"
+        )
         .selectExpr("before || chosen || after AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
     )

@@ -61,7 +61,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: counts and a digest of the validated spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: str) -> str:
-        keyed = f"transform({spans}, s -> struct(array_position(array({literals(KINDS)}), s.kind), s.start, s.end, s.kind))"
+        kind_no = f"array_position(array({literals(KINDS)}), s.kind)"
+        keyed = f"transform({spans}, s -> struct({kind_no}, s.start, s.end, s.kind))"
         return f"array_join(transform(sort_array({keyed}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     found = pii.default_model(spark).find(_texts(spark, data_dir))
@@ -91,7 +92,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def unwrapped(df: DataFrame, *results: str | Column) -> DataFrame:
     """The columns inside ``row`` and then ``results``. A result takes the place of a column of its name."""
     both = df.select("row", F.struct(*results).alias("result"))
     columns = {
-        field.lower(): f"{part}.{name(field)}" for part in ("row", "result") for field in both.schema[part].dataType.names
+        field.lower(): f"{part}.{name(field)}"
+        for part in ("row", "result")
+        for field in both.schema[part].dataType.names
     }
     return both.selectExpr(*columns.values())
 

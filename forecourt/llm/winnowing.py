@@ -15,9 +15,11 @@ from forecourt.llm.rows import TEXT
 GRAM_TOKENS = 5
 WINDOW = 8
 # White space and punctuation: the ASCII, Latin-1, general and CJK ranges.
-NOISE = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF -⁯　-〿"
-# A token is a word of an alphabetic script, or one character of a script that is written without spaces.
-TOKEN = rf"[a-z0-9\xC0-෿Ḁ-῿]+|[^{NOISE}]"
+NOISE = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F"
+# Digits and the alphabets from Latin to Sinhala, with the extensions of Latin and Greek.
+SPACED_SCRIPTS = r"a-z0-9\xC0-\u0DFF\u1E00-\u1FFF"
+# A token is a word of such a script, or any one other character, since most others are written without spaces.
+TOKEN = f"[{SPACED_SCRIPTS}]+|[^{NOISE}]"
 
 
 def fingerprint(docs: DataFrame, k: int = GRAM_TOKENS, window: int = WINDOW) -> DataFrame:
@@ -36,7 +38,10 @@ def winnow(text: str, k: int = GRAM_TOKENS, window: int = WINDOW) -> Column:
     too_short = "slice(array(xxhash64(tokens)), 1, size(tokens))"
     n_windows = f"greatest(size(grams) - {window - 1}, least(size(grams), 1))"
     # The hashes are read backwards, so the first minimum of a window is its rightmost.
-    minimum = let("size(grams) - i - CAST(array_position(seen, array_min(seen)) AS INT)", seen=f"slice(backwards, i + 1, {window})")
+    minimum = let(
+        "size(grams) - i - CAST(array_position(seen, array_min(seen)) AS INT)",
+        seen=f"slice(backwards, i + 1, {window})",
+    )
     return F.expr(
         let(
             "transform(chosen, position -> named_struct('position', position, 'hash', grams[position]))",

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "Two words",
     "\n\nblank\n\nblank\n\n",
     "It's 2024: they'll say ÉTÉ, Straße and İstanbul...  K\x1c\x85end ",
-    "日本語のテキスト 😀😀 é ́x\x00y ﻿",
+    "日本語のテキスト 😀😀 é \u0301x\x00y \ufeff",
     "<|endoftext|> #*$%&|<> !!! 'S ''s",
 ]
 
@@ -23,7 +23,10 @@ ODD_TEXTS = [
 def prose(seed: int, n_words: int, line_words: int = 0) -> str:
     """Random words in sentences, on one line or on lines of ``line_words``."""
     draw = random.Random(seed)
-    words = ["".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) + draw.choice(("", "", "", "", ",", ".")) for _ in range(n_words)]
+    words = [
+        "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) + draw.choice(("", "", "", "", ",", "."))
+        for _ in range(n_words)
+    ]
     width = line_words or max(n_words, 1)
     return "\n".join(" ".join(words[i : i + width]) for i in range(0, n_words, width))
 

@@ -27,9 +27,13 @@ def encode():
 
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, codec, encode):
     draw = random.Random(1)
-    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "　", "a", "aa", "é", "'s", "'", "1", "²", ".", "語", "😀"]
+    parts = [
+        " ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u3000", "a", "aa", "é", "'s", "'", "1", "²", ".", "語", "😀"
+    ]
     mixed = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(1500)]
-    long_words = ["a" * 50_001, "ab" * 5_000, "=" * 999 + " " * 999, *("".join(draw.choices("aeht", k=n)) for n in (64, 65, 3000))]
+    long_words = [
+        "a" * 50_001, "ab" * 5_000, "=" * 999 + " " * 999, *("".join(draw.choices("aeht", k=n)) for n in (64, 65, 3000))
+    ]
     texts = [*ODD_TEXTS, *mixed, *long_words]
     rows = by_id(codec.encode(documents(spark, texts)).withColumn("decoded", codec.decode("ids")))
     for text, row in zip(texts, rows, strict=True):

@@ -18,7 +18,12 @@ def test_the_query_finds_every_mention(spark, corpus_dir, corpus_texts):
     rows = by_id(queries.license_findings(spark, corpus_dir))
     for row, (doc_id, text) in zip(rows, sorted(corpus_texts.items()), strict=True):
         words = words_of(text)
-        found = {i: label for name, label in NAMES.items() for i in range(len(words)) if words[i : i + len(name.split())] == name.split()}
+        found = {
+            i: label
+            for name, label in NAMES.items()
+            for i in range(len(words))
+            if words[i : i + len(name.split())] == name.split()
+        }
         places = (len(found), min(found, default=None), max(found, default=None))
         assert row[:6] == (doc_id, len(words), *places, ",".join(sorted(set(found.values()))))
         assert set(found.values()) <= set(row.labels.split(",")) and 0 <= row.score <= 1

@@ -14,8 +14,14 @@ def brute_force(texts: list[str]) -> list[str]:
         lines = text.split("\n")
         hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
         rolled = [((a << 1 ^ b) + 2**63) % 2**64 for a, b in zip(hashes, hashes[1:])]
-        inner = [i + 2 for i in range(len(rolled) - 2) if rolled[i] < rolled[i + 1] and (not i or rolled[i] < rolled[i - 1])]
-        spans = [(a, b) for a, b in zip([0, *inner], [*inner, len(lines)]) if sum(bool(x.encode().split()) for x in lines[a:b]) > 1]
+        inner = [
+            i + 2 for i in range(len(rolled) - 2) if rolled[i] < rolled[i + 1] and (not i or rolled[i] < rolled[i - 1])
+        ]
+        spans = [
+            (a, b)
+            for a, b in zip([0, *inner], [*inner, len(lines)])
+            if sum(bool(x.encode().split()) for x in lines[a:b]) > 1
+        ]
         spans += [(i, i + 1) for i, line in enumerate(lines) if len(line.encode().split()) > 50]
         removed = set()
         for a, b in sorted(spans):

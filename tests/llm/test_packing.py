@@ -30,7 +30,7 @@ def library_ids(path: str, texts) -> list[list[int]]:
 @pytest.mark.parametrize("name, by_word", [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, by_word):
     draw, path = random.Random(1), queries.tokenizer_file(name)
-    parts = [*" \n\xa0\x1caBéÉßΣİ1.,'!<=≠\\_語😀", "́", "̸", " ", "'s", "the"]
+    parts = [*" \n\xa0\x1caBéÉßΣİ1.,'!<=≠\\_語😀", "\u0301", "\u0338", " ", "'s", "the"]
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(4000))]
     tokenizer = WordTokenizer(Path(path).read_text())
     assert tokenizer.by_word == by_word
@@ -42,7 +42,9 @@ def test_every_token_is_in_one_piece_and_sequences_are_full(spark, corpus_dir, c
     taken, filled = Counter(), Counter()
     for piece in queries.packed_pieces(spark, corpus_dir).orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
-        assert (piece.start, piece.offset, piece.doc_tokens) == (taken[piece.doc_id], filled[piece.sequence_id], len(own))
+        assert (piece.start, piece.offset, piece.doc_tokens) == (
+            taken[piece.doc_id], filled[piece.sequence_id], len(own)
+        )
         assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own[piece.start :][: piece.length]))
         taken[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
@@ -57,7 +59,9 @@ def test_scores_follow_the_bm25_formula(spark):
 
     def weight(term: str, bag: Counter) -> float:
         n = sum(term in other for other in bags)
-        return math.log(1 + (40 - n + 0.5) / (n + 0.5)) * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+        return math.log(1 + (40 - n + 0.5) / (n + 0.5)) * bag[term] * 2.2 / (
+            bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        )
 
     index = ShardIndex(pa.array(texts[:20]), Corpus.of(documents(spark, texts)))
     expected = [sum(weight(term, bag) for term in bags[7]) for bag in bags[:20]]

@@ -37,7 +37,9 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 def test_validated_spans_equal_plain_patterns(spark, pii_model):
     draw = random.Random(1)
     parts = [*"..--  +@(_😀é", "a", "b.c", "a@b.c", "0", "1.", "25.", "256", "0007", "4242", "4242 4242", "+1 202"]
-    texts = ["".join(draw.choices(parts, k=draw.randint(0, 50))) for _ in range(2000)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 50))) for _ in range(2000)] + [
+        "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"
+    ]
     kinds = set()
     for text, row in zip(texts, by_id(pii_model.find(documents(spark, texts))), strict=True):
         assert sorted(span[:3] for span in row.spans if span.validated) == sorted(strict_spans(text))
@@ -54,7 +56,8 @@ def test_format_and_context_decide_what_is_redacted(spark, pii_model):
         "x 4242424242424242 192.0.2.17 y": "x [CARD] [IP] y",
         "her SSN is 987654321, born 1980-04-12": "her SSN is [SSN], born 1980-04-12",
         "host 2001:db8::8a2e:370:7334 at 12:30:45": "host [IP] at 12:30:45",
-        'set password=3f9a1c77be20d4aa51 and token = "9c1185a5c5e9fc54612808977ee8f548b2258d31"': 'set password=[SECRET] and token = "[SECRET]"',
+        "set password=3f9a1c77be20d4aa51 first": "set password=[SECRET] first",
+        'token = "9c1185a5c5e9fc54612808977ee8f548b2258d31"': 'token = "[SECRET]"',
         "+1 202.555.10.47": "[PHONE]",
     }
     harmless = [
@@ -71,13 +74,17 @@ def test_format_and_context_decide_what_is_redacted(spark, pii_model):
 def test_accuracy_on_values_that_were_not_learned(spark, pii_model):
     unseen = invented_examples(spark, 15).join(invented_examples(spark), "text", "left_anti")
     rows = pii_model.find(unseen.withColumnRenamed("spans", "truth")).collect()
-    caught = [any(s.start <= row.truth[0].start and s.end >= row.truth[0].end for s in row.spans) for row in rows if row.truth]
+    caught = [
+        any(s.start <= row.truth[0].start and s.end >= row.truth[0].end for s in row.spans) for row in rows if row.truth
+    ]
     assert np.mean(caught) > 0.97
     assert np.mean([any(not span.validated for span in row.spans) for row in rows if not row.truth]) < 0.03
 
 
 def test_very_long_runs_and_very_many_spans(spark, pii_model):
-    texts = ["7" * 200_000, "1 " * 50_000, "a" * 200_000 + "@", "a@" + "b." * 100_000 + "c", "é x@example.com " * 20_000]
+    texts = [
+        "7" * 200_000, "1 " * 50_000, "a" * 200_000 + "@", "a@" + "b." * 100_000 + "c", "é x@example.com " * 20_000
+    ]
     rows = by_id(pii_model.redact(documents(spark, texts)))
     assert [row.text for row in rows] == [*texts[:3], "[EMAIL]", "é [EMAIL] " * 20_000]
 
@@ -105,7 +112,9 @@ def test_trees_learn_an_interaction_and_compile_to_sql(spark):
 
 
 def test_the_query_digests_the_validated_spans(spark, corpus_dir, corpus_texts):
-    for row, (_, text) in zip(by_id(queries.personal_data_spans(spark, corpus_dir)), sorted(corpus_texts.items()), strict=True):
+    for row, (_, text) in zip(
+        by_id(queries.personal_data_spans(spark, corpus_dir)), sorted(corpus_texts.items()), strict=True
+    ):
         listed = [":".join(map(str, span)) for span in strict_spans(text)]
         assert list(row[1:5]) == [sum(span.startswith(kind) for span in listed) for kind in STRICT]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()

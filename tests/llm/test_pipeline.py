@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         kept.append(sorted(row.doc_id for row in docs.collect()))
     assert kept == [[1, 2, 3, 4, 5, 5, 8], [1, 2, 3, 4, 5, 5], [1, 2, 3, 5], [1, 2, 3, 5]]
     expected = {1: texts[1], 2: prose(3, 80), 3: long, 5: f"{prose(4, 70)} [EMAIL]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {i: (t, len(t)) for i, t in expected.items()}
+    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {
+        i: (t, len(t)) for i, t in expected.items()
+    }
 
 
 def test_a_run_packs_most_of_the_samples(spark, corpus_dir, corpus_texts):
