@@ -37,7 +37,9 @@ def broken_rules(listings: DataFrame, catalog: DataFrame, rule: LinkRule = LinkR
     own = listings.withColumns({"fuel_family": family, "bad_price": implausible_price()})
     linked = with_loss(own, catalog.select("id", "prix_neuf_eur", family.alias("catalog_family")))
     vehicles = catalog.withColumn("blank_name", is_blank("marque") | is_blank("modele"))
-    return _breaches(vehicles, "stored_catalog", vehicle_rules).union(_breaches(linked, "stored_listings", listing_rules))
+    return _breaches(vehicles, "stored_catalog", vehicle_rules).union(
+        _breaches(linked, "stored_listings", listing_rules)
+    )
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def schema_drift(landed: DataFrame) -> DataFrame:
     snapshots = stage(
         landed.select(*SNAPSHOT, "record_count")
         .distinct()
-        .selectExpr("*", f"lag(snapshot_date) {in_order} AS previous_date", f"lead(snapshot_date) {in_order} AS next_date")
+        .selectExpr(
+            "*", f"lag(snapshot_date) {in_order} AS previous_date", f"lead(snapshot_date) {in_order} AS next_date"
+        )
     )
     columns = stage(
         canonical_cells(landed.select(*SNAPSHOT, "record_no", "record"), SNAPSHOT)

@@ -5,7 +5,6 @@ their distinct spellings and those to their distinct keys, which are resolved on
 threshold join, and a model is compared only with those of its brand.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,7 +110,8 @@ def _horizon(df: DataFrame) -> list[str]:
 
 
 def _brand_names(df: DataFrame) -> DataFrame:
-    return stage(df.select("marque").distinct().select(brand_key("marque").alias("name")).distinct()).where("name != ''")
+    keys = df.select("marque").distinct().select(brand_key("marque").alias("name"))
+    return stage(keys.distinct()).where("name != ''")
 
 
 def _resolve_keys(keys: DataFrame, vehicles: DataFrame, brand_pairs: DataFrame, rule: LinkRule) -> DataFrame:
@@ -123,7 +123,8 @@ def _resolve_keys(keys: DataFrame, vehicles: DataFrame, brand_pairs: DataFrame,
         written = keys.select(KNOWN_UP_TO, "brand_key").distinct()
         close = lookup(written, close, ["brand_key"], "inner", f"since <= {KNOWN_UP_TO}")
     brands = close.groupBy(*horizon, "brand_key").agg(
-        F.expr("min_by(catalog_brand, struct(-score, catalog_brand)) AS catalog_brand"), F.max("score").alias("brand_score")
+        F.expr("min_by(catalog_brand, struct(-score, catalog_brand)) AS catalog_brand"),
+        F.max("score").alias("brand_score"),
     )
     branded = lookup(keys, brands, [*horizon, "brand_key"])
     best = nearest(branded, "model_key", vehicles, ["catalog_brand"], FUELS_AGREE, *horizon)

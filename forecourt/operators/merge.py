@@ -53,7 +53,9 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], last_id: in
         changes = measured(changes)
     given = set(changes.columns) - {"created_at"}
     own = [column for column in table.columns if column not in given]
-    stored = with_key_hash(rows_for(table, changes, key), key).select("_hash", *key, F.expr(f"struct({names(own)}) AS _old"))
+    stored = with_key_hash(rows_for(table, changes, key), key).select(
+        "_hash", *key, F.expr(f"struct({names(own)}) AS _old")
+    )
     matched = stage(changes.join(stored, ["_hash", *key], "left"))
 
     updated = matched.where("_old IS NOT NULL").selectExpr("* EXCEPT (_old, created_at)", "_old.*")

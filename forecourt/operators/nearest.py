@@ -44,7 +44,9 @@ def nearest(
     names = measured(candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label")))
     allowed = f"({where}) AND label <= {name(up_to)}" if up_to else where
     verbatim = names.where("name != ''").withColumnRenamed("name", column)
-    tried = lookup(probes, verbatim, [*block, column], where=allowed).groupBy(*probes.columns).agg(F.min("label").alias("_same"))
+    tried = lookup(probes, verbatim, [*block, column], where=allowed).groupBy(*probes.columns).agg(
+        F.min("label").alias("_same")
+    )
     if not can_broadcast(names):
         # A join by shuffle reads the probes once more, to find the hot blocks.
         tried = spread(stage(tried))

@@ -43,7 +43,9 @@ def repair_brands(listings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _search_lists(titled: DataFrame, brands: DataFrame) -> DataFrame:
     """For brands measured to be few: a list per initial. Among prefixes of one text, the greatest is the longest."""
-    lists = brands.groupBy(F.expr("left(brand, 1) AS _initial")).agg(F.expr("collect_list(struct(brand, since)) AS _list"))
+    lists = brands.groupBy(F.expr("left(brand, 1) AS _initial")).agg(
+        F.expr("collect_list(struct(brand, since)) AS _list")
+    )
     longest = "array_max(filter(_list, b -> startswith(_title, b.brand) AND b.since <= _horizon).brand) AS _brand"
     listed = lookup(titled.withColumn("_initial", F.expr("left(_title, 1)")), lists, ["_initial"])
     return listed.selectExpr("* EXCEPT (_initial, _list)", longest)
@@ -59,4 +61,6 @@ def _join_prefixes(titled: DataFrame, brands: DataFrame) -> DataFrame:
         .where("n > 0")
     )
     found = lookup(prefixes, brands, ["brand"], "inner", "since <= _horizon")
-    return lookup(titled, found.groupBy("_title", "_horizon").agg(F.max("brand").alias("_brand")), ["_title", "_horizon"])
+    return lookup(
+        titled, found.groupBy("_title", "_horizon").agg(F.max("brand").alias("_brand")), ["_title", "_horizon"]
+    )

@@ -67,12 +67,17 @@ def _sightings(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def _compared(sightings: DataFrame, table: StoredTable) -> DataFrame:
     """Add each URL's id and compare with its previous load. A window here holds one row per day."""
     values = f"struct({names([*WATCHED, 'updated_at'])})"
-    stored = rows_for(table.rows, sightings, LISTING_KEY).selectExpr(*LISTING_KEY, "id", "created_at", f"{values} AS _stored")
+    stored = rows_for(table.rows, sightings, LISTING_KEY).selectExpr(
+        *LISTING_KEY, "id", "created_at", f"{values} AS _stored"
+    )
     urls = net_changes(sightings.selectExpr(*LISTING_KEY, "_arrival AS record_id", "updated_at"), LISTING_KEY)
     differing = ", ".join(f"if({column} <=> _before.{column}, NULL, '{column}')" for column in WATCHED)
     return (
         sightings.join(upsert(stored, urls, LISTING_KEY, table.last_id), list(LISTING_KEY))
-        .selectExpr("*", f"coalesce(lag({values}) OVER (PARTITION BY url_annonce, id ORDER BY snapshot_date), _stored) AS _before")
+        .selectExpr(
+            "*",
+            f"coalesce(lag({values}) OVER (PARTITION BY url_annonce, id ORDER BY snapshot_date), _stored) AS _before",
+        )
         .selectExpr(
             "* EXCEPT (_arrival, _stored, _before)",
             "nvl2(_before, 'updated', 'inserted') AS action",

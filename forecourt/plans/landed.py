@@ -35,7 +35,12 @@ def refresh_catalog_from_lake(
 
 
 def refresh_listings_from_lake(
-    objects: DataFrame, catalog: DataFrame, initial: DataFrame, output_dir: str, run_time: datetime, afresh: bool = False
+    objects: DataFrame,
+    catalog: DataFrame,
+    initial: DataFrame,
+    output_dir: str,
+    run_time: datetime,
+    afresh: bool = False,
 ) -> Version:
     """Merge the newest listing file of every bucket, each cleaned on its own; the later file wins a URL."""
     with staging_scope():

@@ -55,7 +55,9 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
     sums = {"pages_read": "1", "records_read": "n_records"}
     # Of a page that was saved twice, one copy is chosen without shuffling its records.
     distinct = parsed.drop("records").dropDuplicates(["fetch_id", "page"])
-    running = running_sums(distinct, ["fetch_id"], ["page"], sums).selectExpr("*", "records_read - n_records AS records_before")
+    running = running_sums(distinct, ["fetch_id"], ["page"], sums).selectExpr(
+        "*", "records_read - n_records AS records_before"
+    )
     progress = stage(running.selectExpr("saved_no", "fetch_id", "page", "records_before", _ENDING))
     outcomes = (
         progress.where("ending IS NOT NULL")

@@ -65,7 +65,8 @@ class NextLoad:
         self.latest: Load | None = None if afresh else self.versions.latest()
         self.facts = self.latest.facts if self.latest else {}
         self._key = list(key)
-        self._current = (self.latest.resolved() if self.latest else initial.withColumn(LOADED_IN, F.lit(0))).drop("action")
+        current = self.latest.resolved() if self.latest else initial.withColumn(LOADED_IN, F.lit(0))
+        self._current = current.drop("action")
 
     @property
     def rows(self) -> DataFrame:

@@ -11,7 +11,14 @@ from tests.support import frame, tuples_of
 
 def test_each_rule_is_broken_just_past_its_bound(spark):
     vehicles = [
-        {"id": 1, "marque": "KIA", "modele": "RIO", "carburant": "ESS+ELEC HR", "co2_g_km": 500, "prix_neuf_eur": 40_000},
+        {
+            "id": 1,
+            "marque": "KIA",
+            "modele": "RIO",
+            "carburant": "ESS+ELEC HR",
+            "co2_g_km": 500,
+            "prix_neuf_eur": 40_000,
+        },
         {"id": 2, "marque": "KIA", "modele": " ", "carburant": "", "co2_g_km": Decimal("500.0001")},
     ]
     cases = [
@@ -37,7 +44,9 @@ def test_each_rule_is_broken_just_past_its_bound(spark):
 def test_the_audit_finds_every_dangling_link_of_the_samples(spark, data_dir, tables):
     known = {None, *(vehicle["id"] for vehicle in tables["stored_catalog"])}
     found = refresh.warehouse_audit(spark, data_dir).where("rule_name = 'dangling_link'")
-    assert tuples_of(found, "id") == sorted((ad["id"],) for ad in tables["stored_listings"] if ad["catalog_id"] not in known)
+    assert tuples_of(found, "id") == sorted(
+        (ad["id"],) for ad in tables["stored_listings"] if ad["catalog_id"] not in known
+    )
 
 
 def test_columns_appear_vanish_and_change_their_header(spark, any_size):

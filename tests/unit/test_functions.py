@@ -155,7 +155,9 @@ def test_damaged_json_parses_exactly_when_it_is_still_valid(spark, prepare):
 def test_text_after_the_closing_brace_makes_json_invalid(spark):
     # Made-up bodies, damaged so that they would still parse inside an outer object.
     tails = [',"x":{"y":1}', ',"meta":{"total":1}', ',"document":{"a":"2"}', ',"seal":1}', ',"seal":1', "} ", "{}"]
-    parsed = evaluate(spark, lambda body: parse_object(body, "a STRING"), ['{"a":"1"}' + tail for tail in [*tails, " "]])
+    parsed = evaluate(
+        spark, lambda body: parse_object(body, "a STRING"), ['{"a":"1"}' + tail for tail in [*tails, " "]]
+    )
     assert parsed == [*[None] * len(tails), ("1",)]
 
 

@@ -81,10 +81,16 @@ def test_only_distinct_keys_without_an_exact_match_reach_python(spark, monkeypat
 
 
 def test_a_listing_sees_no_vehicle_beyond_its_horizon(spark, any_size):
-    vehicles = [(1, "Renaut", "Clo", ""), (2, "Renault", "Cleo", ""), (3, "Renault", "Clios", ""), (4, "Renault", "Clio", "")]
+    vehicles = [
+        (1, "Renaut", "Clo", ""), (2, "Renault", "Cleo", ""), (3, "Renault", "Clios", ""), (4, "Renault", "Clio", "")
+    ]
     catalog = frame(spark, vehicles, VEHICLE_SCHEMA)
     ads = spark.range(5).selectExpr(
-        f"id AS {KNOWN_UP_TO}", "'Renault' AS marque", "'Clio' AS modele", "'' AS carburant", "'renaultclio' AS nom_complet"
+        f"id AS {KNOWN_UP_TO}",
+        "'Renault' AS marque",
+        "'Clio' AS modele",
+        "'' AS carburant",
+        "'renaultclio' AS nom_complet",
     )
     assert tuples_of(link_listings(ads, catalog), KNOWN_UP_TO, "catalog_id") == [(n, n or None) for n in range(5)]
     repaired = repair_brands(ads.withColumn("marque", F.lit("")), catalog)
