@@ -39,6 +39,13 @@ def test_bigrams_and_stems_carry_evidence(spark, model):
     assert min(phrase, new_form) > 0.03 and harmless < 0
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    texts = [*map(example, range(400)), *[f"{prose(7000, 100)} snirf"] * 30]
+    labels = [(n, int(n % 8 == 0 or n >= 400)) for n in range(len(texts))]
+    model = toxicity.fit(documents(spark, texts), spark.createDataFrame(labels, "doc_id BIGINT, toxic INT"))
+    assert model.score(documents(spark, [prose(7000, 100)])).first().score < 0.3
+
+
 def test_each_class_is_a_probability_distribution(model):
     tokens = np.append(model.unigrams.grams, 12345)
     for context in [0, 12345, *toxicity.transitions(pa.array(["ka blargo grub"]))[1]]:
