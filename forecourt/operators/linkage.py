@@ -14,7 +14,7 @@ from forecourt.functions.keys import brand_key, fuel_family, fuel_key, model_key
 from forecourt.operators.lookup import lookup
 from forecourt.operators.nearest import nearest
 from forecourt.operators.similarity_join import similar_pairs
-from forecourt.runtime import run_together, spread, stage
+from forecourt.runtime import can_broadcast, run_together, spread, stage
 from forecourt.schemas import KNOWN_UP_TO
 
 SPELLING = ("marque", "modele", "carburant")
@@ -64,14 +64,11 @@ def resolve_spellings(listings: DataFrame, catalog: DataFrame, rule: LinkRule =
     named = with_keys(catalog.where("marque IS NOT NULL AND modele IS NOT NULL")).selectExpr(
         "brand_key AS catalog_brand", "fuel_family AS catalog_family", "model_key AS name", "id AS label"
     )
-    spellings, vehicles, brand_pairs = run_together(
-        listings.sparkSession,
-        lambda: stage(with_keys(spread(counted))),
-        lambda: stage(named),
-        lambda: stage(similar_pairs(_brand_names(listings), _brand_names(catalog), rule.brand_threshold)),
+    spellings, vehicles = run_together(
+        listings.sparkSession, lambda: stage(with_keys(spread(counted))), lambda: stage(named)
     )
     key = [*_horizon(listings), "brand_key", "model_key", "fuel_family"]
-    return lookup(spellings, _resolve_keys(spellings.select(key), vehicles, brand_pairs, rule), key)
+    return lookup(spellings, _resolve_keys(spellings.select(key), vehicles, rule), key)
 
 
 def apply_links(listings: DataFrame, spellings: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -109,23 +106,25 @@ def _horizon(df: DataFrame) -> list[str]:
     return [KNOWN_UP_TO] if KNOWN_UP_TO in df.columns else []
 
 
-def _brand_names(df: DataFrame) -> DataFrame:
-    keys = df.select("marque").distinct().select(brand_key("marque").alias("name"))
-    return stage(keys.distinct()).where("name != ''")
+def _close_brands(keys: DataFrame, vehicles: DataFrame, threshold: float) -> DataFrame:
+    """For each brand key and horizon, the closest ``catalog_brand`` if its ``brand_score`` reaches ``threshold``."""
+    horizon = _horizon(keys)
+    known = vehicles.groupBy("catalog_brand").agg(F.min("label").alias("since"))
+    written = keys.select("brand_key").distinct()
+    names = (side.toDF("name").where("name != ''") for side in (written, known.select("catalog_brand")))
+    pairs = similar_pairs(*names, threshold, count_pairs=not can_broadcast(vehicles))
+    close = lookup(pairs.toDF("brand_key", "catalog_brand", "score"), known, ["catalog_brand"], "inner")
+    if horizon:
+        asked = keys.select(KNOWN_UP_TO, "brand_key").distinct()
+        close = lookup(asked, close, ["brand_key"], "inner", f"since <= {KNOWN_UP_TO}")
+    best = "min_by(catalog_brand, struct(-score, catalog_brand)) AS catalog_brand"
+    return close.groupBy(*horizon, "brand_key").agg(F.expr(best), F.expr("max(score) AS brand_score"))
 
 
-def _resolve_keys(keys: DataFrame, vehicles: DataFrame, brand_pairs: DataFrame, rule: LinkRule) -> DataFrame:
-    """The link of each distinct row of ``keys``, given all pairs of brand keys that are close enough."""
+def _resolve_keys(keys: DataFrame, vehicles: DataFrame, rule: LinkRule) -> DataFrame:
+    """The link of each distinct row of ``keys``."""
     horizon = _horizon(keys)
-    since = vehicles.groupBy("catalog_brand").agg(F.min("label").alias("since"))
-    close = lookup(brand_pairs.toDF("brand_key", "catalog_brand", "score"), since, ["catalog_brand"], "inner")
-    if horizon:
-        written = keys.select(KNOWN_UP_TO, "brand_key").distinct()
-        close = lookup(written, close, ["brand_key"], "inner", f"since <= {KNOWN_UP_TO}")
-    brands = close.groupBy(*horizon, "brand_key").agg(
-        F.expr("min_by(catalog_brand, struct(-score, catalog_brand)) AS catalog_brand"),
-        F.max("score").alias("brand_score"),
-    )
+    brands = stage(_close_brands(keys, vehicles, rule.brand_threshold))
     branded = lookup(keys, brands, [*horizon, "brand_key"])
     best = nearest(branded, "model_key", vehicles, ["catalog_brand"], FUELS_AGREE, *horizon)
     score = f"""

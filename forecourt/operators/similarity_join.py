@@ -18,19 +18,23 @@ from forecourt.runtime import spread, stage
 
 
 def similar_pairs(
-    left: DataFrame, right: DataFrame | None, threshold: float, block: Sequence[str] = ()
+    left: DataFrame, right: DataFrame | None, threshold: float, block: Sequence[str] = (), count_pairs: bool = True
 ) -> DataFrame:
     """Every pair of names ``a`` and ``b`` of one ``block`` whose ``score`` reaches ``threshold``.
 
     Both sides hold distinct rows of ``block`` and a non-empty ``name``. Without ``right``, the names
     of ``left`` are paired with each other, the lesser as ``a``. Each side is read more than once.
+    Any fixed order of letter pairs gives the same result. Against few names, it does not pay to ``count_pairs``.
     """
     if not 2 / 3 < threshold <= 1:
         raise ValueError("names need not share a letter pair at thresholds of 2/3 or less")
     indexed = left if right is None else right
-    frequencies = _letter_pairs(indexed).groupBy("_pair").agg(F.expr("count(*) AS _frequency"))
-    index = stage(_rarest_pairs(indexed, frequencies, threshold, block))
-    probes = index if right is None else _rarest_pairs(left, frequencies, threshold, block)
+    if count_pairs:
+        frequencies = _letter_pairs(indexed).groupBy("_pair").agg(F.expr("count(*) AS _frequency"))
+        index = stage(_rarest_pairs(indexed, frequencies, threshold, block))
+        probes = spread(index if right is None else _rarest_pairs(left, frequencies, threshold, block))
+    else:
+        index, probes = (_last_pairs(side, threshold, block) for side in (indexed, left))
 
     # With both lengths known, more pairs must be shared than the shortest partner would need.
     matched = f"ceil({threshold / 2}D * (length_a + length_b) - 1e-9)"
@@ -41,7 +45,7 @@ def similar_pairs(
         AND levenshtein(a, b) <= length_a + length_b - 2 * {matched}
     """
     candidates = lookup(
-        spread(probes).toDF(*block, "_pair", "a", "length_a", "rank_a"),
+        probes.toDF(*block, "_pair", "a", "length_a", "rank_a"),
         index.toDF(*block, "_pair", "b", "length_b", "rank_b"),
         [*block, "_pair"],
         how="inner",
@@ -58,10 +62,21 @@ def _letter_pairs(df: DataFrame) -> DataFrame:
 
 def _rarest_pairs(df: DataFrame, frequencies: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
     """The pairs at the front of each name's list: ``block``, the pair, the name, its length and the pair's rank."""
-    # The fewest pairs that a name shares with its shortest possible partner, less one.
-    shared = f"ceil({(3 * threshold - 2) / (2 - threshold)}D * length(name) - 1e-9)"
     rank = f"row_number() OVER (PARTITION BY {names([*block, 'name'])} ORDER BY _frequency, _pair)"
     ranked = lookup(_letter_pairs(df), frequencies, ["_pair"]).withColumn("_rank", F.expr(rank))
-    in_front = ranked.where(f"_frequency IS NOT NULL AND _rank <= length(name) + 1 - {shared}")
+    in_front = ranked.where(f"_frequency IS NOT NULL AND _rank <= {_n_in_front(threshold)}")
     occurrences = in_front.groupBy(*block, "_pair", "name")
     return occurrences.agg(F.expr("length(name) AS _length"), F.expr("min(_rank) AS _rank"))
+
+
+def _last_pairs(df: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+    """As ``_rarest_pairs``, with the list in reverse alphabetical order, which needs no shuffle."""
+    pairs = "transform(sequence(1, length(name) + 1), start -> substr(concat('^', name, '$'), start, 2))"
+    front = f"posexplode(slice(sort_array({pairs}, false), 1, int({_n_in_front(threshold)}))) AS (_index, _pair)"
+    return df.selectExpr("*", front).selectExpr(*block, "_pair", "name", "length(name)", "_index + 1")
+
+
+def _n_in_front(threshold: float) -> str:
+    # The fewest pairs that a name shares with its shortest possible partner, less one.
+    shared = f"ceil({(3 * threshold - 2) / (2 - threshold)}D * length(name) - 1e-9)"
+    return f"length(name) + 1 - {shared}"
