@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds; a stream would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a large heap, Spark would clear a page of up to 64 MB for every small sort and aggregate.
+    "spark.buffer.pageSize": "2m",
 }
 
 
