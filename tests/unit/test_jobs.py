@@ -9,6 +9,7 @@ from forecourt import cli
 from forecourt.models.price import PriceModel, fit_price_model
 from forecourt.plans.catalog_cleaning import EmptyBatchError
 from forecourt.plans.catalog_loading import refresh_catalog, rows_sent, transform_catalog
+from forecourt.plans.change_feed import read_feed
 from forecourt.plans.landed import refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
 from forecourt.plans.run_log import logged_run, read_runs
@@ -141,6 +142,9 @@ def test_the_command_line_chains_jobs_through_their_output_folder(spark, tmp_pat
     assert cli.main(["refresh", "market", *folders]) == 0
     assert tuples_of(read_listings(spark, out), "id", "catalog_id") == [(1, 1), (2, 1)]
 
+    assert cli.main(["load", *folders]) == 0
+    assert tuples_of(read_feed(spark, out), "id", "action", "changed_columns") == [(1, "updated", "")]
+
     assert cli.main(["query", "dashboard_kpis", "--input", out]) == cli.main(["list"]) == 0
     printed = capsys.readouterr().out
     assert "120.0" in printed and "depreciation_by_fuel" in printed
