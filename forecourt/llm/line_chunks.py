@@ -39,7 +39,9 @@ class Chunking:
     def chunks(self) -> str:
         """SQL for the chunks of ``text`` that may be removed: a ``span`` of lines and its ``hash`` each."""
         lowest = " AND ".join(
-            f"coalesce(rolled[i] < get(rolled, i + {step}), true)" for step in range(-self.reach, self.reach + 1) if step
+            f"coalesce(rolled[i] < get(rolled, i + {step}), true)"
+            for step in range(-self.reach, self.reach + 1)
+            if step
         )
         inner_cuts = f"filter({indices('size(rolled) - 2')}, i -> {lowest})"
         is_passage = literal(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}+\S")
@@ -51,7 +53,7 @@ class Chunking:
             rolled=rolling_hashes("hashes", self.window),
             cuts=f"concat(array(0), transform({inner_cuts}, i -> i + {self.window}), array(size(lines)))",
             blocks=rf"""filter(
-                transform({indices('size(cuts) - 1')}, i -> named_struct('line', cuts[i], 'n_lines', cuts[i + 1] - cuts[i])),
+                transform({indices('size(cuts) - 1')}, i -> struct(cuts[i] AS line, cuts[i + 1] - cuts[i] AS n_lines)),
                 span -> size(filter(slice(lines, span.line + 1, span.n_lines), line -> line RLIKE r'\S')) > 1)""",
             passages=f"""transform(
                 filter({indices('size(lines)')}, i -> lines[i] RLIKE {is_passage}),
@@ -78,10 +80,11 @@ def without_repeats(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
     texts = wrapped(docs, doc=F.expr(IDENTITY))
     remaining = let(
-        rf"array_join(transform(array_except({indices('size(lines)')}, removed_lines), i -> lines[i]), '\n')", lines=LINES
+        rf"array_join(transform(array_except({indices('size(lines)')}, removed_lines), i -> lines[i]), '\n')",
+        lines=LINES,
     )
     return (
-        texts.join(_later_occurrences(texts, _suspects(docs, chunking)), "doc", "left")
+        texts.join(_later_occurrences(texts, _suspects(docs, chunking)).hint("shuffle_hash"), "doc", "left")
         .selectExpr("row", "row.text AS text", "coalesce(removed_lines, array()) AS removed_lines")
         .withColumn("text", F.expr(f"IF(size(removed_lines) = 0, text, {remaining})"))
     )
@@ -99,15 +102,12 @@ def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
     The first is found by an aggregate, so a chunk in most documents shrinks to a row per task.
     """
+    content = r"array_join(slice(lines, span.line + 1, span.n_lines), '\n')"
+    contents = let(f"transform(spans, span -> named_struct('span', span, 'content', {content}))", lines=LINES)
     firsts = (
-        texts.join(suspects, "doc")
+        texts.join(suspects.hint("shuffle_hash"), "doc")
         .selectExpr("doc", "spans", "row.text AS text")
-        .selectExpr("doc", "spans", f"{LINES} AS lines")
-        .selectExpr(
-            "doc",
-            r"""inline(transform(array(lines), lines -> transform(spans, span ->
-                named_struct('span', span, 'content', array_join(slice(lines, span.line + 1, span.n_lines), '\n'))))[0])""",
-        )
+        .selectExpr("doc", f"inline({contents})")
         .groupBy(F.col("content").cast("binary"))
         .agg(F.min(F.struct("doc", "span")).alias("first"))
         .groupBy("first.doc")
@@ -115,4 +115,6 @@ def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     )
     later = "array_except(spans, coalesce(firsts, array()))"
     lines = f"flatten(transform({later}, span -> sequence(span.line, span.line + span.n_lines - 1)))"
-    return suspects.join(firsts, "doc", "left").selectExpr("doc", f"sort_array(array_distinct({lines})) AS removed_lines")
+    return suspects.join(firsts, "doc", "left").selectExpr(
+        "doc", f"sort_array(array_distinct({lines})) AS removed_lines"
+    )
