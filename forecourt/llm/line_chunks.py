@@ -113,8 +113,9 @@ def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy("first.doc")
         .agg(F.collect_list("first.span").alias("firsts"))
     )
-    later = "array_except(spans, coalesce(firsts, array()))"
-    lines = f"flatten(transform({later}, span -> sequence(span.line, span.line + span.n_lines - 1)))"
-    return suspects.join(firsts, "doc", "left").selectExpr(
-        "doc", f"sort_array(array_distinct({lines})) AS removed_lines"
-    )
+    # Spark subtracts arrays of numbers by hashing, but arrays of structs by comparing all pairs.
+    packed = "transform({}, span -> shiftleft(bigint(span.line), 32) + span.line + span.n_lines - 1)".format
+    later = f"array_except({packed('spans')}, coalesce({packed('firsts')}, array()))"
+    lines = f"flatten(transform({later}, ends -> sequence(int(shiftright(ends, 32)), int(ends % {2**32}))))"
+    judged = suspects.join(firsts, "doc", "left")
+    return judged.selectExpr("doc", f"sort_array(array_distinct({lines})) AS removed_lines")

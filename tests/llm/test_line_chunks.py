@@ -49,6 +49,11 @@ def test_a_block_in_most_documents_goes_wherever_it_stands(spark, any_size):
         assert len(row.removed_lines) >= 30 and set(row.removed_lines) <= set(range(n, n + 40))
 
 
+def test_a_copy_of_a_text_of_very_many_lines_goes_whole(spark):
+    text = "\n".join(map(str, range(150_000)))
+    assert [row.text for row in by_id(remove_repeats(documents(spark, [text, text])))] == [text, ""]
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     class Colliding(Chunking):
         def chunks(self) -> str:
