@@ -114,8 +114,9 @@ def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         .agg(F.collect_list("first.span").alias("firsts"))
     )
     # Spark subtracts arrays of numbers by hashing, but arrays of structs by comparing all pairs.
-    packed = "transform({}, span -> shiftleft(bigint(span.line), 32) + span.line + span.n_lines - 1)".format
+    packed = "transform({}, span -> shiftleft(bigint(span.line), 32) + span.n_lines)".format
     later = f"array_except({packed('spans')}, coalesce({packed('firsts')}, array()))"
-    lines = f"flatten(transform({later}, ends -> sequence(int(shiftright(ends, 32)), int(ends % {2**32}))))"
+    line, n_lines = "int(shiftright(span, 32))", f"int(span % {2**32})"
+    lines = f"flatten(transform({later}, span -> sequence({line}, {line} + {n_lines} - 1)))"
     judged = suspects.join(firsts, "doc", "left")
     return judged.selectExpr("doc", f"sort_array(array_distinct({lines})) AS removed_lines")
