@@ -14,6 +14,7 @@ from forecourt.llm.rows import TEXT
 
 # Working arrays are some tens of times the text they describe, so texts are taken in slices of this size.
 SLICE_BYTES = 1 << 20
+SLICE_WORDS = 1 << 17
 
 
 class Words(NamedTuple):
@@ -32,10 +33,24 @@ class Words(NamedTuple):
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def in_slices(cls, texts: pa.Array, split: Callable[[pa.Array], "Words"]) -> "Words":
+        """What ``split`` makes of many texts, without ever holding all their words as strings."""
+        parts = list(map(split, text_slices([texts]))) or [split(texts)]
+        joint = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        recode, firsts = joint.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])
+        codes = np.concatenate([recode[first + part.codes] for first, part in zip(firsts, parts)])
+        return cls(joint.dictionary, codes, offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])))
+
     def spell(self, lists: pa.ListArray) -> pa.ListArray:
-        """Given a list for each entry of the vocabulary, the lists of each text's words, end to end."""
-        taken = lists.take(self.codes)
-        return pa.ListArray.from_arrays(taken.offsets.take(self.offsets), taken.values)
+        """Given a list of 32-bit integers for each entry of the vocabulary, those of each text's words, end to end."""
+        ends = np.zeros(len(self.codes) + 1, np.int32)
+        np.cumsum(lists.value_lengths().to_numpy()[self.codes], out=ends[1:])
+        values = np.empty(ends[-1], np.int32)
+        for first in range(0, len(self.codes), SLICE_WORDS):
+            taken = lists.take(self.codes[first : first + SLICE_WORDS]).flatten().to_numpy()
+            values[ends[first] :][: len(taken)] = taken
+        return pa.ListArray.from_arrays(ends[self.offsets], values)
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:

@@ -24,6 +24,7 @@ from forecourt.llm.word_tokens import WordTokenizer
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 ID_BYTES = 4
+PIECES_PER_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Packing:
     """Sequences hold ``window`` ids, and ``separator_id`` ends each document.
 
     A seed's query is its ``query_terms`` weightiest terms. A task holds one shard, about ``shard_bytes``
-    of text, and needs some ten times that in memory.
+    of text, and needs some fifteen times that in memory.
     """
 
     window: int = 2048
@@ -59,16 +60,17 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     def shard_of(texts: pa.Array, salts: pa.Array) -> pa.Array:
         return pa.array(corpus.shards(texts, salts.to_numpy(), n_shards), pa.int32())
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        return _pack_shard(rows, corpus, WordTokenizer(definition), packing)
+    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if first := next(batches, None):
+            rows = pa.Table.from_batches([first, *batches]).sort_by([("doc_id", "ascending"), ("salt", "ascending")])
+            yield from _pack_shard(rows, corpus, definition, packing).to_batches(PIECES_PER_BATCH)
 
     return (
         docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
         .withColumn("salt", F.xxhash64("doc_id", "text"))
         .withColumn("shard", F.arrow_udf(shard_of, "INT")("text", "salt"))
         .repartitionById(n_shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack_shard, PIECES)
+        .mapInArrow(pack_shard, PIECES)
     )
 
 
@@ -79,18 +81,20 @@ def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int =
         pieces.groupBy("sequence_id")
         .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
         .selectExpr(
-            "sequence_id", "n_tokens", f"concat(aggregate(parts, X'', (a, p) -> concat(a, p.ids)), unhex({padding})) AS ids"
+            "sequence_id",
+            "n_tokens",
+            f"concat(aggregate(parts, X'', (a, p) -> concat(a, p.ids)), unhex({padding})) AS ids",
         )
     )
 
 
-def _pack_shard(rows: pa.Table, corpus: Corpus, tokenizer: WordTokenizer, packing: Packing) -> pa.Table:
-    rows = rows.sort_by([("doc_id", "ascending"), ("salt", "ascending")])
+def _pack_shard(rows: pa.Table, corpus: Corpus, tokenizer: str, packing: Packing) -> pa.Table:
     texts = rows["text"].combine_chunks()
-    encoded = tokenizer.encode(texts)
+    encoded = WordTokenizer(tokenizer).encode(texts)
     n_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
     ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), packing.separator_id)
     del encoded
+    pa.default_memory_pool().release_unused()
 
     text, start, length = np.array(list(_fill_windows(ShardIndex(texts, corpus), n_tokens.tolist(), packing))).T
     sources, places = offsets_of(n_tokens)[text] + start, offsets_of(length)

@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded once."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -28,10 +29,15 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core. The library's own threads would each keep memory for every tokenizer they served.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._whole = Tokenizer.from_str(definition)
         self._whole.encode_special_tokens = True
         self._whole.no_truncation()
         self._whole.no_padding()
+        if hasattr(self._whole.model, "_resize_cache"):
+            # Its cache of words would outlive it in a worker process, and no word comes twice.
+            self._whole.model._resize_cache(0)
         self._plain = Tokenizer(self._whole.model)
         self._plain.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
@@ -45,11 +51,14 @@ class WordTokenizer:
         return self._word_by_word(texts) if self.by_word else _encode_each(self._whole, texts)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        spellings = Words.of(pc.ascii_lower(texts))
+        spellings = Words.in_slices(texts, lambda part: Words.of(pc.ascii_lower(part)))
         words = Words.of(pc.replace_substring_regex(spellings.vocabulary, TRAILING_MARKS, r"\1 \2"))
         plain = pc.match_substring_regex(words.vocabulary, f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
         ids = pa.concat_arrays(
-            [self._encode_plain(words.vocabulary.filter(plain)), _encode_each(self._whole, words.vocabulary.filter(~plain))]
+            [
+                self._encode_plain(words.vocabulary.filter(plain)),
+                _encode_each(self._whole, words.vocabulary.filter(~plain)),
+            ]
         )
         places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
         return spellings.spell(words.spell(ids.take(places)))
