@@ -30,12 +30,15 @@ _LISTING_RECORD = """
 """
 
 
-def list_objects(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
-    """The files below each bucket's root folder, in the shape of the ``lake_objects`` table."""
+def list_objects(spark: SparkSession, buckets: Mapping[str, str], newest_only: bool = False) -> DataFrame:
+    """The files below each bucket's root folder, in the shape of the ``lake_objects`` table.
 
-    def objects(bucket: str, root: str) -> DataFrame:
+    With ``newest_only``, the ``latest_files`` are picked from the listing, and no other file is opened.
+    """
+
+    def objects(bucket: str, root: str, paths: list[str]) -> DataFrame:
         start = len(Location(spark, root).uri().rstrip("/")) + 2
-        return spark.read.format("binaryFile").load(root, recursiveFileLookup=True).select(
+        return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select(
             F.xxhash64("path").alias("object_id"),
             F.lit(bucket).alias("bucket_name"),
             F.expr(f"substr(path, {start}) AS object_name"),
@@ -43,7 +46,14 @@ def list_objects(spark: SparkSession, buckets: Mapping[str, str]) -> DataFrame:
             F.expr("string(content) AS body"),
         )
 
-    return reduce(DataFrame.unionByName, (objects(bucket, root) for bucket, root in buckets.items()))
+    listing = reduce(DataFrame.unionByName, (objects(bucket, root, [root]) for bucket, root in buckets.items()))
+    if not newest_only:
+        return listing
+    # At most two names for each of the given buckets. Spark would read some of their characters as a pattern.
+    escaped = F.regexp_replace("object_name", r"[\\*?\[\]{}]", r"\\$0")
+    newest = latest_files(listing.drop("body")).groupBy("bucket_name").agg(F.collect_list(escaped)).collect()
+    chosen = (objects(b, buckets[b], [f"{buckets[b]}/{name}" for name in names]) for b, names in newest)
+    return reduce(DataFrame.unionByName, chosen, listing.limit(0))
 
 
 def with_prefix(objects: DataFrame) -> DataFrame:
