@@ -106,7 +106,8 @@ def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     contents = let(f"transform(spans, span -> named_struct('span', span, 'content', {content}))", lines=LINES)
     firsts = (
         texts.join(suspects.hint("shuffle_hash"), "doc")
-        .selectExpr("doc", "spans", "row.text AS text")
+        # Read through a lambda, the row is not pruned to its text, so this join and the last share one shuffle.
+        .selectExpr("doc", "spans", f"{let('whole.text', whole='row')} AS text")
         .selectExpr("doc", f"inline({contents})")
         .groupBy(F.col("content").cast("binary"))
         .agg(F.min(F.struct("doc", "span")).alias("first"))

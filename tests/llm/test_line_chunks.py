@@ -54,6 +54,13 @@ def test_a_copy_of_a_text_of_very_many_lines_goes_whole(spark):
     assert [row.text for row in by_id(remove_repeats(documents(spark, [text, text])))] == [text, ""]
 
 
+def test_the_texts_are_shuffled_once(spark, corpus_dir):
+    result = remove_repeats(queries.read_documents(spark, corpus_dir))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_equal_hashes_alone_remove_nothing(spark):
     class Colliding(Chunking):
         def chunks(self) -> str:
