@@ -5,9 +5,7 @@ nothing is shuffled or kept between tasks, so a lost task is simply run again.
 """
 
 import base64
-import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -26,7 +24,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE_BYTES = 32 << 20
 ROWS_PER_QUERY = 250_000
 LONG_WORD_BYTES = 64
-DUCKDB_MEMORY = "256MB"
 
 # A row is a token with its byte range and the token after it. A step contracts each word's leftmost pair of
 # lowest rank: that row goes, the one to its right becomes the new token, and the one to its left learns of it.
@@ -124,7 +121,7 @@ class ByteBpe:
         return F.arrow_udf(decode_batch, "BINARY")(ids)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        phrases = _phrases(texts)
+        phrases = Words.in_slices(texts, _phrases)
         words = _words(phrases.vocabulary)
         with _database(merges=self._merges) as database:
             parts = slices(pc.binary_length(words.vocabulary).to_numpy(), ROWS_PER_QUERY)
@@ -147,27 +144,24 @@ class ByteBpe:
         return pa.ListArray.from_arrays(offsets_of(token_at >= 0)[offsets], token_at[token_at >= 0])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        decoded = [b""] * len(lists)
+        ids, offsets = lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        parts = [[] for _ in range(len(lists))]
         with _database(vocabulary=self._vocabulary) as database:
-            for part in slices(lengths, ROWS_PER_QUERY):
-                ids, text = lists[part].flatten(), part.start + owners(offsets_of(lengths[part]))
-                database.register(
-                    "tokens", pa.table({"text": text, "place": np.arange(len(ids), dtype=np.int32), "id": ids})
-                )
-                for place, content in database.execute(DECODE).fetchall():
-                    decoded[place] = content
-        return pa.array(decoded, pa.binary())
-
-
-@contextmanager
-def _database(**tables: pa.Table) -> Iterator[duckdb.DuckDBPyConnection]:
-    """A single-threaded DuckDB with the given tables. Past its memory it spills to the task's own scratch space."""
-    with tempfile.TemporaryDirectory(prefix="bpe-spill-") as spill:
-        with duckdb.connect(config={"threads": 1, "memory_limit": DUCKDB_MEMORY, "temp_directory": spill}) as database:
-            for name, table in tables.items():
-                database.from_arrow(table).create(name)
-            yield database
+            for first in range(0, len(ids), ROWS_PER_QUERY):
+                some = ids[first : first + ROWS_PER_QUERY]
+                text = owners(offsets.clip(first, first + len(some)))
+                tokens = pa.table({"text": text, "place": np.arange(len(some), dtype=np.int32), "id": some})
+                for number, content in database.register("tokens", tokens).execute(DECODE).fetchall():
+                    parts[number].append(content)
+        return pa.array(map(b"".join, parts), pa.binary())
+
+
+def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    """A single-threaded DuckDB with the given tables, which writes no file."""
+    database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    for name, table in tables.items():
+        database.from_arrow(table).create(name)
+    return database
 
 
 def _phrases(texts: pa.Array) -> Words:
