@@ -49,10 +49,10 @@ def nearest(
     )
     if not can_broadcast(names):
         # A join by shuffle reads the probes once more, to find the hot blocks.
-        tried = spread(stage(tried))
+        tried = stage(tried)
 
     n_shards = 1 + source_bytes(names) // SHARD_BYTES
-    visits = tried.where("_same IS NULL")
+    visits = spread(tried.where("_same IS NULL"))
     if not block:
         visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
     visited = lookup(visits, _packs(names, group, n_shards, pack_size), block or ["_shard"], "inner", allowed)
