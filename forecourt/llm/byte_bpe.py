@@ -21,7 +21,7 @@ from forecourt.llm.batches import Words, offsets_of, owners, per_text, slices, u
 # How tiktoken's rank files cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A word is merged once for this much text, and one query takes this many token-position rows.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 14 << 20
 ROWS_PER_QUERY = 250_000
 LONG_WORD_BYTES = 64
 
@@ -123,6 +123,8 @@ class ByteBpe:
     def _encode(self, texts: pa.Array) -> pa.Array:
         phrases = Words.in_slices(texts, _phrases)
         words = _words(phrases.vocabulary)
+        # Arrow would hold on to what splitting used while DuckDB takes memory of its own.
+        pa.default_memory_pool().release_unused()
         with _database(merges=self._merges) as database:
             parts = slices(pc.binary_length(words.vocabulary).to_numpy(), ROWS_PER_QUERY)
             ids = [self._merge(database, words.vocabulary[part]) for part in parts]
@@ -153,7 +155,8 @@ class ByteBpe:
                 tokens = pa.table({"text": text, "place": np.arange(len(some), dtype=np.int32), "id": some})
                 for number, content in database.register("tokens", tokens).execute(DECODE).fetchall():
                     parts[number].append(content)
-        return pa.array(map(b"".join, parts), pa.binary())
+        pa.default_memory_pool().release_unused()
+        return pa.array(map(b"".join, parts), pa.binary(), memory_pool=pa.system_memory_pool())
 
 
 def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
