@@ -2,7 +2,9 @@
 
 A text is cut into chunks where the rolling hash over its line hashes has a local minimum. A cut depends
 only on the lines around it, so a block that many texts share is cut alike wherever it stands in them.
-Chunks are counted by hash over the whole corpus; only those whose hash repeats are compared byte by byte.
+Chunks are counted by hash over the whole corpus. At the edges of a block the lines beside it move the cuts,
+so a chunk that repeats is also sought where it was not cut out. Only lines that hash like such a chunk
+are compared byte by byte.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,10 @@ from forecourt.operators.lookup import lookup
 from forecourt.runtime import stage
 
 LINES = rf"split({TEXT}, '\n')"
+LINE_HASHES = "transform(lines, line -> xxhash64(line))"
+HASHED_SPAN = "named_struct('span', span, 'hash', xxhash64(slice(hashes, span.line + 1, span.n_lines)))"
+# For each line but the last, the rolling hash of it and the next: how a chunk that starts there opens.
+OPENINGS = rolling_hashes("hashes", 2)
 
 
 @dataclass(frozen=True)
@@ -26,11 +32,14 @@ class Chunking:
     The rolling hash covers ``window`` lines, and a cut has a lower one than the ``reach`` places on either
     side, so a chunk has ``2 * reach + 1`` lines on average and two at least. A line of more than
     ``passage_words`` words is a paragraph that was never wrapped; it also counts as a chunk of its own.
+    A repeated chunk of up to ``edge_lines`` lines is found whatever stands beside it, a longer one where it
+    is cut alike. That keeps the work linear in a text of equal lines.
     """
 
     window: int = 2
     reach: int = 1
     passage_words: int = 50
+    edge_lines: int = 8
 
     def __post_init__(self):
         if not (2 <= self.window <= 32 and self.reach >= 1):
@@ -46,10 +55,9 @@ class Chunking:
         inner_cuts = f"filter({indices('size(rolled) - 2')}, i -> {lowest})"
         is_passage = literal(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}+\S")
         return let(
-            """transform(concat(blocks, passages), span ->
-                named_struct('span', span, 'hash', xxhash64(slice(hashes, span.line + 1, span.n_lines))))""",
+            f"transform(concat(blocks, passages), span -> {HASHED_SPAN})",
             lines=LINES,
-            hashes="transform(lines, line -> xxhash64(line))",
+            hashes=LINE_HASHES,
             rolled=rolling_hashes("hashes", self.window),
             cuts=f"concat(array(0), transform({inner_cuts}, i -> i + {self.window}), array(size(lines)))",
             blocks=rf"""filter(
@@ -91,10 +99,33 @@ def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each ``doc``, the ``spans`` of its chunks whose hash occurs twice or more. No text is shuffled."""
-    chunks = stage(docs.selectExpr(f"{IDENTITY} AS doc", "text").selectExpr("doc", f"inline({chunking.chunks()})"))
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    return stage(lookup(chunks, repeated, ["hash"], "inner").groupBy("doc").agg(F.collect_set("span").alias("spans")))
+    """For each ``doc``, the ``spans`` that hash like a chunk that was cut out twice or more. No text is shuffled."""
+    hashes = let(LINE_HASHES, lines=LINES)
+    hashed = stage(docs.selectExpr(f"{IDENTITY} AS doc", f"{hashes} AS hashes", f"{chunking.chunks()} AS chunks"))
+    chunks, repeated = hashed.selectExpr("doc", "inline(chunks)"), stage(_repeated(hashed, chunking.edge_lines))
+    sought = repeated.where("opening IS NOT NULL").drop("hash").distinct()
+    spans = chunks.unionByName(_spans_like(hashed, sought))
+    alike = lookup(spans, repeated.select("hash"), ["hash"], "inner", keys_like=chunks)
+    return stage(alike.groupBy("doc").agg(F.collect_set("span").alias("spans")))
+
+
+def _repeated(hashed: DataFrame, edge_lines: int) -> DataFrame:
+    """The ``hash`` and ``n_lines`` of each repeated chunk and, if it has 2 to ``edge_lines`` lines, its ``opening``."""
+    opening = f"IF(chunk.span.n_lines BETWEEN 2 AND {edge_lines}, openings[chunk.span.line], NULL)"
+    described = let(f"transform(chunks, chunk -> (chunk.hash, chunk.span.n_lines, {opening}))", openings=OPENINGS)
+    chunks = hashed.selectExpr(f"inline({described}) AS (hash, n_lines, opening)")
+    return chunks.groupBy(*chunks.columns).count().where("count > 1").drop("count")
+
+
+def _spans_like(hashed: DataFrame, sought: DataFrame) -> DataFrame:
+    """The ``doc``, ``span`` and ``hash`` of all runs of lines with a ``sought`` ``opening`` and its ``n_lines``."""
+    places = hashed.selectExpr("doc", f"posexplode({OPENINGS}) AS (line, opening)")
+    found = lookup(places, sought, ["opening"], "inner").groupBy("doc").agg(
+        F.collect_set(F.struct("line", "n_lines")).alias("spans")
+    )
+    whole = "filter(spans, span -> span.line + span.n_lines <= size(hashes))"
+    with_hashes = hashed.join(found.hint("shuffle_hash"), "doc")
+    return with_hashes.selectExpr("doc", f"inline(transform({whole}, span -> {HASHED_SPAN}))")
 
 
 def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:

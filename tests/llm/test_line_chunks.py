@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import xxhash
 
@@ -7,27 +8,30 @@ from forecourt.llm.line_chunks import Chunking, remove_repeats, without_repeats
 from tests.llm.corpus import by_id, documents, prose
 
 
+def chunk_spans(lines: tuple[str, ...]) -> list[tuple[int, int]]:
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    rolled = [((a << 1 ^ b) + 2**63) % 2**64 for a, b in zip(hashes, hashes[1:])]
+    inner = [
+        i + 2 for i in range(len(rolled) - 2) if rolled[i] < rolled[i + 1] and (not i or rolled[i] < rolled[i - 1])
+    ]
+    cuts = zip([0, *inner], [*inner, len(lines)])
+    blocks = [(a, b) for a, b in cuts if sum(bool(line.encode().split()) for line in lines[a:b]) > 1]
+    return blocks + [(i, i + 1) for i, line in enumerate(lines) if len(line.encode().split()) > 50]
+
+
 def brute_force(texts: list[str]) -> list[str]:
-    """Reads the texts in order, remembering the bytes of every chunk."""
+    """Counts the bytes of every chunk, then reads the texts in order and tries the repeated ones at every line."""
+    split = [tuple(text.split("\n")) for text in texts]
+    counts = Counter(lines[a:b] for lines in split for a, b in chunk_spans(lines))
     seen, cleaned = set(), []
-    for text in texts:
-        lines = text.split("\n")
-        hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-        rolled = [((a << 1 ^ b) + 2**63) % 2**64 for a, b in zip(hashes, hashes[1:])]
-        inner = [
-            i + 2 for i in range(len(rolled) - 2) if rolled[i] < rolled[i + 1] and (not i or rolled[i] < rolled[i - 1])
-        ]
-        spans = [
-            (a, b)
-            for a, b in zip([0, *inner], [*inner, len(lines)])
-            if sum(bool(x.encode().split()) for x in lines[a:b]) > 1
-        ]
-        spans += [(i, i + 1) for i, line in enumerate(lines) if len(line.encode().split()) > 50]
+    for lines in split:
+        short = [(a, a + n) for n in range(2, 9) for a in range(len(lines) - n + 1)]
         removed = set()
-        for a, b in sorted(spans):
-            if tuple(lines[a:b]) in seen:
+        for a, b in sorted({*chunk_spans(lines), *short}):
+            if lines[a:b] in seen:
                 removed.update(range(a, b))
-            seen.add(tuple(lines[a:b]))
+            elif counts[lines[a:b]] > 1:
+                seen.add(lines[a:b])
         cleaned.append("\n".join(line for i, line in enumerate(lines) if i not in removed))
     return cleaned
 
@@ -49,6 +53,16 @@ def test_a_block_in_most_documents_goes_wherever_it_stands(spark, any_size):
         assert len(row.removed_lines) >= 30 and set(row.removed_lines) <= set(range(n, n + 40))
 
 
+def test_a_block_too_short_to_be_cut_alike_goes_everywhere_but_first(spark, any_size):
+    blocks = ["Share this\nPrint this", "Sign in\n\nAll rights reserved"]
+    own = [(prose(n, 30, 5), prose(500 + n, 30, 5)) for n in range(120)]
+    texts = [f"{before}\n{blocks[n % 2]}\n{after}" for n, (before, after) in enumerate(own)]
+    # These only open like a block, and the last two end before it would.
+    openers = [f"{prose(900 + n, 20, 5)}\nSign in\n{rest}" for n, rest in enumerate(["\n\nx", "\n\ny", "", ""])]
+    rows = by_id(remove_repeats(documents(spark, texts + openers)))
+    assert [row.text for row in rows] == texts[:2] + ["\n".join(parts) for parts in own[2:]] + openers
+
+
 def test_a_copy_of_a_text_of_very_many_lines_goes_whole(spark):
     text = "\n".join(map(str, range(150_000)))
     assert [row.text for row in by_id(remove_repeats(documents(spark, [text, text])))] == [text, ""]
