@@ -4,21 +4,23 @@ A file is an envelope: a few facts about the delivery around a list of records.
 """
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_text import last_of_repeated_keys, parse_object
 from forecourt.functions.numbers import parse_mileage, parse_price, parse_year
+from forecourt.operators.duplicates import last_per_key
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import spread
+from forecourt.runtime import can_broadcast, measured, spread
 from forecourt.schemas import LISTING_FIELDS
 from forecourt.storage import Location
 
 CATALOG_PREFIX = "raw/catalog/"
 LISTING_PREFIX = "raw/scraping/"
 
+_AGE = ("last_modified", "object_name", "object_id")
 _ENVELOPE = """
     source STRING, extracted_at STRING, scraped_date STRING, record_count VARIANT,
     total_annonces VARIANT, data ARRAY<STRING>, annonces ARRAY<STRING>
@@ -73,10 +75,16 @@ def snapshot_files(objects: DataFrame, prefix: str | None = None) -> DataFrame:
 
 
 def latest_files(objects: DataFrame, prefix: str | None = None) -> DataFrame:
-    """The most recently modified snapshot file per bucket and feed, chosen without reading any body."""
+    """The most recently modified snapshot file per bucket and feed, chosen without reading any body.
+
+    If the choice is too long to broadcast, each task passes on only its own newest file per bucket and feed.
+    """
     files = snapshot_files(objects, prefix)
-    newest = F.expr("max_by(object_id, struct(last_modified, object_name, object_id)) AS object_id")
-    return lookup(files, files.groupBy("bucket_name", "prefix").agg(newest).select("object_id"), ["object_id"], "inner")
+    newest = partial(last_per_key, key=["bucket_name", "prefix"], order=_AGE)
+    chosen = measured(newest(files.select("bucket_name", "prefix", *_AGE)).select("object_id"))
+    if can_broadcast(chosen):
+        return lookup(files, chosen, ["object_id"], "inner")
+    return newest(files).select(*files.columns)
 
 
 def open_envelopes(files: DataFrame) -> DataFrame:
