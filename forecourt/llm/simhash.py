@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import offsets_of, owners, per_text, ranges, split_words, utf8_bytes
@@ -62,13 +62,17 @@ def keep_one_per_group(
     """One row of ``docs``, unchanged, for each group of ``near_duplicates``.
 
     It is the one with the lowest id, null ids last. Among repeated rows and equal ids a hash decides.
+    What goes is settled without the texts. They are shuffled once if that list is too long to broadcast;
+    otherwise only repeated rows are, each once per task.
     """
     prints = stage(docs.select(F.expr(IDENTITY).alias("doc"), fingerprint(shingle_words).alias("fingerprint")))
     groups = _groups(prints, "doc", max_distance, KEYS_PER_TASK)
-    firsts = groups.groupBy("component").agg(F.min("first").alias("doc"))
-    kept = wrapped(docs, doc=F.expr(IDENTITY)).join(firsts, "doc", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return unwrapped(kept.withColumn("copy", copy).where("copy = 1"))
+    firsts = groups.groupBy("component").agg(F.min("first").alias("doc"), F.lit(True).alias("one_stays"))
+    counted = prints.groupBy("doc").count().join(firsts, "doc", "left").fillna(False, "one_stays")
+    surplus = stage(counted.where("count > 1 OR NOT one_stays").select("doc", "one_stays"))
+    judged = lookup(wrapped(docs, doc=F.expr(IDENTITY)), surplus, ["doc"], keys_like=prints)
+    chosen = judged.where("one_stays").groupBy("doc").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+    return unwrapped(judged.where("one_stays IS NULL").select("row").union(chosen.select("row")))
 
 
 def _groups(prints: DataFrame, key: str, max_distance: int, keys_per_task: int) -> DataFrame:

@@ -66,5 +66,11 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert [(row.doc_id, *row[2:]) for row in kept] == [(doc_id, "f", "d", "c", "k") for doc_id in (1, 3, 4, None)]
 
 
+def test_a_row_that_fills_most_of_the_table_stays_once(spark, any_size):
+    hot, other = prose(1, 60), prose(2, 60)
+    docs = documents(spark, [hot] * 600 + [other] * 301 + [prose(3, 60)], [7] * 600 + [9] * 300 + [8, 10])
+    assert list(map(tuple, by_id(keep_one_per_group(docs)))) == [(7, hot), (8, other), (10, prose(3, 60))]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
