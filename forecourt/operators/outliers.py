@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sql import literal, name, per_group, summary_rows
 from forecourt.operators.lookup import attach, lookup
-from forecourt.operators.quantiles import QUARTILES, collect_quantiles, quantiles
+from forecourt.operators.quantiles import QUARTILES, collect_quantiles, quantiles, rows_to_bracket
 from forecourt.runtime import is_small
 
 FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
@@ -67,8 +67,8 @@ class SequentialFences:
         self._steps: dict[str, dict[str, Fence]] = {}
         rows = df.selectExpr(f"{self._batch} AS _batch", *map(name, columns))
         # A small table goes through each pass in one task, which saves a shuffle each time.
-        rows, n_rows = (rows.coalesce(1), 0) if is_small(df) else (rows, df.count())
-        for column in columns:
+        rows = rows.coalesce(1) if is_small(df) else rows
+        for column, n_rows in rows_to_bracket(rows, columns, "_batch").items():
             found = collect_quantiles(rows.where(self.passes), column, QUARTILES, "_batch", n_rows)
             self._steps[column] = {row._batch: Fence.around(row.q1, row.q3) for row in found}
 

@@ -21,6 +21,8 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 BYTES_PER_VALUE = 512
 # A sketch cuts a bracket into this many cells, with ranks that are right to a tenth of a cell.
 SKETCH_CELLS = 1_000
+# Five standard errors of Spark's estimate of a distinct count.
+ESTIMATE_MARGIN = 1.25
 
 
 def quantiles(
@@ -52,6 +54,19 @@ def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefi
     )
 
 
+def rows_to_bracket(df: DataFrame, columns: Sequence[str], group: str) -> dict[str, int]:
+    """For each column, the ``n_rows`` to give ``collect_quantiles``, from at most one pass over ``df``.
+
+    It is 0 where a task may hold a count for each distinct value of each group, however many rows there are.
+    """
+    if is_small(df):
+        return dict.fromkeys(columns, 0)
+    estimates = (f"approx_count_distinct(xxhash64({name(group)}, {name(column)}))" for column in columns)
+    n_rows, *n_values = df.selectExpr("count(*)", *estimates).first()
+    limit = _values_per_task(df) / ESTIMATE_MARGIN
+    return {column: n_rows if n > limit else 0 for column, n in zip(columns, n_values)}
+
+
 def collect_quantiles(df: DataFrame, value: str, points: Mapping[str, float], group: str, n_rows: int) -> list[Row]:
     """``quantiles`` for the few values of the text column ``group``, by plain scans of at most ``n_rows`` rows.
 
@@ -62,7 +77,7 @@ def collect_quantiles(df: DataFrame, value: str, points: Mapping[str, float], gr
     values = df.where(f"{name(value)} IS NOT NULL").selectExpr(group, f"double({name(value)}) AS _value")
     brackets = {point: {} for point in points}
     n_inside = 0 if is_small(values) else n_rows
-    while n_inside > max(small_table_bytes(df.sparkSession) // BYTES_PER_VALUE, SKETCH_CELLS):
+    while n_inside > _values_per_task(df):
         brackets = _narrowed(values, points, group, brackets)
         n_inside = 4 * n_inside // SKETCH_CELLS
     # A value goes down to the nearest place in a bracket, or up to the first if it is below them all.
@@ -73,6 +88,10 @@ def collect_quantiles(df: DataFrame, value: str, points: Mapping[str, float], gr
     return _in_memory(values, moved, "1L", points, [group]).collect()
 
 
+def _values_per_task(df: DataFrame) -> int:
+    return max(small_table_bytes(df.sparkSession) // BYTES_PER_VALUE, SKETCH_CELLS)
+
+
 def _edges(bracket: Mapping[str, tuple[float, float]], group: str) -> tuple[str, str]:
     """SQL for the ends of a bracket, which is given by group and is open where it is not given."""
     lows, highs = ({key: ends[side] for key, ends in bracket.items()} for side in (0, 1))

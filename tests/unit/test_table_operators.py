@@ -16,7 +16,7 @@ from forecourt.operators.lookup import lookup
 from forecourt.operators.merge import insert_ignore, net_changes, upsert, widen
 from forecourt.operators.ordering import number_rows, previous_value, running_sums
 from forecourt.operators.outliers import SequentialFences, with_fences
-from forecourt.operators.quantiles import collect_quantiles, quantiles
+from forecourt.operators.quantiles import collect_quantiles, quantiles, rows_to_bracket
 from forecourt.plans.stored import StoredTable
 from forecourt.runtime import SMALL_TABLE_SETTING, stage
 from tests.brute_force import grouped
@@ -152,6 +152,16 @@ def test_each_fence_is_set_on_what_the_earlier_ones_kept(spark, any_size):
     ]
 
 
+def test_only_columns_of_many_distinct_values_are_bracketed(spark):
+    rows = stage(spark.range(20_000).selectExpr("'' AS batch", "double(id % 300) AS coarse", "sqrt(id) AS fine"))
+    with settings(spark, {SMALL_TABLE_SETTING: "-1"}):
+        assert rows_to_bracket(rows, ["coarse", "fine"], "batch") == {"coarse": 0, "fine": 20_000}
+        report = SequentialFences(rows, ["coarse", "fine"]).report(rows)
+    columns = {"coarse": np.arange(20_000) % 300, "fine": np.sqrt(np.arange(20_000))}
+    expected = [{"measure": c, "q1": np.quantile(v, 0.25), "q3": np.quantile(v, 0.75)} for c, v in columns.items()]
+    assert_same_rows(report.select("measure", "q1", "q3"), expected)
+
+
 def test_fences_need_enough_values(spark):
     rows = frame(spark, [(0, "nine", 1.0)] * 9 + [(0, "ten", 1.0)] * 10, SKEWED_SCHEMA)
     fenced = with_fences(rows, "value", ["key"], min_values=10).distinct()
