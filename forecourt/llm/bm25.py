@@ -1,8 +1,4 @@
-"""A BM25 index in shards: statistics of the whole corpus, a rule for dealing out texts, and one shard's postings.
-
-Texts go to shards by topic, the least hash among their longer words. Two texts have the same topic as
-often as their sets of such words overlap, so a text's closest neighbours tend to share its shard.
-"""
+"""A BM25 index in shards: statistics of the whole corpus, the weighted terms of texts, and one shard's postings."""
 
 import math
 import string
@@ -13,15 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.llm.batches import offsets_of, owners, ranges, text_slices, utf8_bytes
+from forecourt.llm.batches import owners, ranges, text_slices, utf8_bytes
 from forecourt.llm.rows import TEXT
 
 K1, B = 1.2, 0.75
-# Terms are 32-bit hashes. Their document counts and the topics are kept in tables of these fixed sizes,
-# so the statistics take the same room for any corpus.
-TERM_SLOTS, TOPICS = 1 << 20, 1 << 16
-TOPIC_WORD_BYTES = 7
+# Terms are 32-bit hashes. Their inverse document frequencies are kept in a table of this fixed size.
+TERM_SLOTS = 1 << 20
+# The texts, words and bytes of the corpus are counted beside the terms, under keys that no term has.
+TOTALS = -1, -2, -3
 # What a text weighs in its shard beyond its bytes, so that a shard of empty texts is bounded too.
 TEXT_OVERHEAD = 256
 # Lowers A to Z and turns ASCII other than letters and digits into zero.
@@ -52,41 +49,40 @@ class Terms:
         pairs, counts = np.unique(self.text_of << 32 | self.hashes, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
-    def topics(self) -> np.ndarray:
-        least = np.full(len(self.offsets) - 1, 2 << 32)
-        np.minimum.at(least, self.text_of, self.hashes + ((self.lengths < TOPIC_WORD_BYTES) << 32))
-        return least % TOPICS
-
 
 @dataclass(frozen=True)
 class Corpus:
-    """What every shard needs to know about all texts. Topic ``t`` has the weight from ``topic_offsets[t]`` on."""
+    """What every shard needs to know about all texts. ``shared_terms`` are those of two texts or more, in order."""
 
     idf: np.ndarray
     mean_words: float
-    topic_offsets: np.ndarray
+    n_bytes: int
+    shared_terms: np.ndarray
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
-        counted = docs.selectExpr(f"{TEXT} AS text").mapInArrow(_count, "slot BIGINT, n BIGINT")
-        sums = counted.groupBy("slot").sum("n").toArrow()
-        slots = np.zeros(TERM_SLOTS + TOPICS + 2, np.int64)
-        slots[sums[0].to_numpy()] = sums[1].to_numpy()
-        with_term, topic_weights, (n_texts, n_words) = _parts(slots)
-        idf = np.log1p((np.maximum(n_texts - with_term, 0) + 0.5) / (with_term + 0.5))
-        return cls(idf.astype(np.float32), max(n_words, 1) / max(n_texts, 1), offsets_of(topic_weights))
+        counted = docs.selectExpr(f"{TEXT} AS text").mapInArrow(_count, "term BIGINT, n BIGINT")
+        sums = (
+            counted.groupBy("term")
+            .agg(F.sum("n").alias("n"))
+            .groupBy(F.expr(f"term % {TERM_SLOTS} AS slot"))
+            .agg(F.sum("n").alias("n"), F.expr("collect_list(IF(term >= 0 AND n > 1, term, NULL)) AS shared"))
+            .toArrow()
+        )
+        slots = np.zeros(TERM_SLOTS + len(TOTALS), np.int64)
+        slots[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+        with_term, (n_texts, n_words, n_bytes) = slots[:TERM_SLOTS], slots.take(TOTALS).tolist()
+        idf = np.log1p((np.maximum(n_texts - with_term, 0) + 0.5) / (with_term + 0.5)).astype(np.float32)
+        shared = np.sort(pc.list_flatten(sums["shared"]).to_numpy().astype(np.uint32))
+        return cls(idf, max(n_words, 1) / max(n_texts, 1), n_bytes + n_texts * TEXT_OVERHEAD, shared)
 
     def n_shards(self, shard_bytes: int) -> int:
-        return max(math.ceil(self.topic_offsets[-1] / shard_bytes), 1)
-
-    def shards(self, texts: pa.Array, salts: np.ndarray, n_shards: int) -> np.ndarray:
-        """The shard of each text. Topics lie end to end and are cut into shards of equal weight.
+        return max(math.ceil(self.n_bytes / shard_bytes), 1)
 
-        A text's salt places it inside its topic, so a huge group of copies spreads over many shards.
-        """
-        topics = np.concatenate([Terms(part).topics() for part in text_slices([texts])])
-        start, stop = self.topic_offsets[topics], self.topic_offsets[topics + 1]
-        return (start + salts % np.maximum(stop - start, 1)) // (self.topic_offsets[-1] // n_shards + 1)
+    def weights(self, term: np.ndarray, frequency: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """What each ``term`` adds to the score of a text of ``n_words`` that has it with that ``frequency``."""
+        damping = K1 * (1 - B + B * n_words / self.mean_words)
+        return (self.idf[term % TERM_SLOTS] * frequency * (K1 + 1) / (frequency + damping)).astype(np.float32)
 
 
 class ShardIndex:
@@ -122,24 +118,17 @@ class ShardIndex:
         for part in text_slices([texts]):
             terms = Terms(part)
             text, term, frequency = terms.counted()
-            damping = K1 * (1 - B + B * np.diff(terms.offsets) / corpus.mean_words)
-            weight = corpus.idf[term % TERM_SLOTS] * frequency * (K1 + 1) / (frequency + damping[text])
-            yield (n_before + text).astype(np.int32), term.astype(np.uint32), weight.astype(np.float32)
+            weight = corpus.weights(term, frequency, np.diff(terms.offsets)[text])
+            yield (n_before + text).astype(np.int32), term.astype(np.uint32), weight
             n_before += len(part)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slots = np.zeros(TERM_SLOTS + TOPICS + 2, np.int64)
-    with_term, topic_weights, totals = _parts(slots)
-    for texts in text_slices(batch["text"] for batch in batches):
-        terms = Terms(texts)
-        np.add.at(with_term, terms.counted()[1] % TERM_SLOTS, 1)
-        np.add.at(topic_weights, terms.topics(), pc.binary_length(texts).to_numpy() + TEXT_OVERHEAD)
-        totals += len(texts), len(terms.hashes)
-    filled = np.flatnonzero(slots)
-    yield pa.record_batch({"slot": filled, "n": slots[filled]})
-
-
-def _parts(slots: np.ndarray) -> list[np.ndarray]:
-    """Views of the documents per term, the weight per topic, and the numbers of texts and words."""
-    return np.split(slots, [TERM_SLOTS, TERM_SLOTS + TOPICS])
+    for batch in batches:
+        found, totals = [np.empty(0, np.uint32)], np.zeros(len(TOTALS), np.int64)
+        for texts in text_slices([batch["text"]]):
+            terms = Terms(texts)
+            found.append(terms.counted()[1].astype(np.uint32))
+            totals += len(texts), len(terms.hashes), pc.sum(pc.binary_length(texts)).as_py()
+        term, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.record_batch({"term": np.append(term, TOTALS), "n": np.append(n, totals)})

@@ -1,38 +1,50 @@
 """Pack documents into training sequences so that related texts share a context window.
 
-Each sequence starts with a seed document. The BM25 index of its shard ranks the documents not yet used,
-and the best of them fill the window in turn. The one that overflows is cut, and its rest seeds the next
-sequence, so only the last sequence of a shard has any padding.
+Each sequence starts with a seed document. BM25 ranks all documents of the corpus that are not used up, and
+the best of them fill the window in turn. The one that overflows is cut, and its rest goes into a later
+sequence, mostly as its seed, so only the very last sequence has any padding.
 
-Which documents are used up is a sequential matter, and so is settled within each shard. Texts are read
-twice and shuffled once. The result depends on the rows alone, not on their order or partitioning.
+Which documents are used up is a sequential matter. A corpus of one shard is settled in one task. For a larger
+one, Spark ranks the neighbours of many seeds at a time, and the calling process hands them out; it holds some
+numbers for each document, but no text or token. The result depends on the rows alone, not on their order or
+partitioning.
 """
 
-from collections.abc import Iterator
+import gc
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import offsets_of
-from forecourt.llm.bm25 import Corpus, ShardIndex
+from forecourt.llm import neighbours
+from forecourt.llm.batches import binary_of, offsets_of, owners, ranges, slices, utf8_bytes
+from forecourt.llm.bm25 import TEXT_OVERHEAD, Corpus, ShardIndex
 from forecourt.llm.rows import TEXT
 from forecourt.llm.word_tokens import WordTokenizer
+from forecourt.runtime import stage
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
+BY_ID = [("doc_id", "ascending"), ("salt", "ascending")]
 ID_BYTES = 4
 PIECES_PER_BATCH = 500
+ENCODED = f"doc_id BIGINT, salt BIGINT, n_bytes BIGINT, n_tokens BIGINT, ids BINARY, {neighbours.BAGS}"
+# A search returns about so many neighbours in all, and no more than so many for each document of the corpus.
+# A seed gets at least ``FIRST_DEPTH``; if they do not fill its window, it waits for another search.
+LINKS_PER_SEARCH, LINKS_PER_TEXT, FIRST_DEPTH = 1 << 21, 8, 16
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences hold ``window`` ids, and ``separator_id`` ends each document.
 
-    A seed's query is its ``query_terms`` weightiest terms. A task holds one shard, about ``shard_bytes``
-    of text, and needs some fifteen times that in memory.
+    A seed's query is its ``query_terms`` weightiest terms. A task holds one shard at a time, about
+    ``shard_bytes`` of text, and needs some fifteen times that in memory.
     """
 
     window: int = 2048
@@ -55,23 +67,17 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     corpus = Corpus.of(docs)
-    n_shards = corpus.n_shards(packing.shard_bytes)
-
-    def shard_of(texts: pa.Array, salts: pa.Array) -> pa.Array:
-        return pa.array(corpus.shards(texts, salts.to_numpy(), n_shards), pa.int32())
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
+    texts = texts.withColumn("salt", F.xxhash64("doc_id", "text"))
+    if corpus.n_shards(packing.shard_bytes) > 1:
+        return _pack_across_shards(texts, corpus, definition, packing)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            rows = pa.Table.from_batches([first, *batches]).sort_by([("doc_id", "ascending"), ("salt", "ascending")])
+            rows = pa.Table.from_batches([first, *batches]).sort_by(BY_ID)
             yield from _pack_shard(rows, corpus, definition, packing).to_batches(PIECES_PER_BATCH)
 
-    return (
-        docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
-        .withColumn("salt", F.xxhash64("doc_id", "text"))
-        .withColumn("shard", F.arrow_udf(shard_of, "INT")("text", "salt"))
-        .repartitionById(n_shards, "shard")
-        .mapInArrow(pack_shard, PIECES)
-    )
+    return texts.repartition(1).mapInArrow(pack_shard, PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int = 0) -> DataFrame:
@@ -88,27 +94,31 @@ def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int =
     )
 
 
-def _pack_shard(rows: pa.Table, corpus: Corpus, tokenizer: str, packing: Packing) -> pa.Table:
-    texts = rows["text"].combine_chunks()
-    encoded = WordTokenizer(tokenizer).encode(texts)
+def _encode(texts: pa.Array, tokenizer: WordTokenizer, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts with their separators, end to end, and how many each text has."""
+    encoded = tokenizer.encode(texts)
     n_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
-    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), packing.separator_id)
+    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), separator_id)
     del encoded
     pa.default_memory_pool().release_unused()
+    return ids, n_tokens
+
 
+def _pack_shard(rows: pa.Table, corpus: Corpus, tokenizer: str, packing: Packing) -> pa.Table:
+    texts = rows["text"].combine_chunks()
+    ids, n_tokens = _encode(texts, WordTokenizer(tokenizer), packing.separator_id)
     text, start, length = np.array(list(_fill_windows(ShardIndex(texts, corpus), n_tokens.tolist(), packing))).T
     sources, places = offsets_of(n_tokens)[text] + start, offsets_of(length)
     packed = np.concatenate([ids[first : first + n] for first, n in zip(sources, length)], dtype="<i4")
-    buffers = [None, pa.py_buffer(places * ID_BYTES), pa.py_buffer(packed)]
     return pa.table(
         {
             "doc_id": rows["doc_id"].take(text),
             "start": start,
             "length": length,
             "doc_tokens": n_tokens[text],
-            "sequence_id": (rows["shard"][0].as_py() << 32) + places[:-1] // packing.window,
+            "sequence_id": places[:-1] // packing.window,
             "offset": places[:-1] % packing.window,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(text), buffers).cast(pa.binary()),
+            "ids": binary_of(packed, places),
         }
     )
 
@@ -129,3 +139,128 @@ def _fill_windows(index: ShardIndex, n_tokens: list[int], packing: Packing) -> I
             length = min(rest, room)
             yield text, start, length
             start, room = start + length, room - length
+
+
+def _pack_across_shards(texts: DataFrame, corpus: Corpus, definition: str, packing: Packing) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker process is reused, and would still hold what earlier tasks were sent.
+        gc.collect()
+        tokenizer = WordTokenizer(definition)
+        for batch in batches:
+            n_bytes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + TEXT_OVERHEAD
+            for shard in slices(n_bytes, packing.shard_bytes):
+                rows = batch[shard].append_column("n_bytes", pa.array(n_bytes[shard]))
+                yield from _encode_shard(rows, corpus, tokenizer, packing).to_batches(PIECES_PER_BATCH)
+                pa.default_memory_pool().release_unused()
+
+    encoded = stage(texts.mapInArrow(encode, ENCODED).withColumn("key", F.monotonically_increasing_id()))
+    sizes = encoded.orderBy(F.asc_nulls_last("doc_id"), "salt").select("key", "n_tokens").toArrow()
+    keys, n_tokens = (column.to_numpy() for column in sizes.columns)
+
+    def search(seeds: np.ndarray, pool: np.ndarray, depth: int) -> np.ndarray:
+        return neighbours.search(encoded, corpus, keys[seeds], keys[pool], depth, packing.shard_bytes)
+
+    text, start, length = _plan(n_tokens, packing.window, search).T
+    sequence, offset = np.divmod(offsets_of(length)[:-1], packing.window)
+    # The high half of its id deals a sequence to one of as many equal shards as the corpus has.
+    shard, place = np.divmod(sequence, sequence[-1] // corpus.n_shards(packing.shard_bytes) + 1)
+    return _cut(encoded, keys[text], start=start, length=length, sequence_id=(shard << 32) + place, offset=offset)
+
+
+def _encode_shard(rows: pa.RecordBatch, corpus: Corpus, tokenizer: WordTokenizer, packing: Packing) -> pa.Table:
+    """The rows as ``ENCODED``, with ids in the narrowest type that holds them."""
+    ids, n_tokens = _encode(rows["text"], tokenizer, packing.separator_id)
+    ids = binary_of(ids.astype(np.min_scalar_type(ids.view(np.uint32).max())), offsets_of(n_tokens))
+    bags = neighbours.bags(rows["text"], corpus, packing.query_terms)
+    own = {column: rows[column] for column in ("doc_id", "salt", "n_bytes")}
+    return pa.table(own | {"n_tokens": n_tokens, "ids": ids} | dict(zip(bags.column_names, bags.columns)))
+
+
+def _plan(n_tokens: np.ndarray, window: int, search: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """Rows like those of ``_fill_windows``, from as many searches among the unused texts as it takes."""
+    windows, least_depth = _Windows(n_tokens, window), FIRST_DEPTH
+    n_links = min(LINKS_PER_SEARCH, LINKS_PER_TEXT * len(n_tokens))
+    while len(pool := np.flatnonzero(windows.left)):
+        wanted = max(windows.left.sum() // window + 1, n_links // len(pool))
+        # Rests come first, then long texts, whose queries have the rarest terms and so the fewest postings.
+        by_claim = np.lexsort([-n_tokens[pool], windows.left[pool] == n_tokens[pool]])
+        seeds = np.sort(pool[by_claim[: min(wanted, n_links // least_depth + 1)]])
+        # One place more than there are texts shows that a ranking is complete.
+        depth = min(max(least_depth, n_links // len(seeds)), len(pool) + 1)
+        rankings, n_filled, n_waiting = dict(zip(seeds.tolist(), search(seeds, pool, depth))), 0, 0
+        for seed in seeds.tolist():
+            while seed in rankings and windows.left[seed]:
+                places = rankings.pop(seed)
+                seed = windows.fill(seed, pool[places[places >= 0]], complete=places[-1] < 0)
+                n_filled, n_waiting = n_filled + (seed is not None), n_waiting + (seed is None)
+        least_depth = 4 * depth if n_waiting > n_filled else max(least_depth // 2, FIRST_DEPTH)
+    return np.frombuffer(windows.pieces, np.int64).reshape(-1, 3)
+
+
+class _Windows:
+    """The ``pieces`` placed so far, three numbers each, and how many tokens of each text are ``left``."""
+
+    def __init__(self, n_tokens: np.ndarray, window: int):
+        self.pieces, self.left = array("q"), n_tokens.copy()
+        self._n_tokens, self._window, self._first_unused = n_tokens, window, 0
+
+    def fill(self, seed: int, ranking: np.ndarray, complete: bool) -> int | None:
+        """Place what is left of ``seed``, fill its last window from ``ranking`` and return the text that ends it.
+
+        A ``complete`` ranking has every text that scores at all, and the others follow by number. If any other
+        runs out, that window is not begun and None is returned.
+        """
+        while self.left[seed] > self._window:
+            self._place(seed, self._window)
+        room, taken = self._window, {}
+        for text in self._candidates(seed, ranking, complete):
+            if text not in taken:
+                taken[text] = min(int(self.left[text]), room)
+                if not (room := room - taken[text]):
+                    break
+        if room and not complete:
+            return None
+        for text, length in taken.items():
+            self._place(text, length)
+        return text
+
+    def _candidates(self, seed: int, ranking: np.ndarray, complete: bool) -> Iterator[int]:
+        yield seed
+        yield from ranking[self.left[ranking] > 0].tolist()
+        if complete:
+            while not self.left[self._first_unused]:
+                self._first_unused += 1
+            yield from (text for text in range(self._first_unused, len(self.left)) if self.left[text])
+
+    def _place(self, text: int, length: int) -> None:
+        self.pieces.extend((text, self._n_tokens[text] - self.left[text], length))
+        self.left[text] -= length
+
+
+def _cut(encoded: DataFrame, keys: np.ndarray, **plan: np.ndarray) -> DataFrame:
+    """Cut the pieces that the columns of ``plan`` describe out of the texts with their ``keys``."""
+    order = np.argsort(keys, kind="stable")
+    keys, plan = keys[order], {column: values[order] for column, values in plan.items()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pa.Table.from_batches([batch]).to_batches(PIECES_PER_BATCH):
+                first, stop = (np.searchsorted(keys, rows["key"].to_numpy(), side) for side in ("left", "right"))
+                row, own = owners(offsets_of(stop - first)), ranges(first, stop - first)
+                start, length = plan["start"][own], plan["length"][own]
+                (raw, ends), n_tokens = utf8_bytes(rows["ids"]), rows["n_tokens"].to_numpy()
+                ids = [raw[a:b].view(f"u{(b - a) // n}") for a, b, n in zip(ends, ends[1:], n_tokens)]
+                packed = np.concatenate([ids[text][a : a + n] for text, a, n in zip(row, start, length)], dtype="<u4")
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"].take(row),
+                        "start": start,
+                        "length": length,
+                        "doc_tokens": n_tokens[row],
+                        "sequence_id": plan["sequence_id"][own],
+                        "offset": plan["offset"][own],
+                        "ids": binary_of(packed, offsets_of(length)),
+                    }
+                )
+
+    return encoded.select("key", "doc_id", "n_tokens", "ids").mapInArrow(cut, PIECES)

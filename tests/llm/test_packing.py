@@ -75,6 +75,43 @@ def test_a_seed_is_followed_by_its_neighbours(spark, word_file):
     assert order[:10] == list(range(0, 30, 3))
 
 
+def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file):
+    draw, words = random.Random(1), [f"word{n}" for n in range(400)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, 30))) for _ in range(300)]
+    texts += [texts[0]] * 80 + ["", "alone", " ".join(words[:20] * 20)]
+    bags = [Counter(text.split()) for text in texts]
+    mean, with_term = sum(bag.total() for bag in bags) / len(bags), Counter(term for bag in bags for term in bag)
+    idf = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
+
+    def score(seed: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(idf[term] * bag[term] * 2.2 / (bag[term] + damping) for term in seed.keys() & bag.keys())
+
+    ids, windows = [[*own, 1] for own in library_ids(word_file, texts)], defaultdict(list)
+    pieces = pack(documents(spark, texts), word_file, Packing(window=256, shard_bytes=5000))
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        windows[piece.sequence_id].append(piece)
+    left = list(map(len, ids))
+    for window in windows.values():
+        scores = [score(bags[window[0].doc_id], bag) for bag in bags]
+        for piece in window:
+            if piece.offset:
+                assert scores[piece.doc_id] == pytest.approx(max(s for s, n in zip(scores, left) if n), rel=1e-5)
+            own = ids[piece.doc_id]
+            assert piece.start == len(own) - left[piece.doc_id]
+            assert piece.ids == struct.pack(f"<{piece.length}I", *own[piece.start :][: piece.length])
+            left[piece.doc_id] -= piece.length
+    assert not any(left)
+    assert {sum(piece.length for piece in window) for window in list(windows.values())[:-1]} == {256}
+
+
+def test_texts_without_words_or_ids_are_packed_across_shards(spark, word_file):
+    docs = documents(spark, [None, ""] * 20, [None, 1] * 20)
+    pieces = pack(docs, word_file, Packing(window=16, shard_bytes=1000)).collect()
+    assert Counter(piece.doc_id for piece in pieces) == {None: 20, 1: 20}
+    assert sorted(Counter(piece.sequence_id for piece in pieces).values()) == [8, 16, 16]
+
+
 def test_copies_spread_over_shards_whatever_the_partitioning(spark, word_file):
     docs = documents(spark, [prose(0, 40)] * 300 + [prose(n, 40) for n in range(1, 100)])
     settings = Packing(window=256, shard_bytes=60_000)
