@@ -32,14 +32,12 @@ class Chunking:
     The rolling hash covers ``window`` lines, and a cut has a lower one than the ``reach`` places on either
     side, so a chunk has ``2 * reach + 1`` lines on average and two at least. A line of more than
     ``passage_words`` words is a paragraph that was never wrapped; it also counts as a chunk of its own.
-    A repeated chunk of up to ``edge_lines`` lines is found whatever stands beside it, a longer one where it
-    is cut alike. That keeps the work linear in a text of equal lines.
+    A repeated chunk of any length is found whatever stands beside it.
     """
 
     window: int = 2
     reach: int = 1
     passage_words: int = 50
-    edge_lines: int = 8
 
     def __post_init__(self):
         if not (2 <= self.window <= 32 and self.reach >= 1):
@@ -102,30 +100,56 @@ def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """For each ``doc``, the ``spans`` that hash like a chunk that was cut out twice or more. No text is shuffled."""
     hashes = let(LINE_HASHES, lines=LINES)
     hashed = stage(docs.selectExpr(f"{IDENTITY} AS doc", f"{hashes} AS hashes", f"{chunking.chunks()} AS chunks"))
-    chunks, repeated = hashed.selectExpr("doc", "inline(chunks)"), stage(_repeated(hashed, chunking.edge_lines))
+    chunks, repeated = hashed.selectExpr("doc", "inline(chunks)"), stage(_repeated(hashed))
     sought = repeated.where("opening IS NOT NULL").drop("hash").distinct()
     spans = chunks.unionByName(_spans_like(hashed, sought))
     alike = lookup(spans, repeated.select("hash"), ["hash"], "inner", keys_like=chunks)
     return stage(alike.groupBy("doc").agg(F.collect_set("span").alias("spans")))
 
 
-def _repeated(hashed: DataFrame, edge_lines: int) -> DataFrame:
-    """The ``hash`` and ``n_lines`` of each repeated chunk and, if it has 2 to ``edge_lines`` lines, its ``opening``."""
-    opening = f"IF(chunk.span.n_lines BETWEEN 2 AND {edge_lines}, openings[chunk.span.line], NULL)"
+def _repeated(hashed: DataFrame) -> DataFrame:
+    """The ``hash`` and ``n_lines`` of each repeated chunk and, if it has two lines or more, its ``opening``."""
+    opening = "IF(chunk.span.n_lines > 1, openings[chunk.span.line], NULL)"
     described = let(f"transform(chunks, chunk -> (chunk.hash, chunk.span.n_lines, {opening}))", openings=OPENINGS)
     chunks = hashed.selectExpr(f"inline({described}) AS (hash, n_lines, opening)")
     return chunks.groupBy(*chunks.columns).count().where("count > 1").drop("count")
 
 
 def _spans_like(hashed: DataFrame, sought: DataFrame) -> DataFrame:
-    """The ``doc``, ``span`` and ``hash`` of all runs of lines with a ``sought`` ``opening`` and its ``n_lines``."""
+    """The ``doc``, ``span`` and ``hash`` of the runs of lines with a ``sought`` ``opening`` and its ``n_lines``."""
     places = hashed.selectExpr("doc", f"posexplode({OPENINGS}) AS (line, opening)")
-    found = lookup(places, sought, ["opening"], "inner").groupBy("doc").agg(
-        F.collect_set(F.struct("line", "n_lines")).alias("spans")
+    found = (
+        lookup(places, sought, ["opening"], "inner")
+        .groupBy("doc", "n_lines")
+        .agg(F.collect_set("line").alias("opened"))
+    )
+    spans = let(
+        f"transform(transform(needed, line -> named_struct('line', line, 'n_lines', n_lines)), span -> {HASHED_SPAN})",
+        starts="filter(opened, line -> line + n_lines <= size(hashes))",
+        needed=f"IF(bigint(size(starts)) * n_lines <= 2L * size(hashes), starts, {_covering_starts()})",
+    )
+    return hashed.join(found.hint("shuffle_hash"), "doc").selectExpr("doc", f"inline({spans})")
+
+
+def _covering_starts() -> str:
+    """SQL for as many of the ``starts`` of runs of ``n_lines`` as it takes to remove the same lines as with all.
+
+    In a text of equal lines a long chunk occurs at every line, and comparing each would take quadratic time.
+    Of equal runs the first may stay, and the second, with the outermost two that start in each stretch of
+    ``n_lines``, covers the others. Runs are told apart by a hash at either end, over a power of two of lines
+    that is large enough for the two to meet.
+    """
+    doubled = "transform(so_far, (own, place) -> xxhash64(own, get(so_far, place + shiftleft(1, step))))"
+    run = "xxhash64(wide[line], wide[line + n_lines - shiftleft(1, n_steps)])"
+    return let(
+        """transform(
+            filter(runs, (run, i) -> NOT (get(runs, i - 2).kind <=> run.kind AND get(runs, i + 1).kind <=> run.kind
+                AND get(runs, i - 1).line DIV n_lines <=> get(runs, i + 1).line DIV n_lines)),
+            run -> run.line)""",
+        n_steps="length(bin(n_lines)) - 1",
+        wide=f"aggregate({indices('n_steps')}, hashes, (so_far, step) -> {doubled})",
+        runs=f"sort_array(transform(starts, line -> named_struct('kind', {run}, 'line', line)))",
     )
-    whole = "filter(spans, span -> span.line + span.n_lines <= size(hashes))"
-    with_hashes = hashed.join(found.hint("shuffle_hash"), "doc")
-    return with_hashes.selectExpr("doc", f"inline(transform({whole}, span -> {HASHED_SPAN}))")
 
 
 def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:

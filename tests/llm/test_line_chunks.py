@@ -23,11 +23,12 @@ def brute_force(texts: list[str]) -> list[str]:
     """Counts the bytes of every chunk, then reads the texts in order and tries the repeated ones at every line."""
     split = [tuple(text.split("\n")) for text in texts]
     counts = Counter(lines[a:b] for lines in split for a, b in chunk_spans(lines))
+    lengths = {len(chunk) for chunk, count in counts.items() if count > 1} - {1}
     seen, cleaned = set(), []
     for lines in split:
-        short = [(a, a + n) for n in range(2, 9) for a in range(len(lines) - n + 1)]
+        runs = [(a, a + n) for n in lengths for a in range(len(lines) - n + 1)]
         removed = set()
-        for a, b in sorted({*chunk_spans(lines), *short}):
+        for a, b in sorted({*chunk_spans(lines), *runs}):
             if lines[a:b] in seen:
                 removed.update(range(a, b))
             elif counts[lines[a:b]] > 1:
@@ -63,6 +64,26 @@ def test_a_block_too_short_to_be_cut_alike_goes_everywhere_but_first(spark, any_
     assert [row.text for row in rows] == texts[:2] + ["\n".join(parts) for parts in own[2:]] + openers
 
 
+def test_a_long_chunk_goes_where_its_neighbours_move_the_cuts(spark, any_size):
+    block = "\n".join(["- - -"] * 12)
+    own = [(prose(n, 30, 5), prose(500 + n, 30, 5)) for n in range(20)]
+    texts = [block, block, *(f"{before}\n{block}\n{after}" for before, after in own)]
+    rows = by_id(remove_repeats(documents(spark, texts)))
+    assert [row.text for row in rows] == [block, "", *map("\n".join, own)]
+
+
+def test_overlapping_occurrences_of_long_chunks_equal_the_brute_force_version(spark):
+    draw = random.Random(2)
+    texts = ["\n".join("a" * n) for n in (100, 13, 13, 32, 32)]
+    texts += ["\n".join(draw.choices("abc", [30, 1, 1], k=300)) for _ in range(20)]
+    assert [row.text for row in by_id(remove_repeats(documents(spark, texts)))] == brute_force(texts)
+
+
+def test_a_very_long_chunk_is_found_in_a_text_of_equal_lines(spark):
+    texts = ["\n".join("a" * n) for n in (20_000, 20_000, 50_000)]
+    assert [row.text for row in by_id(remove_repeats(documents(spark, texts)))] == [texts[0], "", ""]
+
+
 def test_a_copy_of_a_text_of_very_many_lines_goes_whole(spark):
     text = "\n".join(map(str, range(150_000)))
     assert [row.text for row in by_id(remove_repeats(documents(spark, [text, text])))] == [text, ""]
