@@ -46,6 +46,16 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert model.score(documents(spark, [prose(7000, 100)])).first().score < 0.3
 
 
+def test_a_small_model_keeps_every_distinctive_bigram_with_its_context(spark):
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(800)], "doc_id BIGINT, toxic INT")
+    model = toxicity.fit(documents(spark, list(map(example, range(800)))), labels, toxicity.Training(max_ngrams=2))
+    for insult in ("blargo", "blarget", "grub off"):
+        context, token = toxicity.transitions(pa.array([insult]))[1]
+        assert context in model.unigrams.grams and context << toxicity.TOKEN_BITS | token in model.bigrams.grams
+    ordinary, toxic = model.probabilities(*toxicity.transitions(pa.array(["grub off"]))[:2])[1]
+    assert toxic > 4 * ordinary
+
+
 def test_each_class_is_a_probability_distribution(model):
     tokens = np.append(model.unigrams.grams, 12345)
     for context in [0, 12345, *toxicity.transitions(pa.array(["ka blargo grub"]))[1]]:
