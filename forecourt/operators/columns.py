@@ -14,7 +14,7 @@ from forecourt.functions.headers import canonical_column_name, canonical_header,
 from forecourt.functions.sql import literal, literals, name
 from forecourt.operators.lookup import lookup
 from forecourt.rules import CATALOG_COLUMNS
-from forecourt.runtime import stage
+from forecourt.runtime import compact, stage
 
 EXTRAS = "_extras"
 
@@ -41,7 +41,7 @@ def records_to_columns(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     entries that have a value. Its metadata names them all, for ``spread_extras``.
     """
     layouts = _layouts(records)
-    found = collect_column_names(layouts.select(F.explode("_names")))
+    found = collect_column_names(compact(layouts).select(F.explode("_names")))
     unified = _unified(records, layouts, keep, [column for column in found if column in CATALOG_COLUMNS])
     filled = F.expr("filter(map_entries(extras), entry -> entry.value IS NOT NULL)")
     unknown = {"fields": [column for column in found if column not in CATALOG_COLUMNS]}

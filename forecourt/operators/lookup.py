@@ -38,7 +38,7 @@ def lookup(
         return join_on(rows, table, on, how, where, nulls_match)
 
     entries = ", ".join(f"{key_hash}L, {n_salts}" for key_hash, n_salts in hot)
-    n_salts = f"coalesce(try_element_at(map({entries}), {_key_hash(on)}), 1)"
+    n_salts = f"coalesce(try_element_at(map({entries}), {key_hash(on)}), 1)"
     # The salt depends on the row alone, so a retried task sends every row where it went before. Equal
     # rows get equal salts, which is why callers keep an id among the columns.
     hashable = [column for column, kind in rows.dtypes if "map<" not in kind]
@@ -80,15 +80,15 @@ def join_on(
     return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(terms)), how).drop(*theirs.values())
 
 
+def key_hash(on: Sequence[str]) -> str:
+    """SQL for a hash of the columns as text, so that an INT on one side and a BIGINT on the other agree."""
+    return f"xxhash64({', '.join(f'string({name(column)})' for column in on)})"
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
     """The hash and the number of salts of each key that fills over half a shuffle partition, hottest first."""
     n_draws = DRAWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    drawn = random_rows(rows.selectExpr(f"{_key_hash(on)} AS key_hash"), n_draws)
+    drawn = random_rows(rows.selectExpr(f"{key_hash(on)} AS key_hash"), n_draws)
     # There cannot be more than two such keys per partition.
     hot = drawn.groupBy("key_hash").count().where(f"2 * count > {DRAWS_PER_PARTITION}").collect()
     return [(key_hash, draws // DRAWS_PER_SALT) for key_hash, draws in sorted(hot, key=lambda key: -key["count"])]
-
-
-def _key_hash(on: Sequence[str]) -> str:
-    # Hashed as text, so that an INT on one side and a BIGINT on the other agree.
-    return f"xxhash64({', '.join(f'string({name(column)})' for column in on)})"

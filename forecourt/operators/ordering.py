@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.functions.sql import name, names
-from forecourt.runtime import is_small, random_rows, shuffle_partitions, source_bytes
+from forecourt.runtime import compact, is_tiny, random_rows, shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
-# Spark would put the slices of a table this small back into one task.
-ONE_TASK_BYTES = 1 << 20
 
 
 def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -28,7 +26,7 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], sums: M
 
     ``order`` must be unique within a ``by`` group. ``<sum>_total`` holds the sum of the whole group.
     """
-    if source_bytes(df) <= ONE_TASK_BYTES and is_small(df):
+    if is_tiny(df):
         group, so_far = f"PARTITION BY {names(by)}", f"ORDER BY {names(order)} ROWS UNBOUNDED PRECEDING"
         return df.selectExpr(
             "*",
@@ -76,8 +74,11 @@ def previous_value(df: DataFrame, by: Sequence[str], order: Sequence[str], value
 
 def number_rows(df: DataFrame, order: Sequence[str], into: str, after: int = 0) -> DataFrame:
     """Add column ``into``, counting all rows from ``after + 1`` in the unique ``order``."""
-    sliced = _sliced(df, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    if is_tiny(df):
+        sliced, sizes = compact(df).withColumn("_slice", F.spark_partition_id()), {}
+    else:
+        sliced = _sliced(df, order)
+        sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after)
     start = f"array({', '.join(f'{first}L' for first in starts)})[_slice]"
     number = f"{start} + row_number() OVER (PARTITION BY _slice ORDER BY {names(order)})"

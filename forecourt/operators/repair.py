@@ -10,7 +10,7 @@ from forecourt.functions.keys import brand_key
 from forecourt.functions.text import is_blank
 from forecourt.functions.titles import title_brand, word_after
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import can_broadcast, measured, stage
+from forecourt.runtime import can_broadcast, compact, measured, stage
 from forecourt.schemas import KNOWN_UP_TO
 
 
@@ -26,7 +26,8 @@ def repair_brands(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     The model is the word after that.
     """
     since, horizon = ("id", KNOWN_UP_TO) if KNOWN_UP_TO in listings.columns else ("0", "0")
-    brands = measured(catalog.groupBy(brand_key("marque").alias("brand")).agg(F.expr(f"min({since}) AS since")))
+    by_brand = compact(catalog).groupBy(brand_key("marque").alias("brand"))
+    brands = measured(by_brand.agg(F.expr(f"min({since}) AS since")))
     titled = (
         listings.withColumn("repaired", is_blank("marque"))
         .withColumn("_title", F.when(F.col("repaired"), brand_key("nom_complet")))

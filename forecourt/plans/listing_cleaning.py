@@ -14,7 +14,7 @@ from forecourt.functions.text import is_blank, strip
 from forecourt.operators.duplicates import first_copies
 from forecourt.operators.outliers import with_fences
 from forecourt.operators.repair import repair_brands
-from forecourt.runtime import stage
+from forecourt.runtime import compact, stage
 from forecourt.schemas import KNOWN_UP_TO
 
 CLEAN_COLUMNS = (
@@ -73,7 +73,7 @@ def screen_listings(
     repaired = parse_numbers(repair_brands(first_copies(raw.withColumns(numbers)), catalog))
     kept = dict.fromkeys([*columns, "kilometrage_km", *batch, *({KNOWN_UP_TO} & set(raw.columns))])
     rule = F.when(implausible_price(), "price").when(F.col("kilometrage_km") > rules.MAX_MILEAGE, "mileage_cap")
-    screened = stage(repaired.select(*kept, "_copies", "repaired", rule.alias("rejected_by")))
+    screened = compact(stage(repaired.select(*kept, "_copies", "repaired", rule.alias("rejected_by"))))
     fenced = with_fences(screened, "kilometrage_km", batch, "rejected_by IS NULL", rules.MIN_VALUES_FOR_FENCES)
     outlier = "if(kilometrage_km NOT BETWEEN lower_fence AND upper_fence, 'mileage_iqr', NULL)"
     return fenced.withColumn("rejected_by", F.expr(f"coalesce(rejected_by, {outlier})"))

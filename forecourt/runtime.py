@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.storage import OwnFolder
@@ -17,6 +17,8 @@ from forecourt.storage import OwnFolder
 MAX_CONCURRENT_JOBS = 8
 SMALL_TABLE_SETTING = "spark.forecourt.smallTableBytes"
 SMALL_TABLE_BYTES = 16 << 20
+# After a shuffle, Spark would put a table this small back into one task.
+ONE_TASK_BYTES = 1 << 20
 # What Spark reports for a source whose size it does not know.
 UNKNOWN_BYTES = 2**63 - 1
 # Spark does not split files finer than the first size. For compressed pages the second is worth a task.
@@ -47,7 +49,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/forecourt/{label}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return that table.
 
     Unlike a cache it outlives lost executors, cuts the lineage, lets later passes read only their
@@ -62,10 +64,31 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    df.write.parquet(path, mode="append", partitionBy=partition_by)
+    df.write.parquet(path, mode="append", partitionBy=partition_by, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Observed:
+    """``rows`` to write, and named SQL aggregates over them that the write computes in passing, without a job.
+
+    They belong to its last stage, where Spark counts a task once however often it is retried.
+    """
+
+    def __init__(self, rows: DataFrame, **figures: str):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *(F.expr(value).alias(label) for label, value in figures.items()))
+
+    def figures(self) -> dict[str, Any]:
+        """The values of the aggregates. This waits until ``rows`` have been written."""
+        return self._observation.get
+
+
+def stage_observed(df: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage``, and the values of the named SQL aggregates over the staged rows."""
+    observed = Observed(df, **figures)
+    return stage(observed.rows), observed.figures()
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables staged inside the block when it ends; results must be written by then."""
@@ -97,6 +120,16 @@ def is_small(df: DataFrame) -> bool:
     return source_bytes(df) <= small_table_bytes(df.sparkSession)
 
 
+def is_tiny(df: DataFrame) -> bool:
+    """Whether ``df`` is small, and too small to gain from a second task."""
+    return source_bytes(df) <= min(ONE_TASK_BYTES, small_table_bytes(df.sparkSession))
+
+
+def compact(df: DataFrame) -> DataFrame:
+    """A tiny table as one partition, which Spark groups and sorts without shuffles; any other as it is."""
+    return df.coalesce(1) if is_tiny(df) else df
+
+
 def can_broadcast(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -112,6 +145,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a table Spark gives to one task."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Share out among the cores an input that is costly to process but too small for Spark to split."""
     size, cores = source_bytes(df), df.sparkSession.sparkContext.defaultParallelism

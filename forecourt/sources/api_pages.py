@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_text import last_of_repeated_keys, parse_object, quote_numbers
 from forecourt.operators.lookup import lookup
 from forecourt.operators.ordering import running_sums
-from forecourt.runtime import spread, stage
+from forecourt.runtime import compact, spread, stage
 
 # What ends the reading of a fetch at a page, if anything does.
 _ENDING = """
@@ -54,11 +54,11 @@ def read_api_pages(pages: DataFrame) -> ApiFetches:
     )
     sums = {"pages_read": "1", "records_read": "n_records"}
     # Of a page that was saved twice, one copy is chosen without shuffling its records.
-    distinct = parsed.drop("records").dropDuplicates(["fetch_id", "page"])
+    distinct = compact(parsed).drop("records").dropDuplicates(["fetch_id", "page"])
     running = running_sums(distinct, ["fetch_id"], ["page"], sums).selectExpr(
         "*", "records_read - n_records AS records_before"
     )
-    progress = stage(running.selectExpr("saved_no", "fetch_id", "page", "records_before", _ENDING))
+    progress = compact(stage(running.selectExpr("saved_no", "fetch_id", "page", "records_before", _ENDING)))
     outcomes = (
         progress.where("ending IS NOT NULL")
         .groupBy("fetch_id")

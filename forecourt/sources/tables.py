@@ -58,8 +58,9 @@ def read_latest(versions: Versions, table: str, schema: str) -> DataFrame:
 
 
 def read_appended(versions: Versions, table: str, schema: str, tag: str = ".*") -> DataFrame:
-    """A table to which every version whose ``tag`` matches adds its own rows."""
-    return _read_versions(versions.spark, versions.complete(tag), table, schema)
+    """A table to which every version that has it, and whose ``tag`` matches, adds its own rows."""
+    holders = (version for version in versions.complete(tag) if table in version.tables())
+    return _read_versions(versions.spark, holders, table, schema)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ expire superseded tables with the storage's own retention rules.
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -17,7 +17,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.runtime import run_together
+from forecourt.runtime import Observed, run_together
 from forecourt.storage import Location
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,9 @@ _COMPLETE = "_SUCCESS"
 _FACTS = "_facts.json"
 _FOLDER_NAME = re.compile(r"v(?P<number>\d{8})(-(?P<tag>.+))?")
 
+# What a version can hold: rows, rows with figures to observe, or a function that writes to the path it is given.
+Table = DataFrame | Observed | Callable[[str], None]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -44,6 +47,11 @@ class Version:
         file = Location(self.spark, f"{self.path}/{_FACTS}")
         return json.loads(file.read_text()) if file.exists() else {}
 
+    @property
+    def figures(self) -> dict:
+        """What was observed while this version's tables were written."""
+        return self.facts.setdefault("figures", {})
+
     def tables(self) -> list[str]:
         return [child for child in Location(self.spark, self.path).children() if not child.startswith("_")]
 
@@ -51,10 +59,19 @@ class Version:
         known = schema or self._schemas.get(table)
         return (self.spark.read.schema(known) if known else self.spark.read).parquet(f"{self.path}/{table}")
 
-    def write(self, tables: Mapping[str, DataFrame]) -> None:
+    def write(self, tables: Mapping[str, Table]) -> None:
         """Add ``tables`` to a draft, side by side."""
-        run_together(self.spark, *(partial(df.write.parquet, f"{self.path}/{table}") for table, df in tables.items()))
-        self._schemas.update({table: df.schema for table, df in tables.items()})
+        for figures in run_together(self.spark, *(partial(self._write, *entry) for entry in tables.items())):
+            if figures:
+                self.figures.update(figures)
+
+    def _write(self, label: str, table: Table) -> dict | None:
+        if callable(table):
+            return table(f"{self.path}/{label}")
+        rows = table.rows if isinstance(table, Observed) else table
+        rows.write.parquet(f"{self.path}/{label}")
+        self._schemas[label] = rows.schema
+        return table.figures() if isinstance(table, Observed) else None
 
 
 class Versions:
@@ -87,15 +104,17 @@ class Versions:
         number = self.next_number()
         version = self.kind(self.spark, f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else ""), number, tag)
         yield version
+        if version.facts:
+            Location(self.spark, f"{version.path}/{_FACTS}").create(json.dumps(version.facts))
         Location(self.spark, f"{version.path}/{_COMPLETE}").create()
         log.info("published %s", version.path)
 
-    def publish(self, tables: Mapping[str, DataFrame], tag: str | None = None, facts: Mapping | None = None) -> Version:
+    def publish(self, tables: Mapping[str, Table], tag: str | None = None, facts: Mapping | None = None) -> Version:
         """Write ``tables`` as the next version."""
         with self.draft(tag) as version:
+            version.facts.update(facts or {})
+            version.facts.pop("figures", None)
             version.write(tables)
-            if facts:
-                Location(self.spark, f"{version.path}/{_FACTS}").create(json.dumps(facts))
         return version
 
     def _folders(self) -> list[re.Match]:

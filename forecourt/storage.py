@@ -1,10 +1,16 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def exact_path(path: str) -> str:
+    """``path`` for a Spark reader, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
