@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import literals
-from forecourt.llm import licenses, line_chunks, packing, pii, quality, repetition, simhash, toxicity
+from forecourt.llm import best_fit, licenses, line_chunks, packing, pii, quality, repetition, simhash, toxicity
+from forecourt.llm.alignment import COUNTS, Aligner
 from forecourt.llm.byte_bpe import ByteBpe
 from forecourt.llm.pii_candidates import KINDS, VALIDATED
 from forecourt.runtime import spread
@@ -17,6 +18,7 @@ from forecourt.runtime import spread
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, false)"
 TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 BYTE_RANKS, WORD_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +130,20 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where best-fit packing puts each piece of each document, with a checksum of its ids."""
+    pieces = best_fit.cut(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return best_fit.place(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, how usual its links are, and a digest of its groups."""
+    aligner = Aligner(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    aligned = aligner.align(_texts(spark, data_dir)).selectExpr("doc_id", *COUNTS, digest, "links")
+    return aligner.weigh(aligned).select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir).select("doc_id", "text"), "doc_id")
 
