@@ -1,17 +1,22 @@
-"""Ratcliff/Obershelp similarity of names. Spark has no such built-in, so it runs in Arrow batches."""
+"""Ratcliff/Obershelp similarity of names. Spark has no such built-in, so it runs on whole Arrow batches.
 
-from bisect import bisect
-from collections import defaultdict
-from functools import cache
-from itertools import accumulate
+Each letter of the first name gets a 64-bit mask of the places where the second has it. A common substring is a
+diagonal of set bits, so shifting and intersecting the masks finds the longest one of every pair at once.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PACK_SEPARATOR = "|"
-_NOTHING = (0, 0.0)
+# Most names fit the narrower mask, which is cheaper to fill. Those longer than the wider are scored one by one.
+MASK_WIDTHS = (16, 64)
+# Work is taken in slices of about so many letters or pairs, which keeps its arrays in the processor's cache.
+SLICE_SIZE = 1 << 16
+LETTER_GROUPS = 32
 
 
 def ratio(a: str, b: str) -> float:
@@ -37,67 +42,119 @@ def ratio(a: str, b: str) -> float:
     return 2 * matched / (len(a) + len(b)) if matched else 0.0
 
 
-def similarity(a: Column | str, b: Column | str) -> Column:
-    """``ratio`` of two non-null text columns."""
+def ratios(a: pa.Array, b: pa.Array) -> pa.Array:
+    """``ratio`` of each pair of non-null texts."""
+    pairs = np.arange(len(a))
+    return pa.array(_ratios(_Names(a), pairs, _Names(b), pairs))
 
-    def ratios(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(map(ratio, left, right), dtype="float64")
 
+def similarity(a: Column | str, b: Column | str) -> Column:
+    """``ratio`` of two non-null text columns."""
     # Left deterministic, Spark would score each pair twice: for a filter and again for the output.
-    return F.pandas_udf(ratios, "double").asNondeterministic()(a, b)
-
-
-def _letter_counts(text: str) -> np.ndarray:
-    return np.bincount(np.frombuffer(text.encode("ascii", "replace"), np.uint8), minlength=128)
-
-
-class _Pack:
-    """Names with their letter counts. Shared letters bound the ratio, so few names need scoring."""
-
-    def __init__(self, joined: str):
-        self.names = joined.split(PACK_SEPARATOR)
-        self.letters = np.stack([_letter_counts(name) for name in self.names])
-        self.lengths = self.letters.sum(axis=1)
-
-    def bounds(self, letters: np.ndarray, length: int) -> np.ndarray:
-        return 2 * np.minimum(self.letters, letters).sum(axis=1) / (self.lengths + length)
-
-
-def _search(probe: str, packs: list[_Pack]) -> list[tuple[int, float]]:
-    """Score names from the highest bound down, until no bound reaches the best score."""
-    floor = 0.0
-    letters = _letter_counts(probe)
-    bounds = np.concatenate([pack.bounds(letters, len(probe)) for pack in packs])
-    starts = list(accumulate((len(pack.names) for pack in packs), initial=0))
-    found = [_NOTHING] * len(packs)
-    for place in np.argsort(-bounds).tolist():
-        if bounds[place] < floor or bounds[place] == 0:
-            break
-        which = bisect(starts, place) - 1
-        index = place - starts[which]
-        score = ratio(probe, packs[which].names[index])
-        found[which] = min(found[which], (index, score), key=lambda match: (-match[1], match[0]))
-        floor = max(floor, score)
-    return found
-
-
-def closest_in_pack(probe_id: Column, probe: Column | str, pack: Column) -> Column:
-    """Struct of the ``index`` and ``score`` of the first name in ``pack`` with the highest ``ratio``.
-
-    ``pack`` joins its names with ``PACK_SEPARATOR``. The packs of one ``probe_id`` are searched together,
-    so only their overall winner is exact. Other packs may report less than their best, down to (0, 0).
-    """
-
-    def closest(ids: pd.Series, probes: pd.Series, packs: pd.Series) -> pd.DataFrame:
-        unpack = cache(_Pack)
-        search = cache(lambda name, joined: _search(name, list(map(unpack, joined))))
-        visits = defaultdict(dict)
-        for row, (key, name, joined) in enumerate(zip(ids, probes, packs)):
-            visits[key, name][row] = joined
-        results = dict.fromkeys(range(len(probes)), _NOTHING)
-        for (_, name), visited in visits.items():
-            if name:
-                results.update(zip(visited, search(name, tuple(visited.values()))))
-        return pd.DataFrame(results.values(), columns=["index", "score"])
-
-    return F.pandas_udf(closest, "index INT, score DOUBLE")(probe_id, probe, pack)
+    return F.arrow_udf(ratios, "double").asNondeterministic()(a, b)
+
+
+def closest_in_pack(probe: Column | str, pack: Column | str) -> Column:
+    """The ``index`` and ``score`` of the first name with the best ``ratio`` in the non-empty array ``pack``."""
+
+    def closest(probes: pa.Array, packs: pa.Array) -> pa.Array:
+        parts = _slices(packs.value_lengths().to_numpy())
+        return pa.concat_arrays([_closest(probes[part], packs[part]) for part in parts])
+
+    return F.arrow_udf(closest, "index INT, score DOUBLE")(probe, pack)
+
+
+class _Names:
+    """Texts as their code points, end to end, with room for the widest mask after the last."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts = texts.to_numpy(zero_copy_only=False)
+        self.letters = np.frombuffer("".join([*self.texts, " " * MASK_WIDTHS[-1]]).encode("utf-32-le"), "<u4")
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def letter_counts(self) -> np.ndarray:
+        cells = np.repeat(np.arange(len(self.texts)) * LETTER_GROUPS, self.lengths)
+        cells += self.letters[: len(cells)] % LETTER_GROUPS
+        return np.bincount(cells, minlength=len(self.texts) * LETTER_GROUPS).astype(np.int32).reshape(-1, LETTER_GROUPS)
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_SIZE, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
+def _closest(probes: pa.Array, packs: pa.Array) -> pa.Array:
+    """Shared letters bound the ratio. The name of highest bound is scored first, then only those that could tie."""
+    sizes, coded = packs.value_lengths().to_numpy(), packs.flatten().dictionary_encode()
+    a, b = _Names(probes), _Names(coded.dictionary)
+    row, name, firsts = np.repeat(np.arange(len(sizes)), sizes), coded.indices.to_numpy(), np.cumsum(sizes) - sizes
+
+    def first_highest(values: np.ndarray) -> np.ndarray:
+        highest = np.flatnonzero(values == np.maximum.reduceat(values, firsts)[row])
+        return highest[np.searchsorted(highest, firsts)]
+
+    shared = np.minimum(a.letter_counts()[row], b.letter_counts()[name]).sum(axis=1)
+    bounds = 2 * shared / np.maximum(a.lengths[row] + b.lengths[name], 1)
+    likeliest = first_highest(bounds)
+    rivals = np.flatnonzero((bounds >= _ratios(a, row[likeliest], b, name[likeliest])[row]) & (shared > 0))
+    scores = np.zeros(len(row))
+    scores[rivals] = _ratios(a, row[rivals], b, name[rivals])
+    best = first_highest(scores)
+    return pa.StructArray.from_arrays([(best - firsts).astype(np.int32), scores[best]], ["index", "score"])
+
+
+def _ratios(a: _Names, i: np.ndarray, b: _Names, j: np.ndarray) -> np.ndarray:
+    """The ratio of text ``i`` of ``a`` to text ``j`` of ``b``, for each pair of numbers."""
+    scores, lengths = np.zeros(len(i)), b.lengths[j]
+    for narrower, width in zip((0, *MASK_WIDTHS), MASK_WIDTHS):
+        fitting = np.flatnonzero((lengths > narrower) & (lengths <= width))
+        for pairs in map(fitting.__getitem__, _slices(a.lengths[i[fitting]] + 1)):
+            matched = _matched(*_masks(a, i[pairs], b, j[pairs], width), len(pairs))
+            scores[pairs] = 2 * matched / (a.lengths[i[pairs]] + lengths[pairs])
+    longer = np.flatnonzero(lengths > MASK_WIDTHS[-1])
+    scores[longer] = list(map(ratio, a.texts[i[longer]], b.texts[j[longer]]))
+    return scores
+
+
+def _masks(a: _Names, i: np.ndarray, b: _Names, j: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every letter of each pair's first text: the places where the second has it, and the pair's number."""
+    sizes = a.lengths[i]
+    pair = np.repeat(np.arange(len(i)), sizes)
+    letters = a.letters[np.repeat(a.starts[i] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(pair))]
+    theirs = np.lib.stride_tricks.sliding_window_view(b.letters, width)[b.starts[j]]
+    equal = np.repeat(theirs, sizes, axis=0) == letters[:, None]
+    inside = ~np.uint64(0) >> (64 - b.lengths[j]).astype(np.uint64)
+    return np.packbits(equal.ravel(), bitorder="little").view(f"<u{width // 8}") & inside[pair], pair
+
+
+def _matched(masks: np.ndarray, pair: np.ndarray, n_pairs: int) -> np.ndarray:
+    """The matched characters of each pair. A pass matches each one's longest substring and clears what crosses it."""
+    matched = np.zeros(n_pairs, np.int64)
+    # The gap after each pair keeps a diagonal from running on into the next.
+    place = np.arange(len(pair)) + pair
+    while len(live := np.flatnonzero(masks != 0)):
+        masks, pair, place = masks[live], pair[live], place[live]
+        size, starts = _diagonals(masks, place)
+        row, firsts = np.arange(len(live)), np.flatnonzero(np.diff(pair, prepend=-1) > 0)
+        best = np.minimum.reduceat(-size << 32 | row, firsts) & 0xFFFFFFFF
+        matched[pair[best]] += size[best]
+        earliest, n_rows = starts[best] & -starts[best], np.diff(firsts, append=len(row))
+        before, after = earliest - np.uint64(1), -(earliest << size[best].astype(np.uint64))
+        # The letters before the substring, in it and after it.
+        stretches = np.column_stack([best - firsts, size[best], firsts + n_rows - best - size[best]])
+        masks &= np.repeat(np.column_stack([before, np.zeros_like(before), after]), stretches.ravel())
+    return matched
+
+
+def _diagonals(masks: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each letter, the size of the longest common substring that it starts, and a mask of where."""
+    following = np.append(masks[1:] * (np.diff(place) == 1), np.uint64(0))
+    size, starts = np.ones(len(masks), np.int64), masks.copy()
+    rows, run, reach = np.arange(len(masks)), masks, 0
+    while len(rows):
+        run = run & following[rows + reach] >> np.uint64(reach + 1)
+        going_on, reach = np.flatnonzero(run != 0), reach + 1
+        rows, run = rows[going_on], run[going_on]
+        size[rows], starts[rows] = reach + 1, run
+    return size, starts

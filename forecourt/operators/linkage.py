@@ -14,7 +14,7 @@ from forecourt.functions.keys import brand_key, fuel_family, fuel_key, model_key
 from forecourt.operators.lookup import lookup
 from forecourt.operators.nearest import nearest
 from forecourt.operators.similarity_join import similar_pairs
-from forecourt.runtime import can_broadcast, run_together, spread, stage
+from forecourt.runtime import can_broadcast, compact, run_together, spread, stage
 from forecourt.schemas import KNOWN_UP_TO
 
 SPELLING = ("marque", "modele", "carburant")
@@ -43,8 +43,8 @@ def with_keys(df: DataFrame) -> DataFrame:
 def match_brands(probes: DataFrame, catalog: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
     """Give distinct rows the best ``brand_score`` of their ``brand_key`` and, if high enough, ``catalog_brand``.
 
-    The score is exact however low, so a key that is no catalog brand is weighed against them all. Linking
-    needs no score below the threshold and does not pay for this.
+    The score is exact however low, so a key that is like no catalog brand visits every pack of brands whose length
+    and letters could beat its first score. Linking needs no score below the threshold and does not pay for this.
     """
     brands = catalog.select(brand_key("marque").alias("name")).selectExpr("*", "name AS label")
     return nearest(probes, "brand_key", brands).selectExpr(
@@ -68,7 +68,7 @@ def resolve_spellings(listings: DataFrame, catalog: DataFrame, rule: LinkRule =
         listings.sparkSession, lambda: stage(with_keys(spread(counted))), lambda: stage(named)
     )
     key = [*_horizon(listings), "brand_key", "model_key", "fuel_family"]
-    return lookup(spellings, _resolve_keys(spellings.select(key), vehicles, rule), key)
+    return lookup(spellings, _resolve_keys(compact(spellings).select(key), compact(vehicles), rule), key)
 
 
 def apply_links(listings: DataFrame, spellings: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:

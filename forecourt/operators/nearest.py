@@ -1,24 +1,35 @@
-"""Exact top-1 similarity join.
+"""Exact top-1 similarity join. A probe that is among its candidates verbatim never reaches Python.
 
-A probe that is among its candidates verbatim is settled by an equi-join and never reaches Python. For
-the others, pairs of names do not become rows: the candidates of a block are cut into packs of bounded
-size, a probe scores only the names of its block's packs whose bound could win, and an aggregate keeps
-the winner.
+Where every block of candidates fits one pack, a probe simply takes its block along. Larger blocks are searched in
+steps, and a probe leaves as soon as its best score is certain:
+
+1. An inverted index of letter pairs is asked under falling thresholds. It misses no name that reaches one, so a
+   probe with such a name is done. Most misspellings end here, having met a few names of their block.
+2. The others get a first score from the packs of their own length.
+3. Of the remaining packs they visit only those whose length and letters could match that score.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.similarity import PACK_SEPARATOR, closest_in_pack
-from forecourt.functions.sql import name, row_hash
-from forecourt.operators.lookup import lookup
-from forecourt.runtime import can_broadcast, measured, source_bytes, spread, stage
+from forecourt.functions.similarity import closest_in_pack
+from forecourt.functions.sql import name
+from forecourt.operators.lookup import attach, lookup
+from forecourt.operators.similarity_join import PairIndex
+from forecourt.runtime import compact, measured, source_bytes, spread, stage, stage_observed
 
 PACK_SIZE = 256
-# The names of a block are hashed into shards of at most about this size before they are packed.
+# The names of a block and length are hashed into shards of at most about this size before they are packed.
 SHARD_BYTES = 4 << 20
+THRESHOLDS = (0.9, 0.8, 0.7)
+# The characters of keys. Each has a bit in a letter mask, and all others share one.
+ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789 "
+# Keeps rounding from ruling out a tie.
+SLACK = 1e-9
 
 
 def nearest(
@@ -34,51 +45,153 @@ def nearest(
 
     Names are keys as made by ``functions.keys``. Candidates must agree with the probe on ``block``, satisfy
     ``where``, a SQL condition that may use any of their other columns, and have a ``label`` of at most the
-    probe's column ``up_to``. The result has ``nearest``, the least label among the best candidates, and
-    ``similarity``; both are null for a probe without candidates.
-
-    Without a ``block``, every probe that is not settled visits all packs. Where a threshold is known,
-    ``similarity_join`` avoids that.
+    probe's column ``up_to``. Without a ``block`` they can have no other columns. The result has ``nearest``, the
+    least label among the best candidates, and ``similarity``; both are null for a probe without candidates.
     """
     group = [c for c in candidates.columns if c not in ("name", "label")]
-    names = measured(candidates.groupBy(*group, "name").agg(F.expr("min(label) AS label")))
-    allowed = f"({where}) AND label <= {name(up_to)}" if up_to else where
-    verbatim = names.where("name != ''").withColumnRenamed("name", column)
-    tried = lookup(probes, verbatim, [*block, column], where=allowed).groupBy(*probes.columns).agg(
-        F.min("label").alias("_same")
-    )
-    if not can_broadcast(names):
-        # A join by shuffle reads the probes once more, to find the hot blocks.
-        tried = stage(tried)
-
-    n_shards = 1 + source_bytes(names) // SHARD_BYTES
-    visits = spread(tried.where("_same IS NULL"))
-    if not block:
-        visits = visits.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
-    visited = lookup(visits, _packs(names, group, n_shards, pack_size), block or ["_shard"], "inner", allowed)
-    # A pack is sorted by label, so the candidates up to a label are its first ones.
-    n_allowed = f"size(filter(_labels, label -> label <= {name(up_to)}))" if up_to else "size(_labels)"
-    pack = F.expr(f"substring_index(_joined, '{PACK_SEPARATOR}', {n_allowed})")
-    own = list(map(name, probes.columns))
-    scored = visited.withColumn("_closest", closest_in_pack(row_hash(own), column, pack)).selectExpr(
-        *own, "struct(-_closest.score AS loss, _labels[_closest.index] AS label) AS _match"
-    )
-    settled = tried.selectExpr(*own, "nvl2(_same, struct(-1D AS loss, _same AS label), NULL) AS _match")
-    winners = scored.union(settled).groupBy(*probes.columns).agg(F.min("_match").alias("_best"))
-    return winners.selectExpr(*own, "_best.label AS nearest", "abs(_best.loss) AS similarity")
-
-
-def _packs(names: DataFrame, group: Sequence[str], n_shards: int, pack_size: int) -> DataFrame:
-    """Rows of ``group``, ``_shard``, the least ``label``, all ``_labels`` and the ``_joined`` names of a pack."""
-    starts = f"sequence(1, size(_members), {pack_size})"
-    return (
-        names.groupBy(*group, F.expr(f"pmod(xxhash64(name), {n_shards}) AS _shard"))
-        .agg(F.expr("sort_array(collect_list(struct(label, name))) AS _members"))
-        .withColumn("_members", F.expr(f"explode(transform({starts}, first -> slice(_members, first, {pack_size})))"))
-        .selectExpr(
-            "* EXCEPT (_members)",
-            "_members[0].label AS label",
-            "_members.label AS _labels",
-            f"array_join(_members.name, '{PACK_SEPARATOR}') AS _joined",
+    if group and not block:
+        raise ValueError("candidates with further columns need a block")
+    names = measured(compact(candidates).groupBy(*group, "name").agg(F.expr("min(label) AS label")))
+    blocks = names.groupBy(*block).agg(F.expr("count(*) AS n"), F.expr("max(length(name)) AS longest"))
+    largest, longest = blocks.selectExpr("coalesce(max(n), 0)", "greatest(max(longest), 1)").first()
+
+    search = _Search(list(map(name, probes.columns)), column, names, list(block), group, where, up_to)
+    if block and largest <= pack_size:
+        found = search.in_whole_blocks(probes.distinct())
+    else:
+        found = search.in_steps(probes.distinct(), THRESHOLDS if largest > pack_size else (), pack_size, longest)
+    return found.selectExpr(*search.own, "_best.label AS nearest", "abs(_best.loss) AS similarity")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A probe is its ``own`` columns. A match is a probe with ``_best``, a struct that is least for the winner."""
+
+    own: list[str]
+    column: str
+    names: DataFrame
+    block: list[str]
+    group: list[str]
+    where: str
+    up_to: str | None
+
+    def in_whole_blocks(self, probes: DataFrame) -> DataFrame:
+        members = F.expr("collect_list(struct(label, name)) AS _members")
+        packs = self.names.groupBy(*self.group).agg(members, F.expr("min(label) AS label"))
+        met = lookup(probes, packs, self.block, where=self._allowed).groupBy(*self.own)
+        met = self._visible(met.agg(F.expr("sort_array(flatten(collect_list(_members))) AS _members")))
+        evident = f"""
+            CASE WHEN size(_members) = 0 THEN NULL
+                 WHEN {self._text} = '' THEN {_match("0D", "_members[0].label")}
+                 ELSE {_match("1D", f"_members[int(array_position(_members.name, {self._text})) - 1].label")}
+            END AS _best
+        """
+        is_evident = F.expr(f"size(_members) = 0 OR {self._text} = '' OR array_contains(_members.name, {self._text})")
+        return met.where(is_evident).selectExpr(*self.own, evident).union(self._scored(met.where(~is_evident)))
+
+    def in_steps(self, probes: DataFrame, thresholds: Sequence[float], pack_size: int, longest: int) -> DataFrame:
+        settled = []
+
+        def step(matches: DataFrame, certain_from: float) -> DataFrame | None:
+            """Keep each probe's best match, and return those that could still be beaten or tied, if any."""
+            is_open = f"coalesce({self._text} != '' AND -_best.loss < {certain_from}D, false)"
+            best = matches.groupBy(*self.own).agg(F.min("_best").alias("_best"))
+            best, found = stage_observed(best, n_open=f"count_if({is_open})")
+            settled.append(best.where(f"NOT {is_open}"))
+            return best.where(is_open) if found["n_open"] else None
+
+        def go_on(waiting: DataFrame | None, find: Callable, certain_from: float) -> DataFrame | None:
+            return None if waiting is None else step(waiting.union(find(waiting)), certain_from)
+
+        waiting = step(self._without_scoring(stage(probes)), 1)
+        if waiting is not None and thresholds:
+            known = self.names.where("name != ''").select(*self.block, "name").distinct()
+            index = PairIndex(known, min(thresholds), self.block)
+            for threshold in thresholds:
+                waiting = go_on(waiting, partial(self._from_index, index, threshold), threshold)
+        if waiting is not None:
+            packs, first = stage(self._packs(pack_size)), f"least(length({self._text}), {longest})"
+            waiting = go_on(waiting, partial(self._from_packs, packs, f"array({first})"), 1)
+            others = f"array_remove({self._possible_lengths(longest)}, {first})"
+            go_on(waiting, partial(self._from_packs, packs, others), 0)
+        return reduce(DataFrame.union, settled)
+
+    @property
+    def _text(self) -> str:
+        return name(self.column)
+
+    @property
+    def _allowed(self) -> str:
+        return f"({self.where}) AND label <= {name(self.up_to)}" if self.up_to else self.where
+
+    def _visible(self, visits: DataFrame) -> DataFrame:
+        if not self.up_to:
+            return visits
+        return visits.withColumn("_members", F.expr(f"filter(_members, member -> member.label <= {name(self.up_to)})"))
+
+    def _scored(self, visits: DataFrame) -> DataFrame:
+        """The match of each probe in its ``_members``, which are sorted by label."""
+        best = _match("_closest.score", "_members[_closest.index].label")
+        closest = closest_in_pack(F.expr(self._text), F.expr("_members.name"))
+        return visits.withColumn("_closest", closest).selectExpr(*self.own, f"{best} AS _best")
+
+    def _without_scoring(self, probes: DataFrame) -> DataFrame:
+        """Each probe's verbatim matches, and its first candidate, which wins if nothing scores above 0."""
+        firsts = self.names.groupBy(*self.group).agg(F.expr("min(label) AS label"))
+        fallback = lookup(probes, firsts, self.block) if self.block else attach(probes, firsts)
+        verbatim = self.names.where("name != ''").withColumnRenamed("name", self.column)
+        same = lookup(probes, verbatim, [*self.block, self.column], "inner", self._allowed)
+        nothing = f"if(label IS NOT NULL AND ({self._allowed}), {_match('0D', 'label')}, NULL) AS _best"
+        return fallback.selectExpr(*self.own, nothing).union(same.selectExpr(*self.own, _match("1D", "label")))
+
+    def _from_index(self, index: PairIndex, threshold: float, waiting: DataFrame) -> DataFrame:
+        asked = waiting.selectExpr(*self.block, f"{self._text} AS name").distinct()
+        pairs = stage(index.candidates(asked, threshold).toDF(*self.block, self.column, "name", "_score"))
+        labelled = lookup(pairs, self.names, [*self.block, "name"], "inner")
+        met = lookup(waiting, labelled, [*self.block, self.column], "inner", self._allowed)
+        return met.selectExpr(*self.own, _match("_score", "label"))
+
+    def _possible_lengths(self, longest: int) -> str:
+        """SQL for the lengths of names that would reach a probe's best score if the shorter text matched in full."""
+        share = "(-_best.loss / (2 + _best.loss))"
+        shortest = f"greatest(int(ceil(length({self._text}) * {share} - {SLACK})), 1)"
+        most = f"int(least(try_divide(length({self._text}), {share}) + {SLACK}, {longest}))"
+        return f"sequence(least({shortest}, {longest}), {most})"
+
+    def _from_packs(self, packs: DataFrame, lengths: str, waiting: DataFrame) -> DataFrame:
+        """Spark drops a pack unless it has enough of the probe's letters for some name to reach the best score."""
+        lacking = "bit_count(_letters.once & ~_once) + bit_count(_letters.twice & ~_twice)"
+        bound = f"2 * least(length({self._text}) - ({lacking}), _length) / (length({self._text}) + _length)"
+        promising = f"({self._allowed}) AND {bound} > greatest(-_best.loss - {SLACK}, 0)"
+        visits = spread(waiting).withColumn("_letters", F.expr(_letter_masks(self._text)))
+        visits = visits.withColumn("_length", F.expr(f"explode({lengths})"))
+        return self._scored(self._visible(lookup(visits, packs, [*self.block, "_length"], "inner", promising)))
+
+    def _packs(self, pack_size: int) -> DataFrame:
+        """Names of one ``_length`` and similar letters, with their least ``label`` and the union of their masks."""
+        shard = f"pmod(xxhash64(name), {1 + source_bytes(self.names) // SHARD_BYTES})"
+        cut = f"transform(sequence(1, size(_all), {pack_size}), first -> slice(_all, first, {pack_size}))"
+        return (
+            self.names.where("name != ''")
+            .groupBy(*self.group, F.expr("length(name) AS _length"), F.expr(shard))
+            .agg(F.expr(f"sort_array(collect_list(struct({_letter_masks('name')} AS letters, label, name))) AS _all"))
+            .withColumn("_pack", F.expr(f"explode({cut})"))
+            .selectExpr(
+                *map(name, self.group),
+                "_length",
+                "array_min(_pack.label) AS label",
+                "sort_array(transform(_pack, member -> struct(member.label, member.name))) AS _members",
+                *(f"aggregate(_pack.letters.{n}, 0L, (all, own) -> all | own) AS _{n}" for n in ("once", "twice")),
+            )
         )
-    )
+
+
+def _match(score: str, label: str) -> str:
+    return f"named_struct('loss', -{score}, 'label', {label})"
+
+
+def _letter_masks(text: str) -> str:
+    """SQL for a struct of the letters that ``text`` has at least ``once`` and at least ``twice``, as bits."""
+    bits = f"transform(split({text}, ''), letter -> shiftleft(1L, instr('{ALPHABET}', letter)))"
+    added = "named_struct('once', seen.once | own, 'twice', seen.twice | (seen.once & own))"
+    return f"aggregate({bits}, named_struct('once', 0L, 'twice', 0L), (seen, own) -> {added})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.similarity import similarity
 from forecourt.functions.sql import names
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import spread, stage
+from forecourt.runtime import measured, spread, stage
 
 
 def similar_pairs(
@@ -26,21 +26,40 @@ def similar_pairs(
     of ``left`` are paired with each other, the lesser as ``a``. Each side is read more than once.
     Any fixed order of letter pairs gives the same result. Against few names, it does not pay to ``count_pairs``.
     """
-    if not 2 / 3 < threshold <= 1:
-        raise ValueError("names need not share a letter pair at thresholds of 2/3 or less")
     indexed = left if right is None else right
     if count_pairs:
-        frequencies = _letter_pairs(indexed).groupBy("_pair").agg(F.expr("count(*) AS _frequency"))
-        index = stage(_rarest_pairs(indexed, frequencies, threshold, block))
-        probes = spread(index if right is None else _rarest_pairs(left, frequencies, threshold, block))
+        index = PairIndex(indexed, threshold, block)
+        postings, probes = index.postings, spread(index.postings) if right is None else index.probes(left, threshold)
     else:
-        index, probes = (_last_pairs(side, threshold, block) for side in (indexed, left))
+        postings, probes = (_last_pairs(side, threshold, block) for side in (indexed, left))
+    return _scored(probes, postings, threshold, block, each_once=right is None).where(F.col("score") >= threshold)
+
+
+class PairIndex:
+    """An inverted index of distinct rows of ``block`` and a non-empty ``name``, for thresholds from ``lowest`` up."""
+
+    def __init__(self, indexed: DataFrame, lowest: float, block: Sequence[str] = ()):
+        self._block = block
+        self._frequencies = measured(_letter_pairs(indexed).groupBy("_pair").agg(F.expr("count(*) AS _frequency")))
+        self.postings = stage(_rarest_pairs(indexed, self._frequencies, lowest, block))
+
+    def probes(self, asked: DataFrame, threshold: float) -> DataFrame:
+        return spread(_rarest_pairs(asked, self._frequencies, threshold, self._block))
 
+    def candidates(self, asked: DataFrame, threshold: float) -> DataFrame:
+        """``block``, an asked name ``a``, an indexed ``b`` and their ``score``: all at ``threshold``, a few below."""
+        postings = self.postings.where(f"_rank <= {_n_in_front(threshold)}")
+        return _scored(self.probes(asked, threshold), postings, threshold, self._block)
+
+
+def _scored(
+    probes: DataFrame, index: DataFrame, threshold: float, block: Sequence[str], each_once: bool = False
+) -> DataFrame:
     # With both lengths known, more pairs must be shared than the shortest partner would need.
     matched = f"ceil({threshold / 2}D * (length_a + length_b) - 1e-9)"
     shared = f"(3 * {matched} + 1 - length_a - length_b)"
     plausible = f"""
-        {"a < b AND" if right is None else ""} {matched} <= least(length_a, length_b)
+        {"a < b AND" if each_once else ""} {matched} <= least(length_a, length_b)
         AND rank_a <= length_a + 2 - {shared} AND rank_b <= length_b + 2 - {shared}
         AND levenshtein(a, b) <= length_a + length_b - 2 * {matched}
     """
@@ -51,8 +70,7 @@ def similar_pairs(
         how="inner",
         where=plausible,
     )
-    scored = candidates.select(*block, "a", "b").distinct().withColumn("score", similarity("a", "b"))
-    return scored.where(F.col("score") >= threshold)
+    return candidates.select(*block, "a", "b").distinct().withColumn("score", similarity("a", "b"))
 
 
 def _letter_pairs(df: DataFrame) -> DataFrame:
@@ -77,6 +95,8 @@ def _last_pairs(df: DataFrame, threshold: float, block: Sequence[str]) -> DataFr
 
 
 def _n_in_front(threshold: float) -> str:
+    if not 2 / 3 < threshold <= 1:
+        raise ValueError("names need not share a letter pair at thresholds of 2/3 or less")
     # The fewest pairs that a name shares with its shortest possible partner, less one.
     shared = f"ceil({(3 * threshold - 2) / (2 - threshold)}D * length(name) - 1e-9)"
     return f"length(name) + 1 - {shared}"

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import headers, keys, numbers, text, titles
 from forecourt.functions.json_text import last_of_repeated_keys, parse_object, quote_numbers
-from forecourt.functions.similarity import ratio
+from forecourt.functions.similarity import ratio, ratios
 from forecourt.functions.sql import literal
 from forecourt.operators.repair import split_titles
 from tests.brute_force import values
@@ -113,6 +114,14 @@ def test_ratio_is_ratcliff_obershelp(a, b):
     assert ratio(a, b) == values.similarity(a, b)
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ab", "abcdé😀 "])
+def test_ratios_of_a_whole_batch_are_ratcliff_obershelp(alphabet):
+    chance, lengths = random.Random(1), [*range(12), *range(12), 15, 16, 17, 40, 63, 64, 65]
+    a, b = (["".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(8_000)] for _ in "ab")
+    assert ratios(pa.array(a), pa.array(b)).to_pylist() == list(map(values.similarity, a, b))
+    assert len(ratios(pa.array(a)[:0], pa.array(b)[:0])) == 0
+
+
 def test_ratio_is_asymmetric_and_takes_long_texts():
     assert (ratio("tide", "diet"), ratio("diet", "tide")) == (0.25, 0.5)
     assert ratio("ax" * 1_500, "ay" * 1_500) == 0.5

@@ -1,6 +1,7 @@
 """Fuzzy joins and clustering lose nothing to their pruning."""
 
 import random
+import string
 from decimal import Decimal
 from itertools import combinations, pairwise, product
 
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import nearest as nearest_module
+from forecourt.operators import similarity_join
 from forecourt.operators.components import connected_components
-from forecourt.operators.linkage import LinkRule, link_listings
+from forecourt.operators.linkage import LinkRule, link_listings, match_brands
 from forecourt.operators.nearest import nearest
 from forecourt.operators.repair import repair_brands
 from forecourt.operators.similarity_join import similar_pairs
@@ -64,20 +66,65 @@ def test_a_stricter_rule_keeps_the_scores(spark, listings):
     ]
 
 
-def test_only_distinct_keys_without_an_exact_match_reach_python(spark, monkeypatch):
-    sent, search = spark.sparkContext.accumulator(0), nearest_module.closest_in_pack
+@pytest.fixture
+def sent(spark, monkeypatch):
+    """Counts the rows that reach Python, each a pair of names or a probe with a pack."""
+    total = spark.sparkContext.accumulator(0)
 
     def count(probes: pd.Series) -> pd.Series:
-        sent.add(len(probes))
+        total.add(len(probes))
         return probes
 
-    counted = F.pandas_udf(count, "string")
-    monkeypatch.setattr(nearest_module, "closest_in_pack", lambda key, probe, pack: search(key, counted(probe), pack))
+    def counting(score):
+        return lambda probe, other: score(F.pandas_udf(count, "string")(probe), other)
+
+    monkeypatch.setattr(nearest_module, "closest_in_pack", counting(nearest_module.closest_in_pack))
+    monkeypatch.setattr(similarity_join, "similarity", counting(similarity_join.similarity))
+    return total
+
+
+def test_only_distinct_keys_without_an_exact_match_reach_python(spark, sent):
     models = ["Clio", "CLIO IV", "clio 1.5 dCi", "Cliio", "CLIIO sport", " cliio"]
     rows = [(0, brand, model, "Essence") for brand in ("Renault", "RENAULT ", "Unknown") for model in models] * 20
     linked = link_listings(frame(spark, rows, VEHICLE_SCHEMA), frame(spark, VEHICLES, VEHICLE_SCHEMA))
     assert tuples_of(linked.groupBy("catalog_id").count()) == [(None, 120), (1, 240)]
-    assert sent.value == 1
+    # One pair of brands and one model.
+    assert sent.value == 2
+
+
+def test_ten_times_the_names_send_hardly_more_rows_to_python(spark, sent):
+    chance, totals = random.Random(1), []
+    names = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(5, 12))) for _ in range(20_000)]
+    probes = frame(spark, [("kia", name[:2] + "1" + name[3:]) for name in names[:200]], "brand STRING, text STRING")
+    for n_names in (2_000, 20_000):
+        known = frame(spark, enumerate(names[:n_names]), "label INT, name STRING").withColumn("brand", F.lit("kia"))
+        assert tuples_of(nearest(probes, "text", known, ["brand"]), "nearest") == list(zip(range(200)))
+        totals.append(sent.value - sum(totals))
+    assert 200 <= totals[0] <= totals[1] < 1.5 * totals[0]
+
+
+def test_packs_that_cannot_match_a_first_score_never_reach_python(spark, sent):
+    # The key scores 0.5 in the pack of its own length. Only one other has both the length and the letters to tie.
+    brands = ["abxy", "abcxyz", "a" * 13, *("z" * length for length in range(1, 30))]
+    found = match_brands(frame(spark, [("abcd",)], "brand_key STRING"), frame(spark, zip(brands), "marque STRING"))
+    assert tuples_of(found, "brand_score") == [(0.6,)] and sent.value == 2
+
+
+@pytest.mark.parametrize("pack_size", [5, 1_000])
+def test_nearest_keeps_to_block_condition_and_horizon(spark, pack_size):
+    chance = random.Random(4)
+    names = [*random_names(5, 120), *random_names(5, 30), "", "b" * 70]
+    candidates = [(chance.choice("xxxy"), chance.randrange(3), name, label) for label, name in enumerate(names)]
+    texts = ["", "zzz", "ab" * 60, *random_names(6, 200)]
+    probes = sorted({(chance.choice("xxyz"), chance.randrange(3), chance.randrange(-5, 200), t) for t in texts * 2})
+    expected = []
+    for block, fuel, horizon, text in probes:
+        allowed = (c for c in candidates if c[0] == block and c[1] != fuel and c[3] <= horizon)
+        loss, label = min(((-values.similarity(text, c[2]), c[3]) for c in allowed), default=(None, None))
+        expected.append((block, fuel, horizon, text, label, loss and -loss))
+    asked = frame(spark, probes * 2, "block STRING, fuel INT, horizon INT, text STRING")
+    known = frame(spark, candidates, "block STRING, kind INT, name STRING, label INT")
+    assert tuples_of(nearest(asked, "text", known, ["block"], "kind != fuel", "horizon", pack_size)) == expected
 
 
 def test_a_listing_sees_no_vehicle_beyond_its_horizon(spark, any_size):
