@@ -1,20 +1,22 @@
 """Outliers by Tukey's fences, which lie 1.5 interquartile ranges beyond the quartiles."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import literal, name, per_group, summary_rows
 from forecourt.operators.lookup import attach, lookup
 from forecourt.operators.quantiles import QUARTILES, collect_quantiles, quantiles, rows_to_bracket
-from forecourt.runtime import is_small
+from forecourt.runtime import is_small, shuffle_partitions, stage, stage_observed
 
 FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_fence", "q3 + 1.5D * (q3 - q1) AS upper_fence")
 # A value this close to a fence is on it, whatever rounding did to the fence.
 TOLERANCE = 1e-9
+ROWS_PER_TASK = 200_000
 
 
 def with_fences(
@@ -58,16 +60,19 @@ class Fence(NamedTuple):
 class SequentialFences:
     """Fences for one column after another, each set on the rows that all earlier ones kept.
 
-    Fitting takes a pass per column, so ``df`` should be staged. The fences become constants, which keeps
-    every pass a plain filtered scan; ``batch`` is therefore a non-null column of few values, like a date.
+    Unless ``df`` is small, fitting takes a pass per column, so it should be staged. The fences become constants,
+    which keeps every pass a plain filtered scan; ``batch`` is therefore a non-null column of few values, like a date.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], batch: str | None = None):
         self._batch = f"string({name(batch)})" if batch else "''"
         self._steps: dict[str, dict[str, Fence]] = {}
         rows = df.selectExpr(f"{self._batch} AS _batch", *map(name, columns))
-        # A small table goes through each pass in one task, which saves a shuffle each time.
-        rows = rows.coalesce(1) if is_small(df) else rows
+        if is_small(df):
+            found = _fit_in_tasks(rows.coalesce(1), columns).collect()
+            for step, column in enumerate(columns):
+                self._steps[column] = {row._batch: Fence.around(row.q1, row.q3) for row in found if row.step == step}
+            return
         for column, n_rows in rows_to_bracket(rows, columns, "_batch").items():
             found = collect_quantiles(rows.where(self.passes), column, QUARTILES, "_batch", n_rows)
             self._steps[column] = {row._batch: Fence.around(row.q1, row.q3) for row in found}
@@ -101,3 +106,52 @@ class SequentialFences:
         low = per_group(self._batch, {batch: fence.lower_fence - TOLERANCE for batch, fence in fences}, -math.inf)
         high = per_group(self._batch, {batch: fence.upper_fence + TOLERANCE for batch, fence in fences}, math.inf)
         return f"{name(column)} >= {low} AND {name(column)} <= {high}"
+
+
+def mark_inside_fences(
+    df: DataFrame, columns: Sequence[str], batch: str, into: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add column ``into``: whether a row passes the ``SequentialFences`` of its ``batch``, for any number of batches.
+
+    Batches that fit a task are fitted together in one pass. Only the others take a pass per column.
+    """
+    rows = df.selectExpr(f"{name(batch)} AS _batch", *map(name, columns))
+    sizes, found = stage_observed(rows.groupBy("_batch").count(), n_rows="sum(count)", largest="max(count)")
+    sized, fits = lookup(rows, sizes.toDF("_batch", "_size"), ["_batch"]), F.col("_size") <= rows_per_task
+    n_tasks = max(shuffle_partitions(df.sparkSession), (found["n_rows"] or 0) // rows_per_task)
+    steps = _fit_in_tasks(sized.where(fits).repartition(n_tasks, "_batch"), columns)
+    if (found["largest"] or 0) > rows_per_task:
+        left = stage(sized.where(~fits))
+        for step, column in enumerate(columns):
+            quartiles = quantiles(left, column, QUARTILES, ["_batch"])
+            own = stage(quartiles.selectExpr("_batch", f"{step} AS step", "q1", "q3"))
+            fenced = lookup(left, own.selectExpr("_batch", f"struct({', '.join(FENCES)}) AS _fence"), ["_batch"])
+            steps, left = steps.union(own), fenced.where(_within(column, "_fence")).drop("_fence")
+
+    by_step = f"map_from_entries(collect_list(struct(step, struct({', '.join(FENCES)})))) AS _fences"
+    fences = stage(steps.groupBy(F.col("_batch").alias(batch)).agg(F.expr(by_step)))
+    inside = " AND ".join(_within(column, f"try_element_at(_fences, {step})") for step, column in enumerate(columns))
+    return lookup(df, fences, [batch]).withColumn(into, F.expr(inside or "true")).drop("_fences")
+
+
+def _within(column: str, fence: str) -> str:
+    low, high = f"{fence}.lower_fence - {TOLERANCE}", f"{fence}.upper_fence + {TOLERANCE}"
+    return f"coalesce({name(column)} >= {low} AND {name(column)} <= {high}, true)"
+
+
+def _fit_in_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``q1`` and ``q3`` of each ``_batch`` and ``step`` that has values. No batch may span two partitions."""
+
+    def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (held := list(parts)):
+            return
+        left = pd.concat(held, ignore_index=True)
+        for step, column in enumerate(left.columns[1:]):
+            batches = left.groupby("_batch")[column]
+            fence = Fence.around(*map(batches.quantile, QUARTILES.values()))
+            yield pd.DataFrame({"step": step, "q1": fence.q1, "q3": fence.q3}).dropna().reset_index()
+            low, high = left["_batch"].map(fence.lower_fence), left["_batch"].map(fence.upper_fence)
+            left = left[~((left[column] < low - TOLERANCE) | (left[column] > high + TOLERANCE))]
+
+    doubles = rows.selectExpr("_batch", *(f"double({name(column)}) AS {name(column)}" for column in columns))
+    return doubles.mapInPandas(fit, f"_batch {dict(rows.dtypes)['_batch']}, step INT, q1 DOUBLE, q3 DOUBLE")

@@ -17,8 +17,8 @@ from forecourt.operators.columns import extra_fields
 from forecourt.operators.duplicates import first_copies
 from forecourt.operators.encoding import find_flags, one_hot
 from forecourt.operators.impute import impute_medians
-from forecourt.operators.outliers import SequentialFences
-from forecourt.runtime import stage
+from forecourt.operators.outliers import SequentialFences, mark_inside_fences
+from forecourt.runtime import compact, stage
 from forecourt.schemas import CATALOG_KEY
 
 SOURCE_TAG = "CATALOG"
@@ -70,23 +70,27 @@ def fill_measures(parsed: DataFrame, batch: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleanedCatalog:
-    """The tables that cleaning goes through, kept so that reports need not clean again."""
+    """The tables that cleaning goes through, kept so that reports need not clean again.
+
+    ``inside_fences`` is SQL for whether an imputed record is no outlier. Of very many batches, no ``fences`` are kept.
+    """
 
     screened: DataFrame
     imputed: DataFrame
-    fences: SequentialFences
+    inside_fences: str
     extra_fields: list[str]
+    fences: SequentialFences | None = None
 
     @cached_property
     def judged(self) -> DataFrame:
         """The imputed records with the rule that removes them, if any, as ``_outlier``."""
-        rule = f"CASE WHEN NOT ({self.fences.passes}) THEN 'iqr' WHEN NOT ({self._under_co2_cap}) THEN 'co2_cap' END"
+        rule = f"CASE WHEN NOT ({self.inside_fences}) THEN 'iqr' WHEN NOT ({self._under_co2_cap}) THEN 'co2_cap' END"
         return self.imputed.withColumn("_outlier", F.expr(rule))
 
     @cached_property
     def survivors(self) -> DataFrame:
-        kept = self.imputed.where(self.fences.passes).where(self._under_co2_cap).drop("_group_filled", "_global_filled")
-        return kept.withColumn("source", F.lit(SOURCE_TAG))
+        kept = self.imputed.where(self.inside_fences).where(self._under_co2_cap)
+        return kept.drop("_group_filled", "_global_filled", "_inside").withColumn("source", F.lit(SOURCE_TAG))
 
     @property
     def categories(self) -> list[str]:
@@ -117,8 +121,16 @@ class CleanedCatalog:
 
 
 def clean_catalog(records: DataFrame, batch: str | None = None) -> CleanedCatalog:
-    """Clean all records as one batch or, given a ``batch`` column, each of its values on its own."""
+    """Clean all records as one batch or, given a ``batch`` column, each of its few values on its own."""
+    screened = compact(stage(screen_records(records)))
+    imputed = compact(stage(fill_measures(named_records(screened), batch)))
+    fences = SequentialFences(imputed, measures_in(records), batch)
+    return CleanedCatalog(screened, imputed, fences.passes, extra_fields(records), fences)
+
+
+def clean_batches(records: DataFrame, batch: str) -> CleanedCatalog:
+    """Clean the records of each value of the ``batch`` column on their own, however many values there are."""
     screened = stage(screen_records(records))
     imputed = stage(fill_measures(named_records(screened), batch))
-    fences = SequentialFences(imputed, measures_in(records), batch)
-    return CleanedCatalog(screened, imputed, fences, extra_fields(records))
+    marked = mark_inside_fences(imputed, measures_in(records), batch, into="_inside")
+    return CleanedCatalog(screened, marked, "_inside", extra_fields(records))

@@ -15,11 +15,11 @@ from forecourt.operators.impute import impute_medians
 from forecourt.operators.lookup import lookup
 from forecourt.operators.merge import insert_ignore, net_changes, upsert, widen
 from forecourt.operators.ordering import number_rows, previous_value, running_sums
-from forecourt.operators.outliers import SequentialFences, with_fences
+from forecourt.operators.outliers import SequentialFences, mark_inside_fences, with_fences
 from forecourt.operators.quantiles import collect_quantiles, quantiles, rows_to_bracket
 from forecourt.plans.stored import StoredTable
 from forecourt.runtime import SMALL_TABLE_SETTING, stage
-from tests.brute_force import grouped
+from tests.brute_force import grouped, values
 from tests.support import assert_same_rows, frame, settings, tuples_of
 
 SKEWED_SCHEMA = "id BIGINT, key STRING, value DOUBLE"
@@ -152,6 +152,23 @@ def test_each_fence_is_set_on_what_the_earlier_ones_kept(spark, any_size):
     ]
 
 
+@pytest.mark.parametrize("rows_per_task", [100, 10_000])
+def test_many_small_batches_and_a_hot_one_each_get_their_own_fences(spark, rows_per_task):
+    chance = random.Random(1)
+    draws = [None, 90.0, *map(float, range(12))]
+    rows = [(n, chance.choice([0, n % 150]), *chance.choices(draws, k=2), None) for n in range(2_000)]
+    expected = []
+    for left in grouped(rows, lambda row: row[1]).values():
+        for place in (2, 3):
+            if known := [row[place] for row in left if row[place] is not None]:
+                low, high = values.fences(known)
+                left = [row for row in left if row[place] is None or low <= row[place] <= high]
+        expected += [row[:1] for row in left]
+    table = frame(spark, rows, "id INT, batch BIGINT, x DOUBLE, y DOUBLE, z DOUBLE")
+    marked = mark_inside_fences(table, ["x", "z", "y"], "batch", "inside", rows_per_task)
+    assert tuples_of(marked.where("inside"), "id") == sorted(expected)
+
+
 def test_only_columns_of_many_distinct_values_are_bracketed(spark):
     rows = stage(spark.range(20_000).selectExpr("'' AS batch", "double(id % 300) AS coarse", "sqrt(id) AS fine"))
     with settings(spark, {SMALL_TABLE_SETTING: "-1"}):
