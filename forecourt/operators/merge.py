@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import name, names
 from forecourt.operators.duplicates import last_per_key, with_key_hash
 from forecourt.operators.ordering import number_rows
-from forecourt.runtime import can_broadcast, measured, stage
+from forecourt.runtime import stage
 
 
 def widen(table: DataFrame, other: DataFrame, flags: Collection[str] = ()) -> DataFrame:
@@ -48,27 +48,15 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], last_id: in
     Changes overwrite their columns, nulls included. Stored rows keep ``id``, ``created_at`` and the columns
     that the changes lack, which are all that is read of the table. New keys are numbered on from
     ``last_id`` by their first arrival, so the result does not depend on how a feed is cut into batches.
+
+    Of a large table, pass only the rows for the changes, from ``NextLoad.rows_for`` or a ``KeyFilter``.
     """
-    if not can_broadcast(table):
-        changes = measured(changes)
     given = set(changes.columns) - {"created_at"}
     own = [column for column in table.columns if column not in given]
-    stored = with_key_hash(rows_for(table, changes, key), key).select(
-        "_hash", *key, F.expr(f"struct({names(own)}) AS _old")
-    )
+    stored = with_key_hash(table, key).select("_hash", *key, F.expr(f"struct({names(own)}) AS _old"))
     matched = stage(changes.join(stored, ["_hash", *key], "left"))
 
     updated = matched.where("_old IS NOT NULL").selectExpr("* EXCEPT (_old, created_at)", "_old.*")
     inserted = number_rows(matched.where("_old IS NULL").drop("_old"), ["_arrival"], "id", after=last_id)
     typed = (f"try_cast({name(column)} AS {kind}) AS {name(column)}" for column, kind in table.dtypes)
     return updated.unionByName(inserted, allowMissingColumns=True).selectExpr(*typed)
-
-
-def rows_for(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """As little of ``table`` as a join with ``batch`` on ``key`` is cheaply known to need.
-
-    A batch measured to be small filters a large table where it is read, so that the table is not shuffled.
-    """
-    if can_broadcast(table) or not can_broadcast(batch):
-        return table
-    return table.join(F.broadcast(batch.select(*key)), list(key), "left_semi")

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import names
-from forecourt.operators.linkage import apply_links, resolve_spellings
-from forecourt.operators.merge import net_changes, rows_for, upsert
+from forecourt.operators.linkage import resolve_spellings
+from forecourt.operators.merge import net_changes, upsert
 from forecourt.plans.listing_cleaning import screen_listings, survivors
-from forecourt.plans.listing_loading import in_table_form, with_table_key
-from forecourt.plans.load_time import with_load_time
+from forecourt.plans.listing_loading import daily_rows
 from forecourt.plans.stored import LISTINGS, StoredTable
 from forecourt.runtime import stage, staging_scope
 from forecourt.schemas import LISTING_KEY
@@ -59,17 +58,13 @@ def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
 def _sightings(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """The row that each snapshot loads for each of its URLs."""
     clean = survivors(screen_listings(raw, catalog, ["snapshot_date"]))
-    dated = with_load_time(with_table_key(clean), None).withColumn("snapshot_date", F.expr("date(updated_at)"))
-    last = net_changes(dated, [*LISTING_KEY, "snapshot_date"]).drop("_hash", "created_at")
-    return stage(in_table_form(apply_links(last, stage(resolve_spellings(clean, catalog)), keys_like=clean)))
+    return daily_rows(clean, stage(resolve_spellings(clean, catalog)))
 
 
 def _compared(sightings: DataFrame, table: StoredTable) -> DataFrame:
     """Add each URL's id and compare with its previous load. A window here holds one row per day."""
     values = f"struct({names([*WATCHED, 'updated_at'])})"
-    stored = rows_for(table.rows, sightings, LISTING_KEY).selectExpr(
-        *LISTING_KEY, "id", "created_at", f"{values} AS _stored"
-    )
+    stored = table.rows_for(sightings).selectExpr(*LISTING_KEY, "id", "created_at", f"{values} AS _stored")
     urls = net_changes(sightings.selectExpr(*LISTING_KEY, "_arrival AS record_id", "updated_at"), LISTING_KEY)
     differing = ", ".join(f"if({column} <=> _before.{column}, NULL, '{column}')" for column in WATCHED)
     return (

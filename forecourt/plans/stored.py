@@ -5,9 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from forecourt.runtime import Observed, compact
+from forecourt.schemas import CATALOG_KEY, LISTING_KEY
 from forecourt.sources.loads import Load, NextLoad
+from forecourt.sources.versions import Table
 
 CATALOG, LISTINGS = "stored_catalog", "stored_listings"
+MERGE_KEYS = {CATALOG: CATALOG_KEY, LISTINGS: LISTING_KEY}
 
 
 class StoredTable(NextLoad):
@@ -18,18 +22,22 @@ class StoredTable(NextLoad):
     """
 
     def __init__(self, output_dir: str, table: str, initial: DataFrame, afresh: bool = False):
-        super().__init__(f"{output_dir}/{table}", initial, ["id"], afresh)
+        super().__init__(f"{output_dir}/{table}", initial, ["id"], afresh, MERGE_KEYS.get(table, ()))
 
     @cached_property
     def last_id(self) -> int:
-        """The greatest id so far. Each version notes the one before it, so only its own rows need reading."""
-        unseen = self.latest.read("loaded", "id BIGINT") if "last_id" in self.facts else self.rows
-        return unseen.selectExpr(f"greatest(max(id), {self.facts.get('last_id', 0)})").first()[0]
+        """The greatest id so far. Each load observes it as it writes, so only the first has to look for it."""
+        if self.latest and "last_id" in self.latest.figures:
+            return self.latest.figures["last_id"]
+        return compact(self.rows).selectExpr("greatest(max(id), 0)").first()[0]
 
-    def publish(self, loaded: DataFrame, reports: Mapping[str, DataFrame], tag: str | None = None, **facts) -> Load:
+    def publish(self, loaded: DataFrame, reports: Mapping[str, Table], tag: str | None = None, **facts) -> Load:
         if not (self.latest and same_stream(self.latest.tag, tag)):
             facts["run"] = [self.versions.next_number(), self.last_id]
-        return super().publish(loaded, reports, tag, last_id=self.last_id, **facts)
+        return super().publish(loaded, reports, tag, **facts)
+
+    def _observe(self, loaded: DataFrame) -> Observed:
+        return Observed(loaded, n_rows="count(*)", last_id=f"greatest(max(id), {self.last_id})")
 
 
 def same_stream(tag: str | None, other: str | None) -> bool:

@@ -2,9 +2,13 @@
 
 A version holds the rows that it ``loaded``. The first, and then one in every ``LOADS_PER_BASE``, also
 holds the ``base``, the whole table before that load. Readers put the later loads over the newest base.
+
+The base is bucketed by the table's key, so neither a read nor a merge shuffles it. A merge also narrows base
+and loads to its batch's keys before it looks for their latest rows.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.sql import name
 from forecourt.operators.duplicates import last_per_key
-from forecourt.sources.versions import MAIN_TABLE, Version, Versions
+from forecourt.operators.key_filter import KeyFilter
+from forecourt.runtime import Observed, can_broadcast
+from forecourt.sources.buckets import Buckets
+from forecourt.sources.versions import MAIN_TABLE, Table, Version, Versions
 
 LOADS_PER_BASE = 48
 # The number of the version that last loaded a row; 0 for a row that the table started with.
@@ -28,6 +35,13 @@ class Load(Version):
         own = self.path.rpartition("/")[2]
         return [*(self.facts["earlier"] or [f"{own}/base"]), f"{own}/loaded"] if "earlier" in self.facts else []
 
+    @property
+    def needs_new_base(self) -> bool:
+        """Whether the loads are too many, or have outgrown the buckets of the base."""
+        if not 0 < len(self.parts) <= LOADS_PER_BASE:
+            return True
+        return bool(self._buckets) and not self._buckets.are_enough_for(self._loads(f"{LOADED_IN} INT"))
+
     def read(self, table: str = MAIN_TABLE, schema: str | None = None) -> DataFrame:
         """A report, or the whole table. Without a ``schema``, numbered rows also get the ``action`` of this run."""
         if table != MAIN_TABLE:
@@ -39,44 +53,103 @@ class Load(Version):
             rows = rows.withColumn("action", action.otherwise("updated"))
         return rows.drop(LOADED_IN)
 
-    def resolved(self, schema: str | None = None) -> DataFrame:
-        """The latest row of each key, with ``LOADED_IN``. Rows older than a column have null there, or 0 in a flag."""
+    def resolved(self, schema: str | None = None, among: KeyFilter | None = None) -> DataFrame:
+        """The latest row of each key, or of those ``among`` a batch's, with ``LOADED_IN``.
+
+        Rows older than a column have null there, or 0 in a flag.
+        """
         if not self.parts:
-            return super().read(MAIN_TABLE, schema).withColumn(LOADED_IN, F.lit(0))
+            rows = super().read(MAIN_TABLE, schema).withColumn(LOADED_IN, F.lit(0))
+            return among.rows_of(rows) if among else rows
         fields = StructType.fromDDL(schema) if schema else StructType.fromJson(self.facts["schema"])
-        reader, key = self.spark.read.schema(fields.add(LOADED_IN, "integer")), self.facts["key"]
-        first, *later = (f"{self.path.rpartition('/')[0]}/{part}" for part in self.parts)
-        base, loaded = reader.parquet(first), reader.parquet(*later)
-        if key:
-            base = base.join(loaded.select(key), key, "left_anti")
-            loaded = last_per_key(loaded, key, [LOADED_IN]) if len(later) > 1 else loaded
-        flags = [column for column, kind in base.dtypes if kind == "smallint"]
-        return base.unionByName(loaded).select(*map(name, fields.names)).fillna(0, flags)
+        loads, key = self._loads(fields.add(LOADED_IN, "integer")), self.facts["key"]
+        loaded = among.rows_of(loads) if among else loads
+        untouched = self._untouched(fields, loads, loaded, among)
+        latest = last_per_key(loaded, key, [LOADED_IN]) if key and len(self.parts) > 2 else loaded
+        flags = [column for column, kind in loads.dtypes if kind == "smallint"]
+        return untouched.unionByName(latest).select(*map(name, fields.names)).fillna(0, flags)
+
+    @property
+    def _buckets(self) -> Buckets | None:
+        return Buckets(*self.facts["buckets"]) if self.facts.get("buckets") else None
+
+    def _folders(self) -> list[str]:
+        return [f"{self.path.rpartition('/')[0]}/{part}" for part in self.parts]
+
+    def _loads(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self._folders()[1:])
+
+    def _untouched(self, fields: StructType, loads: DataFrame, loaded: DataFrame, among: KeyFilter | None) -> DataFrame:
+        """The wanted rows of the base that are not overwritten by ``loaded``, the wanted rows of the ``loads``."""
+        key, buckets, path = self.facts["key"], self._buckets, self._folders()[0]
+        # The keys to be joined with the base are no more than the rows of this table.
+        bound = among.keys if among else loads
+        by_bucket = buckets and not can_broadcast(bound) and set(buckets.columns) <= set(fields.names)
+        by_bucket = by_bucket and buckets.are_enough_for(bound)
+        base = buckets.read(self.spark, path, fields) if by_bucket else self.spark.read.schema(fields).parquet(path)
+        base = among.rows_of(base) if among else base
+        if not key:
+            return base
+        if not by_bucket:
+            overwritten = loaded.select(key).distinct() if among else loaded.select(key)
+            return base.join(F.broadcast(overwritten) if can_broadcast(bound) else overwritten, key, "left_anti")
+        overwritten = loaded.select(buckets.columns).hint("shuffle_hash" if buckets.can_hash(bound) else "merge")
+        return base.join(overwritten, buckets.columns, "left_anti")
 
 
 class NextLoad:
     """The table at ``path`` as it stands, ready to take one load. Without a ``key``, loads only add rows.
 
-    It starts as ``initial`` if nothing is published there yet, or if it is to start ``afresh``.
+    It starts as ``initial`` if nothing is published there yet, or if it is to start ``afresh``. If batches find
+    their rows by other columns, those are its ``merge_key``: they never change, and a load that overwrites a row
+    overwrites all that agree in them.
     """
 
-    def __init__(self, path: str, initial: DataFrame, key: Sequence[str] = (), afresh: bool = False):
+    def __init__(
+        self,
+        path: str,
+        initial: DataFrame,
+        key: Sequence[str] = (),
+        afresh: bool = False,
+        merge_key: Sequence[str] = (),
+    ):
         self.versions = Versions(initial.sparkSession, path, Load)
         self.latest: Load | None = None if afresh else self.versions.latest()
         self.facts = self.latest.facts if self.latest else {}
-        self._key = list(key)
-        current = self.latest.resolved() if self.latest else initial.withColumn(LOADED_IN, F.lit(0))
-        self._current = current.drop("action")
+        self._key, self._merge_key = list(key), list(merge_key or key)
+        self._initial = initial.withColumn(LOADED_IN, F.lit(0))
 
     @property
     def rows(self) -> DataFrame:
         return self._current.drop(LOADED_IN)
 
-    def publish(self, loaded: DataFrame, reports: Mapping[str, DataFrame], tag: str | None = None, **facts) -> Load:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows that a merge of ``batch`` needs: those with its keys, or all of a table small enough to broadcast.
+
+        Nothing of the table is shuffled for a small batch, and for a large one little more than its own rows.
+        """
+        if can_broadcast(self._current):
+            return self.rows
+        keys = KeyFilter(batch, self._merge_key)
+        rows = self.latest.resolved(among=keys) if self.latest else keys.rows_of(self._initial)
+        rows = rows.drop(LOADED_IN, "action")
+        return F.broadcast(rows) if keys.are_few else rows
+
+    def publish(self, loaded: DataFrame, reports: Mapping[str, Table], tag: str | None = None, **facts) -> Load:
         """Publish the whole rows ``loaded``, which may bring new columns. ``facts`` last until a load replaces them."""
-        earlier = self.latest.parts if self.latest and len(self.latest.parts) <= LOADS_PER_BASE else []
-        tables = {"loaded": loaded.withColumn(LOADED_IN, F.lit(self.versions.next_number())), **reports}
-        if not earlier:
-            tables["base"] = self._current
-        layout = {"key": self._key, "earlier": earlier, "schema": loaded.schema.jsonValue()}
+        layout = {"key": self._key, "schema": loaded.schema.jsonValue()}
+        tables = {"loaded": self._observe(loaded.withColumn(LOADED_IN, F.lit(self.versions.next_number()))), **reports}
+        if self.latest and not self.latest.needs_new_base:
+            layout["earlier"] = self.latest.parts
+        else:
+            buckets = Buckets.sized_for(self._current, self._merge_key) if self._key else None
+            tables["base"] = partial(buckets.write, self._current) if buckets else self._current
+            layout |= {"earlier": [], "buckets": buckets}
         return self.versions.publish(tables, tag, self.facts | facts | layout)
+
+    @cached_property
+    def _current(self) -> DataFrame:
+        return (self.latest.resolved() if self.latest else self._initial).drop("action")
+
+    def _observe(self, loaded: DataFrame) -> Observed:
+        return Observed(loaded, n_rows="count(*)")

@@ -12,7 +12,6 @@ from forecourt import rules
 from forecourt.functions.keys import brand_key
 from forecourt.functions.text import is_blank
 from forecourt.operators.duplicates import last_per_key
-from forecourt.operators.merge import rows_for
 from forecourt.operators.ordering import previous_value
 from forecourt.runtime import spread, stage
 from forecourt.sources.loads import NextLoad
@@ -64,7 +63,7 @@ def price_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _recount(batch: DataFrame, ads: NextLoad) -> tuple[DataFrame, dict[str, DataFrame]]:
     latest = stage(last_per_key(batch, _AD, ["record_id"]))
-    known = rows_for(ads.rows, latest, _AD).selectExpr(*_AD, "struct(record_id, marque, price) AS old")
+    known = ads.rows_for(latest).selectExpr(*_AD, "struct(record_id, marque, price) AS old")
     changed = latest.join(known, _AD, "left").where("old IS NULL OR old.record_id < record_id")
     changed = stage(changed) if ads.latest else changed
     moves = changed.selectExpr("marque", "price", "1L AS n").union(
@@ -91,7 +90,7 @@ def _find_drops(batch: DataFrame, last_seen: NextLoad) -> tuple[DataFrame, dict[
     compared = stage(spread(batch))
     if last_seen.latest:
         # A remembered sighting comes first among those of its ad, so it cannot alert again.
-        returning = rows_for(last_seen.rows, compared, _AD).join(compared.select(_AD).distinct(), _AD, "left_semi")
+        returning = last_seen.rows_for(compared).join(compared.select(_AD).distinct(), _AD)
         compared = compared.unionByName(stage(returning))
     alerts = (
         previous_value(compared, _AD, _SIGHTING_ORDER, "prix_eur", into="previous_prix")
