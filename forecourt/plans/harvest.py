@@ -9,9 +9,8 @@ from forecourt import rules
 from forecourt.functions.numbers import all_digits, first_year
 from forecourt.functions.titles import absolute_url, fuel_keyword
 from forecourt.operators.duplicates import last_per_key
-from forecourt.operators.lookup import lookup
 from forecourt.operators.repair import split_titles
-from forecourt.runtime import stage, staging_scope
+from forecourt.runtime import compact, stage, staging_scope
 from forecourt.schemas import LISTING_FIELDS
 from forecourt.sources.html_cards import distinct_cards, extract_cards
 from forecourt.sources.snapshots import SnapshotFolder
@@ -63,8 +62,7 @@ def harvest_listings(pages: DataFrame, output_dir: str, site: Marketplace = Mark
     snapshots = listing_snapshots(pages.sparkSession, output_dir)
     with staging_scope():
         listings = stage(read_cards(extract_cards(pages), site))
-        crawls = listings.groupBy(F.expr("date(crawl_at) AS snapshot_date"), "crawl_at").agg(
+        crawls = compact(listings).groupBy(F.expr("date(crawl_at) AS snapshot_date"), "crawl_at").agg(
             F.expr("count(*) AS total_annonces")
         )
-        one_per_day = last_per_key(crawls, ["snapshot_date"], ["crawl_at"])
-        return snapshots.write(lookup(listings, one_per_day, ["crawl_at"], "inner"))
+        return snapshots.write(listings, last_per_key(crawls, ["snapshot_date"], ["crawl_at"]))

@@ -1,13 +1,16 @@
 """Landing the new-car catalog: from saved API pages and CSV downloads to dated raw snapshots."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.duplicates import last_per_key
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import run_together, stage, staging_scope
+from forecourt.runtime import compact, run_together, stage, staging_scope
 from forecourt.sources.api_pages import read_api_pages
 from forecourt.sources.csv_files import read_csv_downloads
+from forecourt.sources.csv_folders import read_csv_folder
 from forecourt.sources.snapshots import SnapshotFolder
 from forecourt.sources.versions import Versions
 
@@ -15,18 +18,45 @@ SNAPSHOT_SCHEMA = """
     source STRING, resource STRING, extracted_at TIMESTAMP_NTZ, fetch_id BIGINT, via STRING,
     record_count BIGINT, record_no BIGINT, record MAP<STRING,STRING>, snapshot_date DATE
 """
+FETCH_ORDER = ("extracted_at", "fetch_id")
 
 
 def catalog_snapshots(spark: SparkSession, output_dir: str) -> SnapshotFolder:
     return SnapshotFolder(spark, f"{output_dir}/raw/catalog", SNAPSHOT_SCHEMA, per=["resource"])
 
 
-def read_fetches(fetches: DataFrame, api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records to land, and the fetches that gave none with the ``problem`` of each.
+@dataclass(frozen=True)
+class Fetched:
+    """The ``records`` of all fetches, and a row for each of the ``attempts`` with its ``record_count``, if any."""
 
-    A fetch is read from its API pages, or from its CSV download if the API does not serve the
-    resource. Of the fetches of one resource and day, the latest that has any record is landed.
-    """
+    records: DataFrame
+    attempts: DataFrame
+
+    @property
+    def snapshots(self) -> DataFrame:
+        """Of the fetches of one resource and day, the latest that has any record."""
+        fruitful = self.attempts.where("record_count > 0").drop("last_page", "outcome")
+        return last_per_key(fruitful, ["resource", "snapshot_date"], FETCH_ORDER)
+
+    @property
+    def snapshot_records(self) -> DataFrame:
+        return lookup(self.records, self.snapshots, ["fetch_id"], "inner")
+
+    @property
+    def failures(self) -> DataFrame:
+        """The fetches that gave no record, with the ``problem`` of each."""
+        problem = """
+            CASE WHEN outcome IS NULL THEN 'missing page'
+                 WHEN outcome IN ('complete', 'not served') THEN 'no records'
+                 ELSE outcome
+            END AS problem
+        """
+        barren = self.attempts.where("record_count IS NULL")
+        return barren.selectExpr("fetch_id", "resource", "extracted_at", "last_page", problem)
+
+
+def read_fetches(fetches: DataFrame, api_pages: DataFrame) -> Fetched:
+    """Read each fetch from its API pages, or from its CSV download if the API does not serve the resource."""
     api = read_api_pages(api_pages)
     fallbacks = api.outcomes.where("outcome = 'not served'").select("fetch_id")
     downloads = read_csv_downloads(lookup(fetches, fallbacks, ["fetch_id"], "inner"))
@@ -35,25 +65,7 @@ def read_fetches(fetches: DataFrame, api_pages: DataFrame) -> tuple[DataFrame, D
             downloads.selectExpr("fetch_id", "'csv' AS via", "record_no", "record")
         )
     )
-
-    attempts = fetches.selectExpr(
-        "fetch_id", "resource", "fetched_at AS extracted_at", "date(fetched_at) AS snapshot_date"
-    )
-    counts = records.groupBy("fetch_id").agg(F.expr("count(*) AS record_count"))
-    fruitful = attempts.join(counts, "fetch_id")
-    landed = last_per_key(fruitful, ["resource", "snapshot_date"], ["extracted_at", "fetch_id"])
-    problem = """
-        CASE WHEN outcome IS NULL THEN 'missing page'
-             WHEN outcome IN ('complete', 'not served') THEN 'no records'
-             ELSE outcome
-        END AS problem
-    """
-    failures = (
-        attempts.join(counts, "fetch_id", "left_anti")
-        .join(api.outcomes, "fetch_id", "left")
-        .selectExpr("fetch_id", "resource", "extracted_at", "last_page", problem)
-    )
-    return lookup(records, landed, ["fetch_id"], "inner"), failures
+    return _counted(fetches, records, api.outcomes)
 
 
 def ingest_catalog(fetches: DataFrame, api_pages: DataFrame, output_dir: str, source: str = "catalog") -> DataFrame:
@@ -62,16 +74,35 @@ def ingest_catalog(fetches: DataFrame, api_pages: DataFrame, output_dir: str, so
     A rerun replaces only the snapshots that it has records for. Fetches that gave nothing are
     published under ``failed_fetches``.
     """
-    spark = fetches.sparkSession
-    snapshots = catalog_snapshots(spark, output_dir)
-    shares_days = snapshots.has_snapshots()
     with staging_scope():
-        records, failures = read_fetches(fetches, api_pages)
-        landed, _ = run_together(
-            spark,
-            lambda: snapshots.write(records.withColumn("source", F.lit(source))),
-            lambda: Versions(spark, f"{output_dir}/failed_fetches").publish({"rows": failures}),
-        )
-    # The folder of a day may also hold what earlier runs landed for other resources.
-    own = fetches.selectExpr("fetch_id", "resource", "fetched_at AS extracted_at")
-    return lookup(landed, own, own.columns, "inner") if shares_days else landed
+        return _land(read_fetches(fetches, api_pages), output_dir, source)
+
+
+def ingest_csv_folder(
+    spark: SparkSession, path: str, output_dir: str, encoding: str | None = None, source: str = "catalog"
+) -> DataFrame:
+    """As ``ingest_catalog``, for the CSV files below ``path``. Each is a resource, fetched when last modified."""
+    with staging_scope():
+        folder = read_csv_folder(spark, path, encoding)
+        records = stage(folder.records.selectExpr("fetch_id", "'csv' AS via", "record_no", "record"))
+        outcomes = folder.files.selectExpr("fetch_id", "int(NULL) AS last_page", "'not served' AS outcome")
+        return _land(_counted(folder.files, records, outcomes), output_dir, source)
+
+
+def _counted(fetches: DataFrame, records: DataFrame, outcomes: DataFrame) -> Fetched:
+    attempts = compact(fetches).selectExpr(
+        "fetch_id", "resource", "fetched_at AS extracted_at", "date(fetched_at) AS snapshot_date"
+    )
+    counts = compact(records).groupBy("fetch_id").agg(F.expr("count(*) AS record_count"))
+    attempts = attempts.join(counts, "fetch_id", "left").join(outcomes, "fetch_id", "left")
+    return Fetched(records, compact(stage(attempts)))
+
+
+def _land(fetched: Fetched, output_dir: str, source: str) -> DataFrame:
+    spark, snapshots = fetched.records.sparkSession, fetched.snapshots.withColumn("source", F.lit(source))
+    landed, _ = run_together(
+        spark,
+        lambda: catalog_snapshots(spark, output_dir).write(fetched.records, snapshots),
+        lambda: Versions(spark, f"{output_dir}/failed_fetches").publish({"rows": fetched.failures}),
+    )
+    return landed

@@ -57,21 +57,19 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_files_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the landed records of all layouts under the canonical columns, with their other fields as ``extras``."""
-    records, _ = read_fetches(*_fetches(spark, data_dir))
+    records = read_fetches(*_fetches(spark, data_dir)).snapshot_records
     unified = write_table(unify_records(records, keep=["fetch_id", "record_no"]), new_folder(spark, "unified_catalog"))
     return unified.selectExpr("* EXCEPT (extras)", "array_join(map_keys(extras), ',') AS unknown_fields")
 
 
 def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that appear, vanish or change their header from one snapshot of a resource to the next."""
-    records, _ = read_fetches(*_fetches(spark, data_dir))
-    return schema_drift(stage(records))
+    return schema_drift(stage(read_fetches(*_fetches(spark, data_dir)).snapshot_records))
 
 
 def failed_catalog_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches that gave no record, with the page at which reading ended and the problem."""
-    _, failures = read_fetches(*_fetches(spark, data_dir))
-    return failures
+    return read_fetches(*_fetches(spark, data_dir)).failures
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:

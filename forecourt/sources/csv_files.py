@@ -1,40 +1,29 @@
 """Reading CSV downloads whose encoding, separator and header differ from file to file.
 
 Spark's CSV reader takes one dialect and one header per scan, and few encodings. Here each task
-parses the files of its partition and streams their records back in Arrow batches.
+parses the files of its partition and streams their records back in Arrow batches. For files on
+storage, see ``csv_folders``.
 """
 
 import csv
 import io
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from forecourt.runtime import spread
 
 RECORDS_PER_BATCH = 2_000
-_RECORD = "fetch_id BIGINT, record_no BIGINT, field_nos ARRAY<INT>, fields ARRAY<STRING>, cells ARRAY<STRING>"
+RECORD = "fetch_id BIGINT, record_no BIGINT, field_nos ARRAY<INT>, fields ARRAY<STRING>, cells ARRAY<STRING>"
 # Stands in for a carriage return that ends no line. Decoded text never holds a lone surrogate.
 _LONE_RETURN = chr(0xDC0D)
 
 
-def read_csv_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
-    """The CSV files under ``path`` in the shape of the ``catalog_fetches`` table."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("fetch_id"),
-        F.col("path").alias("resource"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(encoding).cast("string").alias("declared_encoding"),
-        F.col("content").alias("csv_bytes"),
-    )
-
-
 def read_csv_downloads(fetches: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per record of each ``csv_bytes``: fetch_id, record_no and the map ``record``.
 
@@ -43,9 +32,38 @@ def read_csv_downloads(fetches: DataFrame, first_only: bool = False) -> DataFram
     With ``first_only``, reading a file stops at its first record, which has all its headers.
     """
     files = spread(fetches.where("csv_bytes IS NOT NULL").select("fetch_id", "declared_encoding", "csv_bytes"))
-    return files.mapInArrow(partial(_parse_files, limit=1 if first_only else None), _RECORD).selectExpr(
-        "fetch_id", "record_no", "field_nos", "map_from_arrays(fields, cells) AS record"
-    )
+    return with_record_map(files.mapInArrow(partial(_parse_files, limit=1 if first_only else None), RECORD))
+
+
+def with_record_map(records: DataFrame) -> DataFrame:
+    return records.selectExpr("fetch_id", "record_no", "field_nos", "map_from_arrays(fields, cells) AS record")
+
+
+def streamed_rows(pieces: Iterable[str]) -> Iterator[list[str]]:
+    """The rows of a text that comes in pieces, of which no more than a row is held."""
+    lines = (re.sub(r"\r(?!\n)", _LONE_RETURN, line) for line in _whole_lines(pieces))
+    first_line = next(lines).removeprefix("\N{BYTE ORDER MARK}")
+    rows = csv.reader(chain([first_line], lines), delimiter=max(",;", key=first_line.count))
+    return ([cell.replace(_LONE_RETURN, "\r") for cell in row] for row in rows)
+
+
+def record_batches(files: Iterable[tuple[int, Iterator]], limit: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Batches of ``RECORD`` from the id and the rows of each file."""
+    csv.field_size_limit(sys.maxsize)
+    texts = pa.list_(pa.string())
+    numbers = {"fetch_id": pa.int64(), "record_no": pa.int64(), "field_nos": pa.list_(pa.int32())}
+    schema = pa.schema({**numbers, "fields": texts, "cells": texts})
+    records = (record for file in files for record in islice(_records(*file), limit))
+    for chunk in batched(records, RECORDS_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+
+def _whole_lines(pieces: Iterable[str]) -> Iterator[str]:
+    rest = ""
+    for piece in pieces:
+        *lines, rest = (rest + piece).split("\n")
+        yield from (f"{line}\n" for line in lines)
+    yield rest
 
 
 def _decode(content: bytes, declared: str | None) -> str:
@@ -65,8 +83,7 @@ def _rows(text: str) -> Iterator[list[str]]:
     return ([cell.replace(_LONE_RETURN, "\r") for cell in row] for row in rows) if n_masked else rows
 
 
-def _records(fetch_id: int, declared_encoding: str | None, csv_bytes: bytes) -> Iterator[tuple]:
-    rows = _rows(_decode(csv_bytes, declared_encoding))
+def _records(fetch_id: int, rows: Iterator[list[str]]) -> Iterator[tuple]:
     header = next(rows, [])
     if not header:
         return
@@ -78,11 +95,6 @@ def _records(fetch_id: int, declared_encoding: str | None, csv_bytes: bytes) ->
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch], limit: int | None) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
-    texts = pa.list_(pa.string())
-    numbers = {"fetch_id": pa.int64(), "record_no": pa.int64(), "field_nos": pa.list_(pa.int32())}
-    schema = pa.schema({**numbers, "fields": texts, "cells": texts})
-    files = (file for batch in batches for file in batch.to_pylist())
-    records = (record for file in files for record in islice(_records(**file), limit))
-    for chunk in batched(records, RECORDS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+    files = (file.values() for batch in batches for file in batch.to_pylist())
+    parsed = ((fetch_id, _rows(_decode(content, declared))) for fetch_id, declared, content in files)
+    return record_batches(parsed, limit)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_text import last_of_repeated_keys, parse_object
 from forecourt.functions.numbers import parse_mileage, parse_price, parse_year
 from forecourt.operators.duplicates import last_per_key
-from forecourt.operators.lookup import lookup
-from forecourt.runtime import can_broadcast, measured, spread
+from forecourt.operators.key_filter import KeyFilter, covering_ranges
+from forecourt.runtime import spread, stage_observed
 from forecourt.schemas import LISTING_FIELDS
-from forecourt.storage import Location
+from forecourt.storage import Location, exact_path
 
 CATALOG_PREFIX = "raw/catalog/"
 LISTING_PREFIX = "raw/scraping/"
@@ -51,10 +51,9 @@ def list_objects(spark: SparkSession, buckets: Mapping[str, str], newest_only: b
     listing = reduce(DataFrame.unionByName, (objects(bucket, root, [root]) for bucket, root in buckets.items()))
     if not newest_only:
         return listing
-    # At most two names for each of the given buckets. Spark would read some of their characters as a pattern.
-    escaped = F.regexp_replace("object_name", r"[\\*?\[\]{}]", r"\\$0")
-    newest = latest_files(listing.drop("body")).groupBy("bucket_name").agg(F.collect_list(escaped)).collect()
-    chosen = (objects(b, buckets[b], [f"{buckets[b]}/{name}" for name in names]) for b, names in newest)
+    # At most two names for each of the given buckets.
+    newest = latest_files(listing.drop("body")).groupBy("bucket_name").agg(F.collect_list("object_name")).collect()
+    chosen = (objects(b, buckets[b], [f"{buckets[b]}/{exact_path(name)}" for name in names]) for b, names in newest)
     return reduce(DataFrame.unionByName, chosen, listing.limit(0))
 
 
@@ -77,14 +76,19 @@ def snapshot_files(objects: DataFrame, prefix: str | None = None) -> DataFrame:
 def latest_files(objects: DataFrame, prefix: str | None = None) -> DataFrame:
     """The most recently modified snapshot file per bucket and feed, chosen without reading any body.
 
-    If the choice is too long to broadcast, each task passes on only its own newest file per bucket and feed.
+    The bodies are read afterwards, and the scan skips the row groups that lie between the chosen ids. If those are
+    too many to broadcast, a Bloom filter drops nearly all older files before any body is shuffled.
     """
     files = snapshot_files(objects, prefix)
     newest = partial(last_per_key, key=["bucket_name", "prefix"], order=_AGE)
-    chosen = measured(newest(files.select("bucket_name", "prefix", *_AGE)).select("object_id"))
-    if can_broadcast(chosen):
-        return lookup(files, chosen, ["object_id"], "inner")
-    return newest(files).select(*files.columns)
+    chosen, ends = stage_observed(
+        newest(files.select("bucket_name", "prefix", *_AGE)).select("object_id"),
+        lowest="coalesce(min(object_id), 0)",
+        highest="coalesce(max(object_id), 0)",
+    )
+    keys = KeyFilter(chosen, ["object_id"])
+    likely = keys.sieve(files.where(covering_ranges(chosen, "object_id", **ends)))
+    return likely if keys.are_few else newest(likely).select(*files.columns)
 
 
 def open_envelopes(files: DataFrame) -> DataFrame:

@@ -1,18 +1,23 @@
-"""The landing zone: raw records as JSON Lines, in one folder per day.
+"""The landing zone: raw records as JSON Lines, in one folder per landing and day.
 
 A line per record, with the facts about its snapshot on every line, lets Spark split a large delivery
 over many tasks. One JSON document per snapshot could be neither written nor read in parallel.
+
+A landing writes beside the earlier ones and lists its snapshots. Readers take each snapshot from the last complete
+landing that lists it. No file is ever rewritten, so a landing that dies leaves every snapshot as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import names
+from forecourt.operators.duplicates import last_per_key
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import stage
-from forecourt.sources.tables import empty_table
-from forecourt.storage import Location
+from forecourt.runtime import compact, stage
+from forecourt.sources.tables import empty_table, read_appended
+from forecourt.sources.versions import Versions
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -20,43 +25,65 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 class SnapshotFolder:
     """Snapshots under a declared ``schema``. One is identified by ``snapshot_date`` and ``per``.
 
-    The snapshots of a day share its folder, since a folder per resource would mean millions of tiny files.
+    The snapshots of one landing and day share a folder, since a folder per resource would mean millions of tiny
+    files. Those for which the same landing brings a later day are kept apart, as ``backfill``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, per: Sequence[str] = ()):
         self.spark = spark
-        self.path = path
+        self.landings = Versions(spark, path)
         self.schema = schema
         self.per = list(per)
+        self.key = [*per, "snapshot_date"]
+
+    def snapshots(self, *facts: str, where: str = "true") -> DataFrame:
+        """A row for each snapshot, without reading any: its key, the ``facts`` it was listed with, and its place.
+
+        ``where`` is a SQL condition on the key.
+        """
+        listed = read_appended(self.landings, "snapshots", f"{self.schema}, landing INT, backfill BOOLEAN").where(where)
+        return last_per_key(listed.select(*self.key, *facts, "landing", "backfill"), self.key, ["landing"])
+
+    def read(self, snapshots: DataFrame | None = None) -> DataFrame:
+        """The records of some rows of ``snapshots``, or of all. Only the folders that hold them are opened."""
+        chosen = stage((self.snapshots() if snapshots is None else snapshots).select(*self.key, "landing", "backfill"))
+        paths = {landing.number: landing.path for landing in self.landings.complete()}
+        places = compact(chosen).select("landing", "snapshot_date", "backfill").distinct().collect()
+        lines = self._lines([f"{paths[n]}/records/day={day}/backfill={str(old).lower()}" for n, day, old in places])
+        own = chosen.drop("backfill")
+        return lookup(lines, own, own.columns, "inner", nulls_match=True).drop("landing")
+
+    def write(
+        self,
+        records: DataFrame,
+        snapshots: DataFrame | None = None,
+        reports: Mapping[str, DataFrame] | None = None,
+        tag: str | None = None,
+    ) -> DataFrame:
+        """Replace some snapshots and no others, all or nothing, and return them as read back.
+
+        ``snapshots`` has a row for each, with its key and facts, and takes the ``records`` that agree with it in the
+        columns of both. By default they are those that ``records`` has rows for.
+        """
+        snapshots = records.select(*self.key).distinct() if snapshots is None else snapshots
+        backfill = f"snapshot_date < max(snapshot_date) OVER (PARTITION BY {names(self.per)})" if self.per else "false"
+        with self.landings.draft(tag) as landing:
+            listed = snapshots.selectExpr("*", f"{landing.number} AS landing", f"{backfill} AS backfill")
+            landing.write({"snapshots": listed, **(reports or {})})
+            (
+                lookup(records, landing.read("snapshots"), sorted({*records.columns} & {*snapshots.columns}), "inner")
+                .select(*self._lines([]).columns, F.col("snapshot_date").alias("day"), "backfill")
+                .hint("rebalance", "day", "backfill")
+                .sortWithinPartitions("day", "backfill", *self.per)
+                .write.options(**_JSON_OPTIONS)
+                .partitionBy("day", "backfill")
+                .json(f"{landing.path}/records")
+            )
+        return self._lines([f"{landing.path}/records"]).drop("landing")
 
-    def read(self) -> DataFrame:
-        if not self.has_snapshots():
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(self.path)
-
-    def write(self, records: DataFrame) -> DataFrame:
-        """Replace the snapshots that ``records`` has rows for, and no others. Returns their days as read back."""
-        existing = self.read()
-        records, days = records.select(*existing.columns), F.lit(True)
-        if self.has_snapshots():
-            records = stage(records)
-            days = F.col("snapshot_date").isin([day for (day,) in records.select("snapshot_date").distinct().collect()])
-            if self.per:
-                records = records.unionByName(stage(self._neighbours(existing.where(days), records)))
-        (
-            records.hint("rebalance", "snapshot_date")
-            .sortWithinPartitions("snapshot_date", *self.per)
-            .write.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
-            .partitionBy("snapshot_date")
-            .json(self.path, mode="overwrite")
-        )
-        return self.read().where(days)
-
-    def has_snapshots(self) -> bool:
-        return any(child.startswith("snapshot_date=") for child in Location(self.spark, self.path).children())
-
-    def _neighbours(self, existing: DataFrame, records: DataFrame) -> DataFrame:
-        """The existing rows of other snapshots than those of ``records``."""
-        key = ["snapshot_date", *self.per]
-        replaced = records.select(*key).distinct().selectExpr("*", "true AS _replaced")
-        return lookup(existing, replaced, key).where("_replaced IS NULL").drop("_replaced")
+    def _lines(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, landing INT"
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True, **_JSON_OPTIONS)
+        return reader.json(list(folders))
