@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.keys import fuel_key
+from forecourt.functions.keys import brand_key, fuel_key
 from forecourt.functions.sql import name
 from forecourt.operators.lookup import attach, lookup
 from forecourt.operators.quantiles import quantiles
+from forecourt.operators.skyline import skyline
+from forecourt.runtime import stage
 
 # The registration years that price curves cover, and the fewest listings that make a point on one.
 CURVE_YEARS = "annee BETWEEN 2005 AND 2026"
@@ -150,3 +152,22 @@ def top_brands(listings: DataFrame, top: int = 5) -> DataFrame:
     brands = listings.groupBy("marque").agg(F.expr("count(*) AS n"), F.expr("avg(double(prix_eur)) AS avg_prix"))
     leaders = brands.orderBy(F.desc("n"), F.asc_nulls_last("marque")).limit(top)
     return leaders.selectExpr("row_number() OVER (ORDER BY n DESC, marque NULLS LAST) AS position", "*")
+
+
+def best_buys(listings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog brand, the offers that no other beats on price, CO2, mileage and age together.
+
+    An offer is a linked listing with all four values. Equal ones stay or go together; ``n_offers`` counts the brand's.
+    """
+    vehicles = catalog.where("co2_g_km IS NOT NULL").select(
+        F.col("id").alias("catalog_id"), brand_key("marque").alias("brand_key"), F.col("co2_g_km").alias("co2_catalog")
+    )
+    complete = listings.where("prix_eur > 0 AND kilometrage_km >= 0 AND annee IS NOT NULL")
+    complete = complete.selectExpr("id", "catalog_id", "prix_eur", "kilometrage_km", "annee", "-bigint(annee) AS age")
+    offers = lookup(as_doubles(complete), as_doubles(vehicles), ["catalog_id"], "inner")
+    costs = ["co2_catalog", "age", "prix_eur", "kilometrage_km"]
+    n_offers = offers.groupBy("brand_key").agg(F.expr("count(*) AS n_offers"))
+    frontier = stage(attach(stage(skyline(offers, ["brand_key"], costs)), n_offers, ["brand_key"]))
+    return lookup(offers, frontier, ["brand_key", *costs], "inner").select(
+        "id", "brand_key", "catalog_id", "prix_eur", "co2_catalog", "kilometrage_km", "annee", "n_offers"
+    )

@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.analytics import depreciation, market
+from forecourt.analytics import depreciation, market, trims
+from forecourt.operators.columns import rename_columns
+from forecourt.operators.linkage import SPELLING, link_listings
+from forecourt.plans.catalog_cleaning import parse_records
+from forecourt.plans.listing_cleaning import clean_listings
 from forecourt.plans.listing_loading import current_prices
-from forecourt.sources.tables import read_listings, read_table, read_warehouse
+from forecourt.sources.tables import read_catalog, read_listings, read_table, read_warehouse
 
 
 def depreciation_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +23,18 @@ def listing_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     return depreciation.losses(listings.select("id", "catalog_id", "prix_eur"), catalog.select("id", "prix_neuf_eur"))
 
 
+def trim_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned listing's own trim in the raw catalog, and its loss of value against that trim's list price."""
+    catalog, columns = read_catalog(spark, data_dir), ["record_id", "nom_complet", *SPELLING, "prix_eur"]
+    linked = link_listings(clean_listings(read_table(spark, data_dir, "raw_listings"), catalog, columns), catalog)
+    return trims.trim_losses(linked, catalog, parse_records(rename_columns(read_table(spark, data_dir, "raw_catalog"))))
+
+
+def best_buy_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, the ads that no other beats on price, CO2, mileage and age together."""
+    return market.best_buys(*read_warehouse(spark, data_dir))
+
+
 def depreciation_by_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model loses value with age."""
     return depreciation.by_model_year(*read_warehouse(spark, data_dir))

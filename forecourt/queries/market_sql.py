@@ -111,3 +111,48 @@ TOP_BRANDS_BY_LISTINGS = """
            avg(prix_eur) AS avg_prix
     FROM stored_listings GROUP BY marque QUALIFY position <= 5
 """
+
+BEST_BUY_FRONTIER = f"""
+    WITH offers AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY brand_key) AS n_offers
+        FROM (
+            SELECT l.id, {sql.brand_key("c.marque")} AS brand_key, catalog_id, prix_eur::DOUBLE AS prix_eur,
+                   co2_g_km::DOUBLE AS co2_catalog, kilometrage_km::DOUBLE AS kilometrage_km, annee
+            FROM stored_listings l JOIN stored_catalog c ON c.id = catalog_id
+            WHERE prix_eur > 0 AND kilometrage_km >= 0 AND annee IS NOT NULL AND co2_g_km IS NOT NULL
+        )
+    )
+    SELECT * FROM offers o
+    WHERE NOT EXISTS (
+        SELECT 1 FROM offers b
+        WHERE b.brand_key = o.brand_key AND b.prix_eur <= o.prix_eur AND b.co2_catalog <= o.co2_catalog
+          AND b.kilometrage_km <= o.kilometrage_km AND b.annee >= o.annee
+          AND [b.prix_eur, b.co2_catalog, b.kilometrage_km, b.annee]
+              != [o.prix_eur, o.co2_catalog, o.kilometrage_km, o.annee]
+    )
+"""
+
+_WORDS = r"list_distinct(regexp_extract_all(strip_accents(lower(coalesce({}, ''))), '(?:(?:[0-9]\.)*[0-9]|[a-z])+'))"
+
+TRIM_DEPRECIATION = f"""
+    WITH RECURSIVE {sql.screened_listings()}, {sql.linked("clean")}, {sql.PARSED_CATALOG},
+    titles AS MATERIALIZED (SELECT record_id, link_id, prix_eur, {_WORDS.format("nom_complet")} AS title FROM linked),
+    trims AS MATERIALIZED (
+        SELECT c.id AS link_id, p.record_id AS trim_record_id, p.version AS trim_version,
+               p.prix_neuf_eur AS trim_prix_neuf,
+               {_WORDS.format("p.version")} AS words, {_WORDS.format("marque || ' ' || modele")} AS name
+        FROM parsed p JOIN stored_catalog c USING (marque, modele, carburant) WHERE p.prix_neuf_eur > 0
+    ),
+    winners AS (
+        SELECT record_id, trim_record_id, trim_version, trim_prix_neuf,
+               len(list_filter(list_intersect(title, words), lambda w: NOT list_contains(name, w)))
+               / greatest(len(list_filter(list_distinct(title || words), lambda w: NOT list_contains(name, w))), 1)
+               AS trim_score
+        FROM titles JOIN trims USING (link_id) WHERE trim_score > 0
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY trim_score DESC, trim_record_id DESC) = 1
+    )
+    SELECT record_id, link_id AS catalog_id, trim_record_id, trim_version, trim_score, trim_prix_neuf,
+           if(prix_eur > 0 AND prix_eur < trim_prix_neuf AND 20 * prix_eur >= trim_prix_neuf,
+              (1 - prix_eur / trim_prix_neuf) * 100, NULL) AS decote_pct
+    FROM titles LEFT JOIN winners USING (record_id)
+"""
