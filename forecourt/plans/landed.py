@@ -23,6 +23,16 @@ def listing_batch(snapshots: DataFrame) -> DataFrame:
     return snapshots.selectExpr("struct(page_id, card_no) AS record_id", *LISTING_FIELDS)
 
 
+def lake_listings(envelopes: DataFrame) -> DataFrame:
+    """The raw listings of opened files, in order of the files' age, with the ``object_id`` of their file."""
+    return lake.listing_records(envelopes).selectExpr(
+        "struct(last_modified, object_id, record_no) AS record_id",
+        "object_id",
+        *LISTING_FIELDS,
+        "unhex(sha2(unparsed, 256)) AS unparsed",
+    )
+
+
 def refresh_catalog_from_lake(
     objects: DataFrame, initial: DataFrame, output_dir: str, run_time: datetime, afresh: bool = False
 ) -> Version:
@@ -45,12 +55,7 @@ def refresh_listings_from_lake(
     """Merge the newest listing file of every bucket, each cleaned on its own; the later file wins a URL."""
     with staging_scope():
         envelopes = _open_latest(objects, lake.LISTING_PREFIX)
-        raw = lake.listing_records(envelopes).selectExpr(
-            "struct(last_modified, object_id, record_no) AS record_id",
-            "object_id",
-            *LISTING_FIELDS,
-            "unhex(sha2(unparsed, 256)) AS unparsed",
-        )
+        raw = lake_listings(envelopes)
         reports = {"unreadable_files": lake.unreadable_files(envelopes)}
         return refresh_listings(
             raw, catalog, initial, output_dir, run_time, ["object_id"], reports=reports, afresh=afresh

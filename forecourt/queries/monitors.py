@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.runtime import new_folder
 from forecourt.sources.tables import stream_table
-from forecourt.streaming import intake, pages, prices
+from forecourt.streaming import fetches, intake, pages, prices
+
+
+def catalog_freshness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh each resource's newest snapshot is, after landing the catalog fetches as they arrive."""
+    output_dir = new_folder(spark, "landing")
+    fetches.stream_fetches(stream_table(spark, data_dir, "catalog_fetches"), data_dir, output_dir).awaitTermination()
+    return fetches.freshness(spark, output_dir)
 
 
 def page_harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

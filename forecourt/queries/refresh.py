@@ -13,6 +13,7 @@ from forecourt.plans.catalog_loading import refresh_catalog
 from forecourt.plans.change_feed import load_snapshots, read_feed
 from forecourt.plans.landed import refresh_catalog_from_lake, refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
+from forecourt.plans.rebuild import rebuild_warehouse
 from forecourt.plans.stored import LISTINGS
 from forecourt.plans.warehouse import Period, refresh_everything, refresh_market, refresh_warehouse
 from forecourt.queries import RUN_TIME
@@ -22,7 +23,7 @@ from forecourt.schemas import CATALOG_KEY
 from forecourt.sources.loads import LOADED_IN, Load
 from forecourt.sources.tables import empty_table, read_catalog, read_listings, read_table, read_warehouse, stream_table
 from forecourt.sources.versions import Versions
-from forecourt.streaming.refresh import stream_catalog, stream_listings, stream_warehouse
+from forecourt.streaming.refresh import dashboard_history, stream_catalog, stream_listings, stream_warehouse
 
 # When the first delivery of ``refresh_handover`` ends.
 HANDOVER = datetime(2026, 6, 16)
@@ -94,6 +95,25 @@ def warehouse_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures after the loads of each day, kept while streaming in both feeds."""
+    output_dir = new_folder(spark, "warehouse")
+    feeds = (stream_table(spark, data_dir, "raw_catalog"), stream_table(spark, data_dir, "raw_listings"))
+    catalog, listings = read_catalog(spark, data_dir, all_columns=True), read_listings(spark, data_dir)
+    stream_warehouse(*feeds, catalog, listings, output_dir, interval=None, history=True).awaitTermination()
+    return dashboard_history(spark, output_dir)
+
+
+def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with its vehicle, after rebuilding both tables from all snapshot files of the raw store."""
+    build = rebuild_warehouse(read_table(spark, data_dir, "lake_objects"), new_folder(spark, "warehouse"))
+    listings = read_table(spark, build.path, LISTINGS, all_columns=True)
+    vehicles = read_catalog(spark, build.path).selectExpr(
+        "id AS catalog_id", *(f"{column} AS catalog_{column}" for column in CATALOG_KEY), "co2_g_km", "prix_neuf_eur"
+    )
+    return lookup(listings, vehicles, ["catalog_id"]).drop("id", "catalog_id", "scraped_date")
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of a whole run from saved responses and pages, with the sizes of the final tables."""
     output_dir = new_folder(spark, "warehouse")

@@ -5,7 +5,7 @@ from datetime import datetime
 from itertools import pairwise
 from statistics import fmean
 
-from tests.brute_force import grouped, pages, values, without_repeats
+from tests.brute_force import deliveries, grouped, pages, values, without_repeats
 
 
 def plausible(row: dict) -> bool:
@@ -76,3 +76,17 @@ def crawl_yield(saved: list[dict]) -> list[dict]:
             }
         )
     return yields
+
+
+def freshness(tables: dict) -> list[dict]:
+    in_order, rows = sorted(deliveries.fetch_results(tables), key=lambda f: (f["fetched_at"], f["fetch_id"])), []
+    for resource, fetches in grouped(in_order, lambda fetch: fetch["resource"]).items():
+        good = [fetch for fetch in fetches if fetch["records"]]
+        n_days = len({fetch["snapshot_date"] for fetch in good})
+        newest = good[-1] | {"n_records": len(good[-1]["records"])} if good else {}
+        rows.append(
+            {column: newest.get(column) for column in ("snapshot_date", "fetch_id", "fetched_at", "n_records")}
+            | dict(resource=resource, n_fetches=len(fetches), n_snapshots=n_days, n_superseded=len(good) - n_days)
+            | dict(n_missed=fetches[::-1].index(good[-1]) if good else len(fetches))
+        )
+    return rows

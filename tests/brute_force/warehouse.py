@@ -3,7 +3,7 @@
 from datetime import datetime, time
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import count
-from statistics import median
+from statistics import mean, median
 
 from forecourt import rules
 from forecourt.schemas import CATALOG_KEY, LISTING_TEXT_WIDTHS
@@ -131,6 +131,34 @@ class Warehouse:
             self.load_listings(listings[day], datetime.combine(day, time()))
         return self
 
+    def headline_figures(self) -> dict:
+        def average(numbers: list, places: int, otherwise: float | None = None) -> float | None:
+            known = [Decimal(str(number)) for number in numbers if number is not None]
+            return float(round(mean(known), places)) if known else otherwise
+
+        def stored(number) -> Decimal | None:
+            return stored_number(number, 4) if isinstance(number, float) else number
+
+        vehicles, ads = self.catalog_rows(), self.listing_rows()
+        matched = [ad for ad in ads if ad["catalog_id"] is not None]
+        prices = [(ad["prix_eur"] or 0, stored(ad["prix_neuf_eur"]) or 0) for ad in ads]
+        return {
+            "n_catalog": len(vehicles),
+            "avg_co2": average([stored(vehicle["co2_g_km"]) for vehicle in vehicles], 1),
+            "n_listings": len(ads),
+            "n_matched": len(matched),
+            "avg_prix": average([ad["prix_eur"] for ad in ads], 0, 0.0),
+            "avg_match_score": average([stored(ad["match_score"] or 0) for ad in matched], 3, 0.0),
+            "avg_decote_pct": average([100 - 100 * used / new for used, new in prices if used < new <= 20 * used], 1),
+        }
+
+    def history(self, raw_catalog: list[dict], raw_listings: list[dict]) -> list[dict]:
+        feeds = [grouped(feed, lambda row: row["snapshot_date"]) for feed in (raw_catalog, raw_listings)]
+        return [
+            self.load_by_day(*(feed[day] for feed in feeds)).headline_figures() | {"snapshot_date": day}
+            for day in sorted({*feeds[0], *feeds[1]})
+        ]
+
     def catalog_rows(self) -> list[dict]:
         unset = dict.fromkeys([*rules.CATALOG_COLUMNS, "gamme", "carrosserie"])
         prefixes = tuple(f"{category}_" for category in rules.CATEGORIES)

@@ -18,3 +18,7 @@ from tests.support import assert_same_rows
 )
 def test_monitor(spark, data_dir, tables, query, feed, brute_force):
     assert_same_rows(query(spark, data_dir), brute_force(tables[feed]))
+
+
+def test_catalog_freshness(spark, data_dir, tables):
+    assert_same_rows(monitors.catalog_freshness_stream(spark, data_dir), expected.freshness(tables))

@@ -1,15 +1,20 @@
 """The refresh queries give the tables that applying every row in turn would give."""
 
+from collections import Counter
 from datetime import datetime, time
 
 import pytest
 
+from forecourt.operators.encoding import flags_set
 from forecourt.plans.change_feed import WATCHED
+from forecourt.plans.rebuild import rebuild_warehouse
 from forecourt.queries import RUN_TIME, catalog, refresh
-from forecourt.rules import CATALOG_COLUMNS
+from forecourt.rules import CATALOG_COLUMNS, CATEGORIES
 from forecourt.schemas import LISTING_FIELDS
+from forecourt.sources.tables import read_catalog, read_listings
 from tests.brute_force import deliveries, grouped, pages
 from tests.brute_force.warehouse import Warehouse, clean_catalog, flags_of, stored_number
+from tests.executed import jobs_so_far
 from tests.support import assert_same_rows
 
 
@@ -101,7 +106,7 @@ def test_warehouse_refresh(spark, data_dir, tables, warehouse, raw_vehicles):
     assert_same_rows(refresh.warehouse_refresh(spark, data_dir), warehouse.listing_rows())
 
 
-def test_full_refresh(spark, data_dir, tables, warehouse):
+def test_full_refresh(spark, data_dir, tables, warehouse, pytestconfig):
     landed = sorted(deliveries.landed_records(tables), key=lambda row: (row["fetch_id"], row["record_no"]))
     listings = harvested_batch(tables)
     expected = {
@@ -113,7 +118,9 @@ def test_full_refresh(spark, data_dir, tables, warehouse):
         "listing_rows": len(warehouse.listing_rows()),
         "linked_rows": sum(row["catalog_id"] is not None for row in warehouse.listing_rows()),
     }
+    n_jobs = jobs_so_far(spark)
     assert_same_rows(refresh.full_refresh(spark, data_dir), [expected])
+    assert jobs_so_far(spark) - n_jobs < 90 or pytestconfig.getoption("--as-large")
 
 
 def test_catalog_refresh_stream(spark, data_dir, tables, warehouse):
@@ -131,6 +138,39 @@ def test_warehouse_refresh_stream(spark, data_dir, tables, warehouse):
     assert_same_rows(refresh.warehouse_refresh_stream(spark, data_dir), expected)
 
 
+def test_dashboard_history_stream(spark, data_dir, tables, warehouse):
+    expected = warehouse.history(tables["raw_catalog"], tables["raw_listings"])
+    assert_same_rows(refresh.dashboard_history_stream(spark, data_dir), expected)
+
+
+def test_warehouse_rebuild(spark, data_dir, tables, monkeypatch):
+    warehouse, n_loads, builds = Warehouse({"stored_catalog": [], "stored_listings": []}), Counter(), []
+    files = sorted(map(deliveries.opened, tables["lake_objects"]), key=lambda f: (f["last_modified"], f["object_id"]))
+    feeds = grouped(files, lambda file: file["prefix"])
+    for file in feeds["raw/catalog/"]:
+        warehouse.load_catalog(in_order(file["records"]), file["last_modified"])
+    for file in feeds["raw/scraping/"]:
+        raw = [row | {"record_id": row["record_no"], "record_no": 0} for row in deliveries.typed_listings(file)]
+        warehouse.load_listings(raw, file["last_modified"])
+        n_loads.update(url for (url,), row in warehouse.listings.rows.items() if row["object_id"] == file["object_id"])
+    co2 = {vehicle["id"]: vehicle["co2_g_km"] for vehicle in warehouse.catalog_rows()}
+    expected = [
+        row | {"n_loads": n_loads[row["url_annonce"]], "co2_g_km": co2.get(row["catalog_id"])}
+        for row in warehouse.listing_rows()
+    ]
+
+    def remembered(*arguments):
+        builds.append(rebuild_warehouse(*arguments))
+        return builds[0]
+
+    monkeypatch.setattr(refresh, "rebuild_warehouse", remembered)
+    assert_same_rows(refresh.warehouse_rebuild(spark, data_dir), expected)
+    assert_same_rows(read_listings(spark, builds[0].path), expected)
+    wide = read_catalog(spark, builds[0].path, all_columns=True)
+    flagged = wide.select(*read_catalog(spark, data_dir).columns, flags_set(wide, CATEGORIES).alias("flags_set"))
+    assert_same_rows(flagged, warehouse.catalog_rows())
+
+
 def test_refresh_handover(spark, data_dir, tables, warehouse):
     def delivery(table, column, late):
         return [row for row in tables[table] if (str(row[column]) >= "2026-06-16") == late]

@@ -7,11 +7,13 @@ import pytest
 
 from forecourt import cli
 from forecourt.models.price import PriceModel, fit_price_model
+from forecourt.plans import rebuild
 from forecourt.plans.catalog_cleaning import EmptyBatchError
 from forecourt.plans.catalog_loading import refresh_catalog, rows_sent, transform_catalog
 from forecourt.plans.change_feed import read_feed
 from forecourt.plans.landed import refresh_listings_from_lake
 from forecourt.plans.listing_loading import refresh_listings
+from forecourt.plans.rebuild import latest_build, rebuild_warehouse
 from forecourt.plans.run_log import logged_run, read_runs
 from forecourt.plans.warehouse import refresh_everything, refresh_from_lake
 from forecourt.sources.tables import read_catalog, read_listings, read_warehouse
@@ -112,6 +114,37 @@ def test_a_full_run_without_listings_or_without_a_catalog(spark, tmp_path, csv,
     assert [table.count() for table in read_warehouse(spark, f"{tmp_path}/out")] == [int(run.success)] * 2
 
 
+def test_a_rebuild_judges_columns_by_file_and_is_seen_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    rio = {"marque": "KIA", "modele": "RIO", "energie": "GPL"}
+    files = [
+        ("catalog", 3, {"data": [rio | {"id": None}, rio | {"modele": "CEED"}, rio | {"energie": None}]}),
+        ("catalog", 1, {"data": [rio | {"id": "own", "doors": "5", "type_de_boite": "M"}]}),
+        ("scraping", 4, {"annonces": [{"url_annonce": "u", "nom_complet": "Kia Ceed"}]}),
+        ("scraping", 2, {"annonces": [{"url_annonce": "u", "prix_eur": price} for price in (8_000, 9_000)]}),
+        ("scraping", 5, []),
+    ]
+    objects = [
+        (n, "b", f"raw/{feed}/{n}.json", datetime(2026, 6, day), json.dumps(body))
+        for n, (feed, day, body) in enumerate(files)
+    ]
+    out = str(tmp_path)
+    empty = rebuild_warehouse(frame(spark, [], "lake_objects"), out)
+    assert [table.count() for table in read_warehouse(spark, empty.path)] == [0, 0]
+
+    build = rebuild_warehouse(frame(spark, objects, "lake_objects"), out)
+    vehicles = read_catalog(spark, build.path, all_columns=True)
+    assert tuples_of(vehicles, "id", "feed_id", "doors", "boite_vitesses_m") == [(1, None, "5", 1), (2, None, None, 0)]
+    ads = build.read("stored_listings.parquet").selectExpr("catalog_id", "prix_eur", "day(created_at)", "n_loads")
+    assert tuples_of(ads) == [(2, None, 2, 2)]
+    assert tuples_of(build.read("rejects"), "rejection_reason") == [("no fuel",)]
+    assert tuples_of(build.read("unreadable_files"), "object_id") == [(4,)]
+
+    monkeypatch.setattr(rebuild, "lake_listings", None)
+    with pytest.raises(TypeError):
+        rebuild_warehouse(frame(spark, [], "lake_objects"), out)
+    assert latest_build(spark, out) == build.path
+
+
 def test_an_error_is_logged_and_raised(spark, tmp_path):
     with pytest.raises(OSError), logged_run(spark, str(tmp_path)):
         raise OSError("it's gone")

@@ -4,10 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
+from forecourt.plans.ingest import catalog_snapshots
 from forecourt.sources.loads import Load
+from forecourt.sources.snapshots import SnapshotFolder
 from forecourt.sources.tables import read_catalog, read_listings, stream_table
 from forecourt.sources.versions import Versions
-from forecourt.streaming import batches, intake, pages, prices, refresh
+from forecourt.streaming import batches, fetches, intake, pages, prices, refresh
+from tests.brute_force import deliveries as expected_deliveries
 from tests.brute_force import monitors
 from tests.brute_force import pages as expected_pages
 from tests.brute_force.warehouse import Warehouse
@@ -180,6 +183,52 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
     assert len(list(Versions(spark, f"{out}/stored_catalog").complete())) == 2
 
 
+def test_the_history_is_the_same_in_pieces_and_after_a_crash(spark, tmp_path, data_dir, tables, crash_after_publishing):
+    def start():
+        feeds = (stream_table(spark, str(tmp_path), table) for table in delivered)
+        initial = read_catalog(spark, data_dir, all_columns=True), read_listings(spark, data_dir)
+        return refresh.stream_warehouse(*feeds, *initial, f"{tmp_path}/out", interval=None, history=True)
+
+    # The second piece of listings is one day without a survivor, while the list prices go on changing.
+    early, _ = halves(tables["raw_listings"])
+    barren = early[0] | {"record_id": -9, "snapshot_date": date(2026, 6, 20), "prix_eur": 1.0}
+    delivered = {"raw_catalog": halves(tables["raw_catalog"]), "raw_listings": (early, [barren])}
+    for piece in (0, 1):
+        for table, pieces in delivered.items():
+            write_rows(tmp_path / f"{table}.parquet" / f"{piece}.parquet", pieces[piece], table)
+        if piece:
+            crash_after_publishing(start)
+        start().awaitTermination()
+    expected = Warehouse(tables).history(tables["raw_catalog"], [*early, barren])
+    assert_same_rows(refresh.dashboard_history(spark, f"{tmp_path}/out"), expected)
+
+
+def test_fetches_land_alike_in_any_order_and_after_a_crash(spark, tmp_path, data_dir, tables, monkeypatch):
+    def deliver(piece, rows):
+        write_rows(tmp_path / "catalog_fetches.parquet" / f"{piece}.parquet", rows, "catalog_fetches")
+        fetches.stream_fetches(stream_table(spark, str(tmp_path), "catalog_fetches"), data_dir, out).awaitTermination()
+
+    def land_and_die(*arguments):
+        monkeypatch.undo()
+        SnapshotFolder.write(*arguments)
+        raise RuntimeError("crash made up for the test")
+
+    # With so few resources and days, most fetches compete for a snapshot.
+    out, crowded = f"{tmp_path}/out", [
+        fetch | {"resource": f"r{n % 3}", "fetched_at": datetime(2026, 6, 1 + n // 9 % 2, n * 5 % 7)}
+        for n, fetch in enumerate(tables["catalog_fetches"])
+    ]
+    deliver(1, crowded[::2])
+    monkeypatch.setattr(SnapshotFolder, "write", land_and_die)
+    with pytest.raises(Exception, match="made up for the test"):
+        deliver(2, crowded[1::2])
+    deliver(3, crowded[:5])
+    expected = tables | {"catalog_fetches": crowded}
+    assert_same_rows(fetches.freshness(spark, out), monitors.freshness(expected))
+    landed = catalog_snapshots(spark, out).read().select("fetch_id", "record_no", "record_count")
+    assert_same_rows(landed, expected_deliveries.landed_records(expected))
+
+
 def test_a_stream_on_an_interval_stops_on_request(spark, tmp_path):
     moment, seen = datetime(2026, 6, 1), []
     (tmp_path / "result_pages.parquet").mkdir()
