@@ -1,7 +1,8 @@
 """Find license notices by an exact set-similarity join of text blocks with templates, in Spark SQL alone.
 
-A block matches a template if it holds at least ``threshold`` of the template's distinct words, so a
-notice is found however it is wrapped, commented, reordered or lightly edited. The join follows PPJoin
+A block matches a template if a stretch of it, not much longer than the template, holds at least ``threshold``
+of the template's distinct words. So a notice is found however it is wrapped, commented, reordered or lightly
+edited, but not where its words are merely scattered through prose. The join follows PPJoin
 (Xiao et al., WWW 2008): words are ordered from the rarest in the corpus on, and the length, prefix and
 positional filters drop only pairs that cannot reach the threshold. Texts are read once and never shuffled.
 """
@@ -33,17 +34,18 @@ class LicenseScan:
     """What to look for: ``phrases`` and ``notices``, as pairs of a label and a text.
 
     A block is ``2 * stride`` words and one starts every ``stride``, so any passage of up to ``stride``
-    words lies whole in some block.
+    words lies whole in some block. A stretch has at most ``slack`` times the words of its template, rounded up.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES
     notices: Sequence[tuple[str, str]] = NOTICES
     threshold: float = 0.9
     stride: int = 40
+    slack: float = 1.5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
+        if not 0 < self.threshold <= 1 <= self.slack:
+            raise ValueError("the threshold must be above 0 and at most 1, and the slack at least 1")
         if not (self.phrases and self.notices):
             raise ValueError("a scan needs at least one phrase and one notice")
         if not all(0 < len(words_of(text)) <= self.stride for _, text in (*self.phrases, *self.notices)):
@@ -61,6 +63,9 @@ def scan(docs: DataFrame, wanted: LicenseScan = LicenseScan()) -> DataFrame:
     ``notices`` has the block's first ``word``, the ``label`` and the ``containment`` of every match of a
     block and a template. ``labels`` are the distinct ones of both, sorted. ``score`` is 1 with a mention,
     else the highest containment of a match, else 0. A null or empty text has no words and finds nothing.
+
+    Each row is scanned on its own and whole, however long or often repeated, and no rows give no rows. Other
+    columns are dropped.
     """
     vocabulary = sorted({word for _, text in wanted.notices for word in words_of(text)})
     read = stage(
@@ -69,7 +74,7 @@ def scan(docs: DataFrame, wanted: LicenseScan = LicenseScan()) -> DataFrame:
         )
     )
     notices = (
-        _matches(read.selectExpr("row_id", "posexplode(blocks) AS (block, tokens)"), wanted, vocabulary)
+        _matches(read.selectExpr("row_id", "posexplode(blocks) AS (block, placed)"), wanted, vocabulary)
         .selectExpr("row_id", f"struct(block * {wanted.stride} AS word, label, containment) AS notice")
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("notice")).alias("found"))
@@ -97,18 +102,20 @@ def _reading(wanted: LicenseScan, vocabulary: Sequence[str]) -> str:
     )
     n_blocks = f"CAST(greatest(ceil(size(words) / {wanted.stride}) - 1, 1) AS INT)"
     block = f"slice(words, b * {wanted.stride} + 1, {2 * wanted.stride})"
-    tokens = f"array_distinct(filter({block}, word -> word IN ({literals(vocabulary)})))"
+    known = f"IF(token IN ({literals(vocabulary)}), struct(spot, token), NULL)"
+    placed = f"array_compact(transform({block}, (token, spot) -> {known}))"
     return let(
         f"""struct(
             CAST(size(words) AS BIGINT) AS n_words,
             flatten(transform({starts}, i -> array_compact(array({standing})))) AS mentions,
-            transform({indices(n_blocks)}, b -> {tokens}) AS blocks)""",
+            transform({indices(n_blocks)}, b -> {placed}) AS blocks)""",
         words=f"regexp_extract_all({lowered}, {literal(WORD)}, 0)",
     )
 
 
 def _matches(blocks: DataFrame, wanted: LicenseScan, vocabulary: Sequence[str]) -> DataFrame:
     """Every ``row_id``, ``block``, ``label`` and ``containment`` that meets the threshold."""
+    blocks = blocks.withColumn("tokens", F.array_distinct("placed.token"))
     # One row per word of the templates, whatever the size of the corpus.
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     # Ranks count from the most common word, which is then found soonest. Sets are sorted by falling rank.
@@ -116,26 +123,33 @@ def _matches(blocks: DataFrame, wanted: LicenseScan, vocabulary: Sequence[str])
     templates = []
     for label, text in wanted.notices:
         ranks = sorted({by_rank.index(word) + 1 for word in words_of(text)}, reverse=True)
-        templates.append((label, ranks, math.ceil(Fraction(str(wanted.threshold)) * len(ranks))))
+        reach = math.ceil(wanted.slack * len(words_of(text)))
+        overlap = math.ceil(Fraction(str(wanted.threshold)) * len(ranks))
+        templates.append((literal(label), f"array({', '.join(map(str, ranks))})", reach, overlap))
     least_overlap = min(overlap for *_, overlap in templates)
 
-    rows = ", ".join(f"({literal(label)}, array({', '.join(map(str, ranks))}), {n})" for label, ranks, n in templates)
-    prefixes = blocks.sparkSession.sql(f"VALUES {rows} AS templates(label, template, overlap)").selectExpr(
+    rows = ", ".join("({}, {}, {}, {})".format(*template) for template in templates)
+    prefixes = blocks.sparkSession.sql(f"VALUES {rows} AS templates(label, template, reach, overlap)").selectExpr(
         "*", "posexplode(slice(template, 1, size(template) - overlap + 1)) AS (template_place, rank)"
     )
     ranked = f"sort_array(transform(tokens, t -> CAST(array_position(array({literals(by_rank)}), t) AS INT)), false)"
     probes = (
         blocks.where(F.size("tokens") >= least_overlap)
-        .selectExpr("row_id", "block", f"{ranked} AS ranks")
+        .selectExpr("row_id", "block", "placed", f"{ranked} AS ranks")
         .selectExpr("*", f"posexplode(slice(ranks, 1, size(ranks) - {least_overlap - 1})) AS (place, rank)")
     )
     long_enough = "size(ranks) >= overlap"
     enough_left = "least(size(ranks) - place, size(template) - template_place) >= overlap"
     # A pair is verified only at the first word that it shares, and so only once.
     first_shared = "NOT arrays_overlap(slice(ranks, 1, place), slice(template, 1, template_place))"
+    stretch = "filter(placed, other -> other.spot - first.spot BETWEEN 0 AND reach - 1).token"
+    most_in_a_stretch = let(
+        f"array_max(transform(placed, first -> size(array_intersect({stretch}, sought))))",
+        sought=f"transform(template, own -> element_at(array({literals(by_rank)}), own))",
+    )
     return (
         lookup(probes, prefixes, ["rank"], "inner", where=f"{long_enough} AND {enough_left} AND {first_shared}")
-        .withColumn("shared", F.size(F.array_intersect("ranks", "template")))
+        .selectExpr("*", f"IF(size(array_intersect(ranks, template)) >= overlap, {most_in_a_stretch}, 0) AS shared")
         .where("shared >= overlap")
         .selectExpr("row_id", "block", "label", "shared / size(template) AS containment")
     )

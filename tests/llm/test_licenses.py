@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -14,6 +15,11 @@ def words_of(text: str) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
 
 
+def containment(notice: list[str], block: list[str]) -> float:
+    stretches = (block[first:][: math.ceil(1.5 * len(notice))] for first in range(len(block) + 1))
+    return max(len(set(notice) & set(stretch)) for stretch in stretches) / len(notice)
+
+
 def test_the_query_finds_every_mention(spark, corpus_dir, corpus_texts):
     rows = by_id(queries.license_findings(spark, corpus_dir))
     for row, (doc_id, text) in zip(rows, sorted(corpus_texts.items()), strict=True):
@@ -39,7 +45,7 @@ def test_the_filters_lose_no_block(spark, threshold):
     for text, row in zip(texts, rows, strict=True):
         words = text.split()
         shares = [
-            (start, label, len(set(notice.split()) & set(words[start : start + 20])) / len(notice.split()))
+            (start, label, containment(notice.split(), words[start : start + 20]))
             for start in range(0, max(len(words) - 10, 1), 10)
             for label, notice in notices
         ]
@@ -64,6 +70,16 @@ def test_wrapped_and_edited_notices_are_labelled(spark):
     assert list(map(tuple, rows[2].mentions)) == [(0, "mit"), (2, "mit"), (4, "apache")]
 
 
+def test_the_words_of_a_notice_scattered_through_prose_are_none(spark):
+    texts = [
+        "We reserved a table for all of us and talked about human rights.",
+        "The MIT team released a study of drivers under 21 who lost the right to a license.",
+        "All other rights are reserved.",
+    ]
+    rows = by_id(scan(documents(spark, texts)))
+    assert [(row.labels, row.score) for row in rows] == [([], 0), ([], 0), (["all-rights-reserved"], 1)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, any_size):
     texts = ["All rights reserved"] * 3 + [None, ""]
     docs = documents(spark, texts, [1, 1, None, 2, 3], words="w", row_id=1, labels="l", score="s")
