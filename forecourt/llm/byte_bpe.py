@@ -49,7 +49,7 @@ SELECT start, token FROM state WHERE settled
 """
 
 # A step for each pair would take quadratic time on a long word. Here a step also contracts the pair's later
-# occurrences that do not overlap. They would be next anyway, as a merge only makes pairs learned after it.
+# occurrences that do not overlap. They would be next anyway, up to the first that makes a pair of lower rank.
 ENCODE_LONG = """
 WITH RECURSIVE state(word, start, stop, token, next, settled) AS (
     SELECT word, start, start + 1, token, next, false FROM word_bytes
@@ -60,11 +60,23 @@ WITH RECURSIVE state(word, start, stop, token, next, settled) AS (
         ), lowest AS MATERIALIZED (
             SELECT word, min(merged) AS merged FROM ranked GROUP BY word
         ), occurrences AS (
-            SELECT word, start, stop, start - (stop - start) * row_number() OVER (ORDER BY start) AS run
+            SELECT word, start, stop, merged, start - (stop - start) * row_number() OVER (ORDER BY start) AS run
             FROM ranked SEMI JOIN lowest USING (word, merged)
-        ), chosen AS MATERIALIZED (
-            SELECT word, start, stop FROM occurrences
+        ), apart AS MATERIALIZED (
+            SELECT word, start, stop, merged FROM occurrences
             QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY start) % 2 = 1
+        ), made AS (
+            SELECT own.word, own.start, own.merged, own.merged AS token, second.next
+            FROM apart own JOIN ranked second ON second.start = own.stop
+            UNION ALL
+            SELECT own.word, own.start, own.merged, coalesce(earlier.merged, behind.token), own.merged
+            FROM apart own JOIN ranked behind ON behind.stop = own.start AND behind.word = own.word
+            LEFT JOIN apart earlier ON earlier.stop = behind.start
+        ), upset AS (
+            SELECT word, min(start) AS last FROM made JOIN merges USING (token, next)
+            WHERE merges.merged < made.merged GROUP BY word
+        ), chosen AS MATERIALIZED (
+            SELECT word, start, stop FROM apart LEFT JOIN upset USING (word) WHERE start <= coalesce(last, start)
         )
         SELECT own.word, coalesce(behind.start, own.start), own.stop,
                IF(behind.start IS NULL, own.token, lowest.merged),
@@ -109,7 +121,11 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the tokens of the text. A null or empty text has none; nothing is a special token."""
+        """Add ``ids``, the tokens of the text. A null or empty text has none; nothing is a special token.
+
+        Each row is encoded on its own and whole, however long or often repeated, and no rows give no rows. A very
+        long word takes a step for each distinct merge in it. A column named ``ids`` is replaced.
+        """
         return docs.withColumn("ids", per_text(self._encode, "ARRAY<INT>", SLICE_BYTES))
 
     def decode(self, ids: Column | str) -> Column:

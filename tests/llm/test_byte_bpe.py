@@ -40,6 +40,16 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, codec, encode):
         assert (row.ids, row.decoded) == (encode(text or ""), (text or "").encode())
 
 
+def test_long_words_follow_ranks_in_which_a_token_comes_before_its_parts(spark):
+    draw = random.Random(2)
+    tokens = [*(bytes([byte]) for byte in range(256)), *b"aba bbab abab aaaa ab bba bb aaa aa".split()]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    texts = ["ab" * 32, "ab" * 33, *("".join(draw.choices("ab", k=draw.randint(60, 120))) for _ in range(200))]
+    expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = by_id(ByteBpe(ranks).encode(documents(spark, texts)))
+    assert [row.ids for row in rows] == expected.encode_ordinary_batch(texts)
+
+
 def test_the_query_digests_ids_and_decoded_bytes(spark, corpus_dir, corpus_texts, encode):
     expected = []
     for doc_id, text in sorted(corpus_texts.items()):
