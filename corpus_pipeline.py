@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes what the one before kept. All but the last return the columns that they were given, and
-an empty table passes through every stage.
+an empty table passes through every stage. Texts are read whole, and other columns may have any names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,31 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out chunks of lines that came before, and drop the documents of which that leaves nothing."""
-    return _recounted(line_chunks.without_repeats(docs))
+    """Take out chunks of lines that came before, and drop what that leaves too short for the quality rules.
+
+    Such stubs are mostly the rests of near copies. A text that loses nothing stays, a null or empty one too.
+    """
+    return _recounted(line_chunks.without_repeats(docs, min_words=repetition.QualityRules.min_words))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies; repeated rows are such a group."""
+    """Keep the document with the lowest id of each group of near copies; repeated rows are such a group.
+
+    Null and empty texts have the same fingerprint, so one of them stays.
+    """
     return simhash.keep_one_per_group(docs, shingle_words=3, max_distance=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``. Every row stays."""
+    """Replace personal data by marks such as ``[EMAIL]``. Every row stays, and a null text stays null."""
     return _recounted(pii.default_model(spark).redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in sequences of 2048."""
+    """The pieces of all documents, with their token ids and their places in sequences of 2048.
+
+    A null or empty text is its separator alone, and repeated rows are each packed.
+    """
     return packing.pack(docs, tokenizer_file(WORD_TOKENIZER))
 
 

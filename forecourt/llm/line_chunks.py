@@ -30,14 +30,14 @@ class Chunking:
     """How texts are cut.
 
     The rolling hash covers ``window`` lines, and a cut has a lower one than the ``reach`` places on either
-    side, so a chunk has ``2 * reach + 1`` lines on average and two at least. A line of more than
-    ``passage_words`` words is a paragraph that was never wrapped; it also counts as a chunk of its own.
-    A repeated chunk of any length is found whatever stands beside it.
+    side, so a chunk has ``2 * reach + 1`` lines on average and two at least. A repeated chunk of any length
+    is found whatever stands beside it. For paragraphs that were never wrapped, a line of more than
+    ``passage_words`` words can be made to count as a chunk of its own; by default none does.
     """
 
     window: int = 2
     reach: int = 1
-    passage_words: int = 50
+    passage_words: int | None = None
 
     def __post_init__(self):
         if not (2 <= self.window <= 32 and self.reach >= 1):
@@ -51,7 +51,8 @@ class Chunking:
             if step
         )
         inner_cuts = f"filter({indices('size(rolled) - 2')}, i -> {lowest})"
-        is_passage = literal(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}+\S")
+        many_words = literal(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}+\S")
+        is_passage = "false" if self.passage_words is None else f"lines[i] RLIKE {many_words}"
         return let(
             f"transform(concat(blocks, passages), span -> {HASHED_SPAN})",
             lines=LINES,
@@ -62,7 +63,7 @@ class Chunking:
                 transform({indices('size(cuts) - 1')}, i -> struct(cuts[i] AS line, cuts[i + 1] - cuts[i] AS n_lines)),
                 span -> size(filter(slice(lines, span.line + 1, span.n_lines), line -> line RLIKE r'\S')) > 1)""",
             passages=f"""transform(
-                filter({indices('size(lines)')}, i -> lines[i] RLIKE {is_passage}),
+                filter({indices('size(lines)')}, i -> {is_passage}),
                 i -> named_struct('line', i, 'n_lines', 1))""",
         )
 
@@ -72,15 +73,18 @@ def remove_repeats(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFram
 
     The first occurrence stays: that of the lowest id, null ids last, and then of the lowest line. Rows
     equal in id and text are one document and get the same result. A chunk needs two lines that are not
-    blank, or one of passage length, so a heading or a short line that is merely common stays. A text that
+    blank, so a heading or any other single line that is merely common stays. A text that
     loses nothing, a null one too, is returned as it came; one that loses all becomes empty.
+
+    A text may have any number of lines, and no rows give no rows. A column with the name of a result is replaced.
     """
     return unwrapped(_cleaned(docs, chunking), "text", "removed_lines")
 
 
-def without_repeats(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The columns of ``docs`` after ``remove_repeats``, without the rows that it left blank."""
-    return unwrapped(_cleaned(docs, chunking).where(r"size(removed_lines) = 0 OR text RLIKE r'\S'"), "text")
+def without_repeats(docs: DataFrame, chunking: Chunking = Chunking(), min_words: int = 1) -> DataFrame:
+    """The columns of ``docs`` after ``remove_repeats``, without the rows that it cut to fewer than ``min_words``."""
+    long_enough = literal(rf"\A(?:\s*+\S++){{{min_words}}}+")
+    return unwrapped(_cleaned(docs, chunking).where(f"size(removed_lines) = 0 OR text RLIKE {long_enough}"), "text")
 
 
 def _cleaned(docs: DataFrame, chunking: Chunking) -> DataFrame:

@@ -15,15 +15,14 @@ def chunk_spans(lines: tuple[str, ...]) -> list[tuple[int, int]]:
         i + 2 for i in range(len(rolled) - 2) if rolled[i] < rolled[i + 1] and (not i or rolled[i] < rolled[i - 1])
     ]
     cuts = zip([0, *inner], [*inner, len(lines)])
-    blocks = [(a, b) for a, b in cuts if sum(bool(line.encode().split()) for line in lines[a:b]) > 1]
-    return blocks + [(i, i + 1) for i, line in enumerate(lines) if len(line.encode().split()) > 50]
+    return [(a, b) for a, b in cuts if sum(bool(line.encode().split()) for line in lines[a:b]) > 1]
 
 
 def brute_force(texts: list[str]) -> list[str]:
     """Counts the bytes of every chunk, then reads the texts in order and tries the repeated ones at every line."""
     split = [tuple(text.split("\n")) for text in texts]
     counts = Counter(lines[a:b] for lines in split for a, b in chunk_spans(lines))
-    lengths = {len(chunk) for chunk, count in counts.items() if count > 1} - {1}
+    lengths = {len(chunk) for chunk, count in counts.items() if count > 1}
     seen, cleaned = set(), []
     for lines in split:
         runs = [(a, a + n) for n in lengths for a in range(len(lines) - n + 1)]
@@ -105,11 +104,18 @@ def test_equal_hashes_alone_remove_nothing(spark):
     assert [row.text for row in rows] == ["a\nb", "c\nd", "", "a\nB"]
 
 
+def test_a_single_line_stays_however_long_and_only_what_was_cut_short_goes(spark):
+    line, block = prose(1, 200), "Share this\nPrint this"
+    texts = [line, line, block, block, f"{block}\none two", f"{block}\none two three", "short"]
+    kept = by_id(without_repeats(documents(spark, texts), min_words=3))
+    assert [row.text for row in kept] == [line, line, block, "one two three", "short"]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     passage = prose(1, 51)
     texts = [passage, passage, passage, f"Home\n{passage}", "Home", None, ""]
     docs = documents(spark, texts, [1, 1, None, 2, 3, 4, 5], doc="d", lines="l", spans="s", removed_lines="r")
-    kept = without_repeats(docs)
+    kept = without_repeats(docs, Chunking(passage_words=50))
     assert kept.columns == docs.columns
     expected = [(1, passage), (1, passage), (2, "Home"), (3, "Home"), (4, None), (5, "")]
     assert list(map(tuple, by_id(kept))) == [(*row, "d", "l", "s", "r") for row in expected]

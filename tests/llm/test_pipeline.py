@@ -8,7 +8,7 @@ from tests.llm.corpus import documents, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    passage, long = prose(0, 60), prose(1, 6000, 3)
+    passage, long = prose(0, 60, 30), prose(1, 6000, 3)
     texts = {
         1: f"{prose(2, 80)}\n{passage}",
         2: f"{passage}\n{prose(3, 80)}",
@@ -19,6 +19,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         6: "buy now " * 100,
         7: None,
         8: passage,
+        9: passage,
+        10: f"{passage}\nOnly this stub is left.",
     }
     docs = documents(spark, [*texts.values(), texts[5]], [*texts, 5], n_chars=0, kept="k", spans="s", doc="d")
     columns, kept = docs.columns, []
@@ -26,11 +28,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         docs = stage(apply(spark, docs, ""))
         assert docs.columns == columns
         kept.append(sorted(row.doc_id for row in docs.collect()))
-    assert kept == [[1, 2, 3, 4, 5, 5, 8], [1, 2, 3, 4, 5, 5], [1, 2, 3, 5], [1, 2, 3, 5]]
+    assert kept == [[1, 2, 3, 4, 5, 5, 8, 9, 10], [1, 2, 3, 4, 5, 5], [1, 2, 3, 5], [1, 2, 3, 5]]
     expected = {1: texts[1], 2: prose(3, 80), 3: long, 5: f"{prose(4, 70)} [EMAIL]"}
     assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {
         i: (t, len(t)) for i, t in expected.items()
     }
+    assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == set(expected)
 
 
 def test_a_run_packs_most_of_the_samples(spark, corpus_dir, corpus_texts):
