@@ -50,6 +50,9 @@ class PiiModel:
         A span has a ``kind``, a ``probability``, and is ``validated`` if a strict check found it. Validated
         spans all stay. Another goes if it lies inside a span before it: the longer, the validated and then
         the likelier comes first. A null or empty text has no spans.
+
+        Each row is searched on its own and whole, however long or often repeated, and no rows give no rows. A
+        column with the name of a result is replaced.
         """
         limits = ", ".join(f"'{kind}', {threshold}D" for kind, threshold in self.thresholds.items())
 

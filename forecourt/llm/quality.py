@@ -47,7 +47,11 @@ class QualityModel:
 
 
 def score_corpus(docs: DataFrame, trusted: DataFrame, ridge: float = 30.0) -> DataFrame:
-    """``doc_id`` and ``score`` for each row of ``docs``, under a model fitted to them. Texts are read once."""
+    """``doc_id`` and ``score`` for each row of ``docs``, under a model fitted to them. Texts are read once.
+
+    A null or empty text scores 0, and a long one is read whole. Repeated rows each count and score alike, other
+    columns are dropped, and no rows give no rows.
+    """
     described = stage(describe(docs).select("doc_id", "features"))
     return fit(described, trusted, ridge).score(described).drop("features")
 

@@ -56,6 +56,9 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the counts of ``measure``, the names of the ``failed_rules``, and ``kept`` if there are none.
 
     A null or empty text has only zero counts and is too short. A value equal to its limit passes.
+
+    Each row is judged on its own and whole, however long or often repeated, and no rows give no rows. A column with
+    the name of a result is replaced.
     """
     judged = _judged(docs, rules)
     return unwrapped(judged, *judged.columns[1:])

@@ -48,6 +48,9 @@ def near_duplicates(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the lowest
     id that a chain of links reaches; it is null only if all those ids are. Texts without words link like
     any others. ``keys_per_task`` only decides how the work is divided.
+
+    Texts are read whole, however long. Repeated rows all stay, in one component; other columns are dropped, and no
+    rows give no rows.
     """
     prints = stage(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     groups = _groups(prints, "doc_id", max_distance, keys_per_task)

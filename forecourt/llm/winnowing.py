@@ -23,7 +23,11 @@ TOKEN = f"[{SPACED_SCRIPTS}]+|[^{NOISE}]"
 
 
 def fingerprint(docs: DataFrame, k: int = GRAM_TOKENS, window: int = WINDOW) -> DataFrame:
-    """Add ``marks``, the result of ``winnow`` for the text."""
+    """Add ``marks``, the result of ``winnow`` for the text.
+
+    Each row is fingerprinted on its own and whole, however long or often repeated, and no rows give no rows. A
+    column named ``marks`` is replaced.
+    """
     return docs.withColumn("marks", winnow(TEXT, k, window))
 
 

@@ -1,8 +1,11 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import string
+import zlib
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 SYLLABLES = ("ka", "lo", "mi", "ner", "os", "pu", "ri", "sta", "te", "vün", "zé")
 
@@ -41,3 +44,17 @@ def documents(spark, texts, ids=None, /, **extra):
 
 def by_id(df) -> list:
     return sorted(df.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
+
+
+def split_words(text: str) -> list[str]:
+    return [word.decode() for word in text.encode().split()]
+
+
+def bare(word: str) -> str:
+    return "".join(letter.lower()[0] for letter in word).strip(f"{string.punctuation}¡«»¿‘’“”„…")
+
+
+def training_labels(folder: str, column: str) -> dict[int, int]:
+    """The labels that are not held out, by id."""
+    rows = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    return {row["doc_id"]: row[column] for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 3 != 1}

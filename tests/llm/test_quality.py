@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forecourt.llm import quality, queries
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from forecourt.llm import quality, queries, repetition
+from tests.llm.corpus import ODD_TEXTS, bare, by_id, documents, prose, split_words, training_labels
 
 
 def example(n: int) -> str:
@@ -12,6 +13,41 @@ def example(n: int) -> str:
     return spoilt.get(n % 10, " ".join(words))
 
 
+def plain_inputs(text: str) -> list[float]:
+    """Word by word. The counts of repetition have a brute-force test of their own."""
+    words = split_words(text)
+    n_words, n_chars = max(len(words), 1), sum(map(len, words))
+    counts = {key: n[0] for key, n in repetition.measure(pa.array([text]), top_lengths=[2], dup_lengths=[5]).items()}
+    shapes = [
+        (b.isalpha(), w.isupper() and len(b) > 1, w.istitle(), w[-1] == ".", not b, 0 < len(b) < 4, len(w) > len(b) + 1)
+        for w, b in zip(words, map(bare, words))
+    ]
+    features = [
+        np.log1p(len(words)) / 12,
+        n_chars / n_words / 20,
+        *(sum(shape[kind] for shape in shapes) / n_words for kind in range(7)),
+        (len(words) - len(set(words))) / n_words,
+        *(counts[key] / n_words for key in ("n_symbols", "n_lines", "n_repeat_words")),
+        *(counts[key] / max(n_chars, 1) for key in ("dup_line_chars", "top_2gram_chars", "dup_5gram_chars")),
+    ]
+    return [1, *(np.interp(x, ends, [0, 1]) for x in features for ends in zip(quality.KNOTS, quality.KNOTS[1:]))]
+
+
+def test_the_query_equals_a_brute_force_version_that_sees_no_held_out_label(spark, corpus_dir, corpus_texts):
+    labels, everything = training_labels(corpus_dir, "quality"), np.array([*map(plain_inputs, corpus_texts.values())])
+    good = everything[[labels.get(doc_id) == 1 for doc_id in corpus_texts]]
+    moments, penalty = [rows.T @ rows / len(rows) for rows in (good, everything)], np.eye(145) * 30 / len(good)
+    penalty[0, 0] = 0
+    ratio = np.linalg.solve(moments[1] + penalty, good.mean(axis=0))
+    good_bins, all_bins = (np.floor(np.clip(rows @ ratio, 0, 100) / 0.01) for rows in (good, everything))
+    doubt = sum(np.sqrt(np.log(40) / 2 / len(rows)) for rows in (good, everything))
+    cut = min(good_bins, key=lambda cut: (np.mean(all_bins >= cut) + doubt) / np.mean(good_bins >= cut))
+    weights = quality.minimise_risk(*moments, np.mean(all_bins >= cut) / np.mean(good_bins >= cut), penalty)
+    scores = dict(zip(corpus_texts, np.clip(everything @ weights, 0, 1) * (everything[:, 1] > 0)))
+    found = {row.doc_id: row.score for row in queries.quality_scores(spark, corpus_dir).collect()}
+    assert found == pytest.approx(scores, abs=1e-5)
+
+
 def test_prior_and_classes_are_recovered_without_negative_labels(spark):
     described = quality.describe(documents(spark, list(map(example, range(3000)))))
     model = quality.fit(described, spark.range(1000).where("id % 10 > 2").toDF("doc_id"))
