@@ -1,11 +1,14 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from forecourt.llm import queries, toxicity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, bare, by_id, documents, prose, split_words, training_labels
 
 # Made-up words that stand in for insults. "grub" and "off" are harmless unless they stand together.
 INSULTS = ("blargo", "blarget", "snirf", "grub off")
@@ -28,6 +31,74 @@ def model(spark):
     return toxicity.fit(documents(spark, list(map(example, range(800)))), labels)
 
 
+def tokens_of(text: str) -> list[int]:
+    words = map(bare, split_words(text))
+    parts = (part for word in words for part in (word[:4], f" {word[4:]}") if part not in ("", " "))
+    return [xxhash.xxh3_64_intdigest(part.encode()) % (2**31 - 1) + 1 for part in parts]
+
+
+def plain_margins(examples: list[tuple[str, int]], texts) -> list[float]:
+    """Both Kneser-Ney models from dictionaries of counts."""
+    seen, toxic, settings = Counter(), Counter(), defaultdict(set)
+    for text, label in examples:
+        tokens = [0, 0, *tokens_of(text)]
+        seen.update(set(zip(tokens[1:], tokens[2:])))
+        if label:
+            toxic.update(set(zip(tokens[1:], tokens[2:])))
+            for before, *bigram in zip(tokens, tokens[1:], tokens[2:]):
+                settings[*bigram].add(before % 63)
+    share, follows, follows_toxic = toxic.total() / seen.total(), Counter(), Counter()
+    for (context, token), n in seen.items():
+        follows[0, token] += 1
+        follows_toxic[0, token] += toxic[context, token] / n
+
+    def stands_out(n_toxic: float, n_ordinary: float) -> bool:
+        chance, n = 4 * share / (1 + 3 * share), n_toxic + n_ordinary
+        cells = ((n_toxic, chance), (n_ordinary, 1 - chance))
+        return n_toxic > n * chance and sum(2 * k * math.log(k / n / p) for k, p in cells if k > 0) >= 6
+
+    def smoothed(label: int, counts: Counter, toxic_counts: Counter, apart: set, least: int):
+        own, stored, left, totals = {}, Counter(), Counter(), Counter()
+        for gram, n in counts.items():
+            in_class = toxic_counts[gram] / share if label else (n - toxic_counts[gram]) / (1 - share)
+            own[gram] = in_class if gram in apart and n >= least else n
+            stored[gram[0]] += own[gram] * (n >= least)
+        for gram, n in counts.items():
+            count = own[gram] if stored[gram[0]] else n
+            own[gram] = max(count - 0.75, 0) * (n >= least)
+            totals[gram[0]] += count
+            left[gram[0]] += count - own[gram]
+        return lambda gram, lower: (own.get(gram, 0) + left[gram[0]] * lower) / n if (n := totals[gram[0]]) else lower
+
+    marked = {gram for gram, n in follows.items() if stands_out(follows_toxic[gram], n - follows_toxic[gram])}
+    apart = {gram for gram in seen if {(0, gram[0]), (0, gram[1])} & marked}
+    apart |= {gram for gram, n in toxic.items() if stands_out(min(n, len(settings[gram])), seen[gram] - n)}
+    models = [(smoothed(n, follows, follows_toxic, marked, 0), smoothed(n, seen, toxic, apart, 3)) for n in (0, 1)]
+
+    def log_ratio(context: int, token: int) -> float:
+        unknown = 1 / (len(follows) + 2)
+        chances = [bigram((context, token), unigram((0, token), unknown)) for unigram, bigram in models]
+        return math.log(chances[1] / chances[0])
+
+    return [sum(map(log_ratio, [0, *tokens], tokens)) / max(len(tokens), 1) for tokens in map(tokens_of, texts)]
+
+
+def test_the_query_equals_a_brute_force_version_that_sees_no_held_out_label(spark, corpus_dir, corpus_texts):
+    labels = training_labels(corpus_dir, "toxic")
+    examples = [(corpus_texts[doc_id], label) for doc_id, label in labels.items()]
+    margins = dict(zip(corpus_texts, plain_margins(examples, corpus_texts.values())))
+    n = Counter(labels.values())
+    targets = np.array([(n[1] + 1) / (n[1] + 2) if label else 1 / (n[0] + 2) for label in labels.values()])
+    inputs, weights = np.array([(margins[doc_id], 1) for doc_id in labels]), np.zeros(2)
+    for _ in range(5_000):
+        weights += np.linalg.solve(inputs.T @ inputs / 4, inputs.T @ (targets - 1 / (1 + np.exp(-inputs @ weights))))
+
+    rows = queries.toxicity_scores(spark, corpus_dir).collect()
+    assert {row.doc_id: row.margin for row in rows} == pytest.approx(margins)
+    scores = {i: bool(tokens_of(corpus_texts[i])) / (1 + math.exp(-weights @ (m, 1))) for i, m in margins.items()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(scores, abs=1e-6)
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rows = by_id(model.score(documents(spark, list(map(example, range(800, 1000))))))
     assert [row.score >= 0.7 for row in rows] == [n % 8 == 0 for n in range(800, 1000)]
@@ -46,9 +117,7 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert model.score(documents(spark, [prose(7000, 100)])).first().score < 0.3
 
 
-def test_a_small_model_keeps_every_distinctive_bigram_with_its_context(spark):
-    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(800)], "doc_id BIGINT, toxic INT")
-    model = toxicity.fit(documents(spark, list(map(example, range(800)))), labels, toxicity.Training(max_ngrams=2))
+def test_the_model_keeps_every_distinctive_bigram_with_its_context(model):
     for insult in ("blargo", "blarget", "grub off"):
         context, token = toxicity.transitions(pa.array([insult]))[1]
         assert context in model.unigrams.grams and context << toxicity.TOKEN_BITS | token in model.bigrams.grams
