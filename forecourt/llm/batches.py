@@ -1,5 +1,6 @@
 """Arrow batches of texts as flat NumPy arrays, for the operators that compute inside Python tasks."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -57,6 +58,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, slice_by
     """The column that ``compute`` gives for ``text``. It is called on slices and never sees a null."""
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker process is reused, and would still hold the models that earlier tasks were sent.
+        gc.collect()
         yield from map(compute, text_slices(batches, slice_bytes))
 
     return F.arrow_udf(compute_slices, result_type)(F.expr(TEXT))
