@@ -1,6 +1,5 @@
-"""A BM25 index in shards: statistics of the whole corpus, the weighted terms of texts, and one shard's postings."""
+"""What every shard of a BM25 index needs: the terms of texts, and statistics of the whole corpus to weigh them."""
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,14 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import owners, ranges, text_slices, utf8_bytes
+from forecourt.llm.batches import owners, text_slices, utf8_bytes
 from forecourt.llm.rows import TEXT
 
 K1, B = 1.2, 0.75
 # Terms are 32-bit hashes. Their inverse document frequencies are kept in a table of this fixed size.
 TERM_SLOTS = 1 << 20
-# The texts, words and bytes of the corpus are counted beside the terms, under keys that no term has.
-TOTALS = -1, -2, -3
+# The texts and words of the corpus are counted beside the terms, under keys that no term has.
+TOTALS = -1, -2
 # What a text weighs in its shard beyond its bytes, so that a shard of empty texts is bounded too.
 TEXT_OVERHEAD = 256
 # Lowers A to Z and turns ASCII other than letters and digits into zero.
@@ -56,7 +55,6 @@ class Corpus:
 
     idf: np.ndarray
     mean_words: float
-    n_bytes: int
     shared_terms: np.ndarray
 
     @classmethod
@@ -71,13 +69,10 @@ class Corpus:
         )
         slots = np.zeros(TERM_SLOTS + len(TOTALS), np.int64)
         slots[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-        with_term, (n_texts, n_words, n_bytes) = slots[:TERM_SLOTS], slots.take(TOTALS).tolist()
+        with_term, (n_texts, n_words) = slots[:TERM_SLOTS], slots.take(TOTALS).tolist()
         idf = np.log1p((np.maximum(n_texts - with_term, 0) + 0.5) / (with_term + 0.5)).astype(np.float32)
         shared = np.sort(pc.list_flatten(sums["shared"]).to_numpy().astype(np.uint32))
-        return cls(idf, max(n_words, 1) / max(n_texts, 1), n_bytes + n_texts * TEXT_OVERHEAD, shared)
-
-    def n_shards(self, shard_bytes: int) -> int:
-        return max(math.ceil(self.n_bytes / shard_bytes), 1)
+        return cls(idf, max(n_words, 1) / max(n_texts, 1), shared)
 
     def weights(self, term: np.ndarray, frequency: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """What each ``term`` adds to the score of a text of ``n_words`` that has it with that ``frequency``."""
@@ -85,50 +80,12 @@ class Corpus:
         return (self.idf[term % TERM_SLOTS] * frequency * (K1 + 1) / (frequency + damping)).astype(np.float32)
 
 
-class ShardIndex:
-    """The inverted index of one shard's texts, weighted by the statistics of the whole corpus."""
-
-    def __init__(self, texts: pa.Array, corpus: Corpus):
-        self.n_texts = len(texts)
-        text, term, self._weight = map(np.concatenate, zip(*self._entries(texts, corpus)))
-        self._text_offsets = np.searchsorted(text, np.arange(len(texts) + 1, dtype=text.dtype))
-        by_term = np.sort(term.astype(np.uint64) << 32 | np.arange(len(term), dtype=np.uint64))
-        order = (by_term & 0xFFFFFFFF).view(np.int64)
-        opens_list = np.diff((by_term >> 32).view(np.int64), prepend=-1) > 0
-        self._posted_text, self._posted_weight = text[order], self._weight[order]
-        self._list_offsets = np.append(np.flatnonzero(opens_list), len(order))
-        self._list = np.empty(len(order), np.int32)
-        self._list[order] = np.cumsum(opens_list) - 1
-        self._list_sizes = np.diff(self._list_offsets)
-        # A term that no other text of the shard has would waste its place in a query.
-        self._weight *= self._list_sizes[self._list] > 1
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every text for the query made of the ``query_terms`` weightiest terms of text ``seed``."""
-        own = slice(*self._text_offsets[seed : seed + 2])
-        lists = self._list[own]
-        if len(lists) > query_terms:
-            lists = lists[np.argsort(self._weight[own], kind="stable")[-query_terms:]]
-        postings = ranges(self._list_offsets[lists], self._list_sizes[lists])
-        return np.bincount(self._posted_text[postings], self._posted_weight[postings], self.n_texts)
-
-    @staticmethod
-    def _entries(texts: pa.Array, corpus: Corpus) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        n_before = 0
-        for part in text_slices([texts]):
-            terms = Terms(part)
-            text, term, frequency = terms.counted()
-            weight = corpus.weights(term, frequency, np.diff(terms.offsets)[text])
-            yield (n_before + text).astype(np.int32), term.astype(np.uint32), weight
-            n_before += len(part)
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, totals = [np.empty(0, np.uint32)], np.zeros(len(TOTALS), np.int64)
         for texts in text_slices([batch["text"]]):
             terms = Terms(texts)
             found.append(terms.counted()[1].astype(np.uint32))
-            totals += len(texts), len(terms.hashes), pc.sum(pc.binary_length(texts)).as_py()
+            totals += len(texts), len(terms.hashes)
         term, n = np.unique(np.concatenate(found), return_counts=True)
         yield pa.record_batch({"term": np.append(term, TOTALS), "n": np.append(n, totals)})

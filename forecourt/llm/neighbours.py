@@ -34,7 +34,7 @@ BLOCK_QUERIES, BLOCK_POSTINGS = 256, 1 << 18
 LOW_BITS = 0xFFFFFFFF
 
 
-def bags(texts: pa.Array, corpus: Corpus, query_terms: int) -> pa.Table:
+def bags(texts: pa.Array, corpus: Corpus, query_terms: int | None) -> pa.Table:
     """Each text's ``terms`` and ``frequencies``, and its ``query``: the weightiest terms that another text has."""
     shared, parts = pd.Index(corpus.shared_terms), []
     for part in text_slices([texts]):
@@ -42,7 +42,8 @@ def bags(texts: pa.Array, corpus: Corpus, query_terms: int) -> pa.Table:
         text, term, frequency = terms.counted()
         term, offsets = term.astype(np.uint32), np.searchsorted(text, np.arange(len(part) + 1))
         weight = corpus.weights(term, frequency, np.diff(terms.offsets)[text]) * (shared.get_indexer(term) >= 0)
-        chosen = [a + np.argsort(weight[a:b], kind="stable")[-query_terms:] for a, b in zip(offsets, offsets[1:])]
+        weightiest = slice(query_terms and -query_terms, None)
+        chosen = [a + np.argsort(weight[a:b], kind="stable")[weightiest] for a, b in zip(offsets, offsets[1:])]
         columns = {
             "terms": binary_of(term, offsets),
             "frequencies": binary_of(frequency.astype(np.uint32), offsets),

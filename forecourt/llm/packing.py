@@ -4,10 +4,9 @@ Each sequence starts with a seed document. BM25 ranks all documents of the corpu
 the best of them fill the window in turn. The one that overflows is cut, and its rest goes into a later
 sequence, mostly as its seed, so only the very last sequence has any padding.
 
-Which documents are used up is a sequential matter. A corpus of one shard is settled in one task. For a larger
-one, Spark ranks the neighbours of many seeds at a time, and the calling process hands them out; it holds some
-numbers for each document, but no text or token. The result depends on the rows alone, not on their order or
-partitioning.
+Which documents are used up is a sequential matter. Spark ranks the neighbours of many seeds at a time, and the
+calling process hands them out; it holds some numbers for each document, but no text or token. The result depends
+on the rows alone, not on their order, their partitioning or the size of a shard.
 """
 
 import gc
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import neighbours
 from forecourt.llm.batches import binary_of, offsets_of, owners, ranges, slices, utf8_bytes
-from forecourt.llm.bm25 import TEXT_OVERHEAD, Corpus, ShardIndex
+from forecourt.llm.bm25 import TEXT_OVERHEAD, Corpus
 from forecourt.llm.rows import TEXT
 from forecourt.llm.word_tokens import WordTokenizer
 from forecourt.runtime import stage
@@ -43,17 +42,18 @@ LINKS_PER_SEARCH, LINKS_PER_TEXT, FIRST_DEPTH = 1 << 21, 8, 16
 class Packing:
     """Sequences hold ``window`` ids, and ``separator_id`` ends each document.
 
-    A seed's query is its ``query_terms`` weightiest terms. A task holds one shard at a time, about
+    A seed's query is its ``query_terms`` weightiest terms. With None it is the whole seed, whose common terms reach
+    nearly every document: that ranks quite differently and costs far more. A task holds one shard at a time, about
     ``shard_bytes`` of text, and needs some fifteen times that in memory.
     """
 
     window: int = 2048
     separator_id: int = 1
-    query_terms: int = 32
+    query_terms: int | None = 32
     shard_bytes: int = 24 << 20
 
     def __post_init__(self):
-        if min(self.window, self.query_terms, self.shard_bytes) < 1:
+        if any(size is not None and size < 1 for size in (self.window, self.query_terms, self.shard_bytes)):
             raise ValueError("the window, the query and the shard size must be positive")
 
 
@@ -61,23 +61,15 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     """One row per piece of a document; every token is in exactly one piece.
 
     A piece is the ``length`` tokens from ``start`` on of the ``doc_tokens`` of document ``doc_id``. It lies
-    at ``offset`` in sequence ``sequence_id``, and ``ids`` holds it as little-endian 32-bit integers. Sequence
-    ids are unique but have gaps. A null or empty text is its separator alone. Repeated rows and rows
-    without an id are each packed; other columns are dropped. Equal scores go to the lower id.
+    at ``offset`` in sequence ``sequence_id``, and ``ids`` holds it as little-endian 32-bit integers. A null
+    or empty text is its separator alone, and a long one fills as many sequences as it takes. Repeated rows and rows
+    without an id are each packed, other columns are dropped, and no rows give no rows. Equal scores go to the lower id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     corpus = Corpus.of(docs)
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
     texts = texts.withColumn("salt", F.xxhash64("doc_id", "text"))
-    if corpus.n_shards(packing.shard_bytes) > 1:
-        return _pack_across_shards(texts, corpus, definition, packing)
-
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if first := next(batches, None):
-            rows = pa.Table.from_batches([first, *batches]).sort_by(BY_ID)
-            yield from _pack_shard(rows, corpus, definition, packing).to_batches(PIECES_PER_BATCH)
-
-    return texts.repartition(1).mapInArrow(pack_shard, PIECES)
+    return _pack_across_shards(texts, corpus, definition, packing)
 
 
 def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int = 0) -> DataFrame:
@@ -104,43 +96,6 @@ def _encode(texts: pa.Array, tokenizer: WordTokenizer, separator_id: int) -> tup
     return ids, n_tokens
 
 
-def _pack_shard(rows: pa.Table, corpus: Corpus, tokenizer: str, packing: Packing) -> pa.Table:
-    texts = rows["text"].combine_chunks()
-    ids, n_tokens = _encode(texts, WordTokenizer(tokenizer), packing.separator_id)
-    text, start, length = np.array(list(_fill_windows(ShardIndex(texts, corpus), n_tokens.tolist(), packing))).T
-    sources, places = offsets_of(n_tokens)[text] + start, offsets_of(length)
-    packed = np.concatenate([ids[first : first + n] for first, n in zip(sources, length)], dtype="<i4")
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"].take(text),
-            "start": start,
-            "length": length,
-            "doc_tokens": n_tokens[text],
-            "sequence_id": places[:-1] // packing.window,
-            "offset": places[:-1] % packing.window,
-            "ids": binary_of(packed, places),
-        }
-    )
-
-
-def _fill_windows(index: ShardIndex, n_tokens: list[int], packing: Packing) -> Iterator[tuple[int, int, int]]:
-    """The pieces in the order in which they fill the windows: the text, its first token there, and the length."""
-    used = np.zeros(len(n_tokens))
-    room, scores = 0, None
-    for _ in n_tokens:
-        text = int(np.argmax(scores + used if room else used))
-        used[text] = -np.inf
-        start = 0
-        while rest := n_tokens[text] - start:
-            if not room:
-                room = packing.window
-                if rest < room:
-                    scores = index.scores(text, packing.query_terms)
-            length = min(rest, room)
-            yield text, start, length
-            start, room = start + length, room - length
-
-
 def _pack_across_shards(texts: DataFrame, corpus: Corpus, definition: str, packing: Packing) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process is reused, and would still hold what earlier tasks were sent.
@@ -162,9 +117,7 @@ def _pack_across_shards(texts: DataFrame, corpus: Corpus, definition: str, packi
 
     text, start, length = _plan(n_tokens, packing.window, search).T
     sequence, offset = np.divmod(offsets_of(length)[:-1], packing.window)
-    # The high half of its id deals a sequence to one of as many equal shards as the corpus has.
-    shard, place = np.divmod(sequence, sequence[-1] // corpus.n_shards(packing.shard_bytes) + 1)
-    return _cut(encoded, keys[text], start=start, length=length, sequence_id=(shard << 32) + place, offset=offset)
+    return _cut(encoded, keys[text], start=start, length=length, sequence_id=sequence, offset=offset)
 
 
 def _encode_shard(rows: pa.RecordBatch, corpus: Corpus, tokenizer: WordTokenizer, packing: Packing) -> pa.Table:
@@ -177,7 +130,7 @@ def _encode_shard(rows: pa.RecordBatch, corpus: Corpus, tokenizer: WordTokenizer
 
 
 def _plan(n_tokens: np.ndarray, window: int, search: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
-    """Rows like those of ``_fill_windows``, from as many searches among the unused texts as it takes."""
+    """The pieces in the order in which they fill the windows: the text, its first token there, and the length."""
     windows, least_depth = _Windows(n_tokens, window), FIRST_DEPTH
     n_links = min(LINKS_PER_SEARCH, LINKS_PER_TEXT * len(n_tokens))
     while len(pool := np.flatnonzero(windows.left)):

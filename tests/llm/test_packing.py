@@ -5,12 +5,13 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from forecourt.llm import queries
-from forecourt.llm.bm25 import Corpus, ShardIndex
+from forecourt.llm.bm25 import Corpus, Terms
 from forecourt.llm.packing import Packing, pack, sequences
 from forecourt.llm.word_tokens import WordTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -63,21 +64,26 @@ def test_scores_follow_the_bm25_formula(spark):
             bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean)
         )
 
-    index = ShardIndex(pa.array(texts[:20]), Corpus.of(documents(spark, texts)))
-    expected = [sum(weight(term, bag) for term in bags[7]) for bag in bags[:20]]
-    assert index.scores(7, query_terms=100) == pytest.approx(expected, rel=1e-5)
+    terms = Terms(pa.array(texts))
+    text, term, frequency = terms.counted()
+    weights = Corpus.of(documents(spark, texts)).weights(term, frequency, np.diff(terms.offsets)[text])
+    scores = np.bincount(text, weights * np.isin(term, term[text == 7]))
+    assert scores == pytest.approx([sum(weight(term, bag) for term in bags[7]) for bag in bags], rel=1e-5)
 
 
 def test_a_seed_is_followed_by_its_neighbours(spark, word_file):
     topics = ["engine piston gearbox clutch", "violin sonata concerto tempo", "glacier tundra moraine fjord"]
     texts = [f"the {topics[n % 3]} and item{n}" for n in range(30)]
     order = [row.doc_id for row in pack(documents(spark, texts), word_file).orderBy("offset").collect()]
-    assert order[:10] == list(range(0, 30, 3))
+    assert order[1:10] == [n for n in range(order[0] % 3, 30, 3) if n != order[0]]
 
 
-def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file):
+@pytest.mark.parametrize(
+    "most_words, settings", [(30, Packing(256, shard_bytes=5000)), (400, Packing(query_terms=None, shard_bytes=50_000))]
+)
+def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file, most_words, settings):
     draw, words = random.Random(1), [f"word{n}" for n in range(400)]
-    texts = [" ".join(draw.choices(words, k=draw.randint(1, 30))) for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, most_words))) for _ in range(300)]
     texts += [texts[0]] * 80 + ["", "alone", " ".join(words[:20] * 20)]
     bags = [Counter(text.split()) for text in texts]
     mean, with_term = sum(bag.total() for bag in bags) / len(bags), Counter(term for bag in bags for term in bag)
@@ -88,7 +94,7 @@ def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file
         return sum(idf[term] * bag[term] * 2.2 / (bag[term] + damping) for term in seed.keys() & bag.keys())
 
     ids, windows = [[*own, 1] for own in library_ids(word_file, texts)], defaultdict(list)
-    pieces = pack(documents(spark, texts), word_file, Packing(window=256, shard_bytes=5000))
+    pieces = pack(documents(spark, texts), word_file, settings)
     for piece in pieces.orderBy("sequence_id", "offset").collect():
         windows[piece.sequence_id].append(piece)
     left = list(map(len, ids))
@@ -102,7 +108,7 @@ def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file
             assert piece.ids == struct.pack(f"<{piece.length}I", *own[piece.start :][: piece.length])
             left[piece.doc_id] -= piece.length
     assert not any(left)
-    assert {sum(piece.length for piece in window) for window in list(windows.values())[:-1]} == {256}
+    assert {sum(piece.length for piece in window) for window in list(windows.values())[:-1]} == {settings.window}
 
 
 def test_texts_without_words_or_ids_are_packed_across_shards(spark, word_file):
@@ -112,13 +118,10 @@ def test_texts_without_words_or_ids_are_packed_across_shards(spark, word_file):
     assert sorted(Counter(piece.sequence_id for piece in pieces).values()) == [8, 16, 16]
 
 
-def test_copies_spread_over_shards_whatever_the_partitioning(spark, word_file):
+def test_the_same_rows_give_the_same_pieces_whatever_the_shards_and_partitions(spark, word_file):
     docs = documents(spark, [prose(0, 40)] * 300 + [prose(n, 40) for n in range(1, 100)])
-    settings = Packing(window=256, shard_bytes=60_000)
-    pieces = pack(docs, word_file, settings).collect()
-    shards = Counter(piece.sequence_id >> 32 for piece in pieces if not piece.start)
-    assert len(shards) == 4 and max(shards.values()) < 140
-    assert sorted(pack(docs.repartition(3), word_file, settings).collect()) == sorted(pieces)
+    pieces = pack(docs, word_file, Packing(window=256, shard_bytes=60_000)).collect()
+    assert sorted(pack(docs.repartition(3), word_file, Packing(window=256)).collect()) == sorted(pieces)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, word_file):
