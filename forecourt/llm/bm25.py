@@ -1,25 +1,24 @@
-"""What every shard of a BM25 index needs: the terms of texts, and statistics of the whole corpus to weigh them."""
+"""BM25 for whole texts as queries: bags of terms, weights from the whole corpus, and the index of one part of it."""
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import owners, text_slices, utf8_bytes
-from forecourt.llm.rows import TEXT
+from forecourt.llm.batches import owners, ranges, text_slices, utf8_bytes
+from forecourt.operators.lookup import lookup
 
 K1, B = 1.2, 0.75
-# Terms are 32-bit hashes. Their inverse document frequencies are kept in a table of this fixed size.
-TERM_SLOTS = 1 << 20
-# The texts and words of the corpus are counted beside the terms, under keys that no term has.
-TOTALS = -1, -2
-# What a text weighs in its shard beyond its bytes, so that a shard of empty texts is bounded too.
-TEXT_OVERHEAD = 256
+BAG = "n_words BIGINT, n_terms BIGINT, terms ARRAY<INT>, frequencies ARRAY<INT>"
+# The longest posting lists are kept as rows of a matrix, which is far quicker to add up.
+DENSE_LISTS = 256
+STEP_QUERIES = 256
 # Lowers A to Z and turns ASCII other than letters and digits into zero.
 FOLD = bytes(b if b > 127 or chr(b) in string.ascii_letters + string.digits else 0 for b in range(256)).lower()
 # The multipliers of the SplitMix64 mixing function.
@@ -27,19 +26,27 @@ MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Terms:
-    """The words of some texts, end to end, as hashes of their first and last eight bytes."""
+    """The words of some texts, end to end, as 32-bit hashes."""
 
     def __init__(self, texts: pa.Array):
         ended = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type))
         raw, byte_offsets = utf8_bytes(ended)
         folded = np.frombuffer(raw.tobytes().translate(FOLD) + bytes(8), np.uint8)
         starts, stops = np.flatnonzero(np.diff(folded > 0, prepend=False)).reshape(-1, 2).T
-        self.lengths = np.minimum(stops - starts, 8)
         eight_bytes = np.ndarray(len(raw), "<u8", folded, strides=(1,))
-        inside = ~np.uint64(0) >> (64 - 8 * self.lengths).astype(np.uint64)
-        mixed = (eight_bytes[starts] & inside) * MIX[0]
-        mixed = ((mixed ^ mixed >> 32) + (eight_bytes[stops - self.lengths] & inside)) * MIX[1]
-        self.hashes = (mixed >> 32).view(np.int64)
+
+        def hashed(first: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            """A hash of up to eight bytes of a word and of how far they are from its end."""
+            inside = ~np.uint64(0) >> (64 - 8 * np.minimum(n_left, 8)).view(np.uint64)
+            mixed = (eight_bytes[first] & inside) * MIX[0]
+            return ((mixed ^ mixed >> 32 ^ n_left.view(np.uint64)) * MIX[1] >> 32).view(np.int64)
+
+        self.hashes = hashed(starts, stops - starts)
+        long = np.flatnonzero(stops - starts > 8)
+        n_more = (stops[long] - starts[long] - 1) // 8
+        word = np.repeat(long, n_more)
+        first = starts[word] + 8 * ranges(np.ones_like(long), n_more)
+        np.bitwise_xor.at(self.hashes, word, hashed(first, stops[word] - first))
         self.offsets = np.searchsorted(starts, byte_offsets)
         self.text_of = owners(self.offsets)
 
@@ -49,43 +56,101 @@ class Terms:
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-@dataclass(frozen=True)
-class Corpus:
-    """What every shard needs to know about all texts. ``shared_terms`` are those of two texts or more, in order."""
-
-    idf: np.ndarray
-    mean_words: float
-    shared_terms: np.ndarray
-
-    @classmethod
-    def of(cls, docs: DataFrame) -> "Corpus":
-        counted = docs.selectExpr(f"{TEXT} AS text").mapInArrow(_count, "term BIGINT, n BIGINT")
-        sums = (
-            counted.groupBy("term")
-            .agg(F.sum("n").alias("n"))
-            .groupBy(F.expr(f"term % {TERM_SLOTS} AS slot"))
-            .agg(F.sum("n").alias("n"), F.expr("collect_list(IF(term >= 0 AND n > 1, term, NULL)) AS shared"))
-            .toArrow()
-        )
-        slots = np.zeros(TERM_SLOTS + len(TOTALS), np.int64)
-        slots[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-        with_term, (n_texts, n_words) = slots[:TERM_SLOTS], slots.take(TOTALS).tolist()
-        idf = np.log1p((np.maximum(n_texts - with_term, 0) + 0.5) / (with_term + 0.5)).astype(np.float32)
-        shared = np.sort(pc.list_flatten(sums["shared"]).to_numpy().astype(np.uint32))
-        return cls(idf, max(n_words, 1) / max(n_texts, 1), shared)
-
-    def weights(self, term: np.ndarray, frequency: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """What each ``term`` adds to the score of a text of ``n_words`` that has it with that ``frequency``."""
-        damping = K1 * (1 - B + B * n_words / self.mean_words)
-        return (self.idf[term % TERM_SLOTS] * frequency * (K1 + 1) / (frequency + damping)).astype(np.float32)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, totals = [np.empty(0, np.uint32)], np.zeros(len(TOTALS), np.int64)
-        for texts in text_slices([batch["text"]]):
-            terms = Terms(texts)
-            found.append(terms.counted()[1].astype(np.uint32))
-            totals += len(texts), len(terms.hashes)
-        term, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.record_batch({"term": np.append(term, TOTALS), "n": np.append(n, totals)})
+def bags_of(texts: pa.Array) -> pa.Table:
+    """A ``BAG`` for each text: its distinct ``terms`` as 32-bit hashes, and their ``frequencies`` in it."""
+    parts = []
+    for part in text_slices([texts]):
+        words = Terms(part)
+        text, term, frequency = words.counted()
+        offsets = np.searchsorted(text, np.arange(len(part) + 1))
+        columns = {
+            "n_words": np.diff(words.offsets),
+            "n_terms": np.diff(offsets),
+            "terms": pa.ListArray.from_arrays(offsets, term.astype(np.int32)),
+            "frequencies": pa.ListArray.from_arrays(offsets, frequency.astype(np.int32)),
+        }
+        parts.append(pa.table(columns))
+    return pa.concat_tables(parts)
+
+
+def vocabulary_of(corpus: DataFrame, n_texts: int) -> DataFrame:
+    """Each ``term`` of the ``n_texts`` bags of ``corpus``, with its ``idf``."""
+    idf = f"float(log1p(({n_texts} - count(*) + 0.5D) / (count(*) + 0.5D))) AS idf"
+    return corpus.select(F.explode("terms").alias("term")).groupBy("term").agg(F.expr(idf))
+
+
+def as_queries(asking: DataFrame, known: DataFrame) -> DataFrame:
+    """For each ``key`` of ``asking``, all its ``terms`` and their ``idf`` in the vocabulary ``known``."""
+    return (
+        lookup(asking.select("key", F.explode_outer("terms").alias("term")), known, ["term"])
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(IF(idf IS NULL, NULL, struct(term, idf)))) AS query"))
+        .selectExpr("key", "query.term AS terms", "query.idf AS idf")
+    )
+
+
+def idf_of(queries: pa.Table) -> pd.Series:
+    """The idf of each term that ``queries`` ask for."""
+    idf = pd.Series(_flat(queries["idf"])[0], _flat(queries["terms"])[0])
+    return idf[~idf.index.duplicated()]
+
+
+class Index:
+    """An inverted index of some bags, for queries whose terms are in ``idf``.
+
+    A posting is the place of a text and what the term adds to its score.
+    """
+
+    def __init__(self, texts: pa.Table, mean_words: float, idf: pd.Series):
+        (term, offsets), (frequency, _) = _flat(texts["terms"]), _flat(texts["frequencies"])
+        order = _sorting_order(term)
+        term, frequency = term[order], frequency[order].astype(np.float32)
+        place = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[order]
+        starts = np.flatnonzero(np.diff(term, prepend=~term[:1]))
+        term, sizes = term[starts], np.diff(starts, append=len(place))
+        own_idf = idf.reindex(term, fill_value=0).to_numpy(np.float32)
+        damping = (K1 * (1 - B + B * texts["n_words"].to_numpy() / mean_words)).astype(np.float32)
+        weight = np.repeat(own_idf, sizes) * frequency * (K1 + 1) / (frequency + damping[place])
+
+        # The choice does not depend on the queries, so neither does the rounding of a score.
+        dense, sparse = np.split(np.argsort(-sizes, kind="stable"), [DENSE_LISTS])
+        sparse = sparse[own_idf[sparse] > 0]
+        self._dense_terms, self._sparse_terms = pd.Index(term[dense]), pd.Index(term[sparse])
+        self._matrix = np.zeros((len(dense), len(texts)), np.float32)
+        for row, start, size in zip(self._matrix, starts[dense], sizes[dense]):
+            row[place[start : start + size]] = weight[start : start + size]
+        lists = list(map(slice, starts[sparse].tolist(), (starts + sizes)[sparse].tolist()))
+        # A term without such a list is looked up as -1, so an empty one comes last.
+        self._places = np.array([*(place[own].tobytes() for own in lists), b""], object)
+        self._weights = np.array([*(weight[own].tobytes() for own in lists), b""], object)
+
+    def scores(self, queries: pa.Table) -> Iterator[np.ndarray]:
+        """For each row of ``terms``, the BM25 score of every text, in an array that later rows overwrite."""
+        step_scores = np.empty((STEP_QUERIES, self._matrix.shape[1]), np.float32)
+        for first in range(0, len(queries), STEP_QUERIES):
+            term, offsets = _flat(queries["terms"][first : first + STEP_QUERIES])
+            row, own = self._dense_terms.get_indexer(term), self._sparse_terms.get_indexer(term)
+            asked = np.zeros((len(offsets) - 1, len(self._matrix)), np.float32)
+            asked[owners(offsets)[row >= 0], row[row >= 0]] = 1
+            np.matmul(asked, self._matrix, out=step_scores[: len(asked)])
+            places, weights = self._places[own].tolist(), self._weights[own].tolist()
+            for (a, b), scores in zip(pairwise(offsets.tolist()), step_scores):
+                place = np.frombuffer(b"".join(places[a:b]), np.int32).astype(np.intp)
+                np.add.at(scores, place, np.frombuffer(b"".join(weights[a:b]), np.float32))
+                yield scores
+
+
+def _sorting_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 32-bit integers. Sorting them above their places is several times faster."""
+    order = values.astype(np.int64)
+    order <<= 32
+    order |= np.arange(len(values), dtype=np.int32)
+    order.sort()
+    return order.astype(np.int32)
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, end to end, and the offset of each list."""
+    whole = lists.combine_chunks()
+    offsets = whole.offsets.to_numpy()
+    return whole.flatten().to_numpy(), offsets - offsets[0]

@@ -1,176 +1,128 @@
-"""Exact BM25 search over all shards of a corpus, for many queries at once.
+"""Ask a sharded BM25 index for the unused neighbours of many seeds at once.
 
-A task indexes its shards one after the other, joins the query terms with their postings and keeps the best
-texts so far for each query. The postings of a common term therefore stay spread over all tasks, and only
-each task's best texts are shuffled.
+The texts are dealt into panels and the seeds into as many blocks, so that a panel has about the tokens that a block
+has room for. Every block asks the index of every panel. There its seeds take turns, and each claims the best texts
+that those before it have left. Plain lists of the best texts would not do: most seeds rank the same long texts
+first, and copies rank all texts alike, so nearly all their claims would collide.
+
+A task holds a wave of blocks and indexes the panels of its shard one by one. The postings of a common term are spread
+over all shards, and only claims leave a task. Scores are exact, so the work grows with the seeds times the texts.
 """
 
 import gc
+import math
+from array import array
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.llm.batches import (
-    SLICE_BYTES,
-    binary_of,
-    offsets_of,
-    owners,
-    ranges,
-    run_sums,
-    slices,
-    text_slices,
-    utf8_bytes,
-)
-from forecourt.llm.bm25 import Corpus, Terms
-
-BAGS = "terms BINARY, frequencies BINARY, query BINARY"
-# Queries are scored in blocks of at most so many, with about so many postings.
-BLOCK_QUERIES, BLOCK_POSTINGS = 256, 1 << 18
-# A hit is the bits of its score above the complement of its text's number, so the best hit is the greatest.
-LOW_BITS = 0xFFFFFFFF
-
-
-def bags(texts: pa.Array, corpus: Corpus, query_terms: int | None) -> pa.Table:
-    """Each text's ``terms`` and ``frequencies``, and its ``query``: the weightiest terms that another text has."""
-    shared, parts = pd.Index(corpus.shared_terms), []
-    for part in text_slices([texts]):
-        terms = Terms(part)
-        text, term, frequency = terms.counted()
-        term, offsets = term.astype(np.uint32), np.searchsorted(text, np.arange(len(part) + 1))
-        weight = corpus.weights(term, frequency, np.diff(terms.offsets)[text]) * (shared.get_indexer(term) >= 0)
-        weightiest = slice(query_terms and -query_terms, None)
-        chosen = [a + np.argsort(weight[a:b], kind="stable")[weightiest] for a, b in zip(offsets, offsets[1:])]
-        columns = {
-            "terms": binary_of(term, offsets),
-            "frequencies": binary_of(frequency.astype(np.uint32), offsets),
-            "query": binary_of(term[np.concatenate(chosen)], offsets_of(list(map(len, chosen)))),
-        }
-        parts.append(pa.table(columns))
-    return pa.concat_tables(parts)
-
-
-def search(
-    texts: DataFrame, corpus: Corpus, seeds: np.ndarray, candidates: np.ndarray, depth: int, shard_bytes: int
-) -> np.ndarray:
-    """For each of the ``seeds``, the places in ``candidates`` of its ``depth`` best texts, the best first.
-
-    ``texts`` has the columns of ``bags``, ``n_bytes`` and a unique ``key``, by which seeds and candidates are
-    named. Equal scores go to the earlier candidate. After the last text that scores at all, a row holds -1.
-    """
-    query_terms, query_offsets = _queries(texts, seeds)
-    lists, vocabulary = pd.factorize(query_terms)
-    # Scoring needs no shared terms, so the tasks are not sent them.
-    lists, corpus = lists.astype(np.int32), replace(corpus, shared_terms=corpus.shared_terms[:0])
+from forecourt.llm.bm25 import Index, idf_of
+
+CLAIMS = "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, key BIGINT, length BIGINT, score FLOAT"
+# A panel has fewer texts if they average more distinct terms than this.
+MEAN_TERMS = 512
+# The bytes of a term with its frequency or idf, and of a row without terms.
+TERM_BYTES, ROW_BYTES = 8, 64
+
+
+class Stock(NamedTuple):
+    """How many seeds or texts there are, and how many terms they have together."""
+
+    n_rows: int
+    n_terms: int
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How many panels there are, and as many blocks, and how many of each a task takes."""
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_parts: int
+    shard_panels: int
+    wave_blocks: int
+
+    @classmethod
+    def of(cls, texts: Stock, seeds: Stock, panel_texts: int, shard_bytes: int, cores: int) -> "Layout":
+        """Shards and waves of up to ``shard_bytes``. Each shard costs a copy of the queries, and each core gets one."""
+        n_parts = math.ceil(max(max(n_rows, n_terms / MEAN_TERMS) for n_rows, n_terms in (texts, seeds)) / panel_texts)
+        sizes = (ROW_BYTES * n_rows + TERM_BYTES * n_terms for n_rows, n_terms in (texts, seeds))
+        shard_panels, wave_blocks = (max(shard_bytes * n_parts // size, 1) for size in sizes)
+        return cls(n_parts, min(shard_panels, math.ceil(n_parts / cores)), wave_blocks)
+
+
+def claims(seeds: DataFrame, texts: DataFrame, mean_words: float, layout: Layout, deal: int = 0) -> DataFrame:
+    """The ``CLAIMS`` of all seeds in all panels: ``length`` tokens of the text with that ``number`` and ``key``.
+
+    A seed has a ``sequence_id``, which gives its turn, its ``room`` and a query. A text has a bag, the tokens that are
+    ``unused`` and a ``number``; of equal scores the lowest wins. Each ``deal`` makes other panels and blocks.
+    """
+    n_shards, n_waves = (math.ceil(layout.n_parts / size) for size in (layout.shard_panels, layout.wave_blocks))
+    asking = seeds.selectExpr(
+        f"pmod(xxhash64(sequence_id, {deal}), {layout.n_parts}) AS block", "sequence_id", "room", "terms", "idf"
+    ).selectExpr("*", f"block DIV {layout.wave_blocks} AS wave", f"explode(sequence(0L, {n_shards - 1})) AS shard")
+    indexed = texts.selectExpr(
+        f"pmod(xxhash64(number, {deal}), {layout.n_parts}) AS panel",
+        *("number", "key", "unused", "n_words", "terms", "frequencies"),
+    ).selectExpr("*", f"panel DIV {layout.shard_panels} AS shard", f"explode(sequence(0L, {n_waves - 1})) AS wave")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process is reused, and would still hold what earlier tasks were sent.
         gc.collect()
-        pa.default_memory_pool().release_unused()
-        number_of, list_of = pd.Index(candidates).get_indexer, pd.Index(vocabulary)
-        best = np.zeros((len(seeds), depth), np.int64)
-        for batch in batches:
-            numbers = number_of(batch["key"].to_numpy())
-            rows = np.flatnonzero(numbers >= 0)
-            for shard in slices(batch["n_bytes"].to_numpy()[rows], shard_bytes):
-                postings = _postings(batch, rows[shard], corpus, list_of)
-                _improve(best, lists, query_offsets, *postings, numbers[rows[shard]])
-                del postings
-                pa.default_memory_pool().release_unused()
-        for first in range(0, len(seeds), BLOCK_QUERIES):
-            yield pa.record_batch({"first": [first], "hits": [best[first : first + BLOCK_QUERIES].tobytes()]})
-
-    def merge(parts: pa.Table) -> pa.Table:
-        hits = np.hstack([np.frombuffer(part.as_py(), np.int64).reshape(-1, depth) for part in parts["hits"]])
-        best = np.sort(hits)[:, ::-1][:, :depth]
-        return pa.table({"first": parts["first"][:1], "places": [(~best).astype(np.int32).tobytes()]})
-
-    blocks = (
-        texts.select("key", "n_bytes", "terms", "frequencies")
-        .coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(search_shards, "first BIGINT, hits BINARY")
-        .groupBy("first")
-        .applyInArrow(merge, "first BIGINT, places BINARY")
-        .toArrow()
+        blocks, idf = [], pd.Series(np.empty(0, np.float32), np.empty(0, np.int32))
+        for part, runs in groupby(_runs(batches), lambda run: run["part"][0].as_py()):
+            rows = pa.Table.from_batches(runs)
+            if part < 0:
+                blocks.append(rows)
+                idf = idf_of(rows).combine_first(idf)
+                continue
+            index = Index(rows, mean_words, idf)
+            for block in blocks:
+                yield from _take_turns(block, rows, index).to_batches()
+            del index, rows
+            pa.default_memory_pool().release_unused()
+
+    return (
+        asking.unionByName(indexed, allowMissingColumns=True)
+        .repartitionById(n_shards * n_waves, F.expr(f"int(wave * {n_shards} + shard)"))
+        .withColumn("part", F.expr("coalesce(panel, -1 - block)"))
+        .drop("wave", "shard", "panel")
+        .sortWithinPartitions("part", "sequence_id", "number")
+        .mapInArrow(search, CLAIMS)
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``part`` changes."""
+    for batch in batches:
+        starts = np.unique(batch["part"].to_numpy(), return_index=True)[1].tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
+def _take_turns(block: pa.Table, panel: pa.Table, index: Index) -> pa.Table:
+    unused, used_up = panel["unused"].to_numpy().tolist(), np.zeros(len(panel), np.float32)
+    supply, picks, pick_scores = sum(unused), array("q"), array("f")
+    for seed, (room, scores) in enumerate(zip(block["room"].to_numpy().tolist(), index.scores(block))):
+        if not (room := min(room, supply)):
+            break
+        supply -= room
+        scores += used_up
+        while room:
+            text = scores.argmax()
+            length = min(room, unused[text])
+            picks.extend((seed, text, length))
+            pick_scores.append(scores[text])
+            room, unused[text] = room - length, unused[text] - length
+            if not unused[text]:
+                scores[text] = used_up[text] = -np.inf
+    seed, text, length = np.array(picks).reshape(-1, 3).T
+    return pa.table(
+        {column: block[column].take(seed) for column in ("block", "sequence_id", "room")}
+        | {column: panel[column].take(text) for column in ("number", "key")}
+        | {"length": length, "score": np.array(pick_scores)}
     )
-    return _integers(blocks.sort_by("first")["places"].combine_chunks())[0].view(np.int32).reshape(-1, depth)
-
-
-def _integers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    raw, offsets = utf8_bytes(column)
-    return raw.view(np.uint32), offsets // 4
-
-
-def _queries(texts: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The query terms of the ``seeds``, end to end, and the offset of each seed."""
-
-    def of_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place_of = pd.Index(seeds).get_indexer
-        for batch in batches:
-            places = place_of(batch["key"].to_numpy())
-            yield pa.record_batch({"place": places, "query": batch["query"]}).filter(places >= 0)
-
-    found = texts.select("key", "query").mapInArrow(of_seeds, "place BIGINT, query BINARY").toArrow()
-    return _integers(found.sort_by("place")["query"].combine_chunks())
-
-
-def _postings(
-    batch: pa.RecordBatch, rows: np.ndarray, corpus: Corpus, vocabulary: pd.Index
-) -> tuple[np.ndarray, np.ndarray]:
-    """The list of each term of ``vocabulary`` and its offset. A posting is a place in ``rows`` above a weight."""
-    all_lists, postings = [], []
-    for part in slices(batch["n_bytes"].to_numpy()[rows], SLICE_BYTES):
-        taken = batch.take(rows[part])
-        (term, offsets), (frequency, _) = _integers(taken["terms"]), _integers(taken["frequencies"])
-        lists = vocabulary.get_indexer(term)
-        asked = np.flatnonzero(lists >= 0)
-        row = owners(offsets)[asked]
-        weight = corpus.weights(term[asked], frequency[asked], run_sums(frequency, offsets)[row])
-        all_lists.append(lists[asked].astype(np.int32))
-        postings.append(part.start + row << 32 | weight.view(np.uint32))
-    order, postings = np.concatenate(all_lists, dtype=np.int64), np.concatenate(postings)
-    list_offsets = offsets_of(np.bincount(order, minlength=len(vocabulary)))
-    order <<= 32
-    order |= np.arange(len(order), dtype=np.int32)
-    order.sort()
-    order &= LOW_BITS
-    return postings[order], list_offsets
-
-
-def _improve(
-    best: np.ndarray,
-    lists: np.ndarray,
-    query_offsets: np.ndarray,
-    postings: np.ndarray,
-    list_offsets: np.ndarray,
-    numbers: np.ndarray,
-) -> None:
-    """Merge the hits of one shard into ``best``, which has a row in rising order for each query."""
-    sizes = np.diff(list_offsets)
-    runs = (query_offsets[part.start : part.stop + 1] for part in slices(np.diff(query_offsets), BLOCK_POSTINGS))
-    work = np.concatenate([run_sums(sizes[lists[run[0] : run[-1]]], run - run[0]) for run in runs])
-    for block in slices(work + BLOCK_POSTINGS // BLOCK_QUERIES, BLOCK_POSTINGS):
-        own, so_far = slice(query_offsets[block.start], query_offsets[block.stop]), best[block]
-        joined = postings[ranges(list_offsets[lists[own]], sizes[lists[own]])]
-        joined += np.repeat(np.arange(len(so_far)) * len(numbers) << 32, work[block])
-        cells, scores = _sums(joined, len(so_far) * len(numbers))
-        query, row = np.divmod(cells, len(numbers))
-        hits = scores.astype(np.float32).view(np.uint32).astype(np.int64) << 32 | LOW_BITS - numbers[row]
-        better = hits > so_far[query, 0]
-        counts = np.bincount(query[better], minlength=len(so_far))
-        new = np.zeros((len(so_far), counts.max()), np.int64)
-        new[np.arange(counts.max()) < counts[:, None]] = hits[better]
-        so_far[:] = np.sort(np.hstack([new, so_far]))[:, counts.max() :]
-
-
-def _sums(joined: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that occur in the high halves of ``joined``, in order, and the sum of the weights of each."""
-    if 4 * len(joined) > n_cells:
-        sums = np.bincount(joined >> 32, joined.astype(np.uint32).view(np.float32))
-        return np.flatnonzero(sums > 0), sums[sums > 0]
-    joined = np.sort(joined)
-    opens = np.diff(joined >> 32, prepend=-1) > 0
-    return joined[opens] >> 32, np.bincount(np.cumsum(opens) - 1, joined.astype(np.uint32).view(np.float32))

@@ -1,60 +1,63 @@
 """Pack documents into training sequences so that related texts share a context window.
 
-Each sequence starts with a seed document. BM25 ranks all documents of the corpus that are not used up, and
-the best of them fill the window in turn. The one that overflows is cut, and its rest goes into a later
-sequence, mostly as its seed, so only the very last sequence has any padding.
+A document first fills as many windows as it can alone. Of the rests, those of the texts with the fewest distinct
+terms become seeds, one for each window that the rests fill. A whole seed is the query to a sharded BM25 index of all
+texts that are not used up. Each seed claims the best neighbours that fill its window, and a contested text goes where
+it scores highest. Seeds that still have room ask again, so only the very last sequence has any padding.
 
-Which documents are used up is a sequential matter. Spark ranks the neighbours of many seeds at a time, and the
-calling process hands them out; it holds some numbers for each document, but no text or token. The result depends
-on the rows alone, not on their order, their partitioning or the size of a shard.
+Seeds, claims and pieces are tables in the shared folder; the calling process sees only their totals. The result
+depends on the rows alone, not on their order, their partitioning or the size of a shard.
 """
 
 import gc
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import neighbours
-from forecourt.llm.batches import binary_of, offsets_of, owners, ranges, slices, utf8_bytes
-from forecourt.llm.bm25 import TEXT_OVERHEAD, Corpus
+from forecourt.llm.batches import binary_of, offsets_of, slices, utf8_bytes
+from forecourt.llm.bm25 import BAG, as_queries, bags_of, vocabulary_of
 from forecourt.llm.rows import TEXT
 from forecourt.llm.word_tokens import WordTokenizer
-from forecourt.runtime import stage
+from forecourt.operators.lookup import lookup
+from forecourt.operators.ordering import running_sums
+from forecourt.runtime import stage, stage_observed
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-BY_ID = [("doc_id", "ascending"), ("salt", "ascending")]
+ENCODED = f"doc_id BIGINT, salt BIGINT, n_tokens BIGINT, ids BINARY, {BAG}"
 ID_BYTES = 4
-PIECES_PER_BATCH = 500
-ENCODED = f"doc_id BIGINT, salt BIGINT, n_bytes BIGINT, n_tokens BIGINT, ids BINARY, {neighbours.BAGS}"
-# A search returns about so many neighbours in all, and no more than so many for each document of the corpus.
-# A seed gets at least ``FIRST_DEPTH``; if they do not fill its window, it waits for another search.
-LINKS_PER_SEARCH, LINKS_PER_TEXT, FIRST_DEPTH = 1 << 21, 8, 16
+ROWS_PER_BATCH = 500
+# A task encodes so much text at a time, and each distinct word of it once.
+ENCODE_BYTES = 24 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences hold ``window`` ids, and ``separator_id`` ends each document.
 
-    A seed's query is its ``query_terms`` weightiest terms. With None it is the whole seed, whose common terms reach
-    nearly every document: that ranks quite differently and costs far more. A task holds one shard at a time, about
-    ``shard_bytes`` of text, and needs some fifteen times that in memory.
+    Seeds take turns in panels of about ``panel_texts`` texts, and every seed is heard in every panel. Among the texts
+    of a single panel, the result is that of filling the windows one by one. A task holds up to ``shard_bytes`` of
+    queries, and reads up to as much of postings, a panel at a time.
     """
 
     window: int = 2048
     separator_id: int = 1
-    query_terms: int | None = 32
-    shard_bytes: int = 24 << 20
+    panel_texts: int = 8192
+    shard_bytes: int = 128 << 20
 
     def __post_init__(self):
-        if any(size is not None and size < 1 for size in (self.window, self.query_terms, self.shard_bytes)):
-            raise ValueError("the window, the query and the shard size must be positive")
+        if min(self.window, self.panel_texts, self.shard_bytes) < 1:
+            raise ValueError("the window, the panel and the shard size must be positive")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) -> DataFrame:
@@ -63,13 +66,23 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     A piece is the ``length`` tokens from ``start`` on of the ``doc_tokens`` of document ``doc_id``. It lies
     at ``offset`` in sequence ``sequence_id``, and ``ids`` holds it as little-endian 32-bit integers. A null
     or empty text is its separator alone, and a long one fills as many sequences as it takes. Repeated rows and rows
-    without an id are each packed, other columns are dropped, and no rows give no rows. Equal scores go to the lower id.
+    without an id are each packed, other columns are dropped, and no rows give no rows. Equal scores go to the text
+    with fewer distinct terms, and then to the lower id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    corpus = Corpus.of(docs)
-    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
-    texts = texts.withColumn("salt", F.xxhash64("doc_id", "text"))
-    return _pack_across_shards(texts, corpus, definition, packing)
+    with _freeing_shuffles(docs.sparkSession):
+        encoded = stage(_encode(docs, definition, packing), compression="zstd")
+        texts, totals = stage_observed(
+            _numbered(encoded, packing.window), n_texts="count(*)", n_words="sum(n_words)", n_tokens="sum(n_tokens)"
+        )
+        alone = texts.where("n_full > 0").selectExpr(
+            "key",
+            "explode(sequence(full_end - n_full, full_end - 1)) AS sequence_id",
+            "0L AS offset",
+            f"{packing.window}L AS length",
+        )
+        shared = _fill_windows(texts, encoded, packing, **totals) if totals["n_texts"] else ()
+        return _cut(encoded, reduce(DataFrame.unionByName, shared, alone))
 
 
 def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int = 0) -> DataFrame:
@@ -86,134 +99,164 @@ def sequences(pieces: DataFrame, window: int = Packing.window, padding_id: int =
     )
 
 
-def _encode(texts: pa.Array, tokenizer: WordTokenizer, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts with their separators, end to end, and how many each text has."""
-    encoded = tokenizer.encode(texts)
-    n_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
-    ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(n_tokens - 1), separator_id)
-    del encoded
-    pa.default_memory_pool().release_unused()
-    return ids, n_tokens
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its table is written; those of all searches would pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
 
+def _encode(docs: DataFrame, definition: str, packing: Packing) -> DataFrame:
+    """The rows as ``ENCODED``, with ids in the narrowest type that holds them, and a unique ``key``."""
+
+    def encode_rows(rows: pa.RecordBatch, tokenizer: WordTokenizer) -> pa.Table:
+        ids = tokenizer.encode(rows["text"])
+        n_tokens = ids.value_lengths().to_numpy().astype(np.int64) + 1
+        ids = np.insert(ids.flatten().to_numpy(), np.cumsum(n_tokens - 1), packing.separator_id)
+        ids = binary_of(ids.astype(np.min_scalar_type(ids.view(np.uint32).max())), offsets_of(n_tokens))
+        pa.default_memory_pool().release_unused()
+        bags = bags_of(rows["text"])
+        own = {"doc_id": rows["doc_id"], "salt": rows["salt"], "n_tokens": n_tokens, "ids": ids}
+        return pa.table(own | dict(zip(bags.column_names, bags.columns)))
 
-def _pack_across_shards(texts: DataFrame, corpus: Corpus, definition: str, packing: Packing) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process is reused, and would still hold what earlier tasks were sent.
         gc.collect()
         tokenizer = WordTokenizer(definition)
         for batch in batches:
-            n_bytes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + TEXT_OVERHEAD
-            for shard in slices(n_bytes, packing.shard_bytes):
-                rows = batch[shard].append_column("n_bytes", pa.array(n_bytes[shard]))
-                yield from _encode_shard(rows, corpus, tokenizer, packing).to_batches(PIECES_PER_BATCH)
+            for part in slices(pc.binary_length(batch["text"]).to_numpy(), ENCODE_BYTES):
+                yield from encode_rows(batch[part], tokenizer).to_batches(ROWS_PER_BATCH)
                 pa.default_memory_pool().release_unused()
 
-    encoded = stage(texts.mapInArrow(encode, ENCODED).withColumn("key", F.monotonically_increasing_id()))
-    sizes = encoded.orderBy(F.asc_nulls_last("doc_id"), "salt").select("key", "n_tokens").toArrow()
-    keys, n_tokens = (column.to_numpy() for column in sizes.columns)
-
-    def search(seeds: np.ndarray, pool: np.ndarray, depth: int) -> np.ndarray:
-        return neighbours.search(encoded, corpus, keys[seeds], keys[pool], depth, packing.shard_bytes)
-
-    text, start, length = _plan(n_tokens, packing.window, search).T
-    sequence, offset = np.divmod(offsets_of(length)[:-1], packing.window)
-    return _cut(encoded, keys[text], start=start, length=length, sequence_id=sequence, offset=offset)
-
-
-def _encode_shard(rows: pa.RecordBatch, corpus: Corpus, tokenizer: WordTokenizer, packing: Packing) -> pa.Table:
-    """The rows as ``ENCODED``, with ids in the narrowest type that holds them."""
-    ids, n_tokens = _encode(rows["text"], tokenizer, packing.separator_id)
-    ids = binary_of(ids.astype(np.min_scalar_type(ids.view(np.uint32).max())), offsets_of(n_tokens))
-    bags = neighbours.bags(rows["text"], corpus, packing.query_terms)
-    own = {column: rows[column] for column in ("doc_id", "salt", "n_bytes")}
-    return pa.table(own | {"n_tokens": n_tokens, "ids": ids} | dict(zip(bags.column_names, bags.columns)))
-
-
-def _plan(n_tokens: np.ndarray, window: int, search: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
-    """The pieces in the order in which they fill the windows: the text, its first token there, and the length."""
-    windows, least_depth = _Windows(n_tokens, window), FIRST_DEPTH
-    n_links = min(LINKS_PER_SEARCH, LINKS_PER_TEXT * len(n_tokens))
-    while len(pool := np.flatnonzero(windows.left)):
-        wanted = max(windows.left.sum() // window + 1, n_links // len(pool))
-        # Rests come first, then long texts, whose queries have the rarest terms and so the fewest postings.
-        by_claim = np.lexsort([-n_tokens[pool], windows.left[pool] == n_tokens[pool]])
-        seeds = np.sort(pool[by_claim[: min(wanted, n_links // least_depth + 1)]])
-        # One place more than there are texts shows that a ranking is complete.
-        depth = min(max(least_depth, n_links // len(seeds)), len(pool) + 1)
-        rankings, n_filled, n_waiting = dict(zip(seeds.tolist(), search(seeds, pool, depth))), 0, 0
-        for seed in seeds.tolist():
-            while seed in rankings and windows.left[seed]:
-                places = rankings.pop(seed)
-                seed = windows.fill(seed, pool[places[places >= 0]], complete=places[-1] < 0)
-                n_filled, n_waiting = n_filled + (seed is not None), n_waiting + (seed is None)
-        least_depth = 4 * depth if n_waiting > n_filled else max(least_depth // 2, FIRST_DEPTH)
-    return np.frombuffer(windows.pieces, np.int64).reshape(-1, 3)
-
-
-class _Windows:
-    """The ``pieces`` placed so far, three numbers each, and how many tokens of each text are ``left``."""
-
-    def __init__(self, n_tokens: np.ndarray, window: int):
-        self.pieces, self.left = array("q"), n_tokens.copy()
-        self._n_tokens, self._window, self._first_unused = n_tokens, window, 0
-
-    def fill(self, seed: int, ranking: np.ndarray, complete: bool) -> int | None:
-        """Place what is left of ``seed``, fill its last window from ``ranking`` and return the text that ends it.
-
-        A ``complete`` ranking has every text that scores at all, and the others follow by number. If any other
-        runs out, that window is not begun and None is returned.
-        """
-        while self.left[seed] > self._window:
-            self._place(seed, self._window)
-        room, taken = self._window, {}
-        for text in self._candidates(seed, ranking, complete):
-            if text not in taken:
-                taken[text] = min(int(self.left[text]), room)
-                if not (room := room - taken[text]):
-                    break
-        if room and not complete:
-            return None
-        for text, length in taken.items():
-            self._place(text, length)
-        return text
-
-    def _candidates(self, seed: int, ranking: np.ndarray, complete: bool) -> Iterator[int]:
-        yield seed
-        yield from ranking[self.left[ranking] > 0].tolist()
-        if complete:
-            while not self.left[self._first_unused]:
-                self._first_unused += 1
-            yield from (text for text in range(self._first_unused, len(self.left)) if self.left[text])
-
-    def _place(self, text: int, length: int) -> None:
-        self.pieces.extend((text, self._n_tokens[text] - self.left[text], length))
-        self.left[text] -= length
-
-
-def _cut(encoded: DataFrame, keys: np.ndarray, **plan: np.ndarray) -> DataFrame:
-    """Cut the pieces that the columns of ``plan`` describe out of the texts with their ``keys``."""
-    order = np.argsort(keys, kind="stable")
-    keys, plan = keys[order], {column: values[order] for column, values in plan.items()}
+    return (
+        docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
+        .withColumn("salt", F.xxhash64("text"))
+        .mapInArrow(encode, ENCODED)
+        .withColumn("key", F.monotonically_increasing_id())
+    )
+
+
+def _numbered(encoded: DataFrame, window: int) -> DataFrame:
+    """Each text's ``n_full`` windows of its own, which end before sequence ``full_end``, and its ``unused`` rest.
+
+    Rests have a ``number`` from 1. The seeds among them have the ``sequence_id`` that they open.
+    """
+    sizes = encoded.selectExpr(
+        *("key", "doc_id", "salt", "n_tokens", "n_words", "n_terms"),
+        "0 AS corpus",
+        f"n_tokens DIV {window} AS n_full",
+        f"n_tokens % {window} AS unused",
+    )
+    sums = {"number": "int(unused > 0)", "full_end": "n_full", "rests": "unused"}
+    return running_sums(sizes, ["corpus"], ["n_terms", "doc_id", "salt", "key"], sums).selectExpr(
+        *("key", "number", "n_tokens", "n_words", "n_terms", "n_full", "full_end", "unused"),
+        f"IF(unused > 0 AND number <= rests_total DIV {window}, full_end_total + number - 1, NULL) AS sequence_id",
+    )
+
+
+def _fill_windows(
+    texts: DataFrame, encoded: DataFrame, packing: Packing, n_texts: int, n_words: int, n_tokens: int
+) -> Iterator[DataFrame]:
+    """Tables of the pieces of all rests: the ``key`` of the text, ``sequence_id``, ``offset`` and ``length``."""
+    window, bags, keys = packing.window, encoded.select("key", "n_words", "terms", "frequencies"), encoded.select("key")
+    pool, deals = texts.where("unused > 0").select("key", "number", "n_terms", "unused", "sequence_id"), count()
+    vocabulary = stage(vocabulary_of(bags, n_texts))
+    while True:
+        seeds = pool.where("sequence_id IS NOT NULL")
+        yield seeds.selectExpr("key", "sequence_id", "0L AS offset", "unused AS length")
+        asking = stage(lookup(bags.select("key", "terms"), seeds.select("key"), ["key"], "inner", keys_like=keys))
+        queries = stage(as_queries(asking, vocabulary))
+        opened = {
+            "room": F.expr(f"IF(sequence_id IS NULL, 0, {window} - unused)"),
+            "unused": F.expr("IF(sequence_id IS NULL, unused, 0)"),
+        }
+        pool, layout, first_unused = _take_stock(pool.withColumns(opened), packing)
+        while layout:
+            claims = neighbours.claims(
+                lookup(queries, pool.where("room > 0").select("key", "sequence_id", "room"), ["key"], "inner"),
+                lookup(bags, pool.where("unused > 0"), ["key"], "inner", keys_like=keys),
+                max(n_words, 1) / n_texts,
+                layout,
+                next(deals),
+            )
+            # Scores may round otherwise on another machine, so a retried task must not see the claims made anew.
+            pieces = stage(_settle(stage(claims), window))
+            yield pieces
+            pool, layout, first_unused = _take_stock(_without(pool, pieces), packing)
+        if first_unused is None:
+            return
+        # Less than a window is left over, and its first text is the seed of the last sequence.
+        pool = pool.withColumn("sequence_id", F.expr(f"IF(number = {first_unused}, {n_tokens // window}L, NULL)"))
+
+
+def _take_stock(pool: DataFrame, packing: Packing) -> tuple[DataFrame, neighbours.Layout | None, int | None]:
+    """The open seeds and unused texts as a table, a layout if there are both, and the first unused text's number."""
+    pool, stock = stage_observed(
+        pool.where("room > 0 OR unused > 0"),
+        n_texts="count_if(unused > 0)",
+        n_seeds="count_if(room > 0)",
+        text_terms="sum(IF(unused > 0, n_terms, 0))",
+        seed_terms="sum(IF(room > 0, n_terms, 0))",
+        first_unused="min(IF(unused > 0, number, NULL))",
+    )
+    if not (stock["n_texts"] and stock["n_seeds"]):
+        return pool, None, stock["first_unused"]
+    texts = neighbours.Stock(stock["n_texts"], stock["text_terms"])
+    seeds = neighbours.Stock(stock["n_seeds"], stock["seed_terms"])
+    cores = pool.sparkSession.sparkContext.defaultParallelism
+    layout = neighbours.Layout.of(texts, seeds, packing.panel_texts, packing.shard_bytes, cores)
+    return pool, layout, stock["first_unused"]
+
+
+def _settle(claims: DataFrame, window: int) -> DataFrame:
+    """The pieces that the claims lead to.
+
+    A seed upholds its best claims of all panels, as many as fill its room. A text grants those of one block, which
+    together never ask for more than it has.
+    """
+    free = F.expr("room + length - sum(length) OVER (PARTITION BY sequence_id ORDER BY score DESC, number)")
+    winner = F.expr("first(block) OVER (PARTITION BY number ORDER BY score DESC, block)")
+    upheld = claims.withColumn("free", free).where("free > 0")
+    granted = upheld.withColumn("winner", winner).where("block = winner").withColumn("free", free)
+    return granted.selectExpr("key", "sequence_id", f"{window} - free AS offset", "least(length, free) AS length")
+
+
+def _without(pool: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``room`` and the ``unused`` tokens that the pieces leave."""
+    for owner, amount in (("sequence_id", "room"), ("key", "unused")):
+        taken = pieces.groupBy(F.col(owner).alias("owner")).agg(F.sum("length").alias("taken"))
+        # Texts that open no sequence must not all meet under a null.
+        pool = pool.join(taken, F.expr(f"coalesce({owner}, -number) = owner"), "left")
+        pool = pool.withColumn(amount, F.expr(f"{amount} - coalesce(taken, 0)")).drop("owner", "taken")
+    return pool
+
+
+def _cut(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Cut each text into its ``pieces``, in the order in which they stand in the sequences."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in pa.Table.from_batches([batch]).to_batches(PIECES_PER_BATCH):
-                first, stop = (np.searchsorted(keys, rows["key"].to_numpy(), side) for side in ("left", "right"))
-                row, own = owners(offsets_of(stop - first)), ranges(first, stop - first)
-                start, length = plan["start"][own], plan["length"][own]
+            for rows in pa.Table.from_batches([batch]).to_batches(ROWS_PER_BATCH):
                 (raw, ends), n_tokens = utf8_bytes(rows["ids"]), rows["n_tokens"].to_numpy()
                 ids = [raw[a:b].view(f"u{(b - a) // n}") for a, b, n in zip(ends, ends[1:], n_tokens)]
-                packed = np.concatenate([ids[text][a : a + n] for text, a, n in zip(row, start, length)], dtype="<u4")
+                plan, row = rows["plan"].flatten(), rows["plan"].value_parent_indices().to_numpy()
+                cuts = offsets_of(plan.field("length").to_numpy())
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"].take(row),
-                        "start": start,
-                        "length": length,
+                        "start": cuts[:-1] - offsets_of(n_tokens)[row],
+                        "length": plan.field("length"),
                         "doc_tokens": n_tokens[row],
-                        "sequence_id": plan["sequence_id"][own],
-                        "offset": plan["offset"][own],
-                        "ids": binary_of(packed, offsets_of(length)),
+                        "sequence_id": plan.field("sequence_id"),
+                        "offset": plan.field("offset"),
+                        "ids": binary_of(np.concatenate(ids, dtype="<u4"), cuts),
                     }
                 )
 
-    return encoded.select("key", "doc_id", "n_tokens", "ids").mapInArrow(cut, PIECES)
+    plans = pieces.groupBy("key").agg(F.expr("sort_array(collect_list(struct(sequence_id, offset, length))) AS plan"))
+    texts = encoded.select("key", "doc_id", "n_tokens", "ids")
+    return lookup(texts, stage(plans), ["key"], "inner", keys_like=encoded.select("key")).mapInArrow(cut, PIECES)

@@ -10,8 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from forecourt.llm import queries
-from forecourt.llm.bm25 import Corpus, Terms
+from forecourt.llm import bm25, neighbours, queries
 from forecourt.llm.packing import Packing, pack, sequences
 from forecourt.llm.word_tokens import WordTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -28,6 +27,17 @@ def library_ids(path: str, texts) -> list[list[int]]:
     return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def plain_bm25(bags: list[Counter]):
+    mean, with_term = sum(bag.total() for bag in bags) / len(bags), Counter(term for bag in bags for term in bag)
+    idf = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
+
+    def score(seed: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(idf[term] * bag[term] * 2.2 / (bag[term] + damping) for term in seed.keys() & bag.keys())
+
+    return score
+
+
 @pytest.mark.parametrize("name, by_word", [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_ids_equal_those_of_whole_texts(name, by_word):
     draw, path = random.Random(1), queries.tokenizer_file(name)
@@ -64,11 +74,31 @@ def test_scores_follow_the_bm25_formula(spark):
             bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean)
         )
 
-    terms = Terms(pa.array(texts))
-    text, term, frequency = terms.counted()
-    weights = Corpus.of(documents(spark, texts)).weights(term, frequency, np.diff(terms.offsets)[text])
-    scores = np.bincount(text, weights * np.isin(term, term[text == 7]))
-    assert scores == pytest.approx([sum(weight(term, bag) for term in bags[7]) for bag in bags], rel=1e-5)
+    table = bm25.bags_of(pa.array(texts)).append_column("key", [np.arange(40)])
+    corpus = spark.createDataFrame(table)
+    asked = bm25.as_queries(corpus, bm25.vocabulary_of(corpus, 40)).orderBy("key").toArrow()
+    for query, scores in zip(bags, bm25.Index(table, mean, bm25.idf_of(asked)).scores(asked), strict=True):
+        assert scores == pytest.approx([sum(weight(term, bag) for term in query & bag) for bag in bags], rel=1e-5)
+
+
+def test_whole_seeds_claim_their_ten_best_texts_of_all_shards(spark):
+    texts = [prose(n, 200 + n).replace(",", "").replace(".", "") for n in range(300)]
+    bags = [Counter(text.split()) for text in texts]
+    score, mean = plain_bm25(bags), sum(bag.total() for bag in bags) / len(bags)
+    corpus = spark.createDataFrame(bm25.bags_of(pa.array(texts)).append_column("key", [np.arange(300)]))
+    seeds = bm25.as_queries(corpus.where("key < 12"), bm25.vocabulary_of(corpus, 300))
+    found = neighbours.claims(
+        seeds.selectExpr("*", "key AS sequence_id", "10L AS room"),
+        corpus.where("key >= 12").selectExpr("*", "key AS number", "1L AS unused"),
+        mean,
+        neighbours.Layout(n_parts=6, shard_panels=1, wave_blocks=4),
+    ).orderBy("score", ascending=False).collect()
+    unclaimed = defaultdict(lambda: set(range(12, 300)))
+    for seed in range(12):
+        own = [claim for claim in found if claim.sequence_id == seed]
+        best = sorted(unclaimed[own[0].block], key=lambda text: -score(bags[seed], bags[text]))
+        assert [claim.number for claim in own[:10]] == best[:10]
+        unclaimed[own[0].block] -= {claim.number for claim in own}
 
 
 def test_a_seed_is_followed_by_its_neighbours(spark, word_file):
@@ -79,27 +109,24 @@ def test_a_seed_is_followed_by_its_neighbours(spark, word_file):
 
 
 @pytest.mark.parametrize(
-    "most_words, settings", [(30, Packing(256, shard_bytes=5000)), (400, Packing(query_terms=None, shard_bytes=50_000))]
+    "most_words, settings", [(30, Packing(256, shard_bytes=5000)), (400, Packing(shard_bytes=50_000))]
 )
-def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file, most_words, settings):
+def test_in_one_panel_every_window_takes_the_best_unused_texts(spark, word_file, most_words, settings):
     draw, words = random.Random(1), [f"word{n}" for n in range(400)]
     texts = [" ".join(draw.choices(words, k=draw.randint(1, most_words))) for _ in range(300)]
     texts += [texts[0]] * 80 + ["", "alone", " ".join(words[:20] * 20)]
     bags = [Counter(text.split()) for text in texts]
-    mean, with_term = sum(bag.total() for bag in bags) / len(bags), Counter(term for bag in bags for term in bag)
-    idf = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in with_term.items()}
-
-    def score(seed: Counter, bag: Counter) -> float:
-        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
-        return sum(idf[term] * bag[term] * 2.2 / (bag[term] + damping) for term in seed.keys() & bag.keys())
-
+    score = plain_bm25(bags)
     ids, windows = [[*own, 1] for own in library_ids(word_file, texts)], defaultdict(list)
     pieces = pack(documents(spark, texts), word_file, settings)
     for piece in pieces.orderBy("sequence_id", "offset").collect():
         windows[piece.sequence_id].append(piece)
-    left = list(map(len, ids))
+    left, rests = list(map(len, ids)), [len(own) % settings.window for own in ids]
+    by_terms = sorted((n for n, rest in enumerate(rests) if rest), key=lambda n: len(bags[n]))
+    seeds = by_terms[: sum(rests) // settings.window]
+    assert [window[0].doc_id for window in windows.values()][-len(seeds) - 1 : -1] == seeds
     for window in windows.values():
-        scores = [score(bags[window[0].doc_id], bag) for bag in bags]
+        scores = [-1 if n in seeds else score(bags[window[0].doc_id], bag) for n, bag in enumerate(bags)]
         for piece in window:
             if piece.offset:
                 assert scores[piece.doc_id] == pytest.approx(max(s for s, n in zip(scores, left) if n), rel=1e-5)
@@ -113,15 +140,37 @@ def test_every_window_takes_the_best_unused_texts_of_all_shards(spark, word_file
 
 def test_texts_without_words_or_ids_are_packed_across_shards(spark, word_file):
     docs = documents(spark, [None, ""] * 20, [None, 1] * 20)
-    pieces = pack(docs, word_file, Packing(window=16, shard_bytes=1000)).collect()
+    pieces = pack(docs, word_file, Packing(window=16, panel_texts=16, shard_bytes=1000)).collect()
     assert Counter(piece.doc_id for piece in pieces) == {None: 20, 1: 20}
     assert sorted(Counter(piece.sequence_id for piece in pieces).values()) == [8, 16, 16]
 
 
 def test_the_same_rows_give_the_same_pieces_whatever_the_shards_and_partitions(spark, word_file):
     docs = documents(spark, [prose(0, 40)] * 300 + [prose(n, 40) for n in range(1, 100)])
-    pieces = pack(docs, word_file, Packing(window=256, shard_bytes=60_000)).collect()
-    assert sorted(pack(docs.repartition(3), word_file, Packing(window=256)).collect()) == sorted(pieces)
+    pieces = pack(docs, word_file, Packing(window=256, panel_texts=64, shard_bytes=40_000)).collect()
+    assert sorted(pack(docs.repartition(3), word_file, Packing(window=256, panel_texts=64)).collect()) == sorted(pieces)
+
+
+def test_many_panels_fill_every_window_and_keep_to_its_topic_like_one(spark, word_file):
+    draw = random.Random(2)
+    texts = [" ".join(f"t{n % 4}w{draw.randrange(60)}" for _ in range(draw.randint(3, 70))) for n in range(400)]
+    texts += texts[:4] * 50
+    ids, windows = [[*own, 1] for own in library_ids(word_file, texts)], defaultdict(list)
+    pieces, spelt = pack(documents(spark, texts), word_file, Packing(256, panel_texts=64)), defaultdict(bytes)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        assert 4 * piece.start == len(spelt[piece.doc_id])
+        assert piece.offset == sum(earlier.length for earlier in windows[piece.sequence_id])
+        windows[piece.sequence_id].append(piece)
+        spelt[piece.doc_id] += piece.ids
+    assert spelt == {n: struct.pack(f"<{len(own)}I", *own) for n, own in enumerate(ids)}
+    assert list(windows) == list(range(len(windows)))
+    assert {sum(piece.length for piece in window) for window in list(windows.values())[:-1]} == {256}
+
+    def on_topic(rows) -> int:
+        topics = {piece.sequence_id: piece.doc_id % 4 for piece in rows if not piece.offset}
+        return sum(piece.length for piece in rows if piece.offset and piece.doc_id % 4 == topics[piece.sequence_id])
+
+    assert on_topic(pieces.collect()) > 0.9 * on_topic(pack(documents(spark, texts), word_file, Packing(256)).collect())
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, word_file):
