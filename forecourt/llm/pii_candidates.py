@@ -17,6 +17,7 @@ DIGITS = "regexp_replace(value, '[^0-9]+', '')"
 DOUBLED = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)"
 # How the access keys of widely used services begin.
 KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[opsu]_|sk_live_|xox[abp]-)"
+PASSWORD = "pass(?:word|wd|phrase)"
 
 # Words that announce each kind, and words that announce a harmless number or code.
 CUES = {
@@ -93,6 +94,11 @@ PROPOSED = (
     Generator("secret", "has_digit", r"(?<![\w+-])(?=[\w+-]{16})[A-Za-z_+-]*+\d[\w+-]*+"),
     Generator("secret", "true", rf"(?<!\w){KEY_PREFIX}[\w-]{{16,}}+"),
     Generator("secret", "contains(content, '=') OR contains(content, ':')", r"""(?<=[:=] ?["']?)[^\s"',;:=]{6,}+"""),
+    Generator(
+        "secret",
+        f"content RLIKE '(?i){PASSWORD}'",
+        rf"""(?i)(?<={PASSWORD} (?:is |was |to )?["']?)[^\s"',;:=]{{5,200}}[^\s"',;:=.]""",
+    ),
 )
 
 
@@ -117,6 +123,7 @@ FEATURES = {
     "dots": _count("[.]"),
     "dashes": _count("-"),
     "colons": _count(":"),
+    "symbols": _count("[!#$%&*?@^~]"),
     "last_group": "length(regexp_extract(reverse(value), '^[A-Za-z0-9]*', 0))",
     "card_number": IS_CARD_NUMBER,
     "dialling_prefix": "value RLIKE '^[+(]'",

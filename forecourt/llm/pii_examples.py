@@ -19,6 +19,7 @@ ALPHABETS = {
 }
 NEUTRAL = ("{}", "it was {} and then some", "see {}.", "noted: {} (as before)")
 CODES = ("order {} has shipped", "invoice no {}", "tracking number: {}", "serial {}.", "part {} fits")
+SAID = ("the password is {}", "our passphrase was {} then", "use password {}.", "set the password to {} today")
 
 # The kind (none for a look-alike), its formats, and the sentences around them.
 CASES = (
@@ -58,6 +59,10 @@ CASES = (
     ),
     (None, ("&" * 32, "&" * 40, "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&"), ("commit {}", "sha1: {}", *NEUTRAL)),
     (None, ("~~~~~~~~", "^~~~~~~~~~", "~~~~~-~~~~~~-20##-~~~~"), ("password: {} field", "name={}", *NEUTRAL)),
+    ("secret", ("~~~~~~#", "^~~~~~~##", "~~~#!~~~~", "^~~~?~~~~#", "~~~~$####"), SAID),
+    (None, ("~~~~~~", "~~~~~~~~~", "^~~~~~~~", "~~~~-~~~~~~~"), SAID),
+    (None, ("%## %## %###", "%# %# %# %#", "%### %###"), ("the results were {}", "sizes {} and up", *NEUTRAL)),
+    ("phone", ("%## %## ####",), ("call {} now", "phone {}", "fax: {}.")),
     (None, ("^~~~~~##", "~~~~~~.~~~/~~~#"), ("title: {}", "https://{}", "id={}")),
 )
 

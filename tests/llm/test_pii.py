@@ -59,9 +59,14 @@ def test_format_and_context_decide_what_is_redacted(spark, pii_model):
         "set password=3f9a1c77be20d4aa51 first": "set password=[SECRET] first",
         'token = "9c1185a5c5e9fc54612808977ee8f548b2258d31"': 'token = "[SECRET]"',
         "+1 202.555.10.47": "[PHONE]",
+        "my password is hunter2!x": "my password is [SECRET]",
+        "Her Password was Tr0ub4dor. Change it": "Her Password was [SECRET]. Change it",
+        "please call 202 555 0147": "please call [PHONE]",
     }
     harmless = [
         "Your order 2025550147 has left",
+        "Scores were 100 200 3000",
+        "A password is required. Use a password manager, as the password was forgotten",
         "see commit 9c1185a5c5e9fc54612808977ee8f548b2258d31 of version 4.0",
         "from 1914-1918 some 12 500 000 people, on 03.05.2021",
         "They met at noon. Note: everything went well at https://example.com/page",
