@@ -20,10 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.bm25 import Index, idf_of
+from forecourt.operators.key_filter import KeyFilter
 
 CLAIMS = "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, key BIGINT, length BIGINT, score FLOAT"
 # A panel has fewer texts if they average more distinct terms than this.
@@ -56,20 +58,26 @@ class Layout:
         return cls(n_parts, min(shard_panels, math.ceil(n_parts / cores)), wave_blocks)
 
 
-def claims(seeds: DataFrame, texts: DataFrame, mean_words: float, layout: Layout, deal: int = 0) -> DataFrame:
+def claims(
+    seeds: DataFrame, texts: DataFrame, bags: DataFrame, mean_words: float, layout: Layout, deal: int = 0
+) -> DataFrame:
     """The ``CLAIMS`` of all seeds in all panels: ``length`` tokens of the text with that ``number`` and ``key``.
 
-    A seed has a ``sequence_id``, which gives its turn, its ``room`` and a query. A text has a bag, the tokens that are
-    ``unused`` and a ``number``; of equal scores the lowest wins. Each ``deal`` makes other panels and blocks.
+    A seed has a ``sequence_id``, which gives its turn, its ``room`` and a query. A text has ``unused`` tokens and a
+    ``number``; of equal scores the lowest wins. It meets its row of ``bags``, which has the same ``key`` and ``salt``,
+    in its panel, so bags are shuffled once. Each ``deal`` makes other panels and blocks.
     """
     n_shards, n_waves = (math.ceil(layout.n_parts / size) for size in (layout.shard_panels, layout.wave_blocks))
     asking = seeds.selectExpr(
         f"pmod(xxhash64(sequence_id, {deal}), {layout.n_parts}) AS block", "sequence_id", "room", "terms", "idf"
     ).selectExpr("*", f"block DIV {layout.wave_blocks} AS wave", f"explode(sequence(0L, {n_shards - 1})) AS shard")
-    indexed = texts.selectExpr(
-        f"pmod(xxhash64(number, {deal}), {layout.n_parts}) AS panel",
-        *("number", "key", "unused", "n_words", "terms", "frequencies"),
-    ).selectExpr("*", f"panel DIV {layout.shard_panels} AS shard", f"explode(sequence(0L, {n_waves - 1})) AS wave")
+    needed = KeyFilter(texts, ["key"]).sieve(bags.select("key", "salt", "n_words", "terms", "frequencies"))
+    indexed = (
+        texts.select("key", "salt", "number", "unused")
+        .unionByName(needed, allowMissingColumns=True)
+        .withColumn("panel", F.expr(f"pmod(xxhash64(salt, {deal}), {layout.n_parts})"))
+        .selectExpr("*", f"panel DIV {layout.shard_panels} AS shard", f"explode(sequence(0L, {n_waves - 1})) AS wave")
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process is reused, and would still hold what earlier tasks were sent.
@@ -81,17 +89,20 @@ def claims(seeds: DataFrame, texts: DataFrame, mean_words: float, layout: Layout
                 blocks.append(rows)
                 idf = idf_of(rows).combine_first(idf)
                 continue
-            index = Index(rows, mean_words, idf)
+            # Bags have no number and so come before the texts.
+            n_bags = rows["number"].null_count
+            panel = rows[n_bags:]
+            index = Index(rows.take(pc.index_in(panel["key"], rows["key"][:n_bags])), mean_words, idf)
             for block in blocks:
-                yield from _take_turns(block, rows, index).to_batches()
-            del index, rows
+                yield from _take_turns(block, panel, index).to_batches()
+            del index, rows, panel
             pa.default_memory_pool().release_unused()
 
     return (
         asking.unionByName(indexed, allowMissingColumns=True)
         .repartitionById(n_shards * n_waves, F.expr(f"int(wave * {n_shards} + shard)"))
         .withColumn("part", F.expr("coalesce(panel, -1 - block)"))
-        .drop("wave", "shard", "panel")
+        .drop("wave", "shard", "panel", "salt")
         .sortWithinPartitions("part", "sequence_id", "number")
         .mapInArrow(search, CLAIMS)
     )

@@ -30,7 +30,7 @@ from forecourt.llm.rows import TEXT
 from forecourt.llm.word_tokens import WordTokenizer
 from forecourt.operators.lookup import lookup
 from forecourt.operators.ordering import running_sums
-from forecourt.runtime import stage, stage_observed
+from forecourt.runtime import compact, stage, stage_observed
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
 ENCODED = f"doc_id BIGINT, salt BIGINT, n_tokens BIGINT, ids BINARY, {BAG}"
@@ -134,7 +134,7 @@ def _encode(docs: DataFrame, definition: str, packing: Packing) -> DataFrame:
 
     return (
         docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT} AS text")
-        .withColumn("salt", F.xxhash64("text"))
+        .withColumn("salt", F.xxhash64("doc_id", "text"))
         .mapInArrow(encode, ENCODED)
         .withColumn("key", F.monotonically_increasing_id())
     )
@@ -153,7 +153,7 @@ def _numbered(encoded: DataFrame, window: int) -> DataFrame:
     )
     sums = {"number": "int(unused > 0)", "full_end": "n_full", "rests": "unused"}
     return running_sums(sizes, ["corpus"], ["n_terms", "doc_id", "salt", "key"], sums).selectExpr(
-        *("key", "number", "n_tokens", "n_words", "n_terms", "n_full", "full_end", "unused"),
+        *("key", "salt", "number", "n_tokens", "n_words", "n_terms", "n_full", "full_end", "unused"),
         f"IF(unused > 0 AND number <= rests_total DIV {window}, full_end_total + number - 1, NULL) AS sequence_id",
     )
 
@@ -162,14 +162,19 @@ def _fill_windows(
     texts: DataFrame, encoded: DataFrame, packing: Packing, n_texts: int, n_words: int, n_tokens: int
 ) -> Iterator[DataFrame]:
     """Tables of the pieces of all rests: the ``key`` of the text, ``sequence_id``, ``offset`` and ``length``."""
-    window, bags, keys = packing.window, encoded.select("key", "n_words", "terms", "frequencies"), encoded.select("key")
-    pool, deals = texts.where("unused > 0").select("key", "number", "n_terms", "unused", "sequence_id"), count()
-    vocabulary = stage(vocabulary_of(bags, n_texts))
+    window, deals, keys = packing.window, count(), encoded.select("key")
+    vocabulary = stage(vocabulary_of(encoded, n_texts))
+    pool = texts.where("unused > 0").select("key", "salt", "number", "n_terms", "unused", "sequence_id")
+    bags = encoded.select("key", "salt", "n_words", "terms", "frequencies")
+    if not compact(pool).groupBy("salt").count().where(f"count > {packing.panel_texts}").isEmpty():
+        # So many rows are equal in id and text that they would flood the panel that their salt sends them to.
+        pool = pool.withColumn("salt", F.col("number"))
+        bags = stage(bags.drop("salt").join(pool.select("key", "salt"), "key"))
     while True:
         seeds = pool.where("sequence_id IS NOT NULL")
         yield seeds.selectExpr("key", "sequence_id", "0L AS offset", "unused AS length")
         asking = stage(lookup(bags.select("key", "terms"), seeds.select("key"), ["key"], "inner", keys_like=keys))
-        queries = stage(as_queries(asking, vocabulary))
+        queries = stage(as_queries(compact(asking), vocabulary))
         opened = {
             "room": F.expr(f"IF(sequence_id IS NULL, 0, {window} - unused)"),
             "unused": F.expr("IF(sequence_id IS NULL, unused, 0)"),
@@ -178,15 +183,16 @@ def _fill_windows(
         while layout:
             claims = neighbours.claims(
                 lookup(queries, pool.where("room > 0").select("key", "sequence_id", "room"), ["key"], "inner"),
-                lookup(bags, pool.where("unused > 0"), ["key"], "inner", keys_like=keys),
+                pool.where("unused > 0"),
+                bags,
                 max(n_words, 1) / n_texts,
                 layout,
                 next(deals),
             )
             # Scores may round otherwise on another machine, so a retried task must not see the claims made anew.
-            pieces = stage(_settle(stage(claims), window))
+            pieces = stage(_settle(compact(stage(claims)), window))
             yield pieces
-            pool, layout, first_unused = _take_stock(_without(pool, pieces), packing)
+            pool, layout, first_unused = _take_stock(_without(compact(pool), compact(pieces)), packing)
         if first_unused is None:
             return
         # Less than a window is left over, and its first text is the seed of the last sequence.

@@ -86,10 +86,12 @@ def test_whole_seeds_claim_their_ten_best_texts_of_all_shards(spark):
     bags = [Counter(text.split()) for text in texts]
     score, mean = plain_bm25(bags), sum(bag.total() for bag in bags) / len(bags)
     corpus = spark.createDataFrame(bm25.bags_of(pa.array(texts)).append_column("key", [np.arange(300)]))
+    corpus = corpus.selectExpr("*", "key AS salt")
     seeds = bm25.as_queries(corpus.where("key < 12"), bm25.vocabulary_of(corpus, 300))
     found = neighbours.claims(
         seeds.selectExpr("*", "key AS sequence_id", "10L AS room"),
         corpus.where("key >= 12").selectExpr("*", "key AS number", "1L AS unused"),
+        corpus,
         mean,
         neighbours.Layout(n_parts=6, shard_panels=1, wave_blocks=4),
     ).orderBy("score", ascending=False).collect()
