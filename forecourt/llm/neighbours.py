@@ -6,7 +6,8 @@ that those before it have left. Plain lists of the best texts would not do: most
 first, and copies rank all texts alike, so nearly all their claims would collide.
 
 A task holds a wave of blocks and indexes the panels of its shard one by one. The postings of a common term are spread
-over all shards, and only claims leave a task. Scores are exact, so the work grows with the seeds times the texts.
+over all shards, and of a seed's claims only those that it could uphold leave a task. Scores are exact, so the work
+grows with the seeds times the texts.
 """
 
 import gc
@@ -24,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.batches import offsets_of
 from forecourt.llm.bm25 import Index, idf_of
 from forecourt.operators.key_filter import KeyFilter
 
@@ -32,6 +34,8 @@ CLAIMS = "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, key BIGI
 MEAN_TERMS = 512
 # The bytes of a term with its frequency or idf, and of a row without terms.
 TERM_BYTES, ROW_BYTES = 8, 64
+# A task that holds more claims than this hands them on before it has seen all its panels.
+HELD_CLAIMS = 1 << 20
 
 
 class Stock(NamedTuple):
@@ -61,7 +65,7 @@ class Layout:
 def claims(
     seeds: DataFrame, texts: DataFrame, bags: DataFrame, mean_words: float, layout: Layout, deal: int = 0
 ) -> DataFrame:
-    """The ``CLAIMS`` of all seeds in all panels: ``length`` tokens of the text with that ``number`` and ``key``.
+    """The best ``CLAIMS`` of each seed in each shard: ``length`` tokens of the text with that ``number`` and ``key``.
 
     A seed has a ``sequence_id``, which gives its turn, its ``room`` and a query. A text has ``unused`` tokens and a
     ``number``; of equal scores the lowest wins. It meets its row of ``bags``, which has the same ``key`` and ``salt``,
@@ -82,7 +86,7 @@ def claims(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process is reused, and would still hold what earlier tasks were sent.
         gc.collect()
-        blocks, idf = [], pd.Series(np.empty(0, np.float32), np.empty(0, np.int32))
+        blocks, held, idf = [], {}, pd.Series(np.empty(0, np.float32), np.empty(0, np.int32))
         for part, runs in groupby(_runs(batches), lambda run: run["part"][0].as_py()):
             rows = pa.Table.from_batches(runs)
             if part < 0:
@@ -93,10 +97,15 @@ def claims(
             n_bags = rows["number"].null_count
             panel = rows[n_bags:]
             index = Index(rows.take(pc.index_in(panel["key"], rows["key"][:n_bags])), mean_words, idf)
-            for block in blocks:
-                yield from _take_turns(block, panel, index).to_batches()
+            for place, block in enumerate(blocks):
+                made = _take_turns(block, panel, index)
+                held[place] = best_claims(pa.concat_tables([held[place], made])) if place in held else made
+                if len(held[place]) * len(blocks) > HELD_CLAIMS:
+                    yield from held.pop(place).to_batches()
             del index, rows, panel
             pa.default_memory_pool().release_unused()
+        for made in held.values():
+            yield from made.to_batches()
 
     return (
         asking.unionByName(indexed, allowMissingColumns=True)
@@ -108,6 +117,13 @@ def claims(
     )
 
 
+def best_claims(made: pa.Table) -> pa.Table:
+    """As many of each seed's claims, from the best down, as fill its room. No claim elsewhere can revive the others."""
+    made = made.sort_by([("sequence_id", "ascending"), ("score", "descending"), ("number", "ascending")])
+    seed, before = made["sequence_id"].to_numpy(), offsets_of(made["length"].to_numpy())[:-1]
+    return made.filter(before - before[np.searchsorted(seed, seed)] < made["room"].to_numpy())
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut wherever ``part`` changes."""
     for batch in batches:

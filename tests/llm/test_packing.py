@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from forecourt.llm import bm25, neighbours, queries
 from forecourt.llm.packing import Packing, pack, sequences
 from forecourt.llm.word_tokens import WordTokenizer
+from forecourt.runtime import stage
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -103,6 +104,28 @@ def test_whole_seeds_claim_their_ten_best_texts_of_all_shards(spark):
         unclaimed[own[0].block] -= {claim.number for claim in own}
 
 
+def test_a_shard_hands_on_only_the_claims_that_fill_a_room(spark, monkeypatch):
+    table = bm25.bags_of(pa.array([prose(n % 150, 60) for n in range(200)])).append_column("key", [np.arange(200)])
+    corpus = spark.createDataFrame(table).selectExpr("*", "key AS salt")
+    seeds = stage(bm25.as_queries(corpus.where("key < 8"), bm25.vocabulary_of(corpus, 200)))
+
+    def claimed(shard_panels: int) -> list[list[int]]:
+        found = neighbours.claims(
+            seeds.selectExpr("*", "key AS sequence_id", "5L AS room"),
+            corpus.where("key >= 8").selectExpr("*", "key AS number", "1L AS unused"),
+            corpus,
+            60,
+            neighbours.Layout(n_parts=4, shard_panels=shard_panels, wave_blocks=4),
+        ).orderBy(["score", "number"], ascending=[False, True]).collect()
+        return [[claim.number for claim in found if claim.sequence_id == seed] for seed in range(8)]
+
+    of_each_panel = claimed(1)
+    assert set(map(len, of_each_panel)) == {20}
+    assert claimed(4) == [numbers[:5] for numbers in of_each_panel]
+    monkeypatch.setattr(neighbours, "HELD_CLAIMS", 1)
+    assert claimed(4) == of_each_panel
+
+
 def test_a_seed_is_followed_by_its_neighbours(spark, word_file):
     topics = ["engine piston gearbox clutch", "violin sonata concerto tempo", "glacier tundra moraine fjord"]
     texts = [f"the {topics[n % 3]} and item{n}" for n in range(30)]
