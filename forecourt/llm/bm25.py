@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import owners, ranges, text_slices, utf8_bytes
+from forecourt.llm.batches import binary_of, offsets_of, owners, ranges, text_slices, utf8_bytes
 from forecourt.operators.lookup import lookup
 
 K1, B = 1.2, 0.75
-BAG = "n_words BIGINT, n_terms BIGINT, terms ARRAY<INT>, frequencies ARRAY<INT>"
+# Lists of numbers travel as bytes, which Spark copies whole. It would write and read an array element by element.
+BAG = "n_words BIGINT, n_terms BIGINT, terms BINARY, frequencies BINARY"
 # The longest posting lists are kept as rows of a matrix, which is far quicker to add up.
 DENSE_LISTS = 256
 STEP_QUERIES = 256
@@ -57,17 +58,22 @@ class Terms:
 
 
 def bags_of(texts: pa.Array) -> pa.Table:
-    """A ``BAG`` for each text: its distinct ``terms`` as 32-bit hashes, and their ``frequencies`` in it."""
+    """A ``BAG`` for each text: its distinct ``terms`` as 32-bit hashes, and their ``frequencies`` in it.
+
+    The frequencies of a text have the narrowest unsigned type that holds them all.
+    """
     parts = []
     for part in text_slices([texts]):
         words = Terms(part)
         text, term, frequency = words.counted()
         offsets = np.searchsorted(text, np.arange(len(part) + 1))
+        counts = (frequency[start:stop] for start, stop in pairwise(offsets.tolist()))
+        narrowed = [own.astype(np.min_scalar_type(own.max(initial=0))).tobytes() for own in counts]
         columns = {
             "n_words": np.diff(words.offsets),
             "n_terms": np.diff(offsets),
-            "terms": pa.ListArray.from_arrays(offsets, term.astype(np.int32)),
-            "frequencies": pa.ListArray.from_arrays(offsets, frequency.astype(np.int32)),
+            "terms": binary_of(term.astype(np.int32), offsets),
+            "frequencies": pa.array(narrowed, pa.binary()),
         }
         parts.append(pa.table(columns))
     return pa.concat_tables(parts)
@@ -75,23 +81,39 @@ def bags_of(texts: pa.Array) -> pa.Table:
 
 def vocabulary_of(corpus: DataFrame, n_texts: int) -> DataFrame:
     """Each ``term`` of the ``n_texts`` bags of ``corpus``, with its ``idf``."""
-    idf = f"float(log1p(({n_texts} - count(*) + 0.5D) / (count(*) + 0.5D))) AS idf"
-    return corpus.select(F.explode("terms").alias("term")).groupBy("term").agg(F.expr(idf))
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(np.unique(_flat(batch["terms"])[0], return_counts=True)), ["term", "n"])
+
+    idf = f"float(log1p(({n_texts} - sum(n) + 0.5D) / (sum(n) + 0.5D))) AS idf"
+    return corpus.select("terms").mapInArrow(count_terms, "term INT, n BIGINT").groupBy("term").agg(F.expr(idf))
 
 
 def as_queries(asking: DataFrame, known: DataFrame) -> DataFrame:
     """For each ``key`` of ``asking``, all its ``terms`` and their ``idf`` in the vocabulary ``known``."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            term, offsets = _flat(batch["terms"])
+            yield pa.record_batch({"key": batch["key"], "terms": pa.ListArray.from_arrays(offsets, term)})
+
+    def as_bytes(lists: pa.Array) -> pa.Array:
+        return binary_of(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
+    listed = asking.select("key", "terms").mapInArrow(list_terms, "key BIGINT, terms ARRAY<INT>")
+    packed = F.arrow_udf(as_bytes, "BINARY")
     return (
-        lookup(asking.select("key", F.explode_outer("terms").alias("term")), known, ["term"])
+        lookup(listed.select("key", F.explode_outer("terms").alias("term")), known, ["term"])
         .groupBy("key")
         .agg(F.expr("sort_array(collect_list(IF(idf IS NULL, NULL, struct(term, idf)))) AS query"))
-        .selectExpr("key", "query.term AS terms", "query.idf AS idf")
+        .select("key", packed("query.term").alias("terms"), packed("query.idf").alias("idf"))
     )
 
 
 def idf_of(queries: pa.Table) -> pd.Series:
     """The idf of each term that ``queries`` ask for."""
-    idf = pd.Series(_flat(queries["idf"])[0], _flat(queries["terms"])[0])
+    idf = pd.Series(_flat(queries["idf"], np.float32)[0], _flat(queries["terms"])[0])
     return idf[~idf.index.duplicated()]
 
 
@@ -102,9 +124,9 @@ class Index:
     """
 
     def __init__(self, texts: pa.Table, mean_words: float, idf: pd.Series):
-        (term, offsets), (frequency, _) = _flat(texts["terms"]), _flat(texts["frequencies"])
+        term, offsets = _flat(texts["terms"])
         order = _sorting_order(term)
-        term, frequency = term[order], frequency[order].astype(np.float32)
+        term, frequency = term[order], _frequencies(texts["frequencies"], offsets)[order]
         place = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))[order]
         starts = np.flatnonzero(np.diff(term, prepend=~term[:1]))
         term, sizes = term[starts], np.diff(starts, append=len(place))
@@ -149,8 +171,16 @@ def _sorting_order(values: np.ndarray) -> np.ndarray:
     return order.astype(np.int32)
 
 
-def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all lists, end to end, and the offset of each list."""
-    whole = lists.combine_chunks()
-    offsets = whole.offsets.to_numpy()
-    return whole.flatten().to_numpy(), offsets - offsets[0]
+def _flat(lists: pa.Array | pa.ChunkedArray, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in the bytes of all lists, end to end, and the offset of each list."""
+    raw, offsets = utf8_bytes(lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists)
+    return raw.view(kind), offsets // np.dtype(kind).itemsize
+
+
+def _frequencies(lists: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:
+    """The frequencies of all bags, end to end. The number of its terms tells how wide those of a bag are."""
+    (raw, ends), frequencies = _flat(lists, np.uint8), np.empty(offsets[-1], np.float32)
+    for (start, stop), (first, end) in zip(pairwise(offsets.tolist()), pairwise(ends.tolist())):
+        if stop > start:
+            frequencies[start:stop] = raw[first:end].view(f"u{(end - first) // (stop - start)}")
+    return frequencies

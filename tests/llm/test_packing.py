@@ -82,6 +82,18 @@ def test_scores_follow_the_bm25_formula(spark):
         assert scores == pytest.approx([sum(weight(term, bag) for term in query & bag) for bag in bags], rel=1e-5)
 
 
+def test_frequencies_of_every_width_and_bags_without_terms_are_scored(spark):
+    texts = ["", *(f"{'ka ' * n}lo" for n in (1, 255, 256, 65_535, 65_536)), "", "mi"]
+    bags = [Counter(text.split()) for text in texts]
+    score, mean = plain_bm25(bags), sum(bag.total() for bag in bags) / len(bags)
+    table = bm25.bags_of(pa.array(texts)).append_column("key", [np.arange(len(texts))])
+    assert list(map(len, table["frequencies"].to_pylist())) == [0, 2, 2, 4, 4, 8, 0, 1]
+    corpus = spark.createDataFrame(table)
+    asked = bm25.as_queries(corpus, bm25.vocabulary_of(corpus, len(texts))).orderBy("key").toArrow()
+    for query, scores in zip(bags, bm25.Index(table, mean, bm25.idf_of(asked)).scores(asked), strict=True):
+        assert scores == pytest.approx([score(query, bag) for bag in bags], rel=1e-5)
+
+
 def test_whole_seeds_claim_their_ten_best_texts_of_all_shards(spark):
     texts = [prose(n, 200 + n).replace(",", "").replace(".", "") for n in range(300)]
     bags = [Counter(text.split()) for text in texts]
