@@ -29,7 +29,13 @@ from forecourt.llm.batches import offsets_of
 from forecourt.llm.bm25 import Index, idf_of
 from forecourt.operators.key_filter import KeyFilter
 
-CLAIMS = "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, key BIGINT, length BIGINT, score FLOAT"
+CLAIMS = (
+    "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, key BIGINT, length BIGINT, score FLOAT, distance INT"
+)
+# How a seed ranks its claims. On a tie each block prefers another panel, or all would want the same few of many copies.
+PREFERENCE = {"score": "DESC", "distance": "ASC", "number": "ASC"}
+# Panels add up the terms in different orders. The scores of copies tie once their last bits are rounded off.
+NOISY_BITS = 5
 # A panel has fewer texts if they average more distinct terms than this.
 MEAN_TERMS = 512
 # The bytes of a term with its frequency or idf, and of a row without terms.
@@ -68,8 +74,8 @@ def claims(
     """The best ``CLAIMS`` of each seed in each shard: ``length`` tokens of the text with that ``number`` and ``key``.
 
     A seed has a ``sequence_id``, which gives its turn, its ``room`` and a query. A text has ``unused`` tokens and a
-    ``number``; of equal scores the lowest wins. It meets its row of ``bags``, which has the same ``key`` and ``salt``,
-    in its panel, so bags are shuffled once. Each ``deal`` makes other panels and blocks.
+    ``number``; of equal scores in a panel the lowest wins. It meets its row of ``bags``, which has the same ``key``
+    and ``salt``, in its panel, so bags are shuffled once. Each ``deal`` makes other panels and blocks.
     """
     n_shards, n_waves = (math.ceil(layout.n_parts / size) for size in (layout.shard_panels, layout.wave_blocks))
     asking = seeds.selectExpr(
@@ -98,7 +104,7 @@ def claims(
             panel = rows[n_bags:]
             index = Index(rows.take(pc.index_in(panel["key"], rows["key"][:n_bags])), mean_words, idf)
             for place, block in enumerate(blocks):
-                made = _take_turns(block, panel, index)
+                made = _take_turns(block, panel, index, (part - block["block"][0].as_py()) % layout.n_parts)
                 held[place] = best_claims(pa.concat_tables([held[place], made])) if place in held else made
                 if len(held[place]) * len(blocks) > HELD_CLAIMS:
                     yield from held.pop(place).to_batches()
@@ -119,7 +125,8 @@ def claims(
 
 def best_claims(made: pa.Table) -> pa.Table:
     """As many of each seed's claims, from the best down, as fill its room. No claim elsewhere can revive the others."""
-    made = made.sort_by([("sequence_id", "ascending"), ("score", "descending"), ("number", "ascending")])
+    order = [(column, "ascending" if way == "ASC" else "descending") for column, way in PREFERENCE.items()]
+    made = made.sort_by([("sequence_id", "ascending"), *order])
     seed, before = made["sequence_id"].to_numpy(), offsets_of(made["length"].to_numpy())[:-1]
     return made.filter(before - before[np.searchsorted(seed, seed)] < made["room"].to_numpy())
 
@@ -131,7 +138,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
 
 
-def _take_turns(block: pa.Table, panel: pa.Table, index: Index) -> pa.Table:
+def _take_turns(block: pa.Table, panel: pa.Table, index: Index, distance: int) -> pa.Table:
     unused, used_up = panel["unused"].to_numpy().tolist(), np.zeros(len(panel), np.float32)
     supply, picks, pick_scores = sum(unused), array("q"), array("f")
     for seed, (room, scores) in enumerate(zip(block["room"].to_numpy().tolist(), index.scores(block))):
@@ -148,8 +155,9 @@ def _take_turns(block: pa.Table, panel: pa.Table, index: Index) -> pa.Table:
             if not unused[text]:
                 scores[text] = used_up[text] = -np.inf
     seed, text, length = np.array(picks).reshape(-1, 3).T
+    rounded = np.array(pick_scores).view(np.int32) + (1 << NOISY_BITS - 1) >> NOISY_BITS << NOISY_BITS
     return pa.table(
         {column: block[column].take(seed) for column in ("block", "sequence_id", "room")}
         | {column: panel[column].take(text) for column in ("number", "key")}
-        | {"length": length, "score": np.array(pick_scores)}
+        | {"length": length, "score": rounded.view(np.float32), "distance": np.full(len(seed), distance, np.int32)}
     )

@@ -66,8 +66,8 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     A piece is the ``length`` tokens from ``start`` on of the ``doc_tokens`` of document ``doc_id``. It lies
     at ``offset`` in sequence ``sequence_id``, and ``ids`` holds it as little-endian 32-bit integers. A null
     or empty text is its separator alone, and a long one fills as many sequences as it takes. Repeated rows and rows
-    without an id are each packed, other columns are dropped, and no rows give no rows. Equal scores go to the text
-    with fewer distinct terms, and then to the lower id.
+    without an id are each packed, other columns are dropped, and no rows give no rows. Equal scores go to the panel
+    next in line for the seed's block, there to the text with fewer distinct terms, and then to the lower id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     with _freeing_shuffles(docs.sparkSession):
@@ -224,7 +224,8 @@ def _settle(claims: DataFrame, window: int) -> DataFrame:
     A seed upholds its best claims of all panels, as many as fill its room. A text grants those of one block, which
     together never ask for more than it has.
     """
-    free = F.expr("room + length - sum(length) OVER (PARTITION BY sequence_id ORDER BY score DESC, number)")
+    preference = ", ".join(map(" ".join, neighbours.PREFERENCE.items()))
+    free = F.expr(f"room + length - sum(length) OVER (PARTITION BY sequence_id ORDER BY {preference})")
     winner = F.expr("first(block) OVER (PARTITION BY number ORDER BY score DESC, block)")
     upheld = claims.withColumn("free", free).where("free > 0")
     granted = upheld.withColumn("winner", winner).where("block = winner").withColumn("free", free)

@@ -4,6 +4,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +129,7 @@ def test_a_shard_hands_on_only_the_claims_that_fill_a_room(spark, monkeypatch):
             corpus,
             60,
             neighbours.Layout(n_parts=4, shard_panels=shard_panels, wave_blocks=4),
-        ).orderBy(["score", "number"], ascending=[False, True]).collect()
+        ).orderBy(["score", "distance", "number"], ascending=[False, True, True]).collect()
         return [[claim.number for claim in found if claim.sequence_id == seed] for seed in range(8)]
 
     of_each_panel = claimed(1)
@@ -182,6 +183,15 @@ def test_texts_without_words_or_ids_are_packed_across_shards(spark, word_file):
     assert sorted(Counter(piece.sequence_id for piece in pieces).values()) == [8, 16, 16]
 
 
+def test_a_large_group_of_copies_does_not_take_a_search_for_each_panel(spark, word_file, monkeypatch):
+    search = Mock(wraps=neighbours.claims)
+    monkeypatch.setattr(neighbours, "claims", search)
+    pieces = pack(documents(spark, ["one two three"] * 4000), word_file, Packing(window=16, panel_texts=200)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(4000))
+    assert set(Counter(piece.sequence_id for piece in pieces).values()) == {4}
+    assert search.call_args_list[0].args[4].n_parts == 15 and search.call_count <= 3
+
+
 def test_the_same_rows_give_the_same_pieces_whatever_the_shards_and_partitions(spark, word_file):
     docs = documents(spark, [prose(0, 40)] * 300 + [prose(n, 40) for n in range(1, 100)])
     pieces = pack(docs, word_file, Packing(window=256, panel_texts=64, shard_bytes=40_000)).collect()
