@@ -99,6 +99,28 @@ def test_the_query_equals_a_brute_force_version_that_sees_no_held_out_label(spar
     assert {row.doc_id: row.score for row in rows} == pytest.approx(scores, abs=1e-6)
 
 
+def test_counts_and_calibration_take_in_every_labelled_row(spark):
+    # Each word is in just enough texts for its bigram to be kept.
+    rows = spark.range(540_000).selectExpr("id AS doc_id", "conv(id DIV 3, 10, 36) AS text", "0 AS toxic")
+    model = toxicity.fit(rows, rows)
+    words = pa.array([np.base_repr(n, 36) for n in range(180_000)])
+    assert set(model.bigrams.grams) == set(toxicity.transitions(words)[1])
+    assert model.score(documents(spark, ["any text"])).first().score == pytest.approx(1 / 540_002)
+
+
+@pytest.mark.parametrize("held_ngrams", [0, 150])
+def test_a_model_too_large_for_a_task_gives_the_same_scores(spark, model, monkeypatch, held_ngrams):
+    monkeypatch.setattr(toxicity, "BROADCAST_LABELS", 0)
+    labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(800)], "doc_id BIGINT, toxic INT")
+    training = toxicity.Training(held_ngrams=held_ngrams)
+    large = toxicity.fit(documents(spark, list(map(example, range(800)))), labels, training)
+    assert max(len(large.unigrams.grams), len(large.bigrams.grams)) <= held_ngrams < len(model.bigrams.grams)
+
+    texts = [*ODD_TEXTS, *map(example, range(780, 840)), example(800)]
+    found, expected = (by_id(each.score(documents(spark, texts, score="mine", digest="d"))) for each in (large, model))
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict(), abs=1e-9) for row in expected]
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rows = by_id(model.score(documents(spark, list(map(example, range(800, 1000))))))
     assert [row.score >= 0.7 for row in rows] == [n % 8 == 0 for n in range(800, 1000)]
