@@ -1,9 +1,9 @@
 """Reading CSV files on storage whose encoding, separator and header differ, without ever holding a whole file.
 
-A scan of their lines sniffs each file. Tidy files, with a whole record on every line, are grouped by dialect and
-go through Spark's CSV reader, which splits a large one over many tasks. That reader cannot tell a missing cell
-from an empty one, and reads stray quotes in its own way, so the lines of any other file are streamed through
-the parser of ``csv_files``. Either way a file gives the rows that it would give as a download.
+The files are listed and opened once, to copy their lines into a table, which tells each file's dialect. Tidy files,
+with a whole record on every line, go through Spark's CSV parser, a large one in many tasks. That parser cannot tell a
+missing cell from an empty one, and reads stray quotes in its own way, so the lines of any other file are streamed
+through the parser of ``csv_files``. Either way a file gives the rows that it would give as a download.
 """
 
 import codecs
@@ -11,28 +11,22 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal
+from forecourt.functions.sql import literal, once
 from forecourt.operators.lookup import lookup
-from forecourt.runtime import compact, stage
+from forecourt.runtime import compact, source_bytes, split_bytes, stage
 from forecourt.sources import csv_files
 from forecourt.sources.tables import empty_table
-from forecourt.storage import exact_path
 
 UTF_8, LATIN_1 = "utf-8", "iso8859-1"
 # Files of further dialects, or with more columns, are streamed instead.
 MAX_DIALECTS, MAX_COLUMNS = 16, 1_000
-_PLACE = (
-    "_metadata.file_path AS file",
-    "_metadata.file_block_start AS split",
-    "monotonically_increasing_id() AS place",
-)
 
 
 @dataclass(frozen=True)
@@ -49,16 +43,17 @@ class CsvFolder:
 def read_csv_folder(spark: SparkSession, path: str, encoding: str | None = None) -> CsvFolder:
     """All files below ``path``. One that is not valid in ``encoding``, by default UTF-8, is read as Latin-1."""
     encoding = codec_name(encoding)
-    files = stage(_sniff(_lines(spark, [path]), encoding))
-    # Only paths come to the driver, which has listed them already.
-    by_dialect = compact(files).groupBy("dialect").agg(F.collect_list("resource").alias("paths"), F.sum("size"))
-    groups = sorted(by_dialect.collect(), key=itemgetter(2), reverse=True)
-    tidy = [group for group in groups if group.dialect][:MAX_DIALECTS]
+    lines = _lines(spark, path)
+    files = stage(_sniff(lines, encoding))
+    label = F.expr("string(dialect)")
+    groups = compact(files).groupBy("dialect", label.alias("label")).agg(F.sum("size")).collect()
+    tidy = [group for group in sorted(groups, key=itemgetter(2), reverse=True) if group.dialect][:MAX_DIALECTS]
+    is_tidy = F.coalesce(label, F.lit("")).isin([group.label for group in tidy])
     parts = [empty_table(spark, csv_files.RECORD)]
     if tidy:
-        parts.append(_read_tidy(files, tidy))
-    if others := [file for group in groups if group not in tidy for file in group.paths]:
-        parts.append(_read_streamed(files, others, encoding))
+        parts.append(_read_tidy(lines, files.where(is_tidy), [group.dialect for group in tidy]))
+    if len(tidy) < len(groups):
+        parts.append(_read_streamed(lines, files.where(~is_tidy), encoding))
     listed = files.selectExpr("fetch_id", "resource", "fetched_at", "dialect IS NOT NULL AS tidy")
     return CsvFolder(listed, csv_files.with_record_map(reduce(DataFrame.unionByName, parts)))
 
@@ -72,16 +67,25 @@ def codec_name(encoding: str | None) -> str:
     return codecs.lookup(encoding or UTF_8).name
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Undecoded lines. ``split`` and ``place`` give their order in the ``file``."""
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        *_PLACE, "_metadata.file_size AS size", "_metadata.file_modification_time AS modified", "value AS line"
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """A table of the undecoded lines. ``split`` and ``place`` give their order in the ``file``."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "_metadata.file_size AS size",
+        "_metadata.file_modification_time AS modified",
+        "binary(value) AS line",
     )
+    # Spark plans a task for every few dozen files, however small they are.
+    n_tasks = 2 * max(spark.sparkContext.defaultParallelism, source_bytes(lines) // split_bytes(spark))
+    return stage(lines.coalesce(n_tasks)).withColumn("line", F.expr("string(line)"))
 
 
 def _n_cells(separator: str) -> str:
     """SQL for the cells of a ``line`` that is one well-quoted record; 0 for any other, and null for a blank one."""
-    cell = rf'(?:"(?:[^"\r\x00]++|"")*+"|[^"\r\x00{separator}]*+)'
+    # Spark's parser would take U+FFFF for the end of the line.
+    cell = rf'(?:"(?:[^"\r\x00￿]++|"")*+"|[^"\r\x00￿{separator}]*+)'
     record, all_but_separators = rf"\A{cell}(?:{separator}{cell})*+\r?\z", rf'"[^"]*+"|[^"{separator}]++'
     return rf"""
         CASE WHEN line IN ('', '\r') THEN NULL
@@ -124,32 +128,39 @@ def _sniff(lines: DataFrame, encoding: str) -> DataFrame:
     )
 
 
-def _read_tidy(files: DataFrame, groups: Sequence[Row]) -> DataFrame:
-    def cells(group: Row) -> DataFrame:
-        separator, encoding, width = group.dialect
-        reader = files.sparkSession.read.schema(", ".join(f"c{place} STRING" for place in range(width)))
-        reader = reader.options(sep=separator, encoding=UTF_8 if encoding == UTF_8 else "iso-8859-1", escape='"')
-        rows = reader.csv(list(map(exact_path, group.paths)))
-        return rows.selectExpr(*_PLACE, "transform(array(*), cell -> coalesce(cell, '')) AS cells")
+def _cells(dialects: Sequence[Row]) -> Column:
+    """The cells of a tidy ``line`` whose ``dialect`` is one of these."""
+    text = F.expr(rf"replace(if(dialect.encoding = '{UTF_8}', line, decode(binary(line), 'ISO-8859-1')), '\r', '')")
 
-    rows = stage(reduce(DataFrame.union, map(cells, groups)))
-    splits = compact(rows).groupBy("file", "split").agg(F.expr("min(place) AS first"), F.expr("count(*) AS n"))
-    shift = "sum(n) OVER (PARTITION BY file ORDER BY split) - n - first AS shift"
-    numbered = lookup(rows, stage(splits.selectExpr("file", "split", shift)), ["file", "split"])
-    numbered = numbered.selectExpr("file", "place + shift AS record_no", "cells")
+    def in_layout(separator: str, width: int) -> Column:
+        fields = [f"c{place}" for place in range(width)]
+        parsed = F.from_csv(text, ", ".join(f"{field} STRING" for field in fields), {"sep": separator, "escape": '"'})
+        applies = F.expr(f"dialect.separator = '{separator}' AND dialect.width = {width}")
+        return F.when(applies, once(parsed, lambda row: F.array(*(row[field] for field in fields))))
+
+    layouts = sorted({(dialect.separator, dialect.width) for dialect in dialects})
+    return F.transform(F.coalesce(*starmap(in_layout, layouts)), lambda cell: F.coalesce(cell, F.lit("")))
+
+
+def _read_tidy(lines: DataFrame, files: DataFrame, dialects: Sequence[Row]) -> DataFrame:
+    filled = lines.where(r"line NOT IN ('', '\r')")
+    splits = compact(filled).groupBy("file", "split").agg(F.expr("count(*) AS n"))
+    splits = splits.withColumn("first", F.expr("sum(n) OVER (PARTITION BY file ORDER BY split) - n"))
+    splits = stage(splits.join(files, "file").select("file", "split", "first", "fetch_id", "dialect"))
+    record_no = F.expr("first + row_number() OVER (PARTITION BY file, split ORDER BY place) - 1")
+    numbered = filled.join(splits, ["file", "split"]).withColumn("record_no", record_no)
+    numbered = stage(numbered.select("fetch_id", "record_no", _cells(dialects).alias("cells")))
     comes_again = "array_contains(slice(cells, n + 1, size(cells)), cells[n - 1])"
     last_of_equals = f"filter(sequence(1, size(cells)), n -> NOT {comes_again})"
     picked = "transform(field_nos, n -> cells[n - 1])"
-    headers = numbered.where("record_no = 0").join(files, "file").withColumn("field_nos", F.expr(last_of_equals))
-    headers = stage(headers.selectExpr("file", "fetch_id", "field_nos", f"{picked} AS fields"))
-    return lookup(numbered.where("record_no > 0"), headers, ["file"]).selectExpr(
+    headers = numbered.where("record_no = 0").withColumn("field_nos", F.expr(last_of_equals))
+    headers = stage(headers.selectExpr("fetch_id", "field_nos", f"{picked} AS fields"))
+    return lookup(numbered.where("record_no > 0"), headers, ["fetch_id"]).selectExpr(
         "fetch_id", "record_no", "field_nos", "fields", f"{picked} AS cells"
     )
 
 
-def _read_streamed(files: DataFrame, paths: Sequence[str], encoding: str) -> DataFrame:
-    lines = _lines(files.sparkSession, list(map(exact_path, paths))).select("file", "split", "place", "line")
-
+def _read_streamed(lines: DataFrame, files: DataFrame, encoding: str) -> DataFrame:
     def through(handle: Callable, known: DataFrame, schema: str) -> DataFrame:
         """A quoted line break can only be told from the start of its file, so a file's lines meet in one task."""
         facts = known.select("file", "fetch_id", "encoding", "marked", "ended")

@@ -60,6 +60,16 @@ def test_a_large_file_is_read_in_splits_and_in_order(spark, tmp_path, any_size,
     assert "binaryFile" not in plan and ("MapInArrow" in plan) != tidy
 
 
+def test_many_small_files_are_copied_once_into_a_few(spark, tmp_path):
+    lines = ["1;2", '1;"two\nlines"', "1;a￿b"]
+    for n in range(300):
+        (tmp_path / f"{n}.csv").write_text(f"n;text\n{lines[n % 3]}\n", encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        records = read_csv_folder(spark, str(tmp_path)).records
+    assert len(records.inputFiles()) < 50 and not any(file.endswith(".csv") for file in records.inputFiles())
+    assert tuples_of(records.groupBy("record.text").count()) == [("2", 100), ("a￿b", 100), ("two\nlines", 100)]
+
+
 def test_a_folder_is_landed_as_snapshots(spark, tmp_path):
     (tmp_path / "in" / "older").mkdir(parents=True)
     (tmp_path / "in" / "older" / "catalog.csv").write_bytes("Marque;Modèle\nA;1,5\n".encode("latin-1"))
