@@ -152,6 +152,16 @@ def test_each_fence_is_set_on_what_the_earlier_ones_kept(spark, any_size):
     ]
 
 
+def test_a_row_finds_all_fences_of_its_batch_in_one_search(spark, any_size):
+    days = [(1, float(n), float(n)) for n in (1, 2, 3, 4, 90)] + [(2, float(n), None) for n in (1, 88, 89, 90, 91)]
+    rows = stage(frame(spark, [*days, (1, 2.0, -50.0), (3, None, None)], "day INT, x DOUBLE, y DOUBLE"))
+    fences = SequentialFences(rows, ["x", "y"], "day")
+    removed = rows.where(f"NOT ({fences.passes})").selectExpr("day", "x", fences.first_breach)
+    assert tuples_of(removed) == [(1, 2, 2), (1, 90, 1), (2, 1, 1)]
+    assert rows.where(fences.passes).count() == 9
+    assert fences.passes.count("`day`") == fences.first_breach.count("`day`") == 1
+
+
 @pytest.mark.parametrize("rows_per_task", [100, 10_000])
 def test_many_small_batches_and_a_hot_one_each_get_their_own_fences(spark, rows_per_task):
     chance = random.Random(1)
