@@ -1,47 +1,98 @@
-"""Exact top-1 join of word sets by Jaccard similarity, with a prefix filter (Xiao et al., ICDE 2009).
+"""Exact top-1 join of word sets by Jaccard similarity, without a row for any pair.
 
-A probe is reduced to its size and the words that its block's candidates have, rarest first, so that many probes
-become one query. The candidates with the rarest word give a first score. Any other lacks all words before the
-first that it shares, so a further word is looked up only while those left could still reach that score.
+The distinct probes and candidates of a block are each dealt into shares, and a task compares one share of either side.
+It keeps the candidates that have a word as a bit set, so a few operations on whole sets count what each shares with a
+probe. Of those that share equally many words, only the shortest with the greatest label can win.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forecourt.operators.lookup import lookup
-from forecourt.runtime import spread, stage
+from forecourt.operators.lookup import key_hash, lookup
+from forecourt.runtime import compact, run_together, stage
 
+SHARE_ROWS = 50_000
+# A task keeps the bit sets of this many words, and makes the others anew.
+HELD_WORDS = 4_096
 
-def best_overlap(probes: DataFrame, candidates: DataFrame, block: Sequence[str]) -> DataFrame:
+
+def best_overlap(
+    probes: DataFrame, candidates: DataFrame, block: Sequence[str], share_rows: int = SHARE_ROWS
+) -> DataFrame:
     """For each distinct ``block`` and ``words`` of ``probes``, the ``label`` and ``score`` of its best candidate.
 
     On both sides ``words`` is a sorted array without repeats. The score is the shared words over the words in either,
-    and ties go to the greatest label. A probe that shares no word with a candidate of its block has no row.
+    and ties go to the greatest label. A probe that shares no word with a candidate of its block has no row. A task
+    holds about ``share_rows`` of each side at most, which changes no result.
     """
-    sets = stage(candidates.groupBy(*block, F.col("words").alias("_theirs")).agg(F.max("label").alias("label")))
-    postings = stage(sets.withColumn("_word", F.explode("_theirs")))
-    frequencies = postings.groupBy(*block, "_word").count()
-    asked = probes.select(*block, "words").distinct().withColumn("_word", F.explode("words"))
-    reduced = stage(
-        lookup(asked, frequencies, [*block, "_word"], "inner")
-        .groupBy(*block, "words")
-        .agg(F.expr("sort_array(collect_list(struct(count, _word)))._word AS _known"), F.size("words").alias("_size"))
+    probes, candidates = (side.where("size(words) > 0").dropna(subset=[*block]) for side in (probes, candidates))
+    asked, sets = run_together(
+        probes.sparkSession,
+        lambda: stage(probes.select(*block, "words").distinct()),
+        lambda: stage(candidates.groupBy(*block, "words").agg(F.max("label").alias("label"))),
     )
-    query = [*block, "_known", "_size"]
-
-    def matches(visits: DataFrame, where: str | None = None) -> DataFrame:
-        met = lookup(visits, postings, [*block, "_word"], "inner", where)
-        met = met.withColumn("_shared", F.size(F.array_intersect("_known", "_theirs")))
-        return met.selectExpr(*query, "struct(_shared / (_size + size(_theirs) - _shared) AS score, label) AS _best")
-
-    def best(found: DataFrame) -> DataFrame:
-        return stage(found.groupBy(*query).agg(F.max("_best").alias("_best")))
-
-    first = best(matches(spread(reduced.select(query).distinct()).withColumn("_word", F.expr("_known[0]"))))
-    further = spread(first).selectExpr("*", "posexplode(_known) AS (_place, _word)")
-    further = further.where("_place > 0 AND (size(_known) - _place) / _size >= _best.score")
-    at_most = "least(size(_known) - _place, size(_theirs))"
-    winners = best(first.union(matches(further, f"{at_most} / (_size + size(_theirs) - {at_most}) >= _best.score")))
-    return lookup(reduced, winners, query, "inner").select(*block, "words", "_best.label", "_best.score")
+    block_hash = F.expr(key_hash(block) if block else "0L").alias("_block")
+
+    def shares(rows: DataFrame, own: str) -> DataFrame:
+        return compact(rows).groupBy(block_hash).agg(F.expr(f"ceil(count(*) / {share_rows}) AS _n{own}"))
+
+    grid = stage(shares(asked, "_asked").join(shares(sets, "_sets"), "_block"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        """Each row in its ``own`` share, once for every share of the ``other`` side."""
+        places = f"pmod(xxhash64(words), _n{own}) AS {own}", f"explode(sequence(0L, _n{other} - 1)) AS {other}"
+        sized = lookup(rows.select("*", block_hash), grid, ["_block"], "inner")
+        return sized.selectExpr("*", *places).drop(*grid.columns).groupBy(*block, "_asked", "_sets")
+
+    schema = StructType([*asked.schema, sets.schema["label"]]).add("score", "double")
+    found = dealt(asked, "_asked", "_sets").cogroup(dealt(sets, "_sets", "_asked")).applyInArrow(_best_of, schema)
+    winners = found.groupBy(*block, "words").agg(F.expr("max(struct(score, label)) AS _best"))
+    return winners.select(*block, "words", "_best.label", "_best.score")
+
+
+def _best_of(probes: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The ``probes`` that share a word with any of the ``candidates``, with the ``label`` and ``score`` of the best."""
+    candidates = candidates.sort_by("label", null_placement="at_start")
+    sets, postings = candidates["words"].to_pylist(), defaultdict(list)
+    # A higher bit stands for a shorter candidate, or for one as long with a greater label.
+    ranks = sorted(range(len(sets)), key=lambda rank: -len(sets[rank]))
+    for bit, rank in enumerate(ranks):
+        for word in sets[rank]:
+            postings[word].append(bit)
+
+    @lru_cache(HELD_WORDS)
+    def having(word: str) -> int:
+        flags = np.zeros(len(sets), bool)
+        flags[postings[word]] = True
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    scores, winners = np.zeros(len(probes)), np.zeros(len(probes), np.int64)
+    for row, words in enumerate(probes["words"].to_pylist()):
+        levels = _in_at_least(having(word) for word in words if word in postings)
+        rivals = enumerate((ranks[level.bit_length() - 1] for level in levels), start=1)
+        scored = ((shared / (len(words) + len(sets[rank]) - shared), rank) for shared, rank in rivals)
+        scores[row], winners[row] = max(scored, default=(0, 0))
+    found = scores > 0
+    matched = probes.drop_columns(["_asked", "_sets"]).filter(found)
+    matched = matched.append_column("label", candidates["label"].take(winners[found]))
+    return matched.append_column("score", pa.array(scores[found]))
+
+
+def _in_at_least(bit_sets: Iterable[int]) -> list[int]:
+    """The bits that are in at least one of the non-empty ``bit_sets``, in at least two, and so on while any are."""
+    levels = []
+    for rising in bit_sets:
+        for place, level in enumerate(levels):
+            levels[place], rising = level | rising, level & rising
+            if not rising:
+                break
+        else:
+            levels.append(rising)
+    return levels

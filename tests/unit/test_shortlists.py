@@ -49,6 +49,18 @@ def test_the_best_overlap_equals_trying_every_candidate(spark, any_size):
     assert tuples_of(found) == sorted(expected.values())
 
 
+@pytest.mark.parametrize("block", [["block"], []])
+def test_a_block_that_no_task_can_hold_gives_the_same_best_overlaps(spark, block):
+    chance, schema = random.Random(3), "block INT, words ARRAY<STRING>, label INT"
+    rows = [(1, sorted(chance.sample("abcdefghijkl", chance.randint(1, 9))), label) for label in range(600)]
+    probes, candidates, expected = rows[:300], rows[300:], {}
+    for _, own, _ in probes:
+        score, label = max((len({*own} & {*theirs}) / len({*own, *theirs}), label) for _, theirs, label in candidates)
+        expected[*own] = (own, label, score)
+    found = best_overlap(frame(spark, probes, schema), frame(spark, candidates, schema), block, share_rows=40)
+    assert tuples_of(found, "words", "label", "score") == sorted(expected.values())
+
+
 def test_only_a_dot_between_digits_stays_in_a_word(spark):
     titles = frame(spark, [(1, "Mégane 1.5.2dCi, 1. 2.a b.3 ÉTÉ"), (2, None)], "n INT, title STRING")
     found = tuples_of(titles.select("n", words("title")))
