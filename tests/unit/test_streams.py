@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from forecourt.plans.ingest import catalog_snapshots
+from forecourt.plans.listing_loading import daily_prices
 from forecourt.sources.loads import Load
 from forecourt.sources.snapshots import SnapshotFolder
 from forecourt.sources.tables import read_catalog, read_listings, stream_table
@@ -203,6 +204,15 @@ def test_the_history_is_the_same_in_pieces_and_after_a_crash(spark, tmp_path, da
     assert_same_rows(refresh.dashboard_history(spark, f"{tmp_path}/out"), expected)
 
 
+def test_the_history_takes_only_the_last_price_and_link_of_each_day(spark):
+    first, second, spelling = date(2026, 6, 1), date(2026, 6, 2), "marque STRING, modele STRING, carburant STRING"
+    ads = [(1, first, "u", 9.0, "kia"), (2, first, "u", 8.0, None), (3, second, "u", 1e9, "kia"), (4, first, " ", 7.0)]
+    schema = f"record_id BIGINT, snapshot_date DATE, url_annonce STRING, prix_eur DOUBLE, {spelling}, version STRING"
+    links = frame(spark, [(5, 1.0, "kia"), (None, 0.0, None)], f"catalog_id BIGINT, match_score DOUBLE, {spelling}")
+    prices = daily_prices(frame(spark, ads, schema), links)
+    assert tuples_of(prices) == [("u", first, None, 0, 8), ("u", second, 5, 1, None)]
+
+
 def test_fetches_land_alike_in_any_order_and_after_a_crash(spark, tmp_path, data_dir, tables, monkeypatch):
     def deliver(piece, rows):
         write_rows(tmp_path / "catalog_fetches.parquet" / f"{piece}.parquet", rows, "catalog_fetches")
