@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.operators.columns import rename_columns
 from forecourt.plans.catalog_cleaning import clean_catalog
-from forecourt.queries import dashboard, links, listings, market, profiles
+from forecourt.queries import dashboard, landing, links, listings, market, profiles
 from forecourt.rules import MEASURES
 from forecourt.sources.tables import read_table
 
@@ -40,6 +40,10 @@ def test_only_small_tables_are_broadcast_or_held_for_a_percentile(plan_of, any_s
     assert bool(re.search(r"BroadcastExchange|percentile\(", plan_of(query))) == (any_size == "small")
 
 
+def test_listings_come_from_one_pass_over_small_batches_of_pages(plan_of):
+    assert re.findall(r"\(\d+\) (\w*(?:Python|Pandas|Arrow)\w*)", plan_of(landing.page_listings)) == ["BatchEvalPython"]
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of(market.approx_price_quartiles)
     assert "GreaterThanOrEqual(annee,2005)" in plan
