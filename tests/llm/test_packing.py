@@ -220,6 +220,34 @@ def test_many_panels_fill_every_window_and_keep_to_its_topic_like_one(spark, wor
     assert on_topic(pieces.collect()) > 0.9 * on_topic(pack(documents(spark, texts), word_file, Packing(256)).collect())
 
 
+def test_reserves_end_where_a_panel_may_hold_a_better_text(spark):
+    ends = {0: [2, 5], 1: [4, 5], 2: [0, 5]}
+    made = pa.Table.from_pylist(
+        [
+            {"sequence_id": seed, "room": 4, "number": n, "length": 2, "score": 9.0 - n, "distance": 0}
+            | {"last_in_panel": n in last}
+            for seed, last in ends.items()
+            for n in range(6)
+        ]
+    )
+    best = [(seed, n) for seed, n_kept in enumerate([3, 4, 2]) for n in range(n_kept)]
+    in_spark = neighbours.best_of_all_shards(spark.createDataFrame(made), depth=2).toArrow()
+    for kept in (neighbours.best_claims(made, depth=2), in_spark):
+        assert sorted((claim["sequence_id"], claim["number"]) for claim in kept.to_pylist()) == best
+
+
+def test_seeds_that_lose_a_text_turn_to_their_reserves_before_asking_again(spark, word_file, monkeypatch):
+    search = Mock(wraps=neighbours.claims)
+    monkeypatch.setattr(neighbours, "claims", search)
+    texts = [prose(n, 10 + n % 50) for n in range(1500)]
+    ids, spelt = [[*own, 1] for own in library_ids(word_file, texts)], defaultdict(bytes)
+    for piece in pack(documents(spark, texts), word_file, Packing(512, panel_texts=64)).orderBy("start").collect():
+        spelt[piece.doc_id] += piece.ids
+    assert spelt == {n: struct.pack(f"<{len(own)}I", *own) for n, own in enumerate(ids)}
+    first, second = (call.args[1].count() for call in search.call_args_list[:2])
+    assert second < 0.35 * first
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, word_file):
     texts = ["a b", "a b", None, "", prose(1, 30_000)]
     docs = documents(spark, texts, [1, 1, None, 2, 3], shard="s", salt="s", ids="i")
