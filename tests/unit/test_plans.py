@@ -6,9 +6,11 @@ import pytest
 
 from forecourt.operators.columns import rename_columns
 from forecourt.plans.catalog_cleaning import clean_catalog
-from forecourt.queries import dashboard, landing, links, listings, market, profiles
+from forecourt.queries import dashboard, landing, links, listings, market, monitors, profiles
 from forecourt.rules import MEASURES
+from forecourt.runtime import stage
 from forecourt.sources.tables import read_table
+from forecourt.streaming import pages
 
 
 @pytest.fixture
@@ -44,6 +46,24 @@ def test_listings_come_from_one_pass_over_small_batches_of_pages(plan_of):
     assert re.findall(r"\(\d+\) (\w*(?:Python|Pandas|Arrow)\w*)", plan_of(landing.page_listings)) == ["BatchEvalPython"]
 
 
+def python_steps_staged_by(module, monkeypatch) -> list[str]:
+    """A list that gathers the Python steps of all tables that ``module`` stages from now on."""
+    steps = []
+
+    def recording(df):
+        steps.extend(re.findall(r"\w+EvalPython|MapIn\w+", df._jdf.queryExecution().sparkPlan().toString()))
+        return stage(df)
+
+    monkeypatch.setattr(module, "stage", recording)
+    return steps
+
+
+def test_the_page_stream_parses_small_batches_of_pages_once(spark, data_dir, monkeypatch):
+    steps = python_steps_staged_by(pages, monkeypatch)
+    monitors.page_harvest_stream(spark, data_dir)
+    assert steps == ["BatchEvalPython"]
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of(market.approx_price_quartiles)
     assert "GreaterThanOrEqual(annee,2005)" in plan
