@@ -5,8 +5,9 @@ import re
 import pytest
 
 from forecourt.operators.columns import rename_columns
+from forecourt.plans import harvest
 from forecourt.plans.catalog_cleaning import clean_catalog
-from forecourt.queries import dashboard, landing, links, listings, market, monitors, profiles
+from forecourt.queries import dashboard, landing, links, listings, market, monitors, profiles, refresh
 from forecourt.rules import MEASURES
 from forecourt.runtime import stage
 from forecourt.sources.tables import read_table
@@ -64,6 +65,12 @@ def test_the_page_stream_parses_small_batches_of_pages_once(spark, data_dir, mon
     assert steps == ["BatchEvalPython"]
 
 
+def test_a_refresh_from_pages_parses_small_batches_of_them_once(spark, data_dir, monkeypatch):
+    steps = python_steps_staged_by(harvest, monkeypatch)
+    refresh.page_listing_refresh(spark, data_dir)
+    assert steps == ["BatchEvalPython"]
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     plan = plan_of(market.approx_price_quartiles)
     assert "GreaterThanOrEqual(annee,2005)" in plan
