@@ -11,11 +11,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from forecourt.llm import bm25, neighbours, queries
+from forecourt.llm import bm25, neighbours, packing, queries
 from forecourt.llm.packing import Packing, pack, sequences
 from forecourt.llm.word_tokens import WordTokenizer
-from forecourt.runtime import stage
+from forecourt.runtime import shared_folder, stage
+from tests.executed import shuffles_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import settings as session_settings
 
 
 @pytest.fixture(scope="module")
@@ -198,6 +200,21 @@ def test_the_same_rows_give_the_same_pieces_whatever_the_shards_and_partitions(s
     assert sorted(pack(docs.repartition(3), word_file, Packing(window=256, panel_texts=64)).collect()) == sorted(pieces)
 
 
+def test_only_the_bags_of_seeds_are_shuffled_for_their_queries(spark, word_file, monkeypatch):
+    shuffled = []
+
+    def counting(df, **options):
+        if df.columns == ["key", "terms"]:
+            shuffled.append(sum(shuffles_of(df, shared_folder(spark))))
+        return stage(df, **options)
+
+    monkeypatch.setattr(packing, "stage", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pieces = pack(documents(spark, ["one two three"] * 200), word_file, Packing(window=40)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(200))
+    assert max(shuffled) <= 2 * sum(not piece.offset for piece in pieces)
+
+
 def test_many_panels_fill_every_window_and_keep_to_its_topic_like_one(spark, word_file):
     draw = random.Random(2)
     texts = [" ".join(f"t{n % 4}w{draw.randrange(60)}" for _ in range(draw.randint(3, 70))) for n in range(400)]
