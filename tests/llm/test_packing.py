@@ -200,6 +200,21 @@ def test_the_same_rows_give_the_same_pieces_whatever_the_shards_and_partitions(s
     assert sorted(pack(docs.repartition(3), word_file, Packing(window=256, panel_texts=64)).collect()) == sorted(pieces)
 
 
+def test_a_search_shuffles_the_texts_for_one_wave_at_a_time(spark, word_file, monkeypatch):
+    docs, search, shuffled = documents(spark, [prose(n, 20) for n in range(150)]), neighbours.claims, []
+    in_one_wave = pack(docs, word_file, Packing(window=256, panel_texts=48)).collect()
+
+    def counting(*arguments):
+        made = search(*arguments)
+        shuffled.extend(shuffles_of(made, shared_folder(spark)))
+        return made
+
+    monkeypatch.setattr(neighbours, "claims", counting)
+    assert sorted(pack(docs, word_file, Packing(256, panel_texts=48, shard_bytes=1)).collect()) == sorted(in_one_wave)
+    # A text and its bag are a row each, and there are three waves.
+    assert 150 < max(shuffled) < 3 * 150
+
+
 def test_only_the_bags_of_seeds_are_shuffled_for_their_queries(spark, word_file, monkeypatch):
     shuffled = []
 
