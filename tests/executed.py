@@ -20,6 +20,11 @@ def rows_scanned(df: DataFrame, folder: str) -> int:
     return sum(_metric(node, "numOutputRows") for node in _nodes(_run(df)) if _scans(node, folder))
 
 
+def rows_joined(df: DataFrame) -> list[int]:
+    """Run ``df``, and return how many rows each of its joins made."""
+    return [_metric(node, "numOutputRows") for node in _nodes(_run(df)) if node.nodeName().endswith("Join")]
+
+
 def jobs_so_far(spark: SparkSession) -> int:
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
 

@@ -15,8 +15,9 @@ from forecourt.llm import bm25, neighbours, packing, queries
 from forecourt.llm.packing import Packing, pack, sequences
 from forecourt.llm.word_tokens import WordTokenizer
 from forecourt.runtime import shared_folder, stage
-from tests.executed import shuffles_of
+from tests.executed import rows_joined, shuffles_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import frame, tuples_of
 from tests.support import settings as session_settings
 
 
@@ -280,6 +281,18 @@ def test_seeds_that_lose_a_text_turn_to_their_reserves_before_asking_again(spark
     assert second < 0.35 * first
 
 
+def test_claims_on_texts_that_are_used_up_never_meet_their_seeds(spark, any_size):
+    # Fifty seeds of one block claimed the same twenty texts. Five tokens of the last text are left, and seed 0 is full.
+    made = [(0, seed, 9, number, 2) for seed in range(50) for number in range(1, 21)]
+    claims = frame(spark, made, "block BIGINT, sequence_id BIGINT, room BIGINT, number BIGINT, length BIGINT")
+    left = [*((seed, 100 + seed, 4, 0) for seed in range(1, 50)), (None, 20, 0, 5)]
+    pool = frame(spark, left, "sequence_id BIGINT, number BIGINT, room BIGINT, unused BIGINT")
+    standing = packing._standing(claims, pool)
+    assert sorted(rows_joined(standing)) == [49, 50]
+    expected = [(1, 20, 4, 2), (2, 20, 4, 2), (3, 20, 4, 1)]
+    assert tuples_of(standing, "sequence_id", "number", "room", "length") == expected
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark, word_file):
     texts = ["a b", "a b", None, "", prose(1, 30_000)]
     docs = documents(spark, texts, [1, 1, None, 2, 3], shard="s", salt="s", ids="i")

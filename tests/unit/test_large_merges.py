@@ -101,6 +101,14 @@ def test_a_large_batch_shuffles_only_its_own_rows_of_the_base(spark, warehouse,
         assert tuples_of(found) == expected
 
 
+@pytest.mark.parametrize("step, kept_step", [(2, 1), (20, 20)], ids=["bulk", "a small share"])
+def test_only_a_bulk_batch_meets_the_whole_table(spark, warehouse, tmp_path, step, kept_step):
+    batch = write_table(ads(spark, 0, 2 * N_STORED, step), f"{tmp_path}/batch")
+    with settings(spark, SCALED_DOWN):
+        found = StoredTable(warehouse, LISTINGS, batch).rows_to_merge(batch).select("id", "annee")
+        assert tuples_of(found) == [(number, year_of(number)) for number in range(0, N_STORED, kept_step)]
+
+
 def test_a_small_micro_batch_shuffles_no_row_of_the_base(spark, tmp_path, monkeypatch):
     out, shuffled, rows_for = load_twice(spark, f"{tmp_path}/out"), [], NextLoad.rows_for
 

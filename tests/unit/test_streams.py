@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.plans.ingest import catalog_snapshots
 from forecourt.plans.listing_loading import daily_prices
+from forecourt.plans.stored import CATALOG, LISTINGS, StoredTable
 from forecourt.sources.loads import Load
 from forecourt.sources.snapshots import SnapshotFolder
 from forecourt.sources.tables import read_catalog, read_listings, stream_table
@@ -184,6 +185,21 @@ def test_listings_link_to_the_catalog_of_their_day(spark, tmp_path, crash_after_
     assert len(list(Versions(spark, f"{out}/stored_catalog").complete())) == 2
 
 
+def test_a_resumed_warehouse_reads_new_listings_once_for_their_dates_and_once_to_clean_them(spark, tmp_path):
+    out, initial = f"{tmp_path}/out", [frame(spark, [], table) for table in (CATALOG, LISTINGS)]
+    for table, rows in zip((CATALOG, LISTINGS), initial):
+        StoredTable(out, table, rows).publish(rows, {})
+    raw = [dict(record_id=n, snapshot_date=date(2026, 6, 1), url_annonce=f"ad-{n}") for n in range(10)]
+    write_rows(tmp_path / "raw_catalog.parquet" / "1.parquet", [], "raw_catalog")
+    write_rows(tmp_path / "raw_listings.parquet" / "1.parquet", raw, "raw_listings")
+    feeds = (stream_table(spark, str(tmp_path), table) for table in ("raw_catalog", "raw_listings"))
+    query = refresh.stream_warehouse(*feeds, *initial, out, interval=None)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(raw)
+    assert tuples_of(read_listings(spark, out), "url_annonce") == [(row["url_annonce"],) for row in raw]
+    assert Versions(spark, f"{out}/{CATALOG}").latest().number == 1
+
+
 def test_the_history_is_the_same_in_pieces_and_after_a_crash(spark, tmp_path, data_dir, tables, crash_after_publishing):
     def start():
         feeds = (stream_table(spark, str(tmp_path), table) for table in delivered)
